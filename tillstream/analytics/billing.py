@@ -10,7 +10,7 @@ from tillstream.operators.filters import drop_fraud, keep_legitimate
 from tillstream.operators.ordered import BLOCK, merge_spans, recent_events, so_far
 from tillstream.operators.projections import with_parsed
 from tillstream.plans.scratch import materialize
-from tillstream.plans.shaping import join_lookup
+from tillstream.plans.shaping import join_lookup, prefilter_by_keys
 from tillstream.schema import CARD
 from tillstream.sources.tables import stored_transactions
 
@@ -60,7 +60,8 @@ def trace_refunds(transactions: DataFrame, days: int = 90) -> DataFrame:
         return with_parsed(rows, "minute").where(F.col("minute").isNotNull()).select(*_CHARGE, "minute")
 
     refunds = materialize(timed(named.where(usd < 0).withColumn("usd", -usd)), "refunds")
-    purchases = recent_events(refunds, timed(named.where(usd > 0)), _CHARGE, days * DAY)
+    refunded = prefilter_by_keys(named.where(usd > 0), refunds, _CHARGE)
+    purchases = recent_events(refunds, timed(refunded), _CHARGE, days * DAY)
     return join_lookup(refunds, purchases, [*_CHARGE, "minute"]).select(
         *CARD,
         "merchant_name",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.moments import DAY, HOUR, WEEK, to_moment
-from tillstream.functions.money import MONEY_TOTAL, total
+from tillstream.functions.money import MONEY_TOTAL, from_cents, to_cents
 from tillstream.functions.text import ascii_upper, non_empty, null_to_empty
 from tillstream.operators.medians import doubled_medians
 from tillstream.operators.ordered import BLOCK, in_own_block, overlapping_blocks, so_far, with_previous
@@ -18,7 +18,7 @@ _IN_PERSON = ("Chip", "Swipe")
 
 
 def _active_minutes(transactions: DataFrame) -> DataFrame:
-    """Per card, week and minute: uses, dollars, and the merchants entering and leaving the day.
+    """Per card, week and minute: uses, cents, and the merchants entering and leaving the day.
 
     A merchant enters the trailing day with a visit that has none in the day before it, and leaves
     a day after a visit that has none in the day after it. That turns a count of different
@@ -27,7 +27,9 @@ def _active_minutes(transactions: DataFrame) -> DataFrame:
     minute = F.col("minute")
     timed = with_parsed(transactions.where(non_empty(*CARD)), "minute", "usd").where(minute.isNotNull())
     merchant = null_to_empty(F.col("merchant_name")).alias("merchant")
-    visits = timed.groupBy(*CARD, merchant, minute).agg(F.count("*").alias("uses"), F.sum("usd").alias("usd"))
+    visits = timed.groupBy(*CARD, merchant, minute).agg(
+        F.count("*").alias("uses"), F.sum(F.coalesce(to_cents(F.col("usd")), F.lit(0))).alias("cents")
+    )
 
     same_merchant = Window.partitionBy(*CARD, "merchant", BLOCK).orderBy(minute)
 
@@ -38,12 +40,8 @@ def _active_minutes(transactions: DataFrame) -> DataFrame:
     marked = overlapping_blocks(visits, WEEK, lookback=DAY).withColumns(
         {"enters": has_none_within_a_day(F.lag(minute)), "leaves": has_none_within_a_day(F.lead(minute))}
     )
-    return marked.groupBy(*CARD, BLOCK, minute).agg(
-        F.sum("uses").alias("uses"),
-        total(F.col("usd")).alias("usd"),
-        F.sum("enters").alias("enters"),
-        F.sum("leaves").alias("leaves"),
-    )
+    sums = [F.sum(name).alias(name) for name in ("uses", "cents", "enters", "leaves")]
+    return marked.groupBy(*CARD, BLOCK, minute).agg(*sums)
 
 
 def trailing_activity(transactions: DataFrame) -> DataFrame:
@@ -53,19 +51,19 @@ def trailing_activity(transactions: DataFrame) -> DataFrame:
     active minute adds its figures and takes them back an hour or a day later, so running sums
     suffice. No window holds more than one card's minutes of eight days.
     """
-    minute, uses, usd = F.col("minute"), F.col("uses"), F.col("usd")
+    minute, uses, cents = F.col("minute"), F.col("uses"), F.col("cents")
     minutes = materialize(_active_minutes(transactions), "active-minutes")
     linked = with_previous(minutes, CARD, "minute", "previous")
 
-    measures = ("count_1h", "count_24h", "usd_24h", "merchants_24h")
+    measures = ("count_1h", "count_24h", "cents_24h", "merchants_24h")
 
     def change(delay: int, *amounts: Column | int) -> Column:
         return F.struct(F.lit(delay).alias("delay"), *(F.lit(x).alias(name) for x, name in zip(amounts, measures)))
 
     changes = F.array(
-        change(0, uses, uses, usd, F.col("enters")),
+        change(0, uses, uses, cents, F.col("enters")),
         change(HOUR, -uses, 0, 0, 0),
-        change(DAY, 0, -uses, -usd, -F.col("leaves")),
+        change(DAY, 0, -uses, -cents, -F.col("leaves")),
     )
     timeline = linked.select("*", F.inline(changes))
     expiries_first = Window.partitionBy(*CARD, BLOCK).orderBy(minute + F.col("delay"), F.desc("delay"))
@@ -75,7 +73,7 @@ def trailing_activity(transactions: DataFrame) -> DataFrame:
         to_moment(minute).alias("moment"),
         "count_1h",
         "count_24h",
-        F.col("usd_24h").cast(MONEY_TOTAL),
+        from_cents(F.col("cents_24h")).cast(MONEY_TOTAL).alias("usd_24h"),
         "merchants_24h",
         (minute - F.col("previous")).alias("minutes_since_last"),
     )
@@ -106,7 +104,7 @@ def outlying_purchases(transactions: DataFrame, least_purchases: int = 20, devia
     """
     holder = ["user_id"]
     purchases = with_parsed(transactions.where(non_empty(*holder)), "usd").where(F.col("usd") > 0)
-    cents = (F.col("usd") * 100).cast("bigint")
+    cents = to_cents(F.col("usd"))
     prices = purchases.groupBy(*holder, cents.alias("value")).agg(F.count("*").alias("weight"))
     histogram = materialize(prices, "price-histogram")
 
@@ -122,8 +120,8 @@ def outlying_purchases(transactions: DataFrame, least_purchases: int = 20, devia
         "merchant_name",
         "is_fraud",
         "usd",
-        (median.cast("decimal(18,0)") / 200).cast("decimal(18,4)").alias("median_usd"),
-        (spread.cast("decimal(18,0)") / 400).cast("decimal(18,4)").alias("mad_usd"),
+        (from_cents(median) / 2).cast("decimal(18,4)").alias("median_usd"),
+        (from_cents(spread) / 4).cast("decimal(18,4)").alias("mad_usd"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import MONEY
+from tillstream.functions.money import MONEY, from_cents, to_cents
 from tillstream.functions.text import non_empty
 from tillstream.layouts import Layout
 from tillstream.operators.filters import keep_legitimate
@@ -49,10 +49,8 @@ def active_cards(sketches: DataFrame) -> DataFrame:
 def amount_quantiles(transactions: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Median and tail of legitimate purchases per merchant category, within 1 / accuracy in rank."""
     purchases = with_parsed(keep_legitimate(transactions).where(non_empty("mcc")), "usd").where(F.col("usd") > 0)
-    cents = F.percentile_approx((F.col("usd") * 100).cast("bigint"), list(QUANTILES.values()), accuracy)
-    estimates = [
-        (cents[index].cast("decimal(18,0)") / 100).cast(MONEY).alias(name) for index, name in enumerate(QUANTILES)
-    ]
+    cents = F.percentile_approx(to_cents(F.col("usd")), list(QUANTILES.values()), accuracy)
+    estimates = [from_cents(cents[index]).cast(MONEY).alias(name) for index, name in enumerate(QUANTILES)]
     return purchases.groupBy("mcc").agg(F.count("*").alias("txn_count"), *estimates)
 
 

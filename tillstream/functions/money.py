@@ -17,6 +17,7 @@ MONEY_TOTAL = "decimal(28,2)"
 
 _NUMBER = r"^\s*[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 _DOLLARS = r"(?:[0-9]{1,9}|[0-9]{1,3}(?:,[0-9]{3}){1,2})\.[0-9]{2}"
+_PLAIN_CHARGE = r"^\$[0-9]{1,9}\.[0-9]{2}\z"
 _CHARGE_OR_REFUND = rf"^ *(?:(?:\$-?|-\$){_DOLLARS}|\(\${_DOLLARS}\)) *\z"
 
 
@@ -68,8 +69,19 @@ def parse_decimal(text: Column, decimal_type: str = MONEY) -> Column:
 
 def usd(amount: Column) -> Column:
     """The exact signed value of `$N`, or of a refund `$-N`, `-$N` or `($N)`; otherwise null."""
-    signed_digits = F.translate(amount, "($,) ", "-")
-    return F.when(amount.rlike(_CHARGE_OR_REFUND), signed_digits.try_cast(MONEY))
+    # Most amounts are plain charges, which need only lose their symbol.
+    plain = F.when(amount.rlike(_PLAIN_CHARGE), strip_symbol(amount))
+    return plain.when(amount.rlike(_CHARGE_OR_REFUND), F.translate(amount, "($,) ", "-")).try_cast(MONEY)
+
+
+def to_cents(dollars: Column) -> Column:
+    """An exact amount as a whole number, which is far cheaper to sort and add."""
+    return (dollars * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """A whole number of cents as exact dollars."""
+    return cents * F.lit(Decimal("0.01"))
 
 
 def total(money: Column) -> Column:

@@ -56,6 +56,6 @@ def backfill_report_from_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive and report the stored messages, then rebuild 2022 with unlabelled ones kept."""
     topic = stored_topic(sf_dir)
     archive = drain(start_archive, spark, topic)
-    report = drain(start_clean_transactions, spark, topic, layout=REPORT_BY_MONTH, rebuildable=True)
+    report = drain(start_clean_transactions, spark, topic, layout=REPORT_BY_MONTH, files=1, rebuildable=True)
     rebuild_year(spark, archive, report, "2022", keep_unlabelled=True)
     return read_folder(spark, report, REPORT_BY_MONTH)

@@ -67,7 +67,7 @@ def clean_transactions_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def clean_transactions_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the main job into year and month folders and read them back."""
-    output = drain(start_clean_transactions, spark, stored_topic(sf_dir), layout=REPORT_BY_MONTH)
+    output = drain(start_clean_transactions, spark, stored_topic(sf_dir), layout=REPORT_BY_MONTH, files=1)
     return read_folder(spark, output, REPORT_BY_MONTH)
 
 

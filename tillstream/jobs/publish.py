@@ -91,14 +91,16 @@ def publish_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     topic = empty_topic(spark)
     publish(export_payloads(lines, headers), topic)
 
-    origin = F.map_from_entries("msg_headers")
+    origin = F.col("msg_headers")["value"].cast("array<string>")
     messages = topic.read(spark).select(
-        *(origin[name].cast("string").cast("bigint").alias(name) for name in _ORIGIN),
+        *(origin[index].cast("bigint").alias(name) for index, name in enumerate(_ORIGIN)),
         F.col("msg_value").cast("string").alias("payload"),
     )
-    parsed = compute_once(messages.join(headers, "file_id"), by_name=F.from_json("payload", "map<string, string>"))
-    values = F.transform("field_names", lambda name: F.col("by_name")[name])
-    return parsed.select(*_ORIGIN, "field_names", values.alias("field_values"), "payload")
+    parsed = compute_once(messages, sent=F.from_json("payload", "map<string, string>")).join(headers, "file_id")
+    sent, names = F.col("sent"), F.col("field_names")
+    in_order = F.when(F.size(sent) == F.size(names), F.map_values(sent))
+    values = in_order.otherwise(F.transform(names, lambda name: sent[name]))
+    return parsed.select(*_ORIGIN, names, values.alias("field_values"), "payload")
 
 
 def publish_table_in_dialect(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.text import non_empty
 from tillstream.layouts import Layout
-from tillstream.operators.codec import decode_json, json_entries
+from tillstream.operators.codec import decode_json
 from tillstream.operators.projections import with_parsed
 from tillstream.plans.shaping import compute_once
 from tillstream.schema import (
@@ -54,8 +54,8 @@ def route_messages(messages: DataFrame) -> DataFrame:
 def _lacks_a_key() -> Column:
     """Whether a key is absent. Only a null field can mean that, so few payloads are parsed again."""
     expected = F.lit(list(UNDERSCORE.keys.values()))
-    present = json_entries(F.col("msg_value"))["key"]
-    has_null = F.greatest(*(F.col(field).isNull() for field in FIELDS))
+    present = F.json_object_keys(F.col("msg_value").cast("string"))
+    has_null = F.greatest(*map(F.isnull, FIELDS))
     return F.when(has_null, F.size(F.array_except(expected, present)) > 0)
 
 

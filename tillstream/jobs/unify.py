@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.layouts import Layout
-from tillstream.operators.codec import comma_separated, json_record
+from tillstream.operators.codec import comma_separated, with_json_record
 from tillstream.plans.shaping import compute_once
 from tillstream.schema import FIELDS, POSITION, POSITION_COLUMNS, SPACED, UNDERSCORE, text_columns
 from tillstream.sources.files import read_folder
@@ -40,8 +40,7 @@ def _from_any_json(messages: DataFrame) -> DataFrame:
     every_key = [key for choices in keys.values() for key in choices]
     record = F.col("record")
     fields = {field: F.coalesce(*(record[key] for key in choices)) for field, choices in keys.items()}
-    parsed = compute_once(messages, record=json_record(F.col("msg_value"), every_key))
-    return parsed.withColumns({**fields, "is_accepted": record.isNotNull()})
+    return with_json_record(messages, every_key).withColumns({**fields, "is_accepted": record.isNotNull()})
 
 
 def _from_delimited(messages: DataFrame) -> DataFrame:

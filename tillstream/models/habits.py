@@ -28,17 +28,16 @@ def _cells() -> dict[str, Column]:
     }
 
 
-def _profiles(transactions: DataFrame) -> DataFrame:
+def _profiles(placed: DataFrame, traits: int) -> DataFrame:
     """Per holder: `history_rows`, and the smoothed count of each used cell without the row itself."""
-    cells = _cells()
-    marks = transactions.select("user_id", F.explode(F.array(*cells.values())).alias("cell"))
+    marks = placed.select("user_id", F.explode_outer("cells").alias("cell"))
     counts = materialize(marks.groupBy("user_id", "cell").count(), "habit-counts")
     population = materialize(counts.groupBy("cell").agg(F.sum("count").alias("everyone")), "habit-population")
-    all_rows = (population.agg(F.sum("everyone")).first()[0] or 1) / len(cells)
+    all_rows = (population.agg(F.sum("everyone")).first()[0] or 1) / traits
 
     others = F.col("count") - 1 + _PRIOR_TRANSACTIONS * F.col("everyone") / all_rows
     return counts.join(population, "cell").groupBy("user_id").agg(
-        (F.sum("count") / len(cells)).cast("bigint").alias("history_rows"),
+        (F.sum("count") / traits).cast("bigint").alias("history_rows"),
         F.map_from_entries(F.collect_list(F.struct("cell", others))).alias("habits"),
     )
 
@@ -51,9 +50,11 @@ def with_unusualness(transactions: DataFrame) -> DataFrame:
     """
     cells = _cells()
     held = transactions.where(non_empty("user_id"))
-    profiled = join_lookup(held, _profiles(held), ["user_id"])
+    placed = held.withColumn("cells", F.array(*cells.values()))
     others = F.col("history_rows") - 1 + _PRIOR_TRANSACTIONS
-    surprised = compute_once(profiled, **{name: -F.ln(F.col("habits")[cell] / others) for name, cell in cells.items()})
+    surprised = join_lookup(placed, _profiles(placed, len(cells)), ["user_id"]).withColumns(
+        {name: -F.ln(F.col("habits")[F.get("cells", index)] / others) for index, name in enumerate(cells)}
+    )
     largest = F.greatest(*(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("trait")) for name in cells))
     return surprised.select(
         *transactions.columns,

@@ -13,7 +13,7 @@ def _normalised(name: str) -> Column:
 
 def transaction_traits() -> dict[str, Column]:
     """Categories with few values each, as text that is never null."""
-    hours = moments.floor_divide(moments.minute_of_day(F.col("txn_time")), 2 * moments.HOUR)
+    hours = F.floor(moments.minute_of_day(F.col("txn_time")) / (2 * moments.HOUR))
     # Like a logarithm, but defined for refunds too: a band is about 1.6 times the one before.
     band = F.floor(2 * F.asinh(money.usd(F.col("amount"))))
     return {

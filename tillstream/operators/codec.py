@@ -22,25 +22,27 @@ def encode_json(transactions: DataFrame, dialect: Dialect) -> DataFrame:
     return transactions.select(payload.cast("binary").alias("msg_value"))
 
 
-def _one_object(payload: Column, object_type: str) -> Column:
-    """Parse a payload that is exactly one JSON object; anything else gives null.
+def _with_one_object(messages: DataFrame, object_type: str) -> DataFrame:
+    """Add `record`: the payload if it is exactly one JSON object, and otherwise null.
 
     On its own, `from_json` stops at the first closing brace and accepts whatever follows. Inside
     an envelope, trailing text is a syntax error and a second object is a second element.
     """
-    envelope = F.concat(F.lit('{"items":['), payload.cast("string"), F.lit('],"whole":true}'))
-    parsed = F.from_json(envelope, f"items array<{object_type}>, whole boolean", _STRICT_JSON)
-    return F.when(parsed["whole"] & (F.size(parsed["items"]) == 1), F.get(parsed["items"], 0))
+    text = F.concat(F.lit('{"items":['), F.col("msg_value").cast("string"), F.lit('],"whole":true}'))
+    envelope = F.from_json(text, f"items array<{object_type}>, whole boolean", _STRICT_JSON)
+    record = F.expr("CASE WHEN envelope.whole AND size(envelope.items) = 1 THEN get(envelope.items, 0) END")
+    return compute_once(messages, envelope=envelope).select(*messages.columns, record.alias("record"))
 
 
-def json_record(payload: Column, keys: Iterable[str]) -> Column:
-    """A struct of the payload's values for the keys, as text; null if it is no JSON object."""
-    return _one_object(payload, f"struct<{ddl(text_columns(keys))}>")
+def with_json_record(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Add `record`, a struct of the payload's values for the keys; null if it is no JSON object."""
+    return _with_one_object(messages, f"struct<{ddl(text_columns(keys))}>")
 
 
-def json_entries(payload: Column) -> Column:
-    """The payload's keys and values in order, repeats included; null if it is no JSON object."""
-    return F.map_entries(_one_object(payload, "map<string, string>"))
+def with_json_entries(messages: DataFrame) -> DataFrame:
+    """Add `entries`, the payload's keys and values in order, repeats included; else null."""
+    parsed = _with_one_object(messages, "map<string, string>")
+    return parsed.select(*messages.columns, F.map_entries("record").alias("entries"))
 
 
 def decode_json(
@@ -52,10 +54,9 @@ def decode_json(
     does every key of a payload that is not one JSON object. The dialect declares all 15 fields;
     naming fewer lets the parser skip the others.
     """
-    keys = [dialect.keys[field] for field in fields]
-    record = json_record(F.col("msg_value"), keys).cast(f"struct<{ddl(text_columns(fields))}>")
-    parsed = compute_once(messages, record=record)
-    return flatten_struct(parsed.withColumn("is_readable", F.col("record").isNotNull()), "record")
+    parsed = with_json_record(messages, [dialect.keys[field] for field in fields])
+    flat = flatten_struct(parsed.withColumn("is_readable", F.isnotnull("record")), "record")
+    return flat.toDF(*messages.columns, *fields, "is_readable")
 
 
 def may_hold(word: str) -> Column:

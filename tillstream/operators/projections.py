@@ -2,7 +2,7 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import moments, money
@@ -53,17 +53,28 @@ def stamp(rows: DataFrame, started_at: datetime | None = None) -> DataFrame:
     return rows.withColumn("created_date", F.lit(started_at or datetime.now(timezone.utc)))
 
 
+def _usd() -> Column:
+    return money.usd(F.col("amount"))
+
+
+def _date() -> Column:
+    return moments.valid_date(F.col("txn_year"), F.col("txn_month"), F.col("txn_day"))
+
+
+def _minute() -> Column:
+    return moments.first_minute(_date()) + moments.minute_of_day(F.col("txn_time"))
+
+
+def _moment() -> Column:
+    return moments.to_moment(_minute())
+
+
+_READINGS = {"usd": _usd, "txn_date": _date, "minute": _minute, "moment": _moment}
+
+
 def with_parsed(transactions: DataFrame, *names: str) -> DataFrame:
     """Add typed readings of the text fields, each null where its fields are malformed.
 
     The choices are `usd`, `txn_date`, `minute` (counted from 1970) and `moment` (a timestamp).
     """
-    date = moments.valid_date(F.col("txn_year"), F.col("txn_month"), F.col("txn_day"))
-    minute = moments.first_minute(date) + moments.minute_of_day(F.col("txn_time"))
-    readings = {
-        "usd": money.usd(F.col("amount")),
-        "txn_date": date,
-        "minute": minute,
-        "moment": moments.to_moment(minute),
-    }
-    return compute_once(transactions, **{name: readings[name] for name in names})
+    return compute_once(transactions, **{name: _READINGS[name]() for name in names})

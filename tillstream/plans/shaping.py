@@ -32,6 +32,16 @@ def join_lookup(
     return rows.join(materialize(lookup, "lookup"), list(keys), how)
 
 
+def prefilter_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop nearly all rows whose keys are not wanted, ahead of costlier exact work.
+
+    Keys are compared by hash, so their table is narrow; a collision only lets a row through.
+    """
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    hashed = rows.select("*", key_hash)
+    return join_lookup(hashed, wanted.select(key_hash).distinct(), ["_key_hash"], "left_semi").drop("_key_hash")
+
+
 def limit_files(rows: DataFrame, files: int = 1, folders: Sequence[str] = ()) -> DataFrame:
     """Arrange rows so that writing them makes `files` files in each folder.
 

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.codec import json_entries
-from tillstream.plans.shaping import compute_once
+from tillstream.operators.codec import with_json_entries
 from tillstream.schema import SPACED, UNDERSCORE, Dialect
 from tillstream.sources.tables import SPACED_TOPIC, UNDERSCORE_TOPIC, stored_topic
 
@@ -22,8 +21,7 @@ def _last_of_each_key(entries: Column) -> Column:
 
 def key_usage(messages: DataFrame, expected: Dialect = UNDERSCORE) -> DataFrame:
     """Per top-level key: in how many messages it stands, how often as null, and from when to when."""
-    parsed = compute_once(messages, entries=json_entries(F.col("msg_value")))
-    entries = parsed.select("msg_ts", F.inline(_last_of_each_key(F.col("entries"))))
+    entries = with_json_entries(messages).select("msg_ts", F.inline(_last_of_each_key(F.col("entries"))))
     usage = entries.groupBy(F.col("key").alias("json_key")).agg(
         F.count("*").alias("messages"),
         F.count_if(F.col("value").isNull()).alias("null_values"),

@@ -207,11 +207,31 @@ class ParquetTable:
 ServingTable = JdbcTable | ParquetTable
 
 
-def embedded_database_url(spark: SparkSession, folder: str) -> str:
-    """The URL of a Derby database in a local folder. Only this process can open it."""
+def _create_embedded_database(spark: SparkSession, folder: str) -> str:
+    """Create a throwaway Derby database in a local folder and return its URL.
+
+    It needs no syncs to disk, and its writers are quicker taking turns than locking single rows.
+    Derby takes such settings from the JVM's properties as a database boots, so they are set for
+    that moment only.
+    """
+    url = f"jdbc:derby:{folder}/derby"
+    settings = {
+        "derby.stream.error.file": f"{folder}/derby.log",
+        "derby.system.durability": "test",
+        "derby.storage.rowLocking": "false",
+        "derby.locks.waitTimeout": "-1",
+    }
     filesystem.make_folder(spark, f"file:{folder}")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    return f"jdbc:derby:{folder}/derby;create=true"
+    system = spark._jvm.System
+    lent = [key for key in settings if system.getProperty(key) is None]
+    for key in lent:
+        system.setProperty(key, settings[key])
+    try:
+        spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    finally:
+        for key in lent:
+            system.clearProperty(key)
+    return url
 
 
 def scratch_table(spark: SparkSession) -> ServingTable:
@@ -223,5 +243,5 @@ def scratch_table(spark: SparkSession) -> ServingTable:
     path = scratch_path(spark, "database")
     location = urlparse(filesystem.qualified(spark, path))
     if runs_in_one_process(spark) and location.scheme == "file":
-        return JdbcTable(embedded_database_url(spark, location.path), connections=2)
+        return JdbcTable(_create_embedded_database(spark, location.path), connections=4)
     return ParquetTable(path)

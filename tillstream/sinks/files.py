@@ -19,8 +19,8 @@ def as_stored(rows: DataFrame, layout: Layout, files: int | None = None) -> Data
     Text that names a folder is trimmed like the text in the files, so ` 2022` joins `2022`.
     """
     text_folders = [name for name in layout.folders if layout.columns[name] == "string"]
-    trimmed = {name: empty_to_null(trim_padding(F.col(name))) for name in text_folders}
-    arranged = rows.select(*(trimmed.get(name, F.col(name)).alias(name) for name in layout.columns))
+    trimmed = {name: empty_to_null(trim_padding(F.col(name))).alias(name) for name in text_folders}
+    arranged = rows.select(*(trimmed.get(name, name) for name in layout.columns))
     if files is not None:
         arranged = limit_files(arranged, files, layout.folders)
     return arranged.toDF(*map(layout.title, layout.columns))

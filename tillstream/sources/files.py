@@ -24,8 +24,7 @@ def read_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     reader = spark.read.format(layout.file_format).schema(schema).options(**layout.file_options)
     if layout.file_format == "csv":
         reader = reader.options(multiLine=True, lineSep="\n")
-    stored = reader.load(path)
-    return stored.select(*(stored[layout.title(name)].alias(name) for name in layout.columns))
+    return reader.load(path).select(*map(layout.title, layout.columns)).toDF(*layout.columns)
 
 
 def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:

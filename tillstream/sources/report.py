@@ -6,10 +6,10 @@ names. Fields go by position, whatever the header says, and all of them are read
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.layouts import BATCH
 from tillstream.operators.filters import Period, keep_period
 from tillstream.plans.shaping import compute_once
 from tillstream.schema import REPORT_FIELDS, REPORT_TITLES, ddl, text_columns
@@ -17,12 +17,14 @@ from tillstream.schema import REPORT_FIELDS, REPORT_TITLES, ddl, text_columns
 _POSITIONS = [f"field_{index}" for index in range(len(REPORT_FIELDS))]
 _POSITIONAL_SCHEMA = ddl(text_columns(_POSITIONS))
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_PERIOD_FOLDERS = rf"((?:/Year=[^/]*)?(?:/Month=[^/]*)?)(?:/{BATCH}=[^/]*)?/[^/]*\z"
+# Year, month, batch and file name.
+_PATH_LEVELS = 4
 
 
 def _unescape(text: Column) -> Column:
     """Undo the percent escapes of a path; a plus sign stands for itself."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
 def _folder_level(folder: Column, field: str) -> tuple[Column, Column]:
@@ -73,8 +75,9 @@ class ReportFolder:
 
     def committed_files(self) -> DataFrame:
         """The `file_id`, here the path, of every committed file."""
-        paths = self._scan([self.path]).inputFiles()
-        return self.spark.createDataFrame([(path,) for path in paths], "file_id string")
+        # A scan spells a path without a host as `file:/`, the listing as `file:///`.
+        paths = [path.replace(":///", ":/", 1) for path in self._scan([self.path]).inputFiles()]
+        return self.spark.createDataFrame(pa.table({"file_id": pa.array(paths, pa.string())}))
 
     def rows(self, period: Period | None = None, files: DataFrame | None = None) -> DataFrame:
         """The report rows with their `file_id`, optionally of a period or of some files only.
@@ -87,8 +90,8 @@ class ReportFolder:
         else:
             scan = self._scan([row[0] for row in files.select(_unescape(F.col("file_id"))).collect()])
         path = F.col("_metadata.file_path")
-        located = scan.withColumn("file_id", F.regexp_replace(path, r"^(\w+):/(?!/)", "$1:///"))
-        folder = _unescape(F.regexp_extract(path, _PERIOD_FOLDERS, 1))
+        located = scan.withColumn("file_id", path)
+        folder = _unescape(F.substring_index(path, "/", -_PATH_LEVELS))
         return _place_fields(_with_folder_period(located, folder, period), period, "file_id")
 
     def _scan(self, paths: list[str]) -> DataFrame:

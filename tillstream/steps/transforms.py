@@ -31,8 +31,8 @@ def messages_with_payload(spark: SparkSession, sf_dir: str) -> DataFrame:
 def flattened_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each message's card and amount, lifted out of the parsed payload under their JSON keys."""
     keys = [UNDERSCORE.keys[field] for field in (*CARD, "amount")]
-    record = codec.json_record(F.col("msg_value"), keys).alias("record")
-    return projections.flatten_struct(stored_topic(sf_dir).read(spark).select(*POSITION, record), "record")
+    parsed = codec.with_json_record(stored_topic(sf_dir).read(spark), keys)
+    return projections.flatten_struct(parsed.select(*POSITION, "record"), "record")
 
 
 def decoded_underscore_messages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,6 +21,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute, normalised form of a path, with its scheme."""
     system, location = _locate(spark, path)

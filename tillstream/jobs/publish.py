@@ -4,7 +4,7 @@ from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import csv_fields
@@ -12,6 +12,7 @@ from tillstream.operators.codec import decode_json, encode_json
 from tillstream.plans.scratch import materialize
 from tillstream.plans.shaping import compute_once
 from tillstream.schema import DIALECTS, FIELDS, MESSAGE_COLUMNS, Dialect
+from tillstream.sources.files import is_data_line
 from tillstream.sources.tables import stored_lines, stored_transactions
 from tillstream.sources.topics import Topic
 from tillstream.streaming.replay import empty_topic
@@ -24,25 +25,30 @@ class DeliveryError(RuntimeError):
     """Some messages did not reach the topic."""
 
 
-def publish(payloads: DataFrame, topic: Topic) -> int:
-    """Send every `msg_value`, and return their number once the topic holds them all.
+def publish(payloads: DataFrame, topic: Topic, undelivered: str | None = None) -> None:
+    """Send every `msg_value`. This returns once the topic holds them all, or raises.
 
-    A task waits for its deliveries and is retried if one fails. When the retries run out, the
-    failure is raised with its cause, so the job never ends with messages silently lost.
+    A task waits for its deliveries and is retried if one fails. No retry helps a message that is
+    too large for the topic. If `undelivered` names a folder, such messages are put there with
+    their headers and the others are sent before the failure is raised.
     """
     if "msg_headers" not in payloads.columns:
         payloads = payloads.withColumn("msg_headers", F.lit(None).cast(MESSAGE_COLUMNS["msg_headers"]))
-    sent = Observation()
+    fits = F.octet_length("msg_value") <= topic.max_message_bytes
     try:
-        topic.send(payloads.observe(sent, F.count("*").alias("messages")))
+        topic.send(payloads.where(fits) if undelivered else payloads)
     except (Py4JJavaError, PySparkException) as error:
         raise DeliveryError(f"could not deliver all messages to {topic}") from error
-    return sent.get["messages"]
+    if undelivered:
+        oversized = materialize(payloads.where(~fits), "oversized")
+        if failures := oversized.count():
+            oversized.write.mode("append").parquet(undelivered)
+            raise DeliveryError(f"{failures} messages are too large for {topic}; see {undelivered}")
 
 
-def publish_table(transactions: DataFrame, topic: Topic, dialect: Dialect) -> int:
+def publish_table(transactions: DataFrame, topic: Topic, dialect: Dialect, undelivered: str | None = None) -> None:
     """Publish each row under the keys that the topic's consumers expect."""
-    return publish(encode_json(transactions, dialect), topic)
+    publish(encode_json(transactions, dialect), topic, undelivered)
 
 
 def export_headers(lines: DataFrame) -> DataFrame:
@@ -65,7 +71,7 @@ def export_payloads(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
     keys = F.array_distinct(names)
     per_file = compute_once(headers, keys=keys, positions=F.transform(keys, last_position))
-    records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != "")).join(per_file, "file_id")
+    records = lines.where(is_data_line()).join(per_file, "file_id")
     split = compute_once(records, fields=csv_fields(F.col("line_text")))
 
     values = F.transform("positions", lambda position: F.get("fields", position))
@@ -79,9 +85,9 @@ def export_payloads(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def publish_exports(lines: DataFrame, topic: Topic) -> int:
+def publish_exports(lines: DataFrame, topic: Topic, undelivered: str | None = None) -> None:
     """Publish every record of the exports. Repeated lines and files are published again."""
-    return publish(export_payloads(lines, export_headers(lines)), topic)
+    publish(export_payloads(lines, export_headers(lines)), topic, undelivered)
 
 
 def publish_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,7 +114,7 @@ def publish_table_in_dialect(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def round_trip(dialect: Dialect) -> DataFrame:
         topic = empty_topic(spark)
-        publish_table(stored_transactions(spark, sf_dir), topic, dialect)
+        publish_table(stored_transactions(spark, sf_dir, spread=True), topic, dialect)
         payload = F.col("msg_value").cast("string").alias("payload")
         decoded = decode_json(topic.read(spark), dialect=dialect)
         return decoded.select(F.lit(dialect.name).alias("dialect"), payload, *FIELDS)

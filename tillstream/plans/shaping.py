@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream import filesystem
 from tillstream.plans.scratch import materialize
 
+# Spark does not split a file below the first size; the second is worth a task when rows are parsed.
+_SMALLEST_SPLIT = 4 << 20
+_PARSING_SHARE = 128 << 10
+
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are evaluated once per row.
@@ -42,6 +47,19 @@ def prefilter_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -
     return join_lookup(hashed, wanted.select(key_hash).distinct(), ["_key_hash"], "left_semi").drop("_key_hash")
 
 
+def spread_small_file(scan: DataFrame, path: str) -> DataFrame:
+    """Share the rows of one small file among cores that would otherwise idle while it is parsed.
+
+    Folders, and files large enough to be split, are left alone, so at scale nothing is shuffled.
+    """
+    spark = scan.sparkSession
+    if not filesystem.is_file(spark, path):
+        return scan
+    size = filesystem.file_size(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _PARSING_SHARE)
+    return scan.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT + 1) else scan
+
+
 def limit_files(rows: DataFrame, files: int = 1, folders: Sequence[str] = ()) -> DataFrame:
     """Arrange rows so that writing them makes `files` files in each folder.
 

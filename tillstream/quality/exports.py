@@ -9,6 +9,7 @@ from tillstream.operators.ordered import BLOCK, running_total
 from tillstream.plans.scratch import materialize
 from tillstream.plans.shaping import join_lookup
 from tillstream.schema import DIALECTS
+from tillstream.sources.files import is_data_line
 from tillstream.sources.tables import stored_lines
 
 # Lines are ranked in blocks of 2^16, so one huge file is shared among many tasks.
@@ -35,7 +36,7 @@ def check_exports(lines: DataFrame) -> DataFrame:
         "file_id",
         "line_no",
         F.shiftright("line_no", _BLOCK_BITS).alias(BLOCK),
-        F.when((F.col("line_no") > 1) & (text != ""), F.size(csv_fields(text))).alias("fields"),
+        F.when(is_data_line(), F.size(csv_fields(text))).alias("fields"),
         F.unhex(F.sha2(text, 256)).alias("digest"),
     )
     ranked = running_total(measured, ["file_id"], "line_no", F.lit(1), "rank")

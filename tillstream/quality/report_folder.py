@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.sources.report import ReportTables
+from tillstream.sources.report import Report
 from tillstream.sources.tables import stored_report
 
 
-def audit_folders(report: ReportTables, small_below: int = 10) -> DataFrame:
+def audit_folders(report: Report, small_below: int = 10) -> DataFrame:
     """Per folder: leftovers of failed writes, committed files that are lost, and tiny files."""
-    is_data = (F.col("line_no") > 1) & (F.col("line_text") != "")
-    sizes = report.lines.groupBy("file_id").agg(F.count_if(is_data).alias("data_lines"))
     committed, data_lines = F.col("is_committed"), F.col("data_lines")
     rows = F.coalesce(data_lines, F.lit(0))
     return (
-        report.files.join(sizes, "file_id", "left")
+        report.inventory()
         .groupBy("folder")
         .agg(
             F.count("*").alias("file_count"),

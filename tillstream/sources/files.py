@@ -1,6 +1,6 @@
 """Readers for folders of files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.layouts import VERBATIM_CSV, Layout
@@ -32,6 +32,11 @@ def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(header=True, multiLine=True, **VERBATIM_CSV).csv(path).fillna("")
 
 
+def is_data_line() -> Column:
+    """In a table of headed CSV files' lines, true for the non-empty lines after the header."""
+    return (F.col("line_no") > 1) & (F.col("line_text") != "")
+
+
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Read the non-empty `line_text` of headerless CSV files as rows of the layout."""
     record = F.from_csv("line_text", ddl(layout.columns), dict(layout.options))

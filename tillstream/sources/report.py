@@ -10,9 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream import filesystem
 from tillstream.operators.filters import Period, keep_period
 from tillstream.plans.shaping import compute_once
 from tillstream.schema import REPORT_FIELDS, REPORT_TITLES, ddl, text_columns
+from tillstream.sources.files import is_data_line
 
 _POSITIONS = [f"field_{index}" for index in range(len(REPORT_FIELDS))]
 _POSITIONAL_SCHEMA = ddl(text_columns(_POSITIONS))
@@ -94,6 +96,26 @@ class ReportFolder:
         folder = _unescape(F.substring_index(path, "/", -_PATH_LEVELS))
         return _place_fields(_with_folder_period(located, folder, period), period, "file_id")
 
+    def inventory(self) -> DataFrame:
+        """Every file that is on disk or in the manifest; `data_lines` is null for a lost one."""
+        # Given a pattern, Spark lists the folder itself and not the manifest.
+        everything = f"{self.path}/[^_.]*"
+        path = F.col("_metadata.file_path").alias("file_id")
+        listing = self.spark.read.format("binaryFile").load(everything, recursiveFileLookup=True)
+        on_disk = listing.select(path, F.col("modificationTime").alias("written_at"))
+        sizes = self._scan([everything]).groupBy(path).count()
+        committed = self.committed_files().withColumn("is_committed", F.lit(True))
+
+        root_levels = filesystem.qualified(self.spark, self.path).count("/") + 1
+        levels = F.split(_unescape(F.col("file_id")), "/")
+        return on_disk.join(sizes, "file_id", "left").join(committed, "file_id", "full").select(
+            "file_id",
+            F.array_join(F.slice(levels, root_levels + 1, F.size(levels) - root_levels - 1), "/").alias("folder"),
+            "written_at",
+            F.isnotnull("is_committed").alias("is_committed"),
+            F.when(F.isnotnull("written_at"), F.coalesce("count", F.lit(0))).alias("data_lines"),
+        )
+
     def _scan(self, paths: list[str]) -> DataFrame:
         # Partition discovery rejects mixed layouts, so the folders are read from the paths.
         reader = self.spark.read.options(header=True, multiLine=True, recursiveFileLookup=True)
@@ -120,10 +142,14 @@ class ReportTables:
         chosen = self.files.where("is_committed")
         if files is not None:
             chosen = chosen.join(files, "file_id", "left_semi")
-        data_lines = self.lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-        located = data_lines.join(_with_folder_period(chosen, F.col("folder"), period), "file_id")
+        located = self.lines.where(is_data_line()).join(_with_folder_period(chosen, F.col("folder"), period), "file_id")
         records = compute_once(located, record=F.from_csv("line_text", _POSITIONAL_SCHEMA))
         return _place_fields(records.select("*", "record.*"), period, "file_id", "line_no")
 
+    def inventory(self) -> DataFrame:
+        """Every listed file; `data_lines` is null for one that has no line at all."""
+        sizes = self.lines.groupBy("file_id").agg(F.count_if(is_data_line()).alias("data_lines"))
+        return self.files.join(sizes, "file_id", "left")
+
 
 Report = ReportFolder | ReportTables

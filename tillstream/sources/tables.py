@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.plans.shaping import spread_small_file
 from tillstream.schema import FIELDS, ddl, text_columns
 from tillstream.sources.report import ReportTables
 from tillstream.sources.topics import FolderTopic
@@ -24,9 +25,11 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRANSACTION_SCHEMA).parquet(path)
 
 
-def stored_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The source table, `card_transactions`."""
-    return read_transactions(spark, _table_path(sf_dir, "card_transactions"))
+def stored_transactions(spark: SparkSession, sf_dir: str, spread: bool = False) -> DataFrame:
+    """The source table, `card_transactions`. `spread` is for jobs that encode whole rows."""
+    path = _table_path(sf_dir, "card_transactions")
+    transactions = read_transactions(spark, path)
+    return spread_small_file(transactions, path) if spread else transactions
 
 
 def stored_topic(sf_dir: str, name: str = UNDERSCORE_TOPIC) -> FolderTopic:
@@ -36,7 +39,8 @@ def stored_topic(sf_dir: str, name: str = UNDERSCORE_TOPIC) -> FolderTopic:
 
 def stored_lines(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """A table that holds a folder of CSV files, one row per line."""
-    return spark.read.schema(LINE_SCHEMA).parquet(_table_path(sf_dir, name))
+    path = _table_path(sf_dir, name)
+    return spread_small_file(spark.read.schema(LINE_SCHEMA).parquet(path), path)
 
 
 def stored_report(spark: SparkSession, sf_dir: str) -> ReportTables:

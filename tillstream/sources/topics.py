@@ -5,18 +5,21 @@ one it reads.
 """
 
 from dataclasses import dataclass
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import filesystem
-from tillstream.plans.shaping import join_lookup
+from tillstream.plans.shaping import join_lookup, spread_small_file
 from tillstream.schema import MESSAGE_COLUMNS, ddl
 from tillstream.sinks.folders import commit_folder
 
 EARLIEST = "earliest"
 LATEST = "latest"
 KAFKA_SCHEME = "kafka://"
+# Just under what a Kafka broker accepts by default.
+MAX_MESSAGE_BYTES = 1_000_000
 
 # The Kafka connector's column for each message column.
 KAFKA_COLUMNS = {
@@ -48,6 +51,7 @@ class KafkaTopic:
     name: str
     max_messages_per_batch: int | None = None
     min_partitions: int | None = None
+    max_message_bytes: int = MAX_MESSAGE_BYTES
 
     def read_options(self, start: str = EARLIEST, tolerate_loss: bool = False) -> dict[str, str]:
         """The connector's options for consuming."""
@@ -101,6 +105,7 @@ class FolderTopic:
 
     path: str
     max_bytes_per_batch: int | None = None
+    max_message_bytes: int = MAX_MESSAGE_BYTES
 
     def stream(
         self, spark: SparkSession, checkpoint: str, start: str = EARLIEST, tolerate_loss: bool = False
@@ -114,14 +119,14 @@ class FolderTopic:
         reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS)).option("ignoreMissingFiles", tolerate_loss)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        messages = reader.parquet(self._stream_path(spark))
+        messages = spread_small_file(reader.parquet(self._stream_path(spark)), self.path)
         if start == EARLIEST and not filesystem.exists(spark, f"{checkpoint}/backlog"):
             return messages
         return self._after_backlog(messages, checkpoint)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(self.path)
+        return spread_small_file(spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(self.path), self.path)
 
     def send(self, payloads: DataFrame) -> None:
         """Append `msg_value` and `msg_headers` without a key.
@@ -175,14 +180,16 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(address: str, batch_limit: int | None = None, min_partitions: int | None = None) -> Topic:
+def open_topic(address: str) -> Topic:
     """The topic at `kafka://host:port[,host:port]/name`, or at the path of a message folder.
 
-    `batch_limit` bounds a micro-batch: in messages for Kafka, in bytes for a folder.
+    A topic's numeric settings may follow, as in `kafka://broker:9092/sales?min_partitions=64`.
     """
-    if not address.startswith(KAFKA_SCHEME):
-        return FolderTopic(address, batch_limit)
-    servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
+    location, _, query = address.partition("?")
+    settings = {key: int(value) for key, value in parse_qsl(query)}
+    if not location.startswith(KAFKA_SCHEME):
+        return FolderTopic(location, **settings)
+    servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {KAFKA_SCHEME}servers/topic, not {address!r}")
-    return KafkaTopic(servers, name, batch_limit, min_partitions)
+    return KafkaTopic(servers, name, **settings)

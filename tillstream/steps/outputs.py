@@ -66,7 +66,7 @@ def through_csv_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def through_partitioned_csv_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The decoded messages after a streaming CSV sink with year and month folders."""
-    return _through_csv_stream(spark, sf_dir, _HEADED_CSV.partitioned_by("txn_year", "txn_month"))
+    return _through_csv_stream(spark, sf_dir, _HEADED_CSV.partitioned_by("txn_year", "txn_month"), files=1)
 
 
 def through_single_file_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def through_csv_appends(spark: SparkSession, sf_dir: str) -> DataFrame:
 def through_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The transactions after they have been published and decoded again."""
     topic = empty_topic(spark)
-    publish_table(stored_transactions(spark, sf_dir), topic, UNDERSCORE)
+    publish_table(stored_transactions(spark, sf_dir, spread=True), topic, UNDERSCORE)
     return decode_json(topic.read(spark)).select(*FIELDS)
 
 

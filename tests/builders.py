@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
 
 from tillstream.schema import FIELDS, UNDERSCORE
 from tillstream.sources.topics import FolderTopic
@@ -41,8 +42,8 @@ def payload(at: datetime | None = None, dialect=UNDERSCORE, **fields) -> bytes:
 
 def frame(spark, rows, schema: str):
     """A DataFrame of tuples, sent through Arrow so that no Python worker has to start."""
-    columns = {str(index): list(values) for index, values in enumerate(zip(*rows))}
-    return spark.createDataFrame(pa.table(columns), schema)
+    names = StructType.fromDDL(schema).names
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=names), schema)
 
 
 def transactions(spark, rows):

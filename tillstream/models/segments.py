@@ -41,8 +41,9 @@ def segment_cardholders(transactions: DataFrame, segments: int = 5, restarts: in
     One start can end in a poor local optimum, so several run side by side and the tightest wins.
     """
     profiles = materialize(buying_profiles(transactions), "buying-profiles")
-    scales = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    if scales[0][0] is None:
+    moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES]
+    holders, *scales = profiles.agg(F.count("*"), *moments).first()
+    if holders < 2:
         return profiles.withColumn("segment", F.lit(0))
     standardised = [
         (F.col(name) - mean) / spread if spread > _LEAST_SPREAD else F.lit(0.0)

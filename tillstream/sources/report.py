@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream import filesystem
 from tillstream.operators.filters import Period, keep_period
-from tillstream.plans.shaping import compute_once
+from tillstream.plans.shaping import compute_once, join_lookup
 from tillstream.schema import REPORT_FIELDS, REPORT_TITLES, ddl, text_columns
 from tillstream.sources.files import is_data_line
 
@@ -139,10 +139,12 @@ class ReportTables:
         The file table grows with the report, so its join carries no hint: Spark broadcasts it
         while it is small, and beyond that splits the lines of a very long file adaptively.
         """
-        chosen = self.files.where("is_committed")
-        if files is not None:
-            chosen = chosen.join(files, "file_id", "left_semi")
-        located = self.lines.where(is_data_line()).join(_with_folder_period(chosen, F.col("folder"), period), "file_id")
+        lines = self.lines.where(is_data_line())
+        chosen = _with_folder_period(self.files.where("is_committed"), F.col("folder"), period)
+        if files is None:
+            located = lines.join(chosen, "file_id")
+        else:
+            located = join_lookup(lines, chosen.join(files, "file_id", "left_semi"), ["file_id"])
         records = compute_once(located, record=F.from_csv("line_text", _POSITIONAL_SCHEMA))
         return _place_fields(records.select("*", "record.*"), period, "file_id", "line_no")
 

@@ -13,7 +13,7 @@ from tillstream.session import local_session
 def session():
     # A zone with daylight saving and a half-hour offset shows any result that depends on it.
     settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.shuffle.partitions": "4"}
-    spark = local_session(8, {**settings, "spark.driver.memory": "4g"})
+    spark = local_session(8, settings | {"spark.driver.memory": "4g"})
     spark.sparkContext.setLogLevel("OFF")
     return spark
 

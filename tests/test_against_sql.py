@@ -26,7 +26,7 @@ from tillstream.jobs import expected_sql as jobs_sql
 from tillstream.monitors import after_fraud, alerts, lost_offsets, new_merchants, totals
 from tillstream.monitors import expected_sql as monitors_sql
 from tillstream.quality import expected_sql as quality_sql
-from tillstream.quality import exports, key_drift, profile, report_folder
+from tillstream.quality import exports, key_drift, profile, reconcile, report_folder
 from tillstream.steps import expected_sql as steps_sql
 from tillstream.steps import outputs, transforms
 
@@ -73,6 +73,8 @@ EXPECTED = {
     report_folder.audit_report_folder: quality_sql.FOLDER_AUDIT_SQL,
     profile.profile_transactions: quality_sql.COLUMN_PROFILES_SQL,
     profile.amount_format_audit: quality_sql.AMOUNT_FORMATS_SQL,
+    reconcile.message_funnel: quality_sql.MESSAGE_FATES_SQL,
+    reconcile.reconcile_report_table: quality_sql.TABLE_AGAINST_REPORT_SQL,
     spend.report_spend_rollup: analytics_sql.SPEND_ROLLUP_SQL,
     spend.report_top_cities: analytics_sql.TOP_CITIES_SQL,
     spend.report_state_growth: analytics_sql.STATE_GROWTH_SQL,

@@ -10,6 +10,7 @@ from tillstream.jobs.clean import start_clean_transactions
 from tillstream.jobs.load import load_new_files, load_report
 from tillstream.layouts import REPORT_BY_MONTH
 from tillstream.operators.filters import Period
+from tillstream.quality.reconcile import compare_table_with_report
 from tillstream.schema import REPORT_TITLES
 from tillstream.sinks.database import JdbcTable, ParquetTable, scratch_table
 from tillstream.sources.report import ReportFolder
@@ -47,6 +48,14 @@ def test_increments_take_each_file_once(spark, rig, table):
     assert tally(table.read(spark), "load_no") == {1: 2, 2: 2}
 
 
+def test_reconciliation_sees_a_wrong_row_behind_equal_counts(spark, rig, table):
+    rig.send(payload(txn_day="1"), payload(txn_day="2"))
+    rig.run(start_clean_transactions)
+    report = ReportFolder(spark, rig.output)
+    table.replace(report.rows().withColumn("transaction_date", F.lit("1/3/2022")).withColumnsRenamed(REPORT_TITLES))
+    assert tally(compare_table_with_report(report, table)) == {("2022", "3", 2, 2, 1, 1): 1}
+
+
 def test_rows_are_not_added_without_their_receipts(spark, table):
     table.append(words(spark, "first"), words(spark, "receipt"))
     broken = words(spark, "receipt").withColumn("word", F.raise_error("made-up failure").cast("string"))
@@ -69,7 +78,10 @@ def test_rows_that_a_retried_task_inserted_twice_never_reach_the_table(spark, mo
 
     def insert_twice_at_first(self, rows, staged):
         attempts.append(staged)
-        insert(self, rows.union(rows) if len(attempts) == 1 else rows, staged)
+        inserted = insert(self, rows, staged)
+        if len(attempts) == 1:
+            rows.write.jdbc(self.url, staged, mode="append")
+        return inserted
 
     monkeypatch.setattr(JdbcTable, "_insert", insert_twice_at_first)
     table = scratch_table(spark)

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import payload, tally, transactions, txn
+from tests.builders import frame, payload, tally, transactions, txn
 from tests.compare import duckdb_over
 from tillstream.analytics import sketches
-from tillstream.models import forecast, fraud_score, habits, segments
+from tillstream.models import forecast, fraud_score, habits, segments, thresholds
 from tillstream.monitors.heavy_merchants import approx_heavy_merchants
 from tillstream.operators.projections import with_parsed
 from tillstream.schema import UNLABELLED_FIELDS
@@ -67,7 +67,8 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, tables):
 
 
 def test_heavy_merchants_are_all_found_and_light_ones_left_out(spark, tables):
-    truth = dict(exactly(tables, f"SELECT merchant_name, count(*) FROM ({MESSAGES}) WHERE merchant_name <> '' GROUP BY 1"))
+    sql = f"SELECT merchant_name, count(*) FROM ({MESSAGES}) WHERE merchant_name <> '' GROUP BY 1"
+    truth = dict(exactly(tables, sql))
     total, reported = sum(truth.values()), approx_heavy_merchants(spark, tables).collect()
     assert {name for name, count in truth.items() if count >= 0.005 * total} <= {row[0] for row in reported}
     for name, estimate, messages in reported:
@@ -100,10 +101,17 @@ def test_scores_exist_for_any_message_and_survive_a_crash(spark, rig, tmp_path,
     rig.forget_last_commit()
     rig.send(payload(is_fraud="Yes"))
     rig.run(fraud_score.start_fraud_scoring, model_path=model_path)
-    scores = [row.fraud_score for row in read_folder(spark, rig.output, fraud_score.SCORES).sort("msg_offset").collect()]
+    written = read_folder(spark, rig.output, fraud_score.SCORES).orderBy("msg_offset")
+    scores = [row.fraud_score for row in written.collect()]
     assert len(scores) == 4 and scores[0] == scores[-1] and all(0 <= score <= 1 for score in scores)
 
 
+def test_the_threshold_curve_accumulates_from_the_highest_score(spark):
+    rows = [("Yes", "$5.00", 1.0), ("No", "$1.00", 0.8), ("Yes", "n/a", 0.3), ("No", None, 0.0), (None, "$9.00", 0.9)]
+    curve = thresholds.threshold_curve(frame(spark, rows, "is_fraud string, amount string, fraud_score double"), 4)
+    assert set(tally(curve)) == {(0.75, 2, 1, 1 / 2, 1 / 2, 5), (0.25, 3, 2, 2 / 3, 1, 5), (0, 4, 2, 1 / 2, 1, 5)}
+
+
 def test_unusual_behaviour_finds_fraud_without_labels(spark, tables):
     scored = habits.unusual_behaviour_scores(spark, tables)
     assert area_under_curve(scored, "unusualness") >= 0.85
@@ -112,7 +120,8 @@ def test_unusual_behaviour_finds_fraud_without_labels(spark, tables):
 def test_the_same_purchase_is_unusual_for_one_holder_and_not_for_another(spark):
     rows = [txn(user_id="local")] * 50 + [txn(user_id="abroad", merchant_state="BB")] * 50
     rows += [txn(user_id="local", merchant_state="BB"), dict.fromkeys(txn()) | {"user_id": "blank"}]
-    scored = {(row.user_id, row.merchant_state): row for row in habits.with_unusualness(transactions(spark, rows)).collect()}
+    result = habits.with_unusualness(transactions(spark, rows))
+    scored = {(row.user_id, row.merchant_state): row for row in result.collect()}
     assert scored["local", "BB"].unusualness > scored["abroad", "BB"].unusualness + 1
     assert scored["local", "BB"].main_departure == "place"
     assert all(0 <= row.unusualness < 100 for row in scored.values())

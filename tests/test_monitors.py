@@ -25,7 +25,11 @@ RUNNING_TABLES = {
 }
 MONITORS = {
     **{name: (table.start, table.read, sql) for name, (table, sql) in RUNNING_TABLES.items()},
-    "after fraud": (after_fraud.start_charges_after_fraud, after_fraud.read_suspects, expected_sql.CHARGES_AFTER_FRAUD_SQL),
+    "after fraud": (
+        after_fraud.start_charges_after_fraud,
+        after_fraud.read_suspects,
+        expected_sql.CHARGES_AFTER_FRAUD_SQL,
+    ),
     "lost offsets": (lost_offsets.start_offset_audit, lost_offsets.read_gaps, expected_sql.OFFSET_GAPS_SQL),
 }
 

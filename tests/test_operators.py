@@ -57,8 +57,8 @@ def test_medians_are_exact_when_the_middle_straddles_buckets(spark):
 def test_a_long_chain_and_a_hub_are_connected_in_few_steps(spark, monkeypatch):
     chain = [(node, node + 1) for node in range(999)]
     hub = [(1000, node) for node in range(1001, 2000)]
-    steps, contract = [], components._contract
-    monkeypatch.setattr(components, "_contract", lambda *tables: steps.append(1) or contract(*tables))
+    steps, shrink = [], components._edges_between_leaders
+    monkeypatch.setattr(components, "_edges_between_leaders", lambda *tables: steps.append(1) or shrink(*tables))
 
     edges = frame(spark, [*chain, *hub, (2000, 2000)], "a bigint, b bigint")
     labels = dict(components.connected_components(edges).collect())

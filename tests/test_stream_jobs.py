@@ -29,6 +29,10 @@ def contents(folder) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in data_files(folder)}
 
 
+def start_unify_of_one_topic(spark, topic, *folders, trigger):
+    return start_unify(spark, {"sales": topic}, {}, *folders, trigger=trigger)
+
+
 def test_report_files_have_a_header_and_the_report_notation(rig):
     rig.send(payload(amount="$40.81", merchant_state=""), payload(amount="($9.00)"), payload(is_fraud="Yes"))
     rig.run(start_clean_transactions)
@@ -89,10 +93,10 @@ def test_files_of_an_unfinished_batch_are_never_read(spark, rig):
 def test_the_extract_is_one_headed_file_or_headerless_by_year(rig, tmp_path):
     for _ in range(3):
         rig.send(payload(dialect=SPACED))
-    row = '3,$10.00,Shop,Town,""'
+    header, row = "Year,Month,Amount,Merchant Name,Merchant City,Errors?", '3,$10.00,Shop,Town,""'
     rig.run(start_merchant_extract)
     (path,) = data_files(rig.output)
-    assert path.read_text().splitlines() == ["Year,Month,Amount,Merchant Name,Merchant City,Errors?"] + [f"2022,{row}"] * 3
+    assert path.read_text().splitlines() == [header] + [f"2022,{row}"] * 3
 
     rig.output, rig.checkpoint = str(tmp_path / "years"), str(tmp_path / "years-checkpoint")
     rig.run(start_merchant_extract, by_year=True)
@@ -120,8 +124,7 @@ def test_delimited_records_are_headerless_and_can_be_echoed(rig, capsys):
     [
         (routing.start_routing, "route=legitimate", "route=unreadable"),
         (routing.start_quarantine, "outcome=accepted", "outcome=quarantined"),
-        (lambda spark, topic, *folders, trigger: start_unify(spark, {"t": topic}, {}, *folders, trigger=trigger),
-         "outcome=accepted", "outcome=rejected"),
+        (start_unify_of_one_topic, "outcome=accepted", "outcome=rejected"),
     ],
     ids=["routing", "quarantine", "unify"],
 )

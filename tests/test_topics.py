@@ -3,7 +3,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import SENT, frame, tally, transactions, txn
+from tests.builders import frame, tally, transactions, txn
 from tillstream.jobs.publish import DeliveryError, export_headers, export_payloads, publish_exports, publish_table
 from tillstream.operators.codec import decode_json
 from tillstream.schema import MESSAGE_COLUMNS, UNDERSCORE
@@ -45,7 +45,7 @@ def test_kafka_rows_and_messages_convert_both_ways(spark):
     lines = frame(spark, [(1, 1, "a"), (1, 2, "x")], LINE_SCHEMA)
     sent = to_kafka_records(export_payloads(lines, export_headers(lines)))
     assert sent.dtypes == [("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
-    received = sent.withColumns({"key": F.lit(None), "partition": F.lit(3), "offset": F.lit(9), "timestamp": F.lit(SENT)})
+    received = sent.selectExpr("*", "NULL AS key", "3 AS partition", "9L AS offset", "now() AS timestamp")
     messages = from_kafka_records(received)
     assert messages.columns == list(MESSAGE_COLUMNS)
     assert tally(messages, "msg_partition", "msg_offset", "msg_value") == {(3, 9, b'{"a":"x"}'): 1}

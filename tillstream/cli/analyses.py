@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import billing, card_signals, fraud, merchants, networks, sketches, spend
-from tillstream.cli.options import Command
+from tillstream.cli.options import DATABASE_OPTIONS, Command, serving_table
 from tillstream.cli.stream_jobs import RUNNING_TABLES
 from tillstream.jobs.merchant_extract import extract_merchants
-from tillstream.models import forecast, habits, segments
+from tillstream.models import forecast, fraud_score, habits, segments, thresholds
 from tillstream.monitors import after_fraud, heavy_merchants, lost_offsets, new_merchants
 from tillstream.operators.filters import keep_period
-from tillstream.quality import exports, key_drift, profile, report_folder
+from tillstream.quality import exports, key_drift, profile, reconcile, report_folder
 from tillstream.schema import SPACED
 from tillstream.sinks.console import preview
 from tillstream.sinks.folders import replace_folder
@@ -41,6 +41,7 @@ ANALYSES: dict[str, tuple[Callable, Callable[..., DataFrame]]] = {
     "check-exports": (read_csv_lines, exports.check_exports),
     "underscore-key-drift": (_messages, key_drift.key_usage),
     "spaced-key-drift": (_messages, partial(key_drift.key_usage, expected=SPACED)),
+    "message-fates": (_messages, reconcile.message_fates),
     "audit-report": (ReportFolder, report_folder.audit_folders),
     "preview-report": (_report_rows, keep_period),
     "spend-rollup": (_report_rows, spend.spend_rollup),
@@ -102,6 +103,17 @@ def _forecast(spark: SparkSession, transactions: str, first_day: date, output: s
     _deliver(forecast.forecast_volumes(read_transactions(spark, transactions), first_day), output)
 
 
+def _thresholds(spark: SparkSession, transactions: str, model_path: str, output: str | None = None) -> None:
+    """Show what each alert threshold would catch among labelled transactions."""
+    scored = fraud_score.with_fraud_score(read_transactions(spark, transactions), model_path)
+    _deliver(thresholds.threshold_curve(scored), output)
+
+
+def _reconcile(spark: SparkSession, report: str, output: str | None = None, **database) -> None:
+    """Compare the database table with the report, month by month."""
+    _deliver(reconcile.compare_table_with_report(ReportFolder(spark, report), serving_table(**database)), output)
+
+
 COMMANDS = {
     "analyse": Command(
         _analyse,
@@ -116,4 +128,6 @@ COMMANDS = {
         own_options={"name": {"choices": MONITOR_READERS}, "path": {"help": "the monitor's output folder"}},
     ),
     "forecast": Command(_forecast, ("transactions", "first_day"), ("output",)),
+    "thresholds": Command(_thresholds, ("transactions", "model_path"), ("output",)),
+    "reconcile": Command(_reconcile, ("report", "database"), ("output", *DATABASE_OPTIONS)),
 }

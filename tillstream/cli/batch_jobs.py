@@ -1,34 +1,17 @@
 """Subcommands for the jobs that run once."""
 
-import os
-
 from pyspark.sql import SparkSession
 
-from tillstream.cli.options import Command
+from tillstream.cli.options import DATABASE_OPTIONS, Command, serving_table
 from tillstream.jobs import backfill, chain, compaction, load, publish, typed_table
 from tillstream.models.fraud_score import train_fraud_model
 from tillstream.operators.filters import Period
 from tillstream.schema import DEFAULT_RATE
-from tillstream.sinks.database import JdbcTable, ParquetTable, ServingTable
 from tillstream.sources.files import read_csv_lines
 from tillstream.sources.report import ReportFolder
 from tillstream.sources.tables import read_transactions
 from tillstream.sources.topics import Topic
 
-_DATABASE = ("table", "user", "password_variable", "connections", "batch_size", "truncate")
-
-
-def _serving_table(
-    database: str, table: str = "report", user: str | None = None, password_variable: str | None = None, **tuning
-) -> ServingTable:
-    """The password comes from the environment, so that it shows in no process list."""
-    if not database.startswith("jdbc:"):
-        return ParquetTable(f"{database}/{table}")
-    credentials = {"user": user} if user else {}
-    if password_variable:
-        credentials["password"] = os.environ[password_variable]
-    return JdbcTable(database, table, credentials, **tuning)
-
 
 def _publish_exports(spark: SparkSession, exports: str, **settings) -> None:
     """Publish every record of the CSV exports as a JSON message."""
@@ -49,19 +32,25 @@ def _load_report(
     **database,
 ) -> None:
     """Replace the database table by the report, or by one period of it."""
-    load.load_report(ReportFolder(spark, report), _serving_table(**database), Period(year, month), preview)
+    load.load_report(ReportFolder(spark, report), serving_table(**database), Period(year, month), preview)
 
 
 def _load_new_files(spark: SparkSession, report: str, **database) -> None:
     """Add the report files that are not loaded yet to the database table."""
-    load.load_new_files(ReportFolder(spark, report), _serving_table(**database))
+    load.load_new_files(ReportFolder(spark, report), serving_table(**database))
 
 
 def _chain(
-    spark: SparkSession, exports: str, topic: Topic, report: str, checkpoint: str, rate: float = DEFAULT_RATE, **database
+    spark: SparkSession,
+    exports: str,
+    topic: Topic,
+    report: str,
+    checkpoint: str,
+    rate: float = DEFAULT_RATE,
+    **database,
 ) -> None:
     """Publish the exports, bring the report up to date and load it."""
-    chain.run_chain(read_csv_lines(spark, exports), topic, report, checkpoint, _serving_table(**database), rate)
+    chain.run_chain(read_csv_lines(spark, exports), topic, report, checkpoint, serving_table(**database), rate)
 
 
 def _compact_feed(spark: SparkSession, feed: str, output: str, **settings) -> None:
@@ -92,9 +81,9 @@ def _train_model(spark: SparkSession, transactions: str, model_path: str) -> Non
 COMMANDS = {
     "publish-exports": Command(_publish_exports, ("exports", "topic"), ("undelivered",)),
     "publish-table": Command(_publish_table, ("transactions", "topic", "dialect"), ("undelivered",)),
-    "load-report": Command(_load_report, ("report", "database"), ("year", "month", "preview", *_DATABASE)),
-    "load-new-files": Command(_load_new_files, ("report", "database"), _DATABASE),
-    "chain": Command(_chain, ("exports", "topic", "report", "checkpoint", "database"), ("rate", *_DATABASE)),
+    "load-report": Command(_load_report, ("report", "database"), ("year", "month", "preview", *DATABASE_OPTIONS)),
+    "load-new-files": Command(_load_new_files, ("report", "database"), DATABASE_OPTIONS),
+    "chain": Command(_chain, ("exports", "topic", "report", "checkpoint", "database"), ("rate", *DATABASE_OPTIONS)),
     "compact-feed": Command(_compact_feed, ("feed", "output"), ("files",)),
     "compact-report": Command(_compact_report, ("report", "output"), ("files",)),
     "rebuild-year": Command(_rebuild_year, ("archive", "report", "year"), ("rate", "keep_unlabelled")),

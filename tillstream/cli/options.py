@@ -1,11 +1,13 @@
 """The options that subcommands share. One that is left out takes the job's own default."""
 
 import argparse
+import os
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from tillstream.schema import DIALECTS, Dialect
+from tillstream.sinks.database import JdbcTable, ParquetTable, ServingTable
 from tillstream.sources.topics import EARLIEST, LATEST, open_topic
 
 
@@ -63,6 +65,20 @@ OPTIONS = {
     "truncate": {**_SWITCH, "help": "keep the table's definition, indexes and grants"},
 }
 
+DATABASE_OPTIONS = ("table", "user", "password_variable", "connections", "batch_size", "truncate")
+
+
+def serving_table(
+    database: str, table: str = "report", user: str | None = None, password_variable: str | None = None, **tuning
+) -> ServingTable:
+    """The password comes from the environment, so that it shows in no process list."""
+    if not database.startswith("jdbc:"):
+        return ParquetTable(f"{database}/{table}")
+    credentials = {"user": user} if user else {}
+    if password_variable:
+        credentials["password"] = os.environ[password_variable]
+    return JdbcTable(database, table, credentials, **tuning)
+
 
 @dataclass(frozen=True)
 class Command:

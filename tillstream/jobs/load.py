@@ -11,7 +11,7 @@ from tillstream.plans.scratch import materialize
 from tillstream.schema import REPORT_FIELDS, REPORT_TITLES
 from tillstream.sinks.console import preview
 from tillstream.sinks.database import ServingTable, scratch_table
-from tillstream.sources.report import Report, ReportTables
+from tillstream.sources.report import Report
 from tillstream.sources.tables import stored_report
 
 _LINE = ("file_id", "line_no")
@@ -76,8 +76,7 @@ def load_report_increments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the stored report as it stood at two new years, then twice as it stands now."""
     report, table = stored_report(spark, sf_dir), scratch_table(spark)
     for year in (2022, 2023):
-        written = report.files.where(F.col("written_at") < F.lit(utc_midnight(year, 1, 1)))
-        load_new_files(ReportTables(written, report.lines), table)
+        load_new_files(report.as_of(utc_midnight(year, 1, 1)), table)
     load_new_files(report, table)
     load_new_files(report, table)
     return read_loaded(spark, table).select(*_LINE, "load_no", *REPORT_FIELDS)

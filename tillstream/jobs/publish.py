@@ -112,11 +112,11 @@ def publish_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish_table_in_dialect(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the source table once per dialect; return every message with its decoded fields."""
 
-    def round_trip(dialect: Dialect) -> DataFrame:
+    def published(dialect: Dialect) -> DataFrame:
         topic = empty_topic(spark)
         publish_table(stored_transactions(spark, sf_dir, spread=True), topic, dialect)
         payload = F.col("msg_value").cast("string").alias("payload")
         decoded = decode_json(topic.read(spark), dialect=dialect)
         return decoded.select(F.lit(dialect.name).alias("dialect"), payload, *FIELDS)
 
-    return reduce(DataFrame.union, map(round_trip, DIALECTS.values()))
+    return reduce(DataFrame.union, map(published, DIALECTS.values()))

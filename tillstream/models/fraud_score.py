@@ -27,8 +27,6 @@ from tillstream.streaming.writers import BACK_TO_BACK, append_stream
 SCORES = Layout(POSITION_COLUMNS | {"is_fraud": "string", "fraud_score": "double"}, "parquet")
 
 _HASHED_FEATURES = 1 << 13
-# The precision of the Gaussian prior on each weight; its pull fades as the rows grow.
-_PRIOR_STRENGTH = 3.0
 
 
 def train_fraud_model(transactions: DataFrame, model_path: str) -> None:
@@ -44,12 +42,9 @@ def train_fraud_model(transactions: DataFrame, model_path: str) -> None:
     # One blank example of each class keeps the model defined when a class has no rows.
     blanks = spark.range(0, 2, 1, 1).select(*(F.lit("") for _ in traits), "id")
     weighted = materialize(examples.union(blanks).groupBy(*traits, "label").count(), "examples")
-    rows = weighted.agg(F.sum("count")).first()[0]
 
     hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_STRENGTH / rows, standardization=False, maxIter=30, tol=1e-5
-    )
+    regression = LogisticRegression(weightCol="count", regParam=0.003, maxIter=15)
     model = Pipeline(stages=[hasher, regression]).fit(weighted)
     replace_folder(spark, model_path, model.save)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import non_empty
 from tillstream.models.traits import transaction_traits
 from tillstream.plans.scratch import materialize
-from tillstream.plans.shaping import compute_once, join_lookup
+from tillstream.plans.shaping import join_lookup
 from tillstream.sources.tables import stored_transactions
 
 # Values are hashed into this many cells per trait, which bounds the size of any profile.
@@ -36,9 +36,11 @@ def _profiles(placed: DataFrame, traits: int) -> DataFrame:
     all_rows = (population.agg(F.sum("everyone")).first()[0] or 1) / traits
 
     others = F.col("count") - 1 + _PRIOR_TRANSACTIONS * F.col("everyone") / all_rows
+    # Spark searches a map from its start, so the most used cells go first.
+    entries = F.sort_array(F.collect_list(F.struct(others.alias("others"), "cell")), asc=False)
     return counts.join(population, "cell").groupBy("user_id").agg(
         (F.sum("count") / traits).cast("bigint").alias("history_rows"),
-        F.map_from_entries(F.collect_list(F.struct("cell", others))).alias("habits"),
+        F.map_from_arrays(entries["cell"], entries["others"]).alias("habits"),
     )
 
 

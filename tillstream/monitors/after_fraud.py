@@ -41,7 +41,9 @@ def _revised_suspects(history: DataFrame, batch_id: int, span: int) -> DataFrame
     frauds = keep_fraud(nearby)
     charges = keep_legitimate(nearby).where(minute >= earliest).withColumn(BLOCK, floor_divide(minute, span))
 
-    reached = overlapping_blocks(frauds, span, lookback=span).groupBy(*CARD, BLOCK).agg(F.max(BATCH).alias("fraud_batch"))
+    # A fraud can precede charges in its own block of time and in the next.
+    reach = overlapping_blocks(frauds, span, lookback=span)
+    reached = reach.groupBy(*CARD, BLOCK).agg(F.max(BATCH).alias("fraud_batch"))
     affected = join_lookup(charges, reached, [*CARD, BLOCK]).where(F.greatest(BATCH, "fraud_batch") == batch_id)
     candidates = materialize(affected.select(*POSITION, *CARD, minute), "candidates")
 

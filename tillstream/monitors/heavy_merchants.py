@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.text import non_empty
 from tillstream.operators.codec import decode_json
+from tillstream.operators.ordered import throughout
 from tillstream.sinks.folders import Versions
 from tillstream.sources.tables import stored_topic
 from tillstream.sources.topics import EARLIEST, Topic
@@ -34,7 +35,7 @@ def merge_into_summary(merchants: DataFrame, summary: DataFrame | None, counters
 
     order = [count.desc(), name.asc_nulls_first()]
     first_without_counter = counters + 2
-    leading = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    leading = throughout(Window.orderBy(*order))
     cut = F.coalesce(F.nth_value(count, first_without_counter).over(leading), F.lit(0))
     reduced = F.when(name.isNull(), count).otherwise(count - cut)
     top = merged.orderBy(*order).limit(first_without_counter)

@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         leaders = materialize(_choose_leaders(edges, len(steps) // _STEPS_PER_SEED), "leaders")
         steps.append(leaders)
-        edges = materialize(_contract(edges, leaders), "contracted")
+        edges = materialize(_edges_between_leaders(edges, leaders), "contracted")
         if edges.isEmpty():
             break
 
@@ -44,7 +44,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("a").agg(lowest["node"]).toDF("node", "leader")
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _edges_between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The different edges that remain between leaders."""
     moved = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
     between = moved.where(F.col("x") != F.col("y"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.moments import floor_divide
-from tillstream.operators.ordered import so_far
+from tillstream.operators.ordered import so_far, throughout
 
 
 def doubled_medians(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,11 +20,10 @@ def doubled_medians(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     bucketed = histogram.withColumn("bucket", F.floor(F.sqrt("value") / 16))
     sizes = bucketed.groupBy(*keys, "bucket").agg(F.sum("weight").alias("size"))
     whole_key = Window.partitionBy(*keys).orderBy("bucket")
-    everything = whole_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = sizes.withColumns(
         {
             "below": F.sum("size").over(so_far(whole_key)) - F.col("size"),
-            "total": F.sum("size").over(everything),
+            "total": F.sum("size").over(throughout(whole_key)),
         }
     )
     lower_rank = floor_divide(F.col("total") + 1, 2)

@@ -20,6 +20,11 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def throughout(window: WindowSpec) -> WindowSpec:
+    """The frame of a window's whole partition."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: str, value: Column, name: str
 ) -> DataFrame:

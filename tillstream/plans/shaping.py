@@ -48,7 +48,7 @@ def prefilter_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -
 
 
 def spread_small_file(scan: DataFrame, path: str) -> DataFrame:
-    """Share the rows of one small file among cores that would otherwise idle while it is parsed.
+    """Share the rows of one small Parquet file among cores that would otherwise idle while it is parsed.
 
     Folders, and files large enough to be split, are left alone, so at scale nothing is shuffled.
     """
@@ -57,7 +57,9 @@ def spread_small_file(scan: DataFrame, path: str) -> DataFrame:
         return scan
     size = filesystem.file_size(spark, path)
     tasks = min(spark.sparkContext.defaultParallelism, size // _PARSING_SHARE)
-    return scan.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT + 1) else scan
+    if tasks <= 2 * (size // _SMALLEST_SPLIT + 1):
+        return scan
+    return scan.repartition(tasks, "_metadata.row_index")
 
 
 def limit_files(rows: DataFrame, files: int = 1, folders: Sequence[str] = ()) -> DataFrame:

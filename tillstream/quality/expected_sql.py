@@ -1,7 +1,17 @@
 """What the audits must find, in DuckDB SQL."""
 
 from tillstream.schema import FIELDS, SPACED, UNDERSCORE
-from tillstream.sql_terms import EXPORT_VALUES, REPORT_DOLLARS, TRANSACTIONS, payloads, total
+from tillstream.sql_terms import (
+    EXPORT_VALUES,
+    MESSAGES,
+    REPORT_DOLLARS,
+    REPORT_ROWS,
+    TRANSACTIONS,
+    json_value,
+    payloads,
+    total,
+    trimmed,
+)
 
 EXPORT_CHECKS_SQL = f"""
 WITH files AS (
@@ -61,3 +71,21 @@ SELECT folder, count(*) AS file_count, count(*) FILTER (NOT is_committed) AS unc
     make_timestamp(epoch_us(max(written_at) FILTER (is_committed))) AS last_commit
 FROM report_files LEFT JOIN sizes USING (file_id) GROUP BY 1
 """
+
+MESSAGE_FATES_SQL = f"""
+SELECT CASE WHEN record IS NULL THEN 'unreadable'
+            WHEN is_fraud IS NULL AND {json_value("Is Fraud?")} IS NOT NULL THEN 'spaced_keys'
+            WHEN is_fraud = 'Yes' THEN 'fraud'
+            WHEN is_fraud IS DISTINCT FROM 'No' THEN 'unlabelled'
+            WHEN coalesce({trimmed("txn_year")}, '-1') = '-1' THEN 'undated'
+            WHEN {REPORT_DOLLARS} IS NULL THEN 'reported_without_amount'
+            ELSE 'reported' END AS fate,
+    count(*) AS messages, {total("usd")} AS total_usd
+FROM ({MESSAGES}) GROUP BY 1
+"""
+
+TABLE_AGAINST_REPORT_SQL = f"""
+SELECT txn_year, txn_month, count(*) AS report_rows, count(*) FILTER (year(written_at) < 2023) AS table_rows,
+    report_rows - table_rows AS missing_rows, 0::BIGINT AS surplus_rows
+FROM ({REPORT_ROWS}) WHERE txn_year <> '-1' GROUP BY 1, 2
+"""

@@ -9,6 +9,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     """A quiet session on this machine, for trying things out and for tests."""
     defaults = {
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",

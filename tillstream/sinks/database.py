@@ -11,7 +11,8 @@ from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream import filesystem
 from tillstream.plans.scratch import runs_in_one_process, scratch_path
@@ -104,10 +105,9 @@ class JdbcTable:
         """
         spark = rows.sparkSession
         staged = f"{self.name}_stage_{uuid.uuid4().hex[:8]}"
-        expected = rows.count()
         try:
             for _ in range(_STAGING_ATTEMPTS):
-                self._insert(rows, staged)
+                expected = self._insert(rows, staged)
                 if self._select_number(spark, f"SELECT COUNT(*) FROM {staged}") == expected:
                     yield staged
                     return
@@ -116,9 +116,13 @@ class JdbcTable:
             if self._exists(spark, staged):
                 self._execute(spark, f"DROP TABLE {staged}")
 
-    def _insert(self, rows: DataFrame, staged: str) -> None:
-        writer = rows.repartition(self.connections).write.option("batchsize", self.batch_size)
+    def _insert(self, rows: DataFrame, staged: str) -> int:
+        """Insert the rows and return their number, in which a retried task counts once."""
+        sent = Observation()
+        counted = rows.repartition(self.connections).observe(sent, F.count("*").alias("rows"))
+        writer = counted.write.option("batchsize", self.batch_size)
         writer.jdbc(self.url, staged, mode="overwrite", properties=dict(self.properties))
+        return sent.get["rows"]
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator:

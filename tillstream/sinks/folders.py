@@ -89,7 +89,7 @@ class Versions:
         if filesystem.exists(self._spark, path):
             return False
         folder = filesystem.OwnFolder(self._spark, path)
-        commit_folder(self._spark, path, write)
+        filesystem.rename(self._spark, _stage(self._spark, path, write), path)
         self._written[number] = folder
         return True
 

@@ -5,6 +5,7 @@ names. Fields go by position, whatever the header says, and all of them are read
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,6 +130,10 @@ class ReportTables:
     files: DataFrame
     lines: DataFrame
 
+    def as_of(self, moment: datetime) -> "ReportTables":
+        """The report as it stood just before a moment."""
+        return ReportTables(self.files.where(F.col("written_at") < F.lit(moment)), self.lines)
+
     def committed_files(self) -> DataFrame:
         """The `file_id` of every committed file."""
         return self.files.where("is_committed").select("file_id")

@@ -22,7 +22,9 @@ _KEYS_AND_VALUES = ", ".join(f"'{key}', {field}" for field, key in UNDERSCORE.ke
 
 JSON_PAYLOADS_SQL = f"SELECT json_object({_KEYS_AND_VALUES})::VARCHAR AS payload FROM card_transactions"
 PAYLOAD_TEXTS_SQL = f"SELECT {_POSITION}, payload FROM ({MESSAGES})"
-MESSAGES_WITH_PAYLOAD_SQL = f"SELECT {_POSITION}, payload_bytes::INT AS payload_bytes FROM ({MESSAGES}) WHERE payload_bytes >= 0"
+MESSAGES_WITH_PAYLOAD_SQL = f"""
+SELECT {_POSITION}, payload_bytes::INT AS payload_bytes FROM ({MESSAGES}) WHERE payload_bytes IS NOT NULL
+"""
 FLATTENED_PAYLOADS_SQL = f"""
 SELECT {_POSITION}, user_id AS "User", card AS "Card", amount AS "Amount" FROM ({MESSAGES})
 """

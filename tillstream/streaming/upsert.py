@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.plans.scratch import runs_in_one_process
 from tillstream.sinks.folders import Versions
 from tillstream.streaming.writers import BatchHandler, for_each_batch, require_matching_checkpoint
 
@@ -71,11 +72,15 @@ def advance_state(batch: DataFrame) -> None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings that it lacks; a stream copies them as it starts."""
-    lent = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if runs_in_one_process(spark):
+        # State partitions are never coalesced, and Spark's default of 200 stores swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    lent = [key for key in settings if spark.conf.get(key, None) is None]
     for key in lent:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -87,7 +92,7 @@ def for_each_update(
     totals: DataFrame, handle: BatchHandler, checkpoint: str, trigger: str
 ) -> StreamingQuery:
     """Call `handle` with the rows of a streaming aggregation that each micro-batch has changed."""
-    with _state_on_disk(totals.sparkSession):
+    with _state_settings(totals.sparkSession):
         return for_each_batch(totals, handle, checkpoint, trigger, mode="update")
 
 

@@ -98,7 +98,7 @@ EXPECTED = {
     outputs.through_partitioned_csv_stream: steps_sql.TRIMMED_FIELDS_SQL,
     outputs.through_single_file_stream: steps_sql.TRIMMED_FIELDS_SQL,
     outputs.through_csv_appends: steps_sql.APPENDED_TRANSACTIONS_SQL,
-    outputs.through_database: steps_sql.FRAUDULENT_SQL,
+    outputs.through_database: steps_sql.ALL_TRANSACTIONS_SQL,
     outputs.first_transactions: steps_sql.FIRST_TRANSACTIONS_SQL,
     transforms.report_columns: steps_sql.REPORT_COLUMNS_SQL,
     transforms.merchant_columns: steps_sql.MERCHANT_COLUMNS_SQL,

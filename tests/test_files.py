@@ -2,6 +2,7 @@ import csv
 import io
 import random
 from collections import Counter
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -64,12 +65,13 @@ def test_records_with_line_breaks_are_rejoined_across_file_splits(spark, tmp_pat
     write(tmp_path / "export.csv", "\r\n".join(records) + "\r\n")
     configure({"spark.sql.files.maxPartitionBytes": "300"})
     lines = read_csv_lines(spark, str(tmp_path)).orderBy("line_no")
-    assert [(row.line_no, row.line_text) for row in lines.collect()] == list(enumerate(records, start=1))
+    first_lines = accumulate((record.count("\n") + 1 for record in records), initial=1)
+    assert [(row.line_no, row.line_text) for row in lines.collect()] == list(zip(first_lines, records))
 
 
 def test_an_unclosed_quote_is_reported_instead_of_swallowing_the_file(spark, tmp_path):
     write(tmp_path / "export.csv", 'a,b\n1,"cut short\n2,3\n')
-    with pytest.raises(ValueError, match="record 2 of .*export.csv"):
+    with pytest.raises(ValueError, match="line 2 of .*export.csv"):
         read_csv_lines(spark, str(tmp_path))
 
 
@@ -96,6 +98,12 @@ def test_folders_outside_the_period_are_not_opened(mixed_report):
     assert tally(mixed_report.rows(Period(2022, 2)), "transaction_date") == {"1/2/2022": 1}
 
 
+def test_a_parquet_report_is_refused_rather_than_read_as_text(spark, tmp_path):
+    transactions(spark, [txn()]).write.parquet(str(tmp_path / "report"))
+    with pytest.raises(Exception, match="Parquet files"):
+        ReportFolder(spark, str(tmp_path / "report")).rows().count()
+
+
 def test_compacting_a_report_twice_gives_one_headed_file_per_folder(spark, mixed_report, tmp_path):
     before, target = data_files(mixed_report.path), tmp_path / "compact"
     compact_report(mixed_report, str(target))

@@ -14,7 +14,7 @@ from tillstream.operators.medians import doubled_medians
 def test_running_totals_and_predecessors_cross_empty_blocks(spark):
     positions = sorted(random.Random(0).sample(range(-500, 500), 120))
     rows = frame(spark, [("k", at // 10, at) for at in positions], "key string, block bigint, at bigint")
-    summed = ordered.running_total(rows, ["key"], "at", F.col("at"), "total")
+    summed = ordered.running_totals(rows, ["key"], "at", total=F.col("at"))
     linked = ordered.with_previous(summed, ["key"], "at", "previous").orderBy("at").collect()
     assert [row.total for row in linked] == list(accumulate(positions))
     assert [row.previous for row in linked] == [None, *positions[:-1]]

@@ -256,6 +256,12 @@ def test_a_report_with_a_manifest_is_not_rebuilt(spark, rig):
         backfill.rebuild_year(spark, "unused", rig.output, "2022")
 
 
+def test_the_progress_log_counts_the_input_of_any_job(spark, rig, tmp_path):
+    rig.send(b"one", b"two")
+    progress.watch(spark, rig.run(archive.start_archive), str(tmp_path / "log"))
+    assert tally(progress.read_progress(spark, str(tmp_path / "log")), "input_rows") == {2: 1}
+
+
 def test_the_progress_log_counts_what_each_batch_read_and_wrote(spark, rig, tmp_path):
     log = str(tmp_path / "log")
     for batch in ([payload(), payload(is_fraud="Yes"), None], [payload(), payload()]):

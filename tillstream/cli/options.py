@@ -41,7 +41,7 @@ OPTIONS = {
     "rate": {"type": float, "help": "units of local currency per dollar"},
     "dialect": {"type": _dialect, "help": f"the JSON keys: {' or '.join(DIALECTS)}"},
     "files": {"type": int, "help": "files per folder and write"},
-    "file_format": {"choices": ("csv", "parquet"), "help": "the format of the report files"},
+    "file_format": {"choices": ("csv", "parquet"), "help": "the report's format; only CSV can be loaded"},
     "year": {"type": int, "help": "take this year only"},
     "month": {"type": int, "help": "take this month only"},
     "days": {"type": int, "help": "for how many days after fraud a charge is suspect"},

@@ -81,9 +81,9 @@ def clean_transactions_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     topic, folders = empty_topic(spark), run_folders(spark)
 
     first_seen: dict[str, int] = {}
-    for run_no, arrivals in enumerate([[early], [~early], []], start=1):
-        for arrived in arrivals:
-            topic.append(messages.where(arrived))
+    for run_no, arrived in enumerate([messages.where(early), messages.where(~early), None], start=1):
+        if arrived is not None:
+            topic.append(arrived)
         start_clean_transactions(spark, topic, *folders, trigger=DRAIN).awaitTermination()
         for path in read_folder(spark, folders.output, REPORT).inputFiles():
             first_seen.setdefault(path.rpartition("/")[2], run_no)

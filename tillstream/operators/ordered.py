@@ -25,16 +25,16 @@ def throughout(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: str, value: Column, name: str
-) -> DataFrame:
-    """Add the sum of `value` over each key's rows so far, by `block` and then `order`."""
-    blocks = rows.groupBy(*keys, BLOCK).agg(F.sum(value).alias("_sum"))
-    earlier = F.sum("_sum").over(so_far(Window.partitionBy(*keys).orderBy(BLOCK))) - F.col("_sum")
-    carried = blocks.select(*keys, BLOCK, earlier.alias("_carried"))
-    within = F.sum(value).over(so_far(Window.partitionBy(*keys, BLOCK).orderBy(order)))
-    joined = rows.join(carried, [*keys, BLOCK])
-    return joined.withColumn(name, F.col("_carried") + within).drop("_carried")
+def running_totals(rows: DataFrame, keys: Sequence[str], order: str, **values: Column) -> DataFrame:
+    """Add the sum of each named value over its key's rows so far, by `block` and then `order`."""
+    blocks = rows.groupBy(*keys, BLOCK).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    across = so_far(Window.partitionBy(*keys).orderBy(BLOCK))
+    earlier = F.struct(*((F.sum(name).over(across) - F.col(name)).alias(name) for name in values))
+    joined = rows.join(blocks.select(*keys, BLOCK, earlier.alias("_carried")), [*keys, BLOCK])
+
+    within = so_far(Window.partitionBy(*keys, BLOCK).orderBy(order))
+    totals = {name: F.col("_carried")[name] + F.sum(value).over(within) for name, value in values.items()}
+    return joined.withColumns(totals).drop("_carried")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import csv_fields
 from tillstream.jobs.publish import export_headers
-from tillstream.operators.ordered import BLOCK, running_total
+from tillstream.operators.ordered import BLOCK, running_totals
 from tillstream.plans.scratch import materialize
 from tillstream.plans.shaping import join_lookup
 from tillstream.schema import DIALECTS
@@ -39,7 +39,7 @@ def check_exports(lines: DataFrame) -> DataFrame:
         F.when(is_data_line(), F.size(csv_fields(text))).alias("fields"),
         F.unhex(F.sha2(text, 256)).alias("digest"),
     )
-    ranked = running_total(measured, ["file_id"], "line_no", F.lit(1), "rank")
+    ranked = running_totals(measured, ["file_id"], "line_no", rank=F.lit(1))
     hashes = [F.xxhash64(F.lit(seed), "rank", "digest").cast("decimal(28,0)") for seed in (1, 2)]
     by_width = ranked.groupBy("file_id", "fields").agg(
         F.count("*").alias("lines"), F.sum(hashes[0]).alias("left"), F.sum(hashes[1]).alias("right")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.layouts import VERBATIM_CSV, Layout
-from tillstream.operators.ordered import BLOCK, running_total
+from tillstream.operators.ordered import BLOCK, running_totals
 from tillstream.plans.scratch import materialize
 from tillstream.schema import ddl
 
@@ -48,7 +48,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A quoted value may hold line breaks, for which Spark's CSV reader needs a whole file in one
     task. Here files are split like plain text, and a running count of quotes tells which text
-    lines continue the record before them.
+    lines continue the record before them. A record is numbered by the line on which it begins.
     """
     text = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(path)
     quotes = F.regexp_count(F.regexp_replace("value", _INNER_QUOTES, ""), F.lit('"'))
@@ -59,25 +59,31 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         quotes.alias("quotes"),
         "value",
     )
-    counted = running_total(pieces, ["file_id"], "position", F.col("quotes"), "quotes_so_far")
-    opens_record = ((F.col("quotes_so_far") - F.col("quotes")) % 2 == 0).cast("int")
-    marked = materialize(counted.withColumn("opens_record", opens_record), "csv-pieces")
-    numbered = running_total(marked, ["file_id"], "position", F.col("opens_record"), "line_no")
-
-    is_whole = (F.col("opens_record") == 1) & (F.col("quotes") % 2 == 0)
-    whole = numbered.where(is_whole).select("file_id", "line_no", "value")
-    rejoined = _rejoin_records(materialize(numbered.where(~is_whole), "csv-broken-records"))
-    return whole.union(rejoined).select(
-        "file_id", "line_no", F.regexp_replace("value", r"\r\z", "").alias("line_text")
+    counted = running_totals(pieces, ["file_id"], "position", line_no=F.lit(1), quotes_so_far=F.col("quotes"))
+    marked = counted.select(
+        "file_id",
+        BLOCK,
+        "line_no",
+        "value",
+        ((F.col("quotes_so_far") - F.col("quotes")) % 2 == 0).alias("opens"),
+        (F.col("quotes_so_far") % 2 == 0).alias("closes"),
     )
+    text_lines = materialize(marked, "text-lines")
+
+    is_whole = F.col("opens") & F.col("closes")
+    whole = text_lines.where(is_whole).select("file_id", "line_no", "value")
+    records = whole.unionByName(_rejoin_records(text_lines.where(~is_whole)))
+    return records.select("file_id", "line_no", F.regexp_replace("value", r"\r\z", "").alias("line_text"))
 
 
 def _rejoin_records(pieces: DataFrame) -> DataFrame:
     """Join the text lines of each record, refusing one that a stray quote has left open."""
-    records = pieces.groupBy("file_id", "line_no")
-    sizes = records.agg(F.count("*").alias("lines"), F.sum("quotes").alias("quotes"))
-    runaway = sizes.where((F.col("quotes") % 2 == 1) | (F.col("lines") > _MAX_LINES_PER_RECORD)).first()
-    if runaway:
-        raise ValueError(f"unclosed quote in record {runaway.line_no} of {runaway.file_id}")
-    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "position", "value")))
-    return records.agg(F.array_join(in_order["value"], "\n").alias("value"))
+    numbered = running_totals(pieces, ["file_id"], "line_no", record=F.col("opens").cast("int"))
+    records = materialize(numbered, "record-pieces").groupBy("file_id", "record")
+    line_no = F.min("line_no").alias("line_no")
+
+    is_runaway = ~F.bool_or("closes") | (F.count("*") > _MAX_LINES_PER_RECORD)
+    if runaway := records.agg(line_no, is_runaway.alias("is_runaway")).where("is_runaway").first():
+        raise ValueError(f"unclosed quote in line {runaway.line_no} of {runaway.file_id}")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
+    return records.agg(line_no, F.array_join(in_order["value"], "\n").alias("value")).drop("record")

@@ -93,7 +93,8 @@ class ReportFolder:
         else:
             scan = self._scan([row[0] for row in files.select(_unescape(F.col("file_id"))).collect()])
         path = F.col("_metadata.file_path")
-        located = scan.withColumn("file_id", path)
+        format_check = F.assert_true(~path.endswith(".parquet"), f"{self.path} holds Parquet files, not CSV")
+        located = scan.where(format_check.isNull()).withColumn("file_id", path)
         folder = _unescape(F.substring_index(path, "/", -_PATH_LEVELS))
         return _place_fields(_with_folder_period(located, folder, period), period, "file_id")
 

@@ -98,10 +98,10 @@ def through_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def through_database(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The fraudulent transactions after they have replaced a database table of other columns."""
-    frauds, table = keep_fraud(stored_transactions(spark, sf_dir)), scratch_table(spark)
-    table.replace(to_merchant_extract(frauds))
-    table.replace(frauds)
+    """The transactions after they have replaced a database table of other rows and columns."""
+    transactions, table = stored_transactions(spark, sf_dir), scratch_table(spark)
+    table.replace(to_merchant_extract(keep_fraud(transactions)))
+    table.replace(transactions)
     return table.read(spark)
 
 

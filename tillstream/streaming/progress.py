@@ -13,7 +13,10 @@ _PROGRESS_SCHEMA = """
     timestamp timestamp,
     durationMs struct<triggerExecution: bigint>,
     sources array<struct<
-        startOffset: string, endOffset: string, metrics: struct<maxOffsetsBehindLatest: string>>>,
+        startOffset: string,
+        endOffset: string,
+        numInputRows: bigint,
+        metrics: struct<maxOffsetsBehindLatest: string>>>,
     observedMetrics struct<
         consumed: struct<messages: bigint, lowest: bigint, highest: bigint, newest: bigint>,
         written: struct<rows: bigint>>
@@ -59,10 +62,13 @@ def read_progress(spark: SparkSession, log: str) -> DataFrame:
 
     `start_position` and `end_position` are the source's own, which for Kafka are offsets by
     partition. `offsets_behind` is the backlog of the slowest partition, which only Kafka reports.
+    The offset range and `output_rows` are known for jobs that observe them, as the main job does.
     """
     source = F.get("sources", 0)
     consumed = F.col("observedMetrics.consumed")
     duration = F.col("durationMs.triggerExecution")
+    scanned = F.aggregate("sources.numInputRows", F.lit(0).cast("bigint"), lambda rows, more: rows + more)
+    input_rows = F.coalesce(consumed["messages"], scanned)
     return spark.read.schema(_PROGRESS_SCHEMA).json(log).select(
         F.col("batchId").alias("batch_id"),
         F.col("timestamp").alias("started_at"),
@@ -71,10 +77,10 @@ def read_progress(spark: SparkSession, log: str) -> DataFrame:
         consumed["lowest"].alias("lowest_offset"),
         consumed["highest"].alias("highest_offset"),
         F.timestamp_micros(consumed["newest"]).alias("newest_message_ts"),
-        consumed["messages"].alias("input_rows"),
+        input_rows.alias("input_rows"),
         F.col("observedMetrics.written.rows").alias("output_rows"),
         duration.alias("duration_ms"),
-        F.try_divide(consumed["messages"] * 1000, duration).alias("rows_per_second"),
+        F.try_divide(input_rows * 1000, duration).alias("rows_per_second"),
         source["metrics"]["maxOffsetsBehindLatest"].try_cast("bigint").alias("offsets_behind"),
     )
 

@@ -7,6 +7,7 @@ from tests.builders import frame, payload, tally, transactions, txn
 from tests.odd_tables import odd_transactions
 from tillstream.operators import codec, filters
 from tillstream.operators.filters import Period
+from tillstream.quality.key_drift import key_usage
 from tillstream.schema import DIALECTS, FIELDS, SPACED
 
 
@@ -44,6 +45,12 @@ def test_only_one_whole_object_is_readable(spark):
     assert {bytes(row.msg_value): (row.is_readable, row.user_id) for row in decoded.collect()} == expected
 
 
+def test_a_repeated_key_counts_once_with_its_last_value(spark):
+    repeated = messages(spark, b'{"Zip": "1", "x": null, "Zip": null, "x": 2}').selectExpr("*", "now() AS msg_ts")
+    usage = tally(key_usage(repeated), "json_key", "messages", "null_values", "is_expected")
+    assert set(usage) == {("Zip", 1, 1, True), ("x", 1, 0, False)}
+
+
 def test_the_quick_search_allows_for_escaped_letters(spark):
     escaped = b'{"Is_Fraud?": "\\u0059\\u0065\\u0073"}'
     assert messages(spark, payload(), payload(is_fraud="Yes"), escaped).where(codec.may_hold("Yes")).count() == 2

@@ -12,7 +12,7 @@ from tests.builders import data_files, frame, payload, tally, transactions, txn
 from tillstream.jobs.clean import start_clean_transactions
 from tillstream.jobs.compaction import COMPACT_REPORT, compact_files, compact_report
 from tillstream.jobs.typed_table import TYPED_TABLE, build_typed_table
-from tillstream.layouts import REPORT_BY_MONTH, SHORT_FRAUD_FEED, VERBATIM_CSV, Layout
+from tillstream.layouts import REPORT, REPORT_BY_MONTH, SHORT_FRAUD_FEED, VERBATIM_CSV, Layout
 from tillstream.operators.filters import Period
 from tillstream.plans import scratch
 from tillstream.quality.report_folder import audit_folders
@@ -93,6 +93,19 @@ def test_a_report_in_three_layouts_keeps_every_value_in_its_column(mixed_report)
     assert tally(mixed_report.rows(), "file_id") == tally(mixed_report.committed_files())
 
 
+def test_one_manifest_may_cover_three_layouts_and_a_lost_file(spark, rig):
+    for layout in (REPORT, REPORT.partitioned_by("txn_year"), REPORT_BY_MONTH):
+        rig.send(payload())
+        rig.run(start_clean_transactions, layout=layout)
+    row = ("5/3/2022", "2022", "3", "6:26:00", "240000.0", "Town", "AA", "No")
+    assert tally(ReportFolder(spark, rig.output).rows(Period(2022, 3)), *REPORT_FIELDS) == {row: 3}
+
+    data_files(rig.output)[0].unlink()
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        ReportFolder(spark, rig.output).rows().count()
+    assert ReportFolder(spark, rig.output, skip_lost=True).rows().count() == 2
+
+
 def test_folders_outside_the_period_are_not_opened(mixed_report):
     write(Path(mixed_report.path) / "Year=2020/part.csv.gz", "made up for the test, and not gzip")
     assert tally(mixed_report.rows(Period(2022, 2)), "transaction_date") == {"1/2/2022": 1}

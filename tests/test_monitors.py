@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import frame, payload, tally
+from tests.builders import frame, payload, tally, transactions, txn
 from tests.compare import assert_matches_sql
-from tillstream.monitors import after_fraud, alerts, expected_sql, heavy_merchants, lost_offsets, totals
+from tillstream.monitors import after_fraud, alerts, expected_sql, heavy_merchants, lost_offsets, new_merchants, totals
 from tillstream.sinks.folders import Versions
+from tillstream.sources.files import read_folder
 from tillstream.streaming.upsert import UpsertTable
 from tillstream.streaming.writers import CheckpointMismatch
 
@@ -51,6 +52,17 @@ def test_order_batches_and_a_crash_do_not_matter(spark, rig, odd_tables, start_j
         rig.run(start_job)
 
 
+def test_a_first_visit_is_flagged_each_time_and_once_per_message(spark, rig):
+    history = transactions(spark, [txn(), txn(merchant_name="Mart", is_fraud="Yes")])
+    for _ in range(2):
+        rig.send(payload(), payload(merchant_name="Mart"), payload(user_id="stranger"))
+        rig.run(new_merchants.start_first_visits, history=history)
+    rig.forget_last_commit()
+    rig.run(new_merchants.start_first_visits, history=history)
+    flagged = read_folder(spark, rig.output, new_merchants.FIRST_VISITS)
+    assert tally(flagged, "msg_offset", "history_rows", "merchant_known") == {(1, 1, False): 1, (4, 1, False): 1}
+
+
 def test_state_settings_are_lent_to_the_stream_only(spark, rig):
     rig.send(payload())
     query = rig.run(totals.DAILY_TOTALS.start)

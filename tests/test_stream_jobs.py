@@ -1,4 +1,7 @@
-"""What the streaming jobs leave on disk, and how they come through stops and crashes."""
+"""What the streaming jobs leave on disk, and how they come through stops and crashes.
+
+The corrupted payloads are made up for the tests.
+"""
 
 import threading
 import time

@@ -58,7 +58,9 @@ def trailing_activity(transactions: DataFrame) -> DataFrame:
     measures = ("count_1h", "count_24h", "cents_24h", "merchants_24h")
 
     def change(delay: int, *amounts: Column | int) -> Column:
-        return F.struct(F.lit(delay).alias("delay"), *(F.lit(x).alias(name) for x, name in zip(amounts, measures)))
+        """What a minute adds to each of the measures, `delay` minutes later."""
+        named = (F.lit(amount).alias(name) for amount, name in zip(amounts, measures))
+        return F.struct(F.lit(delay).alias("delay"), *named)
 
     changes = F.array(
         change(0, uses, uses, cents, F.col("enters")),

@@ -29,10 +29,11 @@ def _load_report(
     year: int | None = None,
     month: int | None = None,
     preview: bool = False,
+    skip_lost: bool = False,
     **database,
 ) -> None:
     """Replace the database table by the report, or by one period of it."""
-    load.load_report(ReportFolder(spark, report), serving_table(**database), Period(year, month), preview)
+    load.load_report(ReportFolder(spark, report, skip_lost), serving_table(**database), Period(year, month), preview)
 
 
 def _load_new_files(spark: SparkSession, report: str, **database) -> None:
@@ -58,9 +59,9 @@ def _compact_feed(spark: SparkSession, feed: str, output: str, **settings) -> No
     compaction.compact_files(spark, feed, output, **settings)
 
 
-def _compact_report(spark: SparkSession, report: str, output: str, **settings) -> None:
+def _compact_report(spark: SparkSession, report: str, output: str, skip_lost: bool = False, **settings) -> None:
     """Rewrite a report folder of any layout as a compact one by year and month."""
-    compaction.compact_report(ReportFolder(spark, report), output, **settings)
+    compaction.compact_report(ReportFolder(spark, report, skip_lost), output, **settings)
 
 
 def _rebuild_year(spark: SparkSession, archive: str, report: str, year: int, **settings) -> None:
@@ -81,11 +82,13 @@ def _train_model(spark: SparkSession, transactions: str, model_path: str) -> Non
 COMMANDS = {
     "publish-exports": Command(_publish_exports, ("exports", "topic"), ("undelivered",)),
     "publish-table": Command(_publish_table, ("transactions", "topic", "dialect"), ("undelivered",)),
-    "load-report": Command(_load_report, ("report", "database"), ("year", "month", "preview", *DATABASE_OPTIONS)),
+    "load-report": Command(
+        _load_report, ("report", "database"), ("year", "month", "preview", "skip_lost", *DATABASE_OPTIONS)
+    ),
     "load-new-files": Command(_load_new_files, ("report", "database"), DATABASE_OPTIONS),
     "chain": Command(_chain, ("exports", "topic", "report", "checkpoint", "database"), ("rate", *DATABASE_OPTIONS)),
     "compact-feed": Command(_compact_feed, ("feed", "output"), ("files",)),
-    "compact-report": Command(_compact_report, ("report", "output"), ("files",)),
+    "compact-report": Command(_compact_report, ("report", "output"), ("files", "skip_lost")),
     "rebuild-year": Command(_rebuild_year, ("archive", "report", "year"), ("rate", "keep_unlabelled")),
     "typed-table": Command(_typed_table, ("transactions", "output"), ("rate",)),
     "train-model": Command(_train_model, ("transactions", "model_path")),

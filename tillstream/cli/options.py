@@ -55,6 +55,7 @@ OPTIONS = {
     "rebuildable": {**_SWITCH, "help": "write Year=/Month= folders that rebuild-year can replace"},
     "echo": {**_SWITCH, "help": "print the first rows of every batch"},
     "fail_on_loss": {"action": "store_false", "dest": "tolerate_loss", "help": "stop at a gap"},
+    "skip_lost": {**_SWITCH, "help": "go on without committed report files that are gone"},
     "preview": {**_SWITCH, "help": "print some rows and the schema first"},
     "database": {"help": "a JDBC URL, or a folder for Parquet tables"},
     "table": {"help": "the table's name; by default report"},

@@ -89,7 +89,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class OwnFolder:
-    """A folder that this run has made. Nothing else in the library can be deleted."""
+    """A folder that this run makes, and so may delete. The library deletes nothing else."""
 
     def __init__(self, spark: SparkSession, path: str):
         if exists(spark, path):

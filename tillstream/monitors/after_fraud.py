@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.moments import DAY, floor_divide, to_moment
+from tillstream.functions.moments import DAY, WEEK, floor_divide, to_moment
 from tillstream.functions.text import non_empty
 from tillstream.layouts import BATCH, Layout
 from tillstream.operators.codec import decode_json
@@ -25,10 +25,14 @@ from tillstream.sources.tables import stored_topic
 from tillstream.sources.topics import EARLIEST, Topic
 from tillstream.streaming.replay import drain
 from tillstream.streaming.upsert import UpsertTable
-from tillstream.streaming.writers import BACK_TO_BACK, for_each_batch, require_matching_checkpoint
+from tillstream.streaming.writers import for_each_batch, require_matching_checkpoint
 
+# The history has a folder per 13 weeks, so that a batch opens only the files near its own moments.
+_QUARTER = 13 * WEEK
 _HISTORY = Layout(
-    POSITION_COLUMNS | text_columns([*CARD, "is_fraud"]) | {"minute": "bigint"}, "parquet", folders=("is_fraud",)
+    POSITION_COLUMNS | text_columns([*CARD, "is_fraud"]) | {"minute": "bigint", "quarter": "bigint"},
+    "parquet",
+    folders=("quarter",),
 )
 
 
@@ -37,7 +41,8 @@ def _revised_suspects(history: DataFrame, batch_id: int, span: int) -> DataFrame
     minute = F.col("minute")
     bounds = history.where(F.col(BATCH) == batch_id).agg(F.min(minute), F.max(minute)).first()
     earliest, latest = (bound or 0 for bound in bounds)
-    nearby = history.where(minute.between(earliest - span, latest + span))
+    first, last = earliest - span, latest + span
+    nearby = history.where(F.col("quarter").between(first // _QUARTER, last // _QUARTER) & minute.between(first, last))
     frauds = keep_fraud(nearby)
     charges = keep_legitimate(nearby).where(minute >= earliest).withColumn(BLOCK, floor_divide(minute, span))
 
@@ -67,7 +72,7 @@ def start_charges_after_fraud(
     output: str,
     checkpoint: str,
     *,
-    trigger: str = BACK_TO_BACK,
+    trigger: str = "1 minute",
     start: str = EARLIEST,
     days: int = 7,
 ) -> StreamingQuery:
@@ -77,7 +82,7 @@ def start_charges_after_fraud(
     suspects = _suspect_table(spark, output)
 
     def record_and_revise(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, batch_id, history, _HISTORY)
+        append_batch(batch.withColumn("quarter", floor_divide(F.col("minute"), _QUARTER)), batch_id, history, _HISTORY)
         with scratch_scope(spark):
             so_far = read_folder(spark, history, _HISTORY.by_batch())
             suspects.upsert(_revised_suspects(so_far, batch_id, days * DAY), batch_id)

@@ -1,5 +1,7 @@
 """Flagging transactions at a merchant that the cardholder has never used."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,13 +12,15 @@ from tillstream.layouts import Layout
 from tillstream.operators.codec import decode_json
 from tillstream.operators.filters import keep_legitimate
 from tillstream.operators.projections import with_parsed
-from tillstream.plans.scratch import materialize
-from tillstream.schema import POSITION_COLUMNS, text_columns
+from tillstream.plans.scratch import materialize, scratch_scope
+from tillstream.plans.shaping import prefilter_by_keys
+from tillstream.schema import POSITION, POSITION_COLUMNS, text_columns
+from tillstream.sinks.files import COMMITTED_BATCHES, append_batch
 from tillstream.sources.files import read_folder
 from tillstream.sources.tables import stored_topic, stored_transactions
 from tillstream.sources.topics import EARLIEST, Topic
 from tillstream.streaming.replay import drain
-from tillstream.streaming.writers import BACK_TO_BACK, append_stream
+from tillstream.streaming.writers import for_each_batch, require_matching_checkpoint
 
 _VISIT = ["user_id", "merchant_name"]
 FIRST_VISITS = Layout(
@@ -27,20 +31,32 @@ FIRST_VISITS = Layout(
 )
 
 
-def first_visits(messages: DataFrame, history: DataFrame) -> DataFrame:
-    """The messages of known cardholders at merchants that their legitimate history lacks.
+@dataclass(frozen=True)
+class KnownVisits:
+    """Legitimate history as three tables with unique keys, so that no join multiplies rows."""
+
+    visits: DataFrame
+    holders: DataFrame
+    merchants: DataFrame
+
+    @classmethod
+    def from_history(cls, transactions: DataFrame) -> "KnownVisits":
+        """Reduce the history once; later changes to it are not seen."""
+        visits = materialize(keep_legitimate(transactions).groupBy(*_VISIT).count(), "visits")
+        holders = visits.groupBy("user_id").agg(F.sum("count").alias("history_rows"))
+        merchants = visits.select("merchant_name", F.lit(True).alias("known")).distinct()
+        return cls(visits, materialize(holders, "holders"), materialize(merchants, "merchants"))
 
-    The history is reduced once to three tables with unique keys, so no join multiplies rows and
-    no batch reads the history itself. Spark broadcasts those that are small enough.
-    """
-    visits = materialize(keep_legitimate(history).groupBy(*_VISIT).count(), "visits")
-    holders = materialize(visits.groupBy("user_id").agg(F.sum("count").alias("history_rows")), "holders")
-    merchants = materialize(visits.select("merchant_name", F.lit(True).alias("known")).distinct(), "merchants")
+    def first_visits(self, transactions: DataFrame) -> DataFrame:
+        """The transactions of known cardholders at merchants that their history lacks.
 
-    decoded = decode_json(messages, [*_VISIT, "amount"]).where(non_empty(*_VISIT))
-    unseen = decoded.join(visits, _VISIT, "left_anti").join(holders, "user_id")
-    described = with_parsed(unseen, "usd").join(merchants, "merchant_name", "left")
-    return described.withColumn("merchant_known", F.col("known").isNotNull()).select(*FIRST_VISITS.columns)
+        The visits are first cut down to those in question, so a small batch scans them but does
+        not shuffle them.
+        """
+        relevant = prefilter_by_keys(self.visits, transactions, _VISIT)
+        unseen = transactions.join(relevant, _VISIT, "left_anti").join(self.holders, "user_id")
+        described = unseen.join(self.merchants, "merchant_name", "left")
+        return described.withColumn("merchant_known", F.isnotnull("known")).drop("known")
 
 
 def start_first_visits(
@@ -50,12 +66,20 @@ def start_first_visits(
     checkpoint: str,
     *,
     history: DataFrame,
-    trigger: str = BACK_TO_BACK,
+    trigger: str = "1 minute",
     start: str = EARLIEST,
 ) -> StreamingQuery:
     """Append the transactions at merchants new to their cardholder; the history stays fixed."""
-    flagged = first_visits(source.stream(spark, checkpoint, start), history)
-    return append_stream(flagged, output, FIRST_VISITS, checkpoint, trigger)
+    require_matching_checkpoint(spark, f"{output}/{COMMITTED_BATCHES}", checkpoint)
+    known = KnownVisits.from_history(history)
+
+    def flag(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            append_batch(known.first_visits(materialize(batch, "batch")), batch_id, output, FIRST_VISITS)
+
+    decoded = decode_json(source.stream(spark, checkpoint, start), [*_VISIT, "amount"])
+    named = with_parsed(decoded.where(non_empty(*_VISIT)), "usd").select(*POSITION, *_VISIT, "usd")
+    return for_each_batch(named, flag, checkpoint, trigger)
 
 
 def stream_first_time_merchants(spark: SparkSession, sf_dir: str) -> DataFrame:

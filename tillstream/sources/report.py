@@ -71,10 +71,14 @@ def _place_fields(records: DataFrame, period: Period | None, *kept: str) -> Data
 
 @dataclass(frozen=True)
 class ReportFolder:
-    """Report files on a file system. Where a stream keeps a manifest, only its files count."""
+    """Report files on a file system. Where a stream keeps a manifest, only its files count.
+
+    A committed file that is gone is an error, unless `skip_lost` accepts the loss.
+    """
 
     spark: SparkSession
     path: str
+    skip_lost: bool = False
 
     def committed_files(self) -> DataFrame:
         """The `file_id`, here the path, of every committed file."""
@@ -121,7 +125,7 @@ class ReportFolder:
     def _scan(self, paths: list[str]) -> DataFrame:
         # Partition discovery rejects mixed layouts, so the folders are read from the paths.
         reader = self.spark.read.options(header=True, multiLine=True, recursiveFileLookup=True)
-        return reader.schema(_POSITIONAL_SCHEMA).csv(paths, lineSep="\n")
+        return reader.option("ignoreMissingFiles", self.skip_lost).schema(_POSITIONAL_SCHEMA).csv(paths, lineSep="\n")
 
 
 @dataclass(frozen=True)

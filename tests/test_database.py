@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, payload, tally
+from tests.compare import assert_matches_sql
+from tillstream.jobs import expected_sql
 from tillstream.jobs.clean import start_clean_transactions
-from tillstream.jobs.load import load_new_files, load_report
+from tillstream.jobs.load import load_new_files, load_report, load_report_increments, load_report_period
 from tillstream.layouts import REPORT_BY_MONTH
 from tillstream.operators.filters import Period
 from tillstream.quality.reconcile import compare_table_with_report
@@ -56,6 +58,20 @@ def test_reconciliation_sees_a_wrong_row_behind_equal_counts(spark, rig, table):
     assert tally(compare_table_with_report(report, table)) == {("2022", "3", 2, 2, 1, 1): 1}
 
 
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (load_report_period, expected_sql.LOADED_PERIODS_SQL),
+        (load_report_increments, expected_sql.LOADED_INCREMENTS_SQL),
+    ],
+    ids=["periods", "increments"],
+)
+def test_trial_runs_on_a_cluster_need_no_embedded_database(spark, odd_tables, monkeypatch, query, sql):
+    monkeypatch.setattr("tillstream.sinks.database.runs_in_one_process", lambda session: False)
+    assert isinstance(scratch_table(spark), ParquetTable)
+    assert_matches_sql(query(spark, odd_tables), sql, odd_tables)
+
+
 def test_rows_are_not_added_without_their_receipts(spark, table):
     table.append(words(spark, "first"), words(spark, "receipt"))
     broken = words(spark, "receipt").withColumn("word", F.raise_error("made-up failure").cast("string"))

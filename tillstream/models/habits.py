@@ -1,11 +1,11 @@
 """How far a transaction departs from its cardholder's habits, learned without any labels.
 
 A habit is the share of a holder's other transactions that have the same value of a trait. Holders
-with little history are drawn towards the shares of the whole population. The score adds up the
-surprise, minus the logarithm of that share, of all traits.
+with little history are drawn towards the shares of the whole population. A value's surprise is
+minus the logarithm of its share, and the score adds up the surprise of all traits.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import non_empty
@@ -14,7 +14,7 @@ from tillstream.plans.scratch import materialize
 from tillstream.plans.shaping import join_lookup
 from tillstream.sources.tables import stored_transactions
 
-# Values are hashed into this many cells per trait, which bounds the size of any profile.
+# Values are hashed into this many cells per trait, which bounds every window and profile below.
 _CELLS_PER_TRAIT = 1024
 # The population counts as this many transactions of every holder.
 _PRIOR_TRANSACTIONS = 20.0
@@ -28,40 +28,51 @@ def _cells() -> dict[str, Column]:
     }
 
 
-def _profiles(placed: DataFrame, traits: int) -> DataFrame:
-    """Per holder: `history_rows`, and the smoothed count of each used cell without the row itself."""
-    marks = placed.select("user_id", F.explode_outer("cells").alias("cell"))
-    counts = materialize(marks.groupBy("user_id", "cell").count(), "habit-counts")
-    population = materialize(counts.groupBy("cell").agg(F.sum("count").alias("everyone")), "habit-population")
-    all_rows = (population.agg(F.sum("everyone")).first()[0] or 1) / traits
+def _profiles(placed: DataFrame) -> DataFrame:
+    """Per holder: `history_rows`, and for each used cell its surprise and its departure.
 
-    others = F.col("count") - 1 + _PRIOR_TRANSACTIONS * F.col("everyone") / all_rows
-    # Spark searches a map from its start, so the most used cells go first.
-    entries = F.sort_array(F.collect_list(F.struct(others.alias("others"), "cell")), asc=False)
-    return counts.join(population, "cell").groupBy("user_id").agg(
-        (F.sum("count") / traits).cast("bigint").alias("history_rows"),
-        F.map_from_arrays(entries["cell"], entries["others"]).alias("habits"),
+    The departure is the surprise less the holder's average for the trait, which puts traits with
+    few and with many values on one scale.
+    """
+    count = F.col("count")
+    marks = placed.select("user_id", F.posexplode_outer("cells").alias("trait", "cell"))
+    counts = materialize(marks.groupBy("user_id", "trait", "cell").count(), "habit-counts")
+    everyone = counts.groupBy("trait", "cell").agg(F.sum(count).alias("count"))
+    shares = everyone.select("cell", (count / F.sum(count).over(Window.partitionBy("trait"))).alias("share"))
+
+    same_trait = Window.partitionBy("user_id", "trait")
+    history_rows, surprise = F.col("history_rows"), F.col("surprise")
+    habit = (count - 1 + _PRIOR_TRANSACTIONS * F.col("share")) / (history_rows - 1 + _PRIOR_TRANSACTIONS)
+    judged = (
+        join_lookup(counts, shares, ["cell"])
+        .repartition("user_id")
+        .withColumn("history_rows", F.sum(count).over(same_trait))
+        .withColumn("surprise", -F.ln(habit))
+        .withColumn("departure", surprise - F.sum(count * surprise).over(same_trait) / history_rows)
     )
+    # Spark searches a map from its start, so the most used cells go first.
+    entry = F.struct(count, "cell", F.struct("surprise", "departure").alias("figures"))
+    entries = F.sort_array(F.collect_list(entry), asc=False)
+    by_cell = F.map_from_arrays(entries["cell"], entries["figures"])
+    return judged.groupBy("user_id", "history_rows").agg(by_cell.alias("by_cell"))
 
 
 def with_unusualness(transactions: DataFrame) -> DataFrame:
     """Score every transaction that names a cardholder.
 
-    `unusualness` is in nats and higher for stranger rows; `main_departure` names the trait that
-    adds most to it, and `history_rows` tells how much history the judgement rests on.
+    `unusualness` is in nats and higher for stranger rows; `main_departure` names the trait that is
+    furthest from the holder's usual, and `history_rows` tells how much history that rests on.
     """
     cells = _cells()
-    held = transactions.where(non_empty("user_id"))
-    placed = held.withColumn("cells", F.array(*cells.values()))
-    others = F.col("history_rows") - 1 + _PRIOR_TRANSACTIONS
-    surprised = join_lookup(placed, _profiles(placed, len(cells)), ["user_id"]).withColumns(
-        {name: -F.ln(F.col("habits")[F.get("cells", index)] / others) for index, name in enumerate(cells)}
+    placed = transactions.where(non_empty("user_id")).withColumn("cells", F.array(*cells.values()))
+    judged = join_lookup(placed, _profiles(placed), ["user_id"]).withColumns(
+        {name: F.col("by_cell")[F.get("cells", index)] for index, name in enumerate(cells)}
     )
-    largest = F.greatest(*(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("trait")) for name in cells))
-    return surprised.select(
+    largest = F.greatest(*(F.struct(f"{name}.departure", F.lit(name).alias("trait")) for name in cells))
+    return judged.select(
         *transactions.columns,
         "history_rows",
-        sum(map(F.col, cells)).alias("unusualness"),
+        sum(F.col(f"{name}.surprise") for name in cells).alias("unusualness"),
         largest["trait"].alias("main_departure"),
     )
 

@@ -11,9 +11,16 @@ from tillstream.session import local_session
 
 @pytest.fixture(scope="session")
 def session():
-    # A zone with daylight saving and a half-hour offset shows any result that depends on it.
-    settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.shuffle.partitions": "4"}
-    spark = local_session(8, settings | {"spark.driver.memory": "4g"})
+    settings = {
+        # A zone with daylight saving and a half-hour offset shows any result that depends on it.
+        "spark.sql.session.timeZone": "America/St_Johns",
+        # The many short streams then share their compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+    }
+    spark = local_session(8, settings)
     spark.sparkContext.setLogLevel("OFF")
     return spark
 

@@ -69,11 +69,11 @@ def payloads(table: str) -> str:
     FROM (
         SELECT msg_partition, msg_offset, make_timestamp(epoch_us(msg_ts)) AS msg_ts,
             octet_length(msg_value) AS payload_bytes,
-            coalesce(try(decode(msg_value)), array_to_string([
+            coalesce(valid_text, array_to_string([
                 coalesce(try(decode(unhex(piece))), chr(65533))
-                FOR piece IN regexp_extract_all(hex(msg_value), '{_CHARACTER}|..')
+                FOR piece IN regexp_extract_all(hex(if(valid_text IS NULL, msg_value, NULL)), '{_CHARACTER}|..')
             ], '')) AS payload
-        FROM {table}
+        FROM (SELECT *, try(decode(msg_value)) AS valid_text FROM {table})
     )"""
 
 

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import top_k
+from tillstream.llm import top_k, toxicity
 from tillstream.llm.decontamination import find_contamination
+from tillstream.llm.jaccard_join import near_duplicate_groups
+from tillstream.llm.licenses import scan_licenses
 from tillstream.llm.line_dedup import dedup_lines
 from tillstream.llm.pieces import decode_pieces, encode_pieces
+from tillstream.llm.substring_dedup import remove_repeats
 from tillstream.llm.token_counts import count_tokens
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -25,6 +28,24 @@ def _sha256(value: Column | str, name: str) -> Column:
     return F.sha2(value, 256).alias(f"{name}_sha256")
 
 
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice, and a digest of the rest."""
+    cut = remove_repeats(read_table(spark, sf_dir, "documents"))
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    n_spans = F.size("spans").cast("long")
+    return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), n_spans.alias("n_spans"), _sha256("kept", "kept"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its group of documents at least 80% alike."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's licence families, with the paragraphs that state them."""
+    return scan_licenses(read_table(spark, sf_dir, "documents"))
+
+
 def piece_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
     encoded = encode_pieces(read_table(spark, sf_dir, "documents"), PIECE_MODEL)
@@ -60,3 +81,20 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line exactly or but for one character."""
     return dedup_lines(read_table(spark, sf_dir, "documents"))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def stored_toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
+    """A model trained on the stored labels, but for the third that is held out to judge it."""
+    labels = read_table(spark, sf_dir, "labels").where(~_is_held_out())
+    return toxicity.train_toxicity(read_table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether training was blind to its label."""
+    scores = stored_toxicity_model(spark, sf_dir).score(read_table(spark, sf_dir, "documents"))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

@@ -1,10 +1,11 @@
 """Removing repeated byte strings with suffix arrays (Lee et al., 2022), shard by shard.
 
-A *window* is a string of the minimum length, and its *anchor* the lowest hash among its substrings of
-half that length. Equal windows have equal anchors, so sharding by anchor loses no match. Neighbouring
-windows with the same anchor form a *segment*. A segment whose anchor occurs once cannot repeat, and
-copies of a segment travel once, with their number. Each shard's segments are suffix-sorted on disk (see
-`induced_sort`), and neighbours in that order which share a whole window are the repeats.
+A *window* is a string of the minimum length, and its *anchor* the lowest hash among its substrings of a
+third of that length. Equal windows have equal anchors, so sharding by anchor loses no match.
+Neighbouring windows with the same anchor form a *segment*. Copies of a segment are merged before they
+travel, and an anchor with only one distinct segment has nothing to be sorted against. Each shard's
+segments are suffix-sorted on disk (see `induced_sort`), and neighbours in that order which share a whole
+window are repeats.
 """
 
 from collections.abc import Iterator
@@ -63,14 +64,18 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int, space: Work
     """The `spans` of the documents that have any."""
     occurrences = _segments_with_shared_anchor(texts, window)
     distinct = materialize(_distinct_segments(texts, occurrences), "segments")
-    crowded = materialize(distinct.groupBy("anchor").count().where(F.col("count") > crowd), "crowded")
+    variants = materialize(distinct.groupBy("anchor").count().where(F.col("count") > 1), "variants")
+    sortable, crowded = (
+        distinct.join(variants.where(size), "anchor", "left_semi")
+        for size in (F.col("count") <= crowd, F.col("count") > crowd)
+    )
 
-    shards = partition_count(texts.sparkSession, distinct.agg(F.sum("length")).first()[0], shard_bytes)
-    sharded = distinct.join(crowded, "anchor", "left_anti").repartition(shards, F.xxhash64("anchor"))
-    in_shards = sharded.mapInArrow(
+    shards = partition_count(texts.sparkSession, sortable.agg(F.sum("length")).first()[0], shard_bytes)
+    in_shards = sortable.repartition(shards, F.xxhash64("anchor")).mapInArrow(
         lambda batches: _search_shard(batches, window, space), "anchor long, digest long, start int, end int"
     )
-    repeats = in_shards.unionByName(_repeated_single_windows(distinct.join(crowded, "anchor", "left_semi"), window))
+    copied = distinct.where("copies > 1").select(*_SEGMENT, F.lit(0).alias("start"), F.col("length").alias("end"))
+    repeats = in_shards.union(copied.join(variants, "anchor", "left_anti")).union(_single_windows(crowded, window))
 
     located = join_lookup(occurrences, repeats.groupBy(*_SEGMENT).agg(_merged_spans()), _SEGMENT)
     shifted = located.select("doc_id", "offset", F.inline("spans")).withColumns(
@@ -95,7 +100,7 @@ def cut_segments(text: bytes, window: int) -> Iterator[np.ndarray]:
 
     No window occurs twice in a segment, because each has the anchor at another place.
     """
-    gram = window // 2
+    gram = max(window // 3, 1)
     for offset in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
         part = text[offset : offset + _WINDOWS_AT_ONCE + window - 1]
         covered = 8 if gram >= 8 else 1
@@ -189,7 +194,7 @@ def _mark_equal_windows(sorter: SuffixSorter, window: int, states: np.ndarray) -
         last_position, last_run = positions[-1], runs[-1]
 
 
-def _repeated_single_windows(segments: DataFrame, window: int) -> DataFrame:
+def _single_windows(segments: DataFrame, window: int) -> DataFrame:
     """The repeated windows of crowded anchors, such as the edge of a passage that a third of the corpus quotes.
 
     These would overfill a shard. A single window is a segment with one suffix, so counting its copies

@@ -80,7 +80,7 @@ def train_toxicity(
         out_of_fold = _weighted(terms, counts.sum(axis=0) - counts, prior)
         featured = materialize(_with_features(examples, out_of_fold), "features")
         featured = featured.repartition(-(-total // _TRAINING_ROWS_PER_TASK)).sortWithinPartitions("family")
-        booster = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, maxBins=64, minInstancesPerNode=2, seed=0)
+        booster = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, maxBins=256, minInstancesPerNode=5, seed=0)
         fitted = booster.fit(_as_vectors(featured.where(F.col("fold") != _CALIBRATION_FOLD)))
         calibration = _calibrate(_with_raw_score(featured.where(F.col("fold") == _CALIBRATION_FOLD), fitted))
     return ToxicityModel(prior, _weighted(terms, counts.sum(axis=0, keepdims=True), prior), fitted, calibration)
@@ -122,7 +122,10 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> pa.Array:
 
 
 def _document_counts(examples: DataFrame, terms: pa.Array) -> np.ndarray:
-    """The number of texts [fold, label, term] that use each term."""
+    """The number of texts [fold, label, term] that use each term.
+
+    A seed word explains its text's label, so such a text says nothing about its other terms.
+    """
     shared = examples.sparkSession.sparkContext.broadcast(terms)
     cells = [f"cell_{cell}" for cell in range(2 * _FOLDS)]
 
@@ -131,6 +134,9 @@ def _document_counts(examples: DataFrame, terms: pa.Array) -> np.ndarray:
         for batch in text_slices(batches):
             tokens = Tokens(batch["text"])
             documents, numbers = tokens.uses(numbers_in(tokens.terms(), shared.value))
+            is_seed = numbers < len(SEED_LEXICON)
+            telling = is_seed | (np.bincount(documents, is_seed, batch.num_rows) == 0)[documents]
+            documents, numbers = documents[telling], numbers[telling]
             cell = 2 * batch["fold"].to_numpy().astype(np.int64) + batch["label"].to_numpy()
             np.add.at(counts.ravel(), cell[documents] * counts.shape[1] + numbers, 1)
         used = np.flatnonzero(counts.any(axis=0))

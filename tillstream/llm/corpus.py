@@ -51,6 +51,13 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def alphanumeric_words(text: Column, more_separators: str = "") -> Column:
+    """The runs of ASCII letters and digits and of anything beyond ASCII that the character class given lacks."""
+    # Java looks up characters that are listed singly in a table, several times faster than it tests ranges.
+    separators = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+    return F.array_remove(F.split(text, f"[{separators}{more_separators}]+"), "")
+
+
 def fingerprint(value: Column) -> list[Column]:
     """`hash_high` and `hash_low`: 128 bits that stand for a value in a shuffle."""
     return [F.xxhash64(F.lit(seed), value).alias(name) for seed, name in enumerate(("hash_high", "hash_low"))]

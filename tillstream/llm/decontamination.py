@@ -9,13 +9,10 @@ by word. Only built-in functions are used.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import ascii_lower, bind, document_texts, indices, without_ids
+from tillstream.llm.corpus import alphanumeric_words, ascii_lower, bind, document_texts, indices, without_ids
 from tillstream.llm.working import stored_result
 from tillstream.plans.scratch import materialize
 
-# A word of lower-cased text: ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # A gram's position takes the place of its hash's low bits, so the lowest value is the leftmost lowest hash.
 _POSITION_MASK = (1 << 30) - 1
 
@@ -27,8 +24,9 @@ def find_contamination(
     """Per document: `n_words`, the sorted positions `hit_words` (from 0) and the sorted `item_ids` that hit.
 
     A word is hit if it lies in an occurrence of `window` consecutive words of an item (`item_id`,
-    `text`); a shorter item must occur whole. Letters A to Z match in either case. Up to
-    `broadcast_rows` benchmark fingerprints are broadcast, and more are joined by shuffle.
+    `text`); a shorter item must occur whole. Any ASCII character but a letter or digit ends a word, and
+    A to Z match in either case. Up to `broadcast_rows` benchmark fingerprints are broadcast, and more
+    are joined by shuffle.
 
     Null and empty texts have no words, and long ones are searched whole. Documents or items without an
     id are left out. Of documents that share an id, the greatest text counts; items that share one all
@@ -48,7 +46,7 @@ def find_contamination(
     hits = extended.join(windows, "words").groupBy("doc_id").agg(
         _union(covered).alias("hit_words"), _union(F.col("item_ids")).alias("item_ids")
     )
-    sizes = texts.select("doc_id", F.regexp_count("text", F.lit(_WORD_IN_ANY_CASE)).cast("long").alias("n_words"))
+    sizes = texts.select("doc_id", F.size(alphanumeric_words(F.col("text"))).cast("long").alias("n_words"))
     found = sizes.join(hits, "doc_id", "left")
     return found.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})
 
@@ -59,7 +57,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0)
+    return alphanumeric_words(ascii_lower(F.col("text")))
 
 
 def _union(arrays: Column) -> Column:

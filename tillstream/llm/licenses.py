@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import bind, document_texts, indices
+from tillstream.llm.corpus import alphanumeric_words, ascii_lower, bind, document_texts, indices
 from tillstream.llm.license_notices import GRANTS, LOOKALIKES, NAMES, NOTICES
 from tillstream.llm.working import stored_result
 from tillstream.plans.scratch import materialize
@@ -26,6 +26,8 @@ UNKNOWN = "unknown"
 FAMILIES = sorted({*NAMES, *NOTICES})
 _CLASSES = [UNKNOWN, *FAMILIES]
 _PARAGRAPH = ["doc_id", "paragraph"]
+# The no-break space, the copyright sign, guillemets, and Unicode's general punctuation.
+_TYPOGRAPHIC = r"\xa0\xa9\xab\xbb\u2000-\u206f"
 _COPIES = 8
 _CALIBRATION_EVERY = 4
 # Notices with more grams than this lose a fifth of them in some copies.
@@ -120,8 +122,8 @@ def _wordings(spark: SparkSession, texts: Iterable[tuple[str, str]]) -> DataFram
 
 def _grams() -> Column:
     """Hashes of the words of `text`, and of the pairs of neighbouring words."""
-    spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    words = F.transform(F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0), lambda word: F.xxhash64(word))
+    spelled = F.replace(ascii_lower(F.col("text")), F.lit("licence"), F.lit("license"))
+    words = F.transform(alphanumeric_words(spelled, _TYPOGRAPHIC), lambda word: F.xxhash64(word))
 
     def with_pairs(hashes: Column) -> Column:
         return F.concat(hashes, F.transform(indices(F.size(hashes) - 1), lambda at: F.xxhash64(hashes[at], hashes[at + 1])))

@@ -25,9 +25,14 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return named.groupBy(key).agg(chosen.alias("chosen")).select("chosen.*")
 
 
+def join_by_id(docs: DataFrame, per_document: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to what was found about them. That grows with the corpus, so it is never broadcast."""
+    return docs.join(per_document.hint("merge"), "doc_id", how)
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """One row for each `doc_id` that `unwanted` lacks, with the columns of `docs` in their order."""
-    kept = one_row_per_id(docs).join(unwanted.select("doc_id"), "doc_id", "left_anti")
+    kept = join_by_id(one_row_per_id(docs), unwanted.select("doc_id"), "left_anti")
     return kept.select(*map(column_named, docs.columns))
 
 

@@ -9,7 +9,7 @@ by word. Only built-in functions are used.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import alphanumeric_words, ascii_lower, bind, document_texts, indices, without_ids
+from tillstream.llm.corpus import alphanumeric_words, ascii_lower, bind, document_texts, indices, join_by_id, without_ids
 from tillstream.llm.working import stored_result
 from tillstream.plans.scratch import materialize
 
@@ -41,7 +41,7 @@ def find_contamination(
     def with_words(words: Column) -> Column:
         return F.transform("suspects", lambda at: at.withField("words", F.slice(words, at.start + 1, at.length)))
 
-    extended = texts.join(suspects, "doc_id").select("doc_id", F.inline(bind(_words(), with_words)))
+    extended = join_by_id(texts, suspects).select("doc_id", F.inline(bind(_words(), with_words)))
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     hits = extended.join(windows, "words").groupBy("doc_id").agg(
         _union(covered).alias("hit_words"), _union(F.col("item_ids")).alias("item_ids")

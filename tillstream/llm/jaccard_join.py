@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import Batches, bounds_of, text_slices
-from tillstream.llm.corpus import document_texts, indices, without_ids
+from tillstream.llm.corpus import document_texts, indices, join_by_id, without_ids
 from tillstream.llm.parity import block_keys, merge_similar, shingle_sets
 from tillstream.llm.working import partition_count, stored_result
 from tillstream.operators.components import connected_components
@@ -57,7 +57,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ti
     texts = document_texts(docs)
     sizes = materialize(_set_sizes(texts, width), "sizes")
     members = _candidate_groups(texts, sizes, measure)
-    candidates = materialize(texts.join(members.select("doc_id").distinct(), "doc_id"), "candidates")
+    candidates = materialize(join_by_id(texts, members, "left_semi"), "candidates")
 
     labels = sizes.withColumn("component_id", F.col("doc_id"))
     for tiling in (_overlapping_tiles, _outsider_tiles):
@@ -206,7 +206,7 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, shingles: int, measure:
             yield pa.record_batch(list(zip(*edges)), names=["a", "b"])
 
     partitions = partition_count(tiles.sparkSession, shingles, _SHINGLES_PER_PARTITION)
-    in_tiles = tiles.join(texts, "doc_id").repartition(partitions, "tile").sortWithinPartitions("tile", "doc_id")
+    in_tiles = join_by_id(texts, tiles).repartition(partitions, "tile").sortWithinPartitions("tile", "doc_id")
     return materialize(in_tiles.mapInArrow(verify, "a long, b long"), "links")
 
 

@@ -88,7 +88,7 @@ def scan_licenses(
     classifier = _train(_examples(statements, templates, paragraphs, background_rows), vocabulary)
     predicted = materialize(classifier.predict(paragraphs, _PARAGRAPH).where("known >= 0.5"), "predicted")
     own_templates = templates.groupBy("family").agg(F.collect_list("grams").alias("templates"))
-    compared = predicted.join(paragraphs, _PARAGRAPH).join(F.broadcast(own_templates), "family")
+    compared = predicted.hint("merge").join(paragraphs, _PARAGRAPH).join(F.broadcast(own_templates), "family")
     confirmed = (F.col("similarity") >= min_similarity).alias("confirmed")
     finding = F.struct("paragraph", "family", "probability", "similarity", confirmed)
     findings = compared.withColumn("similarity", _similarity(F.col("templates"))).groupBy("doc_id").agg(

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import bind, column_named, fingerprint, indices, one_row_per_id, row_texts
+from tillstream.llm.corpus import bind, column_named, fingerprint, indices, join_by_id, one_row_per_id, row_texts
 from tillstream.llm.working import stored_result, with_shared_key
 from tillstream.plans.scratch import materialize
 from tillstream.plans.shaping import join_lookup
@@ -76,7 +76,7 @@ def _cleaned(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
         )
 
     rows = docs.select("doc_id", F.struct(*map(column_named, docs.columns)).alias("row"))
-    return rows.join(originals, "doc_id", "left").select("doc_id", "row", F.inline(bind(_lines("row.text"), rebuilt)))
+    return join_by_id(rows, originals, "left").select("doc_id", "row", F.inline(bind(_lines("row.text"), rebuilt)))
 
 
 @stored_result
@@ -127,7 +127,7 @@ def _shared_gaps(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     def with_text(lines: Column) -> Column:
         return F.transform("at", lambda at: at.withField("half", F.substr(lines[at.line_no], at.start, at.length)))
 
-    fetched = texts.join(wanted, "doc_id").select("doc_id", F.inline(bind(_lines(), with_text)))
+    fetched = join_by_id(texts, wanted).select("doc_id", F.inline(bind(_lines(), with_text)))
     blocks = _deleted_blocks(F.col("context"), F.col("half"), lambda frame: F.floor(F.sqrt(frame)) + 1)
     cut = fetched.select(F.struct("doc_id", "line_no").alias("place"), "half", F.inline(blocks))
     gaps = materialize(cut.select("place", "context", F.substr("half", "start", "length").alias("gap")), "gaps")

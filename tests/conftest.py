@@ -10,7 +10,7 @@ from tillstream.session import local_session
 
 
 @pytest.fixture(scope="session")
-def session():
+def session(tmp_path_factory):
     settings = {
         # A zone with daylight saving and a half-hour offset shows any result that depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -19,6 +19,7 @@ def session():
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     spark = local_session(8, settings)
     spark.sparkContext.setLogLevel("OFF")
@@ -48,6 +49,8 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -7,7 +7,7 @@ often, at distances that fall on and next to every threshold the analyses have.
 import csv
 import io
 import random
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,6 +47,9 @@ _BROKEN_PAYLOADS = [
     payload()[:-1],
     payload() + b" trailing",
     payload() + payload(),
+    payload() + b'],"x":[1',
+    payload() + b'],"whole":true} junk',
+    payload() + b',{"x":""}] junk',
     b"[" + payload() + b"]",
     payload().replace(b'"', b"'"),
     payload().replace(b"Town", b"T\xfcwn"),
@@ -134,6 +137,11 @@ def _report() -> tuple[list[tuple], list[tuple]]:
     return files, _lines({file_id: ["any,header", *lines] for file_id, lines in contents.items()})
 
 
+def _quotes() -> list[tuple]:
+    issued, day = datetime(2030, 1, 1, tzinfo=timezone.utc), date(2022, 3, 5)
+    return [(900_001, day, 25_000, issued), (900_002, day, 2**62, issued), (900_003, day, 0, issued), (900_004, None, 1, issued)]
+
+
 def write_tables_with_odd_rows(source: Path, target: Path) -> None:
     few = odd_transactions(150, seed=2)
     delimited = [",".join(value or "" for value in row.values()).replace("$", "", 1).encode() for row in few]
@@ -148,6 +156,9 @@ def write_tables_with_odd_rows(source: Path, target: Path) -> None:
         "report_files": report_files,
         "report_lines": report_lines,
         "feed_lines": _lines({9001: feed}),
+        "recreated_messages": _messages([payload(user_id="after the reset")] * 3)[2:],
+        "exchange_rates": _quotes(),
+        "loaded_report": [("x", year, month, *[None] * 5) for year in (None, "", "2022 ", "2") for month in ("", "0223")],
     }
     for name, rows in added.items():
         stored = pq.read_table(source / f"{name}.parquet")

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from tillstream.analytics import billing, card_signals, fraud, merchants, networks, spend
+from tillstream.analytics import billing, card_signals, fraud, merchants, networks, recovery, spend
 from tillstream.analytics import expected_sql as analytics_sql
 from tillstream.jobs import (
     archive,
@@ -12,13 +12,17 @@ from tillstream.jobs import (
     chain,
     clean,
     compaction,
+    consumers,
     deduplicate,
     delimited,
     fraud_feed,
     load,
     merchant_extract,
     publish,
+    rates,
+    repair,
     routing,
+    topic_reset,
     typed_table,
     unify,
 )
@@ -38,6 +42,12 @@ EXPECTED = {
     clean.clean_transactions_restart: jobs_sql.REPORT_BY_RUN_SQL,
     clean.report_keep_unlabelled: jobs_sql.REPORT_WITH_UNLABELLED_SQL,
     clean.convert_amounts_exact: jobs_sql.EXACT_AMOUNTS_SQL,
+    topic_reset.resume_after_topic_reset: jobs_sql.REPORT_ACROSS_RESET_SQL,
+    consumers.consumers_side_by_side: jobs_sql.CONSUMER_LAGS_SQL,
+    publish.publish_delivery_report: jobs_sql.DELIVERIES_SQL,
+    repair.repair_report_table: jobs_sql.REPAIRED_TABLE_SQL,
+    rates.stream_daily_rate_conversion: jobs_sql.DAILY_CONVERSIONS_SQL,
+    recovery.failed_payment_recovery: analytics_sql.PAYMENT_RECOVERY_SQL,
     load.load_report_table: jobs_sql.LOADED_REPORT_SQL,
     load.load_report_period: jobs_sql.LOADED_PERIODS_SQL,
     load.load_report_increments: jobs_sql.LOADED_INCREMENTS_SQL,

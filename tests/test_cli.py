@@ -52,3 +52,33 @@ def test_a_monitor_is_run_and_read(spark, rig, capsys):
 def test_an_analysis_is_stored(spark, odd_tables, tmp_path):
     run("analyse", name="profile", path=f"{odd_tables}/card_transactions.parquet", output=tmp_path / "profile")
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 15
+
+
+def test_a_period_can_be_given_as_text(spark, rig, tmp_path):
+    rig.send(*(payload(txn_year="unknown", txn_month=month) for month in ("9", "09")))
+    run("clean", source=rig.topic.path, output=rig.output, checkpoint=rig.checkpoint, trigger="drain", files="auto")
+    table = ParquetTable(str(tmp_path / "report"))
+    run("load-report", report=rig.output, database=tmp_path, year_text="unknown", month_text="09")
+    assert tally(table.read(spark), "Month") == {"09": 1}
+    run("repair-table", report=rig.output, database=tmp_path, month_text="9")
+    assert tally(table.read(spark), "Month") == {"09": 1, "9": 1}
+
+
+def test_publishing_reports_its_deliveries_and_tail_prints_them_all(spark, rig, tmp_path, capsys):
+    (tmp_path / "export.csv").write_text("name\n" + "value\n" * 30)
+    run("publish-exports", exports=tmp_path / "export.csv", topic=rig.topic.path)
+    assert "30 messages sent, 0 messages failed" in capsys.readouterr().out
+    for settings, printed in (({}, 30), ({"rows_per_batch": 3}, 3)):
+        run("tail", source=rig.topic.path, start="earliest", trigger="drain", **settings)
+        assert capsys.readouterr().out.count("value") == printed
+
+
+def test_three_consumers_run_together_and_show_their_lag(spark, rig, capsys):
+    rig.send(payload(user_id="echoed"), payload(is_fraud="Yes"), None)
+    group = {"source": rig.topic.path, "output": rig.output, "checkpoint": rig.checkpoint}
+    run("consumers", "--echo", trigger="drain", consumer=f"report={rig.topic.path}?max_bytes_per_batch=1", **group)
+    assert capsys.readouterr().out.count("echoed") == 1
+    rig.send(payload())
+    run("consumer-lags", **group)
+    lags = [line.split() for line in capsys.readouterr().out.splitlines()[1:]]
+    assert lags == [[name, "0", "2", "3", n, "1"] for name, n in (("archive", "2"), ("fraud_feed", "1"), ("report", "1"))]

@@ -45,6 +45,14 @@ def test_only_one_whole_object_is_readable(spark):
     assert {bytes(row.msg_value): (row.is_readable, row.user_id) for row in decoded.collect()} == expected
 
 
+def test_unquoted_numbers_keep_their_spelling(spark):
+    spellings = ["12.50", "1e3", "-0", "-0.0E+01", "7", "[1.50,2]", '{"a":1.0e0}']
+    expected = {f'{{"x": 1.10, "Amount": {text} }}'.encode(): text for text in spellings}
+    expected |= {b'{"Amount": "a\\":1.50,"}': 'a":1.50,', b'{"Amount": 01.5}': None, b'{"Amount": 1.}': None}
+    decoded = codec.decode_json(messages(spark, *expected), ["amount"])
+    assert {bytes(row.msg_value): row.amount for row in decoded.collect()} == expected
+
+
 def test_a_repeated_key_counts_once_with_its_last_value(spark):
     repeated = messages(spark, b'{"Zip": "1", "x": null, "Zip": null, "x": 2}').selectExpr("*", "now() AS msg_ts")
     usage = tally(key_usage(repeated), "json_key", "messages", "null_values", "is_expected")

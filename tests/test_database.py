@@ -1,6 +1,7 @@
 """Loads into the Derby that is embedded in Spark's own process, and into Parquet tables."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from tests.compare import assert_matches_sql
 from tillstream.jobs import expected_sql
 from tillstream.jobs.clean import start_clean_transactions
 from tillstream.jobs.load import load_new_files, load_report, load_report_increments, load_report_period
+from tillstream.jobs.repair import repair_report_table, repair_table
 from tillstream.layouts import REPORT_BY_MONTH
 from tillstream.operators.filters import Period
 from tillstream.quality.reconcile import compare_table_with_report
 from tillstream.schema import REPORT_TITLES
-from tillstream.sinks.database import JdbcTable, ParquetTable, scratch_table
+from tillstream.sinks.database import JDBC_URL_SETTING, JdbcTable, ParquetTable, page_ranges, scratch_table
 from tillstream.sources.report import ReportFolder
 
 
@@ -50,6 +52,30 @@ def test_increments_take_each_file_once(spark, rig, table):
     assert tally(table.read(spark), "load_no") == {1: 2, 2: 2}
 
 
+def test_full_and_incremental_loads_in_any_order_add_no_row_twice(spark, rig, table):
+    report = ReportFolder(spark, rig.output)
+    for rows, load in enumerate([load_new_files, load_report, load_new_files, load_new_files], start=1):
+        rig.send(payload())
+        rig.run(start_clean_transactions)
+        load(report, table)
+        assert table.read(spark).count() == rows
+    with pytest.raises(ValueError, match="file by file"):
+        repair_table(report, table)
+
+
+def test_a_repair_replaces_only_stale_periods_within_its_limit(spark, rig, table):
+    rig.send(*(payload(txn_month=month) for month in ("9", "09", "10")))
+    rig.run(start_clean_transactions)
+    report = ReportFolder(spark, rig.output)
+    edited = F.when(F.col("txn_month") == "10", F.col("merchant_city")).otherwise("edited")
+    table.replace(report.rows().drop("file_id").withColumn("merchant_city", edited).withColumnsRenamed(REPORT_TITLES))
+
+    assert tally(repair_table(report, table, Period(month="09"))) == {("2022", "09"): 1}
+    assert set(tally(table.read(spark), "Month", "Merchant_City")) == {("9", "edited"), ("09", "Town"), ("10", "Town")}
+    assert tally(repair_table(report, table)) == {("2022", "9"): 1}
+    assert repair_table(report, table).isEmpty() and tally(table.read(spark), "Merchant_City") == {"Town": 3}
+
+
 def test_reconciliation_sees_a_wrong_row_behind_equal_counts(spark, rig, table):
     rig.send(payload(txn_day="1"), payload(txn_day="2"))
     rig.run(start_clean_transactions)
@@ -63,13 +89,26 @@ def test_reconciliation_sees_a_wrong_row_behind_equal_counts(spark, rig, table):
     [
         (load_report_period, expected_sql.LOADED_PERIODS_SQL),
         (load_report_increments, expected_sql.LOADED_INCREMENTS_SQL),
+        (repair_report_table, expected_sql.REPAIRED_TABLE_SQL),
     ],
-    ids=["periods", "increments"],
+    ids=["periods", "increments", "repair"],
 )
 def test_trial_runs_on_a_cluster_need_no_embedded_database(spark, odd_tables, monkeypatch, query, sql):
     monkeypatch.setattr("tillstream.sinks.database.runs_in_one_process", lambda session: False)
-    assert isinstance(scratch_table(spark), ParquetTable)
-    assert_matches_sql(query(spark, odd_tables), sql, odd_tables)
+    with pytest.warns(UserWarning, match=JDBC_URL_SETTING):
+        assert isinstance(scratch_table(spark), ParquetTable)
+        assert_matches_sql(query(spark, odd_tables), sql, odd_tables)
+
+
+def test_a_configured_database_is_used_on_any_master():
+    session = SimpleNamespace(conf={"spark.master": "yarn", JDBC_URL_SETTING: "jdbc:postgresql://host/trials"})
+    first, second = scratch_table(session), scratch_table(session)
+    assert first.url == "jdbc:postgresql://host/trials" and first.name != second.name
+
+
+def test_connections_share_a_table_by_its_pages():
+    assert page_ranges(0, 4) == ["ctid >= '(0,0)'::tid"]
+    assert page_ranges(9, 2) == ["ctid >= '(0,0)'::tid AND ctid < '(4,0)'::tid", "ctid >= '(4,0)'::tid"]
 
 
 def test_rows_are_not_added_without_their_receipts(spark, table):

@@ -127,6 +127,13 @@ def test_the_same_purchase_is_unusual_for_one_holder_and_not_for_another(spark):
     assert all(0 <= row.unusualness < 100 for row in scored.values())
 
 
+def test_no_new_value_is_taken_for_a_habit_and_every_listed_error_counts(spark):
+    rows = [txn(errors="Late")] * 200 + [txn(merchant_state=f"S{number}", errors="Late") for number in range(5000)]
+    result = habits.with_unusualness(transactions(spark, [*rows, txn(errors="Late, Bad PIN")]))
+    assert len(tally(result.where("merchant_state <> 'AA'").select(F.round("unusualness", 6)))) == 1
+    assert result.where("errors <> 'Late'").first().main_departure == "error_kind"
+
+
 def tightest_split(points: np.ndarray, groups: int) -> float:
     """The least sum of squares that many runs of Lloyd's method reach."""
     chance, costs = np.random.default_rng(0), []

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tillstream.plans import scratch
 from tillstream.quality.report_folder import audit_folders
 from tillstream.schema import REPORT_FIELDS, text_columns
 from tillstream.sinks import files as file_sinks
-from tillstream.sinks.folders import Versions
+from tillstream.sinks.folders import Versions, finish_replacement
 from tillstream.sources.files import read_csv_lines, read_folder, read_headed_csv
 from tillstream.sources.report import ReportFolder
 
@@ -69,6 +70,47 @@ def test_records_with_line_breaks_are_rejoined_across_file_splits(spark, tmp_pat
     assert [(row.line_no, row.line_text) for row in lines.collect()] == list(zip(first_lines, records))
 
 
+def test_inch_marks_line_ends_and_reordered_headers_read_as_in_the_csv_module(spark, tmp_path, configure):
+    chance, expected = random.Random(3), Counter()
+    values = ['Pizza 12"', '5" disk', "$1.00", "", '"a,""b""\n,c"', '"\r\n"', '"x\n"""', 'a""b', '",\n,"']
+    for header, end in (("a,b,c", "\n"), ("c,a,b", "\r\n")):
+        text = end.join([header, *(",".join(chance.choices(values, k=3)) for _ in range(150)), ""])
+        write(tmp_path / f"{header[0]}.csv", text)
+        expected.update((row["a"], row["b"], row["c"]) for row in csv.DictReader(io.StringIO(text, newline="")))
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    assert tally(read_headed_csv(spark, str(tmp_path))) == expected
+
+
+def test_a_closed_value_may_span_any_number_of_lines(spark, tmp_path):
+    write(tmp_path / "export.csv", 'a,b\n1,"' + "x\n" * 12_000 + '"\n2,y\n')
+    assert tally(read_headed_csv(spark, str(tmp_path))) == {("1", "x\n" * 12_000): 1, ("2", "y"): 1}
+
+
+def test_crlf_files_read_like_others(spark, tmp_path):
+    write(tmp_path / "report/part.csv", "header\r\n1/2/2021,2021,2,6:26:00,1.0,Town,AA,No\r\n")
+    write(tmp_path / "feed/part.csv", '1,No\r\n\r\n2\r\n3,\r\n4,"a\nb"\r\n')
+    assert tally(ReportFolder(spark, str(tmp_path / "report")).rows(), "is_fraud") == {"No": 1}
+    assert tally(read_folder(spark, str(tmp_path / "report"), REPORT), "is_fraud") == {"No": 1}
+    feed = read_folder(spark, str(tmp_path / "feed"), PAIRS)
+    assert tally(feed) == Counter([("1", "No"), ("2", None), ("3", None), ("4", "a\nb")])
+
+
+def test_folders_above_the_report_name_no_period(spark, tmp_path):
+    write(tmp_path / "Year=2020/report/part.csv", "header\n1/2/2022,2022,2,6:26:00,1.0,Town,AA,No\n")
+    rows = ReportFolder(spark, str(tmp_path / "Year=2020/report")).rows()
+    assert tally(rows, "txn_year", "txn_month", "is_fraud") == {("2022", "2", "No"): 1}
+
+
+def test_values_that_cannot_name_a_folder_read_back(spark, rig):
+    periods = [("9" * 300, "3"), ("2022", "é" * 300), ("2\0 2", "3"), ("__OVERFLOW__", "3"), ("2022", "3")]
+    rig.send(*(payload(txn_year=year, txn_month=month) for year, month in periods))
+    rig.run(start_clean_transactions, layout=REPORT_BY_MONTH)
+    expected = Counter((f"5/{month}/{year}", year, month) for year, month in periods)
+    for rows in (read_folder(spark, rig.output, REPORT_BY_MONTH), ReportFolder(spark, rig.output).rows()):
+        assert tally(rows, *REPORT_FIELDS[:3]) == expected
+    assert ReportFolder(spark, rig.output).rows(Period("9" * 300)).count() == 1
+
+
 def test_an_unclosed_quote_is_reported_instead_of_swallowing_the_file(spark, tmp_path):
     write(tmp_path / "export.csv", 'a,b\n1,"cut short\n2,3\n')
     with pytest.raises(ValueError, match="line 2 of .*export.csv"):
@@ -159,11 +201,30 @@ def test_files_per_folder_is_a_setting(spark, tmp_path):
     assert Counter(path.parent.name for path in data_files(tmp_path)) == {"b=x": 3, "b=y": 3}
 
 
-def test_one_file_becomes_several_rather_than_one_huge_task(spark, tmp_path, configure):
-    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"})
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+@pytest.mark.parametrize("layout", [PAIRS, PAIRS.partitioned_by("b")], ids=["flat", "in folders"])
+def test_a_number_of_files_holds_at_any_size_and_only_auto_splits(spark, tmp_path, configure, adaptive, layout):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k", "spark.sql.adaptive.enabled": adaptive})
     rows = spark.range(0, 40_000, 1, 8).select(F.md5(F.col("id").cast("string")).alias("a"), F.lit("x").alias("b"))
-    file_sinks.append_rows(rows, str(tmp_path), PAIRS, files=1)
-    assert len(data_files(tmp_path)) > 1
+    for files in (1, 2, "auto"):
+        file_sinks.append_rows(rows, str(tmp_path / str(files)), layout, files)
+    assert [len(data_files(tmp_path / name)) for name in "12"] == [1, 2] and len(data_files(tmp_path / "auto")) > 2
+
+
+def test_a_crash_between_the_renames_of_a_replacement_is_made_good(spark, tmp_path, monkeypatch):
+    target, rename = str(tmp_path / "table"), file_sinks.filesystem.rename
+    file_sinks.replace_rows(frame(spark, [("old", "x")], "a string, b string"), target, PAIRS)
+
+    def fail_at_the_last_rename(session, source, destination):
+        if destination == target:
+            raise OSError("made-up failure")
+        rename(session, source, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(file_sinks.filesystem, "rename", fail_at_the_last_rename)
+        file_sinks.replace_rows(frame(spark, [("new", "x")], "a string, b string"), target, PAIRS)
+    finish_replacement(spark, target)
+    assert tally(read_folder(spark, target, PAIRS), "a") == {"new": 1}
 
 
 def test_a_second_typed_table_replaces_the_first(spark, tmp_path):
@@ -216,12 +277,8 @@ def test_working_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert not Path(path.removeprefix("file://")).exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    class ClusterSession:
-        conf = {"spark.master": "yarn"}
-
-        class sparkContext:
-            getCheckpointDir = staticmethod(lambda: None)
-
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(ClusterSession)
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_without_a_checkpoint_folder_any_master_works_in_the_warehouse(master):
+    settings = {"spark.master": master, "spark.sql.warehouse.dir": "hdfs:///warehouse/"}
+    session = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+    assert scratch.shared_folder(session) == "hdfs:///warehouse/tillstream-scratch"

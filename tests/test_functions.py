@@ -39,6 +39,14 @@ def test_exact_amount_is_cut_to_cents_only_after_multiplying(check):
     check(money.exact_report_amount, expected | dict.fromkeys(["$5e11", "$1e999999999", "$٣", "$NaN"]))
 
 
+def test_every_digit_counts_in_an_exact_amount(check):
+    third = "$0.000000208" + "3" * 80
+    cases = {"$0.000000624999999999999999999": "0.01", third: "0", third + "4": "0.01", "$0e999": "0"}
+    cases |= {"$ +.5e1 ": "120000", "$" + "0" * 90 + "12.": "288000", "$1" + "0" * 90 + "E-90": "24000"}
+    check(money.exact_report_amount, {amount: Decimal(value) for amount, value in cases.items()})
+    check(lambda amount: money.exact_report_amount(amount, 0.125), {"$-1": Decimal("-0.13"), "$0.99": Decimal("0.12")})
+
+
 def test_usd_reads_charges_and_all_three_refund_notations(check):
     cases = {"$1,234.50": "1234.50", " $5.00 ": "5", "$-9.00": "-9", "-$9.00": "-9", "($9.00)": "-9", "$-0.00": "0"}
     malformed = ["12.50", "$5", "$5.0", "$12,34.00", "$1234567890.00", "($9.00", "-$-9.00", "$5.00\n", "\t$5.00"]

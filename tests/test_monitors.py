@@ -13,6 +13,7 @@ from tests.compare import assert_matches_sql
 from tillstream.monitors import after_fraud, alerts, expected_sql, heavy_merchants, lost_offsets, new_merchants, totals
 from tillstream.sinks.folders import Versions
 from tillstream.sources.files import read_folder
+from tillstream.streaming.history import History
 from tillstream.streaming.upsert import UpsertTable
 from tillstream.streaming.writers import CheckpointMismatch
 
@@ -83,6 +84,24 @@ def test_upserts_are_folded_so_that_reads_stay_short(spark, tmp_path):
     assert len(Versions(spark, str(tmp_path / "changes")).numbers()) < 8
 
 
+def test_the_files_of_a_history_do_not_grow_with_its_batches(spark, tmp_path):
+    history = History(spark, str(tmp_path), "batch int, part int", "part")
+    for batch_id in range(12):
+        history.add(frame(spark, [(batch_id, 0), (batch_id, -1)], "batch int, part int"), batch_id)
+        assert len(history.read([-1, 7]).inputFiles()) == (batch_id + 1).bit_count()
+    history.add(frame(spark, [(99, 0)], "batch int, part int"), 11)
+    assert tally(history.read(), "batch") == dict.fromkeys(range(12), 2)
+    assert len(Versions(spark, str(tmp_path)).numbers()) == 4
+
+
+def test_a_small_batch_opens_few_buckets_of_known_visits(spark):
+    history = transactions(spark, [txn(user_id=str(number)) for number in range(100)])
+    known = new_merchants.KnownVisits.from_history(history, visits_per_bucket=5)
+    batch = transactions(spark, [txn(), txn(merchant_name="Mart")])
+    assert known.visits_near(batch).count() < 25
+    assert tally(known.first_visits(batch), "merchant_name") == {"Mart": 1}
+
+
 def test_without_tolerance_a_gap_between_batches_stops_the_job(spark, rig):
     rig.next_offset = 40
     rig.send(payload(), None)

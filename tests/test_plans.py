@@ -1,17 +1,20 @@
 """The plan shapes that the jobs depend on at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from tillstream.analytics import billing, card_signals, expected_sql, fraud, networks, spend
 from tillstream.jobs.clean import clean_messages, clean_transactions_partitioned
-from tillstream.jobs.publish import export_headers, export_payloads
+from tillstream.jobs.publish import export_payloads
 from tillstream.jobs.routing import validate_messages
-from tillstream.monitors.alerts import card_bursts
+from tillstream.monitors.alerts import card_quarter_hours
 from tillstream.plans.shaping import join_lookup, prefilter_by_keys
 from tillstream.quality.exports import validate_export_files
 from tillstream.quality.key_drift import key_usage
+from tillstream.sources.files import read_headers
 from tillstream.sources.report import ReportTables
 from tillstream.sources.tables import stored_topic, stored_transactions
 
@@ -46,14 +49,14 @@ def skewed_lines(spark):
     return lines.toDF("file_id", "line_no", "line_text")
 
 
-def test_the_main_job_neither_shuffles_nor_leaves_the_jvm(spark, rig):
-    rig.send(b"{}")
-    plan = plan_of(clean_messages(rig.topic.read(spark)))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_the_main_job_neither_shuffles_nor_leaves_the_jvm(spark, data_dir, scale):
+    plan = plan_of(clean_messages(stored_topic(data_dir / scale).read(spark)))
     assert "Exchange" not in plan and "Python" not in plan
     assert "ReadSchema: struct<msg_value:binary>" in plan
 
 
-@pytest.mark.parametrize("step", [clean_messages, validate_messages, card_bursts, key_usage])
+@pytest.mark.parametrize("step", [clean_messages, validate_messages, card_quarter_hours, key_usage])
 def test_a_payload_is_parsed_once(spark, odd_tables, step):
     assert plan_of(step(stored_topic(odd_tables).read(spark))).count("from_json(") == 1
 
@@ -64,9 +67,17 @@ def test_filters_and_columns_reach_the_scan(spark, odd_tables, configure):
     assert "EqualTo(is_fraud,No)" in scan and "merchant_city" not in scan
 
 
-def test_a_period_prunes_report_folders(spark, odd_tables):
+def test_a_period_prunes_report_folders(spark, odd_tables, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
     one_year = clean_transactions_partitioned(spark, odd_tables).where(F.col("txn_year") == "2022")
-    assert "PartitionFilters: [isnotnull(Year" in plan_of(one_year)
+    ordinary, overflow = re.findall(r"PartitionFilters: (.*), PushedFilters", plan_of(one_year))
+    assert re.search(r"\(Year#\d+ = 2022\)", ordinary) and "__OVERFLOW__" in overflow
+
+
+def test_velocity_shuffles_the_transactions_twice(spark, odd_tables, as_if_huge):
+    plan = plan_of(card_signals.card_velocity(spark, odd_tables))
+    # The third shuffle is that of one row per card and week.
+    assert plan.count("Exchange") == 3 and plan.count("FileScan") == 2
 
 
 def test_top_cities_are_limited_before_the_shuffle(spark, odd_tables):
@@ -88,7 +99,7 @@ def test_a_hot_key_is_split_in_a_lookup(skewed_lines, as_if_huge):
 
 
 def test_a_huge_export_is_split_when_it_meets_its_header(skewed_lines, as_if_huge):
-    assert "skew=true" in plan_of(export_payloads(skewed_lines, export_headers(skewed_lines)), run=True)
+    assert "skew=true" in plan_of(export_payloads(skewed_lines, read_headers(skewed_lines)), run=True)
 
 
 def test_a_huge_report_file_is_split_when_it_meets_its_folder(spark, skewed_lines, as_if_huge):

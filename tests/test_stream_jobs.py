@@ -3,25 +3,26 @@
 The corrupted payloads are made up for the tests.
 """
 
+import json
 import threading
 import time
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from tests.builders import SENT, data_files, payload, tally, txn
 from tillstream import layouts
 from tillstream.jobs import archive, backfill, capture, deduplicate, delimited, fraud_feed, routing, topic_reset
-from tillstream.jobs.clean import start_clean_transactions
+from tillstream.jobs.clean import start_clean_transactions, stream_progress_log
 from tillstream.jobs.merchant_extract import start_merchant_extract
 from tillstream.jobs.unify import start_unify
 from tillstream.schema import SPACED
-from tillstream.sinks.folders import Versions
 from tillstream.sources.files import read_folder
 from tillstream.sources.report import ReportFolder
-from tillstream.sources.topics import LATEST
+from tillstream.sources.topics import EARLIEST, LATEST
 from tillstream.streaming import progress
 from tillstream.streaming.writers import DRAIN, CheckpointMismatch
 
@@ -196,8 +197,7 @@ def test_the_fraud_feed_skips_the_backlog_and_is_compacted_while_it_runs(spark,
             time.sleep(0.1)
 
     def is_compacted(user: str) -> bool:
-        copy = Versions(spark, compacted).latest()
-        return copy is not None and any(user in text.decode() for text in contents(copy).values())
+        return any(user in text.decode() for text in contents(compacted).values())
 
     rig.send(payload(user_id="backlog", is_fraud="Yes"))
     run = partial(fraud_feed.run_fraud_feed, spark, rig.topic, rig.output, rig.checkpoint, compacted)
@@ -209,17 +209,60 @@ def test_the_fraud_feed_skips_the_backlog_and_is_compacted_while_it_runs(spark,
             rig.send(payload(user_id=user, is_fraud="Yes"), payload())
             wait_for(partial(is_compacted, user))
     finally:
-        for query in spark.streams.active:
-            query.stop()
+        spark.streams.get(json.loads(Path(rig.checkpoint, "metadata").read_text())["id"]).stop()
         feed.join()
 
     live = contents(rig.output)
     run(trigger=DRAIN)
     assert contents(rig.output) == live
-    assert len(data_files(Versions(spark, compacted).current())) == 1
     assert tally(fraud_feed.read_compacted_feed(spark, compacted), "user_id") == {"first": 1, "second": 1}
 
 
+def test_a_compaction_reads_only_new_feed_files_and_writes_one(spark, rig, tmp_path):
+    compacted = str(tmp_path / "compacted")
+    rig.topic = replace(rig.topic, max_bytes_per_batch=1)
+    for _ in range(2):
+        for _ in range(3):
+            rig.send(payload(is_fraud="Yes"))
+        fraud_feed.run_fraud_feed(spark, rig.topic, rig.output, rig.checkpoint, compacted, trigger=DRAIN, start=EARLIEST)
+        for path in data_files(rig.output):
+            path.write_text("made up for the test, and never to be read")
+    assert len(data_files(compacted)) == 2
+    assert tally(fraud_feed.read_compacted_feed(spark, compacted), "is_fraud") == {"Yes": 6}
+
+
+@pytest.mark.parametrize(
+    "start_job, milliseconds",
+    [
+        (start_clean_transactions, 5000),
+        (fraud_feed.start_fraud_feed, 1000),
+        (partial(archive.start_archive, trigger="7 seconds"), 7000),
+    ],
+    ids=["clean", "fraud feed", "chosen"],
+)
+def test_the_batch_interval_reaches_spark(spark, rig, start_job, milliseconds):
+    query = start_job(spark, rig.topic, rig.output, rig.checkpoint)
+    query.stop()
+    assert query._jsq.streamingQuery().trigger().intervalMs() == milliseconds
+
+
+def test_the_feed_is_compacted_every_five_minutes_by_default(spark, rig, tmp_path, monkeypatch):
+    query = Mock()
+    monkeypatch.setattr(fraud_feed, "start_fraud_feed", Mock(return_value=query))
+    monkeypatch.setattr(fraud_feed, "compact_fraud_feed", Mock())
+    fraud_feed.run_fraud_feed(spark, rig.topic, rig.output, rig.checkpoint, str(tmp_path / "compacted"))
+    query.awaitTermination.assert_called_once_with(300)
+
+
+def test_the_archive_can_echo_every_payload_and_go_on_without(spark, rig, capsys):
+    rig.send(*(b"payload %d" % number for number in range(50)))
+    rig.run(archive.start_archive, echo=True)
+    rig.send(b"payload in silence")
+    rig.run(archive.start_archive)
+    assert capsys.readouterr().out.count("payload") == 50
+    assert archive.read_archive(spark, rig.output).count() == 51
+
+
 @pytest.mark.parametrize("new_messages", [1, 5], ids=["offsets fell", "offsets caught up"])
 def test_a_recreated_topic_is_read_from_its_start(spark, rig, new_messages):
     rig.send(payload(), payload())
@@ -235,7 +278,7 @@ def test_a_recreated_topic_is_read_from_its_start(spark, rig, new_messages):
 
 
 def test_a_rebuilt_year_replaces_the_old_one_for_any_reader(spark, rig, tmp_path):
-    rig.send(*(payload(txn_year=year, is_fraud=flag) for year in ("2021", "2022") for flag in ("No", None)))
+    rig.send(*(payload(txn_year=year, is_fraud=flag) for year in ("2021", "2022") for flag in ("No", None)), b"text")
     raw = str(tmp_path / "archive")
     archive.start_archive(spark, rig.topic, raw, str(tmp_path / "archive-checkpoint"), trigger=DRAIN).awaitTermination()
     run_report = partial(rig.run, start_clean_transactions, layout=layouts.REPORT_BY_MONTH, rebuildable=True)
@@ -243,7 +286,7 @@ def test_a_rebuilt_year_replaces_the_old_one_for_any_reader(spark, rig, tmp_path
     other_year = contents(Path(rig.output, "Year=2021"))
 
     for _ in range(2):
-        backfill.rebuild_year(spark, raw, rig.output, "2022", keep_unlabelled=True)
+        assert backfill.rebuild_year(spark, raw, rig.output, "2022", keep_unlabelled=True) == 1
     rig.send(payload())
     run_report()
     expected = {(2021, "No"): 1, (2022, "No"): 2, (2022, None): 1}
@@ -261,7 +304,8 @@ def test_a_report_with_a_manifest_is_not_rebuilt(spark, rig):
 
 def test_the_progress_log_counts_the_input_of_any_job(spark, rig, tmp_path):
     rig.send(b"one", b"two")
-    progress.watch(spark, rig.run(archive.start_archive), str(tmp_path / "log"))
+    with progress.logged(spark, str(tmp_path / "log"), partial(rig.run, archive.start_archive)) as query:
+        query.awaitTermination()
     assert tally(progress.read_progress(spark, str(tmp_path / "log")), "input_rows") == {2: 1}
 
 
@@ -269,8 +313,15 @@ def test_the_progress_log_counts_what_each_batch_read_and_wrote(spark, rig, tmp_
     log = str(tmp_path / "log")
     for batch in ([payload(), payload(is_fraud="Yes"), None], [payload(), payload()]):
         rig.send(*batch)
-        progress.watch(spark, rig.run(start_clean_transactions), log)
+        with progress.logged(spark, log, partial(rig.run, start_clean_transactions)) as query:
+            query.awaitTermination()
     batches = progress.with_backlog(progress.read_progress(spark, log), topic_messages=6)
     columns = ["batch_id", "lowest_offset", "highest_offset", "input_rows", "output_rows", "backlog_rows"]
     assert set(tally(batches, *columns)) == {(0, 0, 2, 3, 1, 3), (1, 3, 4, 2, 2, 1)}
     assert all(row.duration_ms > 0 and row.end_position and row.started_at for row in batches.collect())
+
+
+def test_the_progress_log_is_complete_however_little_spark_remembers(spark, odd_tables, configure):
+    configure({"spark.sql.streaming.numRecentProgressUpdates": "2", "spark.sql.streaming.noDataProgressEventInterval": "50"})
+    batches = stream_progress_log(spark, odd_tables).orderBy("batch_id").collect()
+    assert [row.batch_id for row in batches] == [0, 1, 2] and batches[-1].backlog_rows == 0

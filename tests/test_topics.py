@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, tally, transactions, txn
-from tillstream.jobs.publish import DeliveryError, export_headers, export_payloads, publish_exports, publish_table
+from tillstream.jobs.publish import DeliveryError, export_payloads, publish_exports, publish_table
 from tillstream.operators.codec import decode_json
 from tillstream.schema import MESSAGE_COLUMNS, UNDERSCORE
+from tillstream.sources.files import read_headers
 from tillstream.sources.tables import LINE_SCHEMA
 from tillstream.sources.topics import (
     LATEST,
@@ -19,12 +20,26 @@ from tillstream.sources.topics import (
 
 
 def test_an_address_names_a_topic_and_its_settings():
-    assert open_topic("kafka://a:9092,b:9092/sales?min_partitions=64") == KafkaTopic("a:9092,b:9092", "sales", None, 64)
+    named = open_topic("kafka://a:9092,b:9092/sales?min_partitions=64")
+    assert named == KafkaTopic("a:9092,b:9092", "sales", min_partitions=64)
     assert open_topic("hdfs:///topics/sales") == FolderTopic("hdfs:///topics/sales")
     with pytest.raises(ValueError):
         open_topic("kafka://a:9092")
 
 
+def test_any_client_setting_reaches_kafka_and_stays_out_of_messages():
+    # The password is made up for the test.
+    topic = open_topic("kafka://a:9092/sales?kafka.group.id=audit&kafka.acks=1&kafka.ssl.key.password=open%20sesame")
+    client = {"kafka.group.id": "audit", "kafka.acks": "1", "kafka.ssl.key.password": "open sesame"}
+    assert client.items() <= topic.read_options().items() and client.items() <= topic.write_options().items()
+    assert "sesame" not in repr(topic)
+
+
+def test_batches_are_bounded_by_default():
+    assert "maxOffsetsPerTrigger" in KafkaTopic("a:9092", "sales").read_options()
+    assert FolderTopic("sales").max_bytes_per_batch
+
+
 def test_kafka_options_carry_position_tolerance_and_limits():
     topic = KafkaTopic("broker:9092", "sales", max_messages_per_batch=500)
     assert topic.read_options(LATEST, tolerate_loss=True) == {
@@ -43,7 +58,7 @@ def test_kafka_options_carry_position_tolerance_and_limits():
 
 def test_kafka_rows_and_messages_convert_both_ways(spark):
     lines = frame(spark, [(1, 1, "a"), (1, 2, "x")], LINE_SCHEMA)
-    sent = to_kafka_records(export_payloads(lines, export_headers(lines)))
+    sent = to_kafka_records(export_payloads(lines, read_headers(lines)))
     assert sent.dtypes == [("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
     received = sent.selectExpr("*", "NULL AS key", "3 AS partition", "9L AS offset", "now() AS timestamp")
     messages = from_kafka_records(received)
@@ -62,7 +77,7 @@ def test_each_export_is_published_under_its_own_header(spark, rig):
 
 def test_publishing_again_continues_the_offsets(spark, rig):
     rows = transactions(spark, [txn()] * 6).repartition(2)
-    publish_table(rows, rig.topic, UNDERSCORE)
+    assert publish_table(rows, rig.topic, UNDERSCORE) == (6, 0)
     publish_table(rows, rig.topic, UNDERSCORE)
     offsets = rig.topic.read(spark).groupBy("msg_partition").agg(F.sort_array(F.collect_list("msg_offset"))).collect()
     assert sum(len(found) for _, found in offsets) == 12
@@ -78,7 +93,7 @@ def test_a_failed_delivery_is_raised(spark, tmp_path):
 def test_oversized_messages_are_set_aside_and_the_rest_delivered(spark, tmp_path):
     topic, undelivered = FolderTopic(str(tmp_path / "topic"), max_message_bytes=1000), str(tmp_path / "undelivered")
     rows = transactions(spark, [txn(user_id="small"), txn(user_id="large", errors="x" * 1000)])
-    with pytest.raises(DeliveryError, match="1 messages"):
+    with pytest.raises(DeliveryError, match="1 messages sent, 1 messages failed"):
         publish_table(rows, topic, UNDERSCORE, undelivered)
     assert tally(decode_json(topic.read(spark)), "user_id") == {"small": 1}
     assert tally(decode_json(spark.read.parquet(undelivered)), "user_id") == {"large": 1}

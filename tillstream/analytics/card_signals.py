@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.moments import DAY, HOUR, WEEK, to_moment
+from tillstream.functions.moments import DAY, HOUR, WEEK, floor_divide, to_moment
 from tillstream.functions.money import MONEY_TOTAL, from_cents, to_cents
 from tillstream.functions.text import ascii_upper, non_empty, null_to_empty
 from tillstream.operators.medians import doubled_medians
-from tillstream.operators.ordered import BLOCK, in_own_block, overlapping_blocks, so_far, with_previous
+from tillstream.operators.ordered import BLOCK, in_own_block, overlapping_blocks, so_far
 from tillstream.operators.projections import with_parsed
 from tillstream.plans.scratch import materialize
 from tillstream.plans.shaping import join_lookup
@@ -17,7 +17,7 @@ from tillstream.sources.tables import stored_transactions
 _IN_PERSON = ("Chip", "Swipe")
 
 
-def _active_minutes(transactions: DataFrame) -> DataFrame:
+def _active_minutes(timed: DataFrame) -> DataFrame:
     """Per card, week and minute: uses, cents, and the merchants entering and leaving the day.
 
     A merchant enters the trailing day with a visit that has none in the day before it, and leaves
@@ -25,7 +25,6 @@ def _active_minutes(transactions: DataFrame) -> DataFrame:
     merchants into a sum. Each week also holds the last day of the week before.
     """
     minute = F.col("minute")
-    timed = with_parsed(transactions.where(non_empty(*CARD)), "minute", "usd").where(minute.isNotNull())
     merchant = null_to_empty(F.col("merchant_name")).alias("merchant")
     visits = timed.groupBy(*CARD, merchant, minute).agg(
         F.count("*").alias("uses"), F.sum(F.coalesce(to_cents(F.col("usd")), F.lit(0))).alias("cents")
@@ -37,7 +36,7 @@ def _active_minutes(transactions: DataFrame) -> DataFrame:
         is_close = F.abs(neighbour.over(same_merchant) - minute) < DAY
         return F.when(is_close | ~non_empty("merchant"), 0).otherwise(1)
 
-    marked = overlapping_blocks(visits, WEEK, lookback=DAY).withColumns(
+    marked = overlapping_blocks(visits, WEEK, lookback=DAY).repartition(*CARD, BLOCK).withColumns(
         {"enters": has_none_within_a_day(F.lag(minute)), "leaves": has_none_within_a_day(F.lead(minute))}
     )
     sums = [F.sum(name).alias(name) for name in ("uses", "cents", "enters", "leaves")]
@@ -49,11 +48,16 @@ def trailing_activity(transactions: DataFrame) -> DataFrame:
 
     Spark recomputes a sliding frame for every row, which is quadratic for a busy card. Here each
     active minute adds its figures and takes them back an hour or a day later, so running sums
-    suffice. No window holds more than one card's minutes of eight days.
+    suffice. No window holds more than one card's minutes of eight days, and after the first
+    aggregation one shuffle by card and week serves them all.
     """
     minute, uses, cents = F.col("minute"), F.col("uses"), F.col("cents")
-    minutes = materialize(_active_minutes(transactions), "active-minutes")
-    linked = with_previous(minutes, CARD, "minute", "previous")
+    carded = with_parsed(transactions.where(non_empty(*CARD)), "minute").where(minute.isNotNull())
+    weeks = carded.groupBy(*CARD, floor_divide(minute, WEEK).alias(BLOCK)).agg(F.max(minute).alias("last"))
+    carried = weeks.select(*CARD, BLOCK, F.lag("last").over(Window.partitionBy(*CARD).orderBy(BLOCK)).alias("previous"))
+    minutes = join_lookup(_active_minutes(with_parsed(carded, "usd")), carried, [*CARD, BLOCK])
+    in_week = F.lag(minute).over(Window.partitionBy(*CARD, BLOCK).orderBy(minute))
+    linked = minutes.withColumn("previous", F.coalesce(in_week, "previous"))
 
     measures = ("count_1h", "count_24h", "cents_24h", "merchants_24h")
 

@@ -222,3 +222,20 @@ WITH RECURSIVE links AS (
 )
 SELECT node[1] AS node_kind, node[2] AS node_name, node[3] AS card, degree, score FROM walk WHERE step = 10
 """
+
+PAYMENT_RECOVERY_SQL = f"""
+WITH attempts AS (
+    SELECT {_CHARGE}, moment,
+        [trim(piece, ' ') FOR piece IN string_split(coalesce(errors, ''), ',') IF trim(piece, ' ') <> ''] AS names
+    FROM ({_CARD_USES}) WHERE usd > 0 AND merchant_name <> ''
+), failures AS (
+    SELECT *, EXISTS (
+        FROM attempts retry WHERE len(names) = 0 AND moment BETWEEN f.moment AND f.moment + INTERVAL 10 MINUTE
+            AND user_id = f.user_id AND card = f.card AND merchant_name = f.merchant_name AND usd = f.usd
+    ) AS is_recovered
+    FROM (SELECT DISTINCT {_CHARGE}, moment, unnest(names) AS error_name FROM attempts) f
+)
+SELECT error_name, count(*) AS failures, count(*) FILTER (is_recovered) AS recovered,
+    recovered / count(*) AS recovery_rate, {total("usd", "NOT is_recovered")} AS lost_usd
+FROM failures GROUP BY error_name
+"""

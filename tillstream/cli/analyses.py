@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.analytics import billing, card_signals, fraud, merchants, networks, sketches, spend
+from tillstream.analytics import billing, card_signals, fraud, merchants, networks, recovery, sketches, spend
 from tillstream.cli.options import DATABASE_OPTIONS, Command, serving_table
 from tillstream.cli.stream_jobs import RUNNING_TABLES
 from tillstream.jobs.merchant_extract import extract_merchants
@@ -56,6 +56,7 @@ ANALYSES: dict[str, tuple[Callable, Callable[..., DataFrame]]] = {
     "refunds": (read_transactions, billing.trace_refunds),
     "subscriptions": (read_transactions, billing.find_subscriptions),
     "double-charges": (read_transactions, billing.find_double_charges),
+    "payment-recovery": (read_transactions, recovery.payment_recovery),
     "velocity": (read_transactions, card_signals.trailing_activity),
     "state-hops": (read_transactions, card_signals.state_hops),
     "outliers": (read_transactions, card_signals.outlying_purchases),

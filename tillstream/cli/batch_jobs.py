@@ -2,8 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-from tillstream.cli.options import DATABASE_OPTIONS, Command, serving_table
-from tillstream.jobs import backfill, chain, compaction, load, publish, typed_table
+from tillstream.cli.options import DATABASE_OPTIONS, PERIOD_OPTIONS, Command, serving_table
+from tillstream.jobs import backfill, chain, compaction, load, publish, repair, star_schema, typed_table
 from tillstream.models.fraud_score import train_fraud_model
 from tillstream.operators.filters import Period
 from tillstream.schema import DEFAULT_RATE
@@ -15,19 +15,19 @@ from tillstream.sources.topics import Topic
 
 def _publish_exports(spark: SparkSession, exports: str, **settings) -> None:
     """Publish every record of the CSV exports as a JSON message."""
-    publish.publish_exports(read_csv_lines(spark, exports), **settings)
+    print(publish.publish_exports(read_csv_lines(spark, exports), **settings))
 
 
 def _publish_table(spark: SparkSession, transactions: str, **settings) -> None:
     """Publish a transaction table as JSON messages with the chosen keys."""
-    publish.publish_table(read_transactions(spark, transactions), **settings)
+    print(publish.publish_table(read_transactions(spark, transactions), **settings))
 
 
 def _load_report(
     spark: SparkSession,
     report: str,
-    year: int | None = None,
-    month: int | None = None,
+    year: int | str | None = None,
+    month: int | str | None = None,
     preview: bool = False,
     skip_lost: bool = False,
     **database,
@@ -41,6 +41,25 @@ def _load_new_files(spark: SparkSession, report: str, **database) -> None:
     load.load_new_files(ReportFolder(spark, report), serving_table(**database))
 
 
+def _repair_table(
+    spark: SparkSession,
+    report: str,
+    year: int | str | None = None,
+    month: int | str | None = None,
+    skip_lost: bool = False,
+    **database,
+) -> None:
+    """Replace the months in which the database table differs from the report."""
+    within = None if year is None and month is None else Period(year, month)
+    stale = repair.repair_table(ReportFolder(spark, report, skip_lost), serving_table(**database), within)
+    print(stale.count(), "periods were replaced")
+
+
+def _load_star(spark: SparkSession, transactions: str, output: str, **settings) -> None:
+    """Add legitimate transactions to a fact table with card, merchant and place dimensions."""
+    star_schema.StarSchema(spark, output).load(read_transactions(spark, transactions), **settings)
+
+
 def _chain(
     spark: SparkSession,
     exports: str,
@@ -64,9 +83,9 @@ def _compact_report(spark: SparkSession, report: str, output: str, skip_lost: bo
     compaction.compact_report(ReportFolder(spark, report, skip_lost), output, **settings)
 
 
-def _rebuild_year(spark: SparkSession, archive: str, report: str, year: int, **settings) -> None:
+def _rebuild_year(spark: SparkSession, archive: str, report: str, year: str, **settings) -> None:
     """Rebuild one year of a rebuildable report from the raw archive."""
-    backfill.rebuild_year(spark, archive, report, str(year), **settings)
+    print(backfill.rebuild_year(spark, archive, report, year, **settings), "archive lines were unreadable")
 
 
 def _typed_table(spark: SparkSession, transactions: str, output: str, **settings) -> None:
@@ -83,13 +102,20 @@ COMMANDS = {
     "publish-exports": Command(_publish_exports, ("exports", "topic"), ("undelivered",)),
     "publish-table": Command(_publish_table, ("transactions", "topic", "dialect"), ("undelivered",)),
     "load-report": Command(
-        _load_report, ("report", "database"), ("year", "month", "preview", "skip_lost", *DATABASE_OPTIONS)
+        _load_report, ("report", "database"), (*PERIOD_OPTIONS, "preview", "skip_lost", *DATABASE_OPTIONS)
     ),
     "load-new-files": Command(_load_new_files, ("report", "database"), DATABASE_OPTIONS),
     "chain": Command(_chain, ("exports", "topic", "report", "checkpoint", "database"), ("rate", *DATABASE_OPTIONS)),
     "compact-feed": Command(_compact_feed, ("feed", "output"), ("files",)),
     "compact-report": Command(_compact_report, ("report", "output"), ("files", "skip_lost")),
-    "rebuild-year": Command(_rebuild_year, ("archive", "report", "year"), ("rate", "keep_unlabelled")),
+    "rebuild-year": Command(
+        _rebuild_year,
+        ("archive", "report", "year"),
+        ("rate", "keep_unlabelled"),
+        own_options={"year": {"help": "the year, as its folder spells it"}},
+    ),
+    "repair-table": Command(_repair_table, ("report", "database"), (*PERIOD_OPTIONS, "skip_lost", *DATABASE_OPTIONS)),
+    "load-star": Command(_load_star, ("transactions", "output", "load_no"), ("rate",)),
     "typed-table": Command(_typed_table, ("transactions", "output"), ("rate",)),
     "train-model": Command(_train_model, ("transactions", "model_path")),
 }

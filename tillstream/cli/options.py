@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
+from tillstream.plans.shaping import AUTO, FileCount
 from tillstream.schema import DIALECTS, Dialect
 from tillstream.sinks.database import JdbcTable, ParquetTable, ServingTable
 from tillstream.sources.topics import EARLIEST, LATEST, open_topic
@@ -17,7 +18,11 @@ def _dialect(name: str) -> Dialect:
     return DIALECTS[name]
 
 
-_TOPIC = "kafka://servers/name, or a message folder"
+def _file_count(text: str) -> FileCount:
+    return AUTO if text == AUTO else int(text)
+
+
+_TOPIC = "kafka://servers/name?kafka.SETTING=VALUE, or a message folder"
 _SWITCH = {"action": "store_true"}
 
 OPTIONS = {
@@ -25,8 +30,10 @@ OPTIONS = {
     "topic": {"type": open_topic, "help": f"the topic to publish to: {_TOPIC}"},
     "json_source": {"action": "append", "metavar": "NAME=TOPIC", "help": "a JSON topic; repeatable"},
     "delimited_source": {"action": "append", "metavar": "NAME=TOPIC", "help": "a comma-separated topic"},
+    "consumer": {"action": "append", "metavar": "NAME=TOPIC", "help": "one consumer's own address; repeatable"},
     "exports": {"help": "a CSV export, or a folder of them"},
     "transactions": {"help": "a Parquet table of transactions"},
+    "rates": {"help": "a Parquet table of exchange rate quotes"},
     "report": {"help": "the report folder"},
     "feed": {"help": "a folder of headerless feed files"},
     "archive": {"help": "the raw archive's folder"},
@@ -40,10 +47,14 @@ OPTIONS = {
     "start": {"choices": (EARLIEST, LATEST), "help": "where a first run starts in the topic"},
     "rate": {"type": float, "help": "units of local currency per dollar"},
     "dialect": {"type": _dialect, "help": f"the JSON keys: {' or '.join(DIALECTS)}"},
-    "files": {"type": int, "help": "files per folder and write"},
+    "files": {"type": _file_count, "help": f"files per folder and write, or '{AUTO}' to split by size"},
     "file_format": {"choices": ("csv", "parquet"), "help": "the report's format; only CSV can be loaded"},
     "year": {"type": int, "help": "take this year only"},
     "month": {"type": int, "help": "take this month only"},
+    "year_text": {"dest": "year", "metavar": "TEXT", "help": "take the year that is spelled like this only"},
+    "month_text": {"dest": "month", "metavar": "TEXT", "help": "take the month that is spelled like this only"},
+    "load_no": {"type": int, "help": "this load's number; a number that is already loaded adds nothing"},
+    "rows_per_batch": {"type": int, "help": "print only the first rows of each batch"},
     "days": {"type": int, "help": "for how many days after fraud a charge is suspect"},
     "first_day": {"type": date.fromisoformat, "help": "the first day to forecast, as 2024-01-31"},
     "started_at": {"type": datetime.fromisoformat, "help": "the time to stamp rows with"},
@@ -53,7 +64,7 @@ OPTIONS = {
     "by_month": {**_SWITCH, "help": "write Year=/Month= folders"},
     "by_year": {**_SWITCH, "help": "write headerless files in Year= folders"},
     "rebuildable": {**_SWITCH, "help": "write Year=/Month= folders that rebuild-year can replace"},
-    "echo": {**_SWITCH, "help": "print the first rows of every batch"},
+    "echo": {**_SWITCH, "help": "print every row that is written"},
     "fail_on_loss": {"action": "store_false", "dest": "tolerate_loss", "help": "stop at a gap"},
     "skip_lost": {**_SWITCH, "help": "go on without committed report files that are gone"},
     "preview": {**_SWITCH, "help": "print some rows and the schema first"},
@@ -66,6 +77,7 @@ OPTIONS = {
     "truncate": {**_SWITCH, "help": "keep the table's definition, indexes and grants"},
 }
 
+PERIOD_OPTIONS = ("year", "month", "year_text", "month_text")
 DATABASE_OPTIONS = ("table", "user", "password_variable", "connections", "batch_size", "truncate")
 
 

@@ -1,7 +1,10 @@
 """Subcommands for the jobs that follow a topic."""
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +24,18 @@ from tillstream.jobs import (
     topic_reset,
     unify,
 )
+from tillstream.jobs.consumers import CONSUMERS, ConsumerGroup
+from tillstream.jobs.rates import start_rate_conversion
 from tillstream.layouts import REPORT, REPORT_BY_MONTH
 from tillstream.models.fraud_score import start_fraud_scoring
 from tillstream.monitors import after_fraud, alerts, heavy_merchants, lost_offsets, new_merchants, totals
 from tillstream.plans.scratch import scratch_path
+from tillstream.plans.shaping import AUTO
 from tillstream.schema import POSITION
-from tillstream.sources.tables import read_transactions
+from tillstream.sinks.console import echo_rows
+from tillstream.sources.tables import read_rates, read_transactions
 from tillstream.sources.topics import LATEST, Topic, open_topic
-from tillstream.streaming.progress import watch
+from tillstream.streaming.progress import logged
 from tillstream.streaming.writers import echo_stream
 
 RUNNING_TABLES = {
@@ -52,10 +59,9 @@ def _stream_command(
     """A subcommand that starts a streaming job and stays with it until it ends."""
 
     def run(spark: SparkSession, progress_log: str | None = None, **settings) -> None:
-        query = start_job(spark, **settings)
-        if progress_log:
-            watch(spark, query, progress_log)
-        query.awaitTermination()
+        start = partial(start_job, spark, **settings)
+        with logged(spark, progress_log, start) if progress_log else nullcontext(start()) as query:
+            query.awaitTermination()
 
     return Command(run, required, ("trigger", *optional, "progress_log"), summary or start_job.__doc__)
 
@@ -67,20 +73,45 @@ def _start_clean(
     layout = REPORT
     if by_month or rebuildable:
         layout = REPORT_BY_MONTH
-        settings.setdefault("files", 1)
+        settings.setdefault("files", AUTO)
     layout = replace(layout, file_format=file_format)
     return clean.start_clean_transactions(spark, layout=layout, rebuildable=rebuildable, **settings)
 
 
+def _named_topics(pairs: Sequence[str]) -> dict[str, Topic]:
+    return {name: open_topic(address) for name, address in (pair.split("=", 1) for pair in pairs)}
+
+
 def _start_unify(
     spark: SparkSession, json_source: Sequence[str], delimited_source: Sequence[str] = (), **settings
 ) -> StreamingQuery:
     """Merge topics of all wire formats into one transaction table."""
+    return unify.start_unify(spark, _named_topics(json_source), _named_topics(delimited_source), **settings)
+
+
+def _start_conversion(spark: SparkSession, rates: str, **settings) -> StreamingQuery:
+    """Convert legitimate transactions at the exchange rate of their own date."""
+    return start_rate_conversion(spark, quotes=read_rates(spark, rates), **settings)
+
+
+def _consumer_group(spark: SparkSession, source: Topic, consumer: Sequence[str] = (), **folders) -> ConsumerGroup:
+    return ConsumerGroup(spark, dict.fromkeys(CONSUMERS, source) | _named_topics(consumer), **folders)
+
+
+def _run_consumers(spark: SparkSession, trigger: str | None = None, echo: bool = False, **settings) -> None:
+    """Run the archive, the main job and the fraud feed together; if one fails, the others go on."""
+    queries = _consumer_group(spark, **settings).start_all(trigger, echo).values()
+    with ThreadPoolExecutor(len(queries)) as waiting:
+        endings = [waiting.submit(query.awaitTermination) for query in queries]
+    for ending in endings:
+        ending.result()
 
-    def named(pairs: Sequence[str]) -> dict[str, Topic]:
-        return {name: open_topic(address) for name, address in (pair.split("=", 1) for pair in pairs)}
 
-    return unify.start_unify(spark, named(json_source), named(delimited_source), **settings)
+def _show_lags(spark: SparkSession, **settings) -> None:
+    """Print how far each of those three consumers has come in each partition."""
+    lags = _consumer_group(spark, **settings).lags()
+    print(*lags.columns, sep="\t")
+    echo_rows(lags.orderBy("consumer", "msg_partition"))
 
 
 def _start_first_visits(spark: SparkSession, transactions: str, **settings) -> StreamingQuery:
@@ -102,7 +133,10 @@ COMMANDS = {
     "clean": _stream_command(_start_clean, "start", *_REPORT_OPTIONS),
     "clean-across-resets": _stream_command(topic_reset.start_clean_across_resets, "rate"),
     "merchant-extract": _stream_command(merchant_extract.start_merchant_extract, "start", "files", "by_year"),
-    "archive": _stream_command(archive.start_archive, "start"),
+    "archive": _stream_command(archive.start_archive, "start", "echo"),
+    "consumers": Command(_run_consumers, _STREAM, ("consumer", "trigger", "echo")),
+    "consumer-lags": Command(_show_lags, _STREAM, ("consumer",)),
+    "convert": _stream_command(_start_conversion, "start", required=(*_STREAM, "rates")),
     "delimited": _stream_command(delimited.start_delimited_non_fraud, "start", "echo"),
     "fraud-feed": Command(
         fraud_feed.run_fraud_feed, (*_STREAM, "compacted"), ("trigger", "start", "compact_seconds", "files")
@@ -113,7 +147,7 @@ COMMANDS = {
     "unify": _stream_command(_start_unify, "delimited_source", required=("json_source", "output", "checkpoint")),
     "deduplicate": _stream_command(deduplicate.start_deduplication, "start"),
     "score": _stream_command(start_fraud_scoring, "start", required=(*_STREAM, "model_path")),
-    "tail": Command(_tail, ("source",), ("trigger", "start")),
+    "tail": Command(_tail, ("source",), ("trigger", "start", "rows_per_batch")),
     **{
         f"monitor-{name}": _stream_command(table.start, "start", summary=table.aggregate.__doc__)
         for name, table in RUNNING_TABLES.items()

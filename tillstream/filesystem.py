@@ -1,6 +1,6 @@
 """Folder operations through Hadoop's file system API, so they work wherever Spark can write."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -88,6 +88,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_hidden_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """The lines, as `value`, of text files in a folder that Spark's DataFrame readers pass over."""
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(spark._jsc.textFile(pattern).rdd(), strings), spark)
+
+
 class OwnFolder:
     """A folder that this run makes, and so may delete. The library deletes nothing else."""
 

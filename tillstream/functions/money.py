@@ -16,6 +16,8 @@ MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
 
 _NUMBER = r"^\s*[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
+_NUMBER_PARTS = r"^\s*[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?"
+_ZEROS = "0" * 40
 _DOLLARS = r"(?:[0-9]{1,9}|[0-9]{1,3}(?:,[0-9]{3}){1,2})\.[0-9]{2}"
 _PLAIN_CHARGE = r"^\$[0-9]{1,9}\.[0-9]{2}\z"
 _CHARGE_OR_REFUND = rf"^ *(?:(?:\$-?|-\$){_DOLLARS}|\(\${_DOLLARS}\)) *\z"
@@ -49,10 +51,30 @@ def report_amount(amount: Column, rate: float = DEFAULT_RATE) -> Column:
 def exact_report_amount(amount: Column, rate: float = DEFAULT_RATE) -> Column:
     """The report's amount rule in decimal arithmetic: `$40.81` gives 979440.00.
 
-    The number may have 12 digits before the point, and 20 count after it.
+    The product is rounded once, and every digit counts, however many there are.
     """
-    dollars = parse_decimal(strip_symbol(amount), "decimal(32,20)")
-    return exact_local_currency(dollars, rate).try_cast(MONEY)
+    text = strip_symbol(amount)
+    numerator, denominator = Decimal(str(rate)).as_integer_ratio()
+    product = _whole_product(text, 200 * abs(numerator))
+    half_cents = F.when(product < Decimal(2 * 10**18 * denominator), F.call_function("div", product, F.lit(denominator)))
+    sign = F.when(text.rlike(r"^\s*-") != (numerator < 0), -1).otherwise(1)
+    return F.when(text.rlike(_NUMBER), from_cents(sign * F.shiftright(half_cents + 1, 1))).try_cast(MONEY)
+
+
+def _whole_product(number: Column, factor: int) -> Column:
+    """The whole part of a number's absolute value times the factor, by long multiplication; null if too large."""
+    whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in (1, 2, 3))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    places = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    # A point further out than the zeros reach gives the same result: nothing, or too much.
+    point = (F.greatest(F.least(places, F.lit(len(_ZEROS))), F.lit(1 - len(_ZEROS))) + len(_ZEROS)).cast("int")
+    padded = F.concat(F.lit(_ZEROS), digits, F.repeat(F.lit("0"), point - len(_ZEROS) - F.length(digits)))
+    carry = F.aggregate(
+        F.regexp_extract_all(F.reverse(F.substr(padded, point + 1)), F.lit("."), 0),
+        F.lit(0).cast("bigint"),
+        lambda carried, digit: F.call_function("div", digit.cast("bigint") * factor + carried, F.lit(10)),
+    )
+    return F.try_add(F.try_multiply(F.left(padded, point).try_cast("decimal(38,0)"), F.lit(factor)), carry)
 
 
 def exact_local_currency(dollars: Column, rate: float = DEFAULT_RATE) -> Column:

@@ -39,6 +39,11 @@ def ascii_upper(text: Column) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
+def listed_errors(errors: Column) -> Column:
+    """The different errors in a comma-separated list, without the spaces around them."""
+    return F.array_distinct(F.array_remove(F.split(F.trim(null_to_empty(errors)), " *, *"), ""))
+
+
 def utf8_text(payload: Column) -> Column:
     """Read bytes as UTF-8, with U+FFFD for what is not."""
     return F.make_valid_utf8(payload.cast("string"))

@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.layouts import ARCHIVE
+from tillstream import filesystem
+from tillstream.layouts import ARCHIVE, MANIFEST
 from tillstream.operators.filters import keep_payloads
+from tillstream.sinks.files import COMMITTED_BATCHES
 from tillstream.sources.files import read_folder
 from tillstream.sources.tables import stored_topic
 from tillstream.sources.topics import EARLIEST, Topic
 from tillstream.streaming.replay import drain
-from tillstream.streaming.writers import BACK_TO_BACK, append_stream
+from tillstream.streaming.writers import BACK_TO_BACK, append_stream, append_stream_by_batch
+
+
+def archive_lines(messages: DataFrame) -> DataFrame:
+    """Each payload as the `line_text` that is archived."""
+    return messages.select(F.col("msg_value").cast("string").alias("line_text"))
 
 
 def start_archive(
@@ -21,10 +28,18 @@ def start_archive(
     *,
     trigger: str = BACK_TO_BACK,
     start: str = EARLIEST,
+    echo: bool = False,
 ) -> StreamingQuery:
-    """Append every payload to text files, byte for byte and followed by a line feed."""
-    messages = keep_payloads(source.stream(spark, checkpoint, start))
-    lines = messages.select(F.col("msg_value").cast("string").alias("line_text"))
+    """Append every payload to text files, byte for byte and followed by a line feed.
+
+    With `echo`, each is also printed once it is written. That takes a folder per batch in place of
+    Spark's manifest, so an archive must begin with `echo` to allow it in later runs.
+    """
+    if echo and filesystem.exists(spark, f"{output}/{MANIFEST}"):
+        raise ValueError(f"{output} was begun without echo")
+    lines = archive_lines(keep_payloads(source.stream(spark, checkpoint, start)))
+    if echo or filesystem.exists(spark, f"{output}/{COMMITTED_BATCHES}"):
+        return append_stream_by_batch(lines, output, ARCHIVE, checkpoint, trigger, echo=echo)
     return append_stream(lines, output, ARCHIVE, checkpoint, trigger)
 
 

@@ -9,13 +9,14 @@ from tillstream import filesystem
 from tillstream.functions.text import trim_padding
 from tillstream.jobs.archive import read_archive, start_archive
 from tillstream.jobs.clean import clean_messages, start_clean_transactions
-from tillstream.layouts import BATCH, REPORT_BY_MONTH
+from tillstream.layouts import BATCH, MANIFEST, REPORT_BY_MONTH
+from tillstream.operators.codec import decode_json
+from tillstream.plans.shaping import AUTO
 from tillstream.schema import DEFAULT_RATE
 from tillstream.sinks.files import replace_rows
 from tillstream.sources.files import read_folder
 from tillstream.sources.tables import stored_topic
 from tillstream.streaming.replay import drain
-from tillstream.streaming.writers import MANIFEST
 
 # Rebuilt rows take a batch number that the stream never uses, so it can go on appending.
 _REBUILT_BATCH = -1
@@ -29,10 +30,12 @@ def rebuild_year(
     *,
     rate: float = DEFAULT_RATE,
     keep_unlabelled: bool = False,
-) -> None:
+) -> int:
     """Replace one year's folder of a rebuildable report by what the archive gives now.
 
     Drain and stop the archive and the main job first, so that both stand at the same message.
+    Returns the number of archive lines that are no JSON object. A payload with line breaks between its
+    tokens is among them, and is not rebuilt.
     """
     if not re.fullmatch(r"[\w-]+", year, re.ASCII):
         raise ValueError(f"{year!r} cannot name a year's folder")
@@ -48,14 +51,15 @@ def rebuild_year(
         rows.withColumn(BATCH, F.lit(_REBUILT_BATCH)),
         f"{report_folder}/{year_title}={year}",
         REPORT_BY_MONTH.inside_first_folder().by_batch(),
-        files=1,
+        files=AUTO,
     )
+    return decode_json(messages, []).where("NOT is_readable").count()
 
 
 def backfill_report_from_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive and report the stored messages, then rebuild 2022 with unlabelled ones kept."""
     topic = stored_topic(sf_dir)
     archive = drain(start_archive, spark, topic)
-    report = drain(start_clean_transactions, spark, topic, layout=REPORT_BY_MONTH, files=1, rebuildable=True)
+    report = drain(start_clean_transactions, spark, topic, layout=REPORT_BY_MONTH, files=AUTO, rebuildable=True)
     rebuild_year(spark, archive, report, "2022", keep_unlabelled=True)
     return read_folder(spark, report, REPORT_BY_MONTH)

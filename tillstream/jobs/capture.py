@@ -10,12 +10,11 @@ from tillstream.functions.moments import utc_midnight
 from tillstream.layouts import Layout
 from tillstream.operators.codec import decode_json
 from tillstream.operators.projections import stamp
-from tillstream.plans.shaping import join_lookup
 from tillstream.schema import CARD, FIELDS, POSITION, POSITION_COLUMNS, UNDERSCORE, Dialect, text_columns
 from tillstream.sources.files import read_folder
 from tillstream.sources.tables import stored_topic
 from tillstream.sources.topics import EARLIEST, LATEST, Topic
-from tillstream.streaming.replay import empty_topic, feed_and_stop, run_folders, time_slices
+from tillstream.streaming.replay import empty_topic, feed_and_stop, run_folders, split_at_offsets, time_slices
 from tillstream.streaming.writers import BACK_TO_BACK, DRAIN, append_stream
 
 CAPTURED = Layout(
@@ -54,15 +53,11 @@ def stream_new_messages_only(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Half of the later time arrives while the consumer runs, the rest while it is stopped.
     """
-    messages = stored_topic(sf_dir).read(spark)
-    sent_earlier = messages.where(F.col("msg_ts") < F.lit(utc_midnight(2023, 1, 1)))
-    ends = sent_earlier.groupBy("msg_partition").agg(F.max("msg_offset").alias("backlog_end"))
-    placed = join_lookup(messages, ends, ["msg_partition"], "left")
-    in_backlog = (F.col("msg_offset") <= F.col("backlog_end")).eqNullSafe(True)
-    while_running, while_stopped = time_slices(placed.where(~in_backlog), 2)
+    backlog, later = split_at_offsets(stored_topic(sf_dir).read(spark), utc_midnight(2023, 1, 1))
+    while_running, while_stopped = time_slices(later, 2)
 
     topic, folders = empty_topic(spark), run_folders(spark)
-    topic.append(placed.where(in_backlog))
+    topic.append(backlog)
     feed_and_stop(start_capture(spark, topic, *folders, start=LATEST), topic, [while_running])
     topic.append(while_stopped)
     start_capture(spark, topic, *folders, start=LATEST, trigger=DRAIN).awaitTermination()

@@ -1,6 +1,7 @@
 """The main job: from the message stream to report files of legitimate transactions."""
 
-import pyarrow as pa
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +12,11 @@ from tillstream.layouts import REPORT, REPORT_BY_MONTH, Layout
 from tillstream.operators.codec import decode_json
 from tillstream.operators.filters import keep_legitimate
 from tillstream.operators.projections import REPORT_INPUTS, to_report
-from tillstream.plans.scratch import scratch_path
+from tillstream.plans.scratch import materialize, scratch_path
+from tillstream.plans.shaping import AUTO, FileCount, join_lookup
 from tillstream.schema import CARD, DEFAULT_RATE
 from tillstream.sources.files import read_folder
+from tillstream.sources.report import ReportFolder
 from tillstream.sources.tables import stored_topic, stored_transactions
 from tillstream.sources.topics import EARLIEST, Topic
 from tillstream.streaming import progress
@@ -46,7 +49,7 @@ def start_clean_transactions(
     keep_unlabelled: bool = False,
     exact: bool = False,
     layout: Layout = REPORT,
-    files: int | None = None,
+    files: FileCount | None = None,
     rebuildable: bool = False,
 ) -> StreamingQuery:
     """Append legitimate transactions to the report folder, with the amount in local currency.
@@ -67,7 +70,7 @@ def clean_transactions_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def clean_transactions_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the main job into year and month folders and read them back."""
-    output = drain(start_clean_transactions, spark, stored_topic(sf_dir), layout=REPORT_BY_MONTH, files=1)
+    output = drain(start_clean_transactions, spark, stored_topic(sf_dir), layout=REPORT_BY_MONTH, files=AUTO)
     return read_folder(spark, output, REPORT_BY_MONTH)
 
 
@@ -80,26 +83,26 @@ def clean_transactions_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     early = F.col("msg_ts") < F.lit(utc_midnight(2022, 7, 1))
     topic, folders = empty_topic(spark), run_folders(spark)
 
-    first_seen: dict[str, int] = {}
+    sightings = []
     for run_no, arrived in enumerate([messages.where(early), messages.where(~early), None], start=1):
         if arrived is not None:
             topic.append(arrived)
         start_clean_transactions(spark, topic, *folders, trigger=DRAIN).awaitTermination()
-        for path in read_folder(spark, folders.output, REPORT).inputFiles():
-            first_seen.setdefault(path.rpartition("/")[2], run_no)
+        files = ReportFolder(spark, folders.output).committed_files()
+        sightings.append(materialize(files.withColumn("run_no", F.lit(run_no)), "files"))
 
-    runs = pa.table({"file_name": list(first_seen), "run_no": list(first_seen.values())})
-    report = read_folder(spark, folders.output, REPORT).withColumn("file_name", F.col("_metadata.file_name"))
-    return report.join(spark.createDataFrame(runs, "file_name string, run_no int"), "file_name").drop("file_name")
+    runs = reduce(DataFrame.union, sightings).groupBy("file_id").agg(F.min("run_no").alias("run_no"))
+    report = read_folder(spark, folders.output, REPORT).withColumn("file_id", F.col("_metadata.file_path"))
+    return join_lookup(report, runs, ["file_id"]).drop("file_id")
 
 
 def stream_progress_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the main job on a timer while the stored messages arrive; return its log of batches."""
     messages = stored_topic(sf_dir).read(spark)
     topic, log = empty_topic(spark), scratch_path(spark, "progress")
-    query = start_clean_transactions(spark, topic, *run_folders(spark), trigger="100 milliseconds")
-    feed_and_stop(query, topic, time_slices(messages, 3))
-    progress.record_progress(spark, query, log)
+    start = partial(start_clean_transactions, spark, topic, *run_folders(spark), trigger="100 milliseconds")
+    with progress.logged(spark, log, start) as query:
+        feed_and_stop(query, topic, time_slices(messages, 3))
     return progress.with_backlog(progress.read_progress(spark, log), messages.count())
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream import filesystem
 from tillstream.layouts import REPORT_TEXT, SHORT_FRAUD_FEED, Layout
 from tillstream.plans.scratch import scratch_path
+from tillstream.plans.shaping import AUTO, FileCount
 from tillstream.sinks.files import replace_rows
 from tillstream.sources.files import parse_lines, read_folder
 from tillstream.sources.report import Report, ReportFolder
@@ -24,7 +25,7 @@ def compact_files(
     source: str | DataFrame,
     target: str,
     layout: Layout = SHORT_FRAUD_FEED,
-    files: int = 1,
+    files: FileCount = 1,
 ) -> None:
     """Replace the target folder by the source's records, read under the layout's typed schema.
 
@@ -38,7 +39,7 @@ def compact_files(
     replace_rows(rows, target, layout, files)
 
 
-def compact_report(report: Report, target: str, files: int = 1) -> None:
+def compact_report(report: Report, target: str, files: FileCount = 1) -> None:
     """Rewrite all committed report rows by year and month, with `files` files in each folder."""
     if isinstance(report, ReportFolder):
         require_separate(report.spark, report.path, target)
@@ -48,12 +49,12 @@ def compact_report(report: Report, target: str, files: int = 1) -> None:
 def compact_feed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compact the stored feed files and read the new folder back."""
     target = scratch_path(spark, "compact-feed")
-    compact_files(spark, stored_lines(spark, sf_dir, "feed_lines"), target)
+    compact_files(spark, stored_lines(spark, sf_dir, "feed_lines"), target, files=AUTO)
     return read_folder(spark, target, SHORT_FRAUD_FEED)
 
 
 def compact_report_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compact the stored report and read the new folder back."""
     target = scratch_path(spark, "compact-report")
-    compact_report(stored_report(spark, sf_dir), target)
+    compact_report(stored_report(spark, sf_dir), target, files=AUTO)
     return read_folder(spark, target, COMPACT_REPORT)

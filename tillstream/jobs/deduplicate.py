@@ -6,16 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.layouts import Layout
 from tillstream.operators.codec import decode_json
-from tillstream.schema import FIELDS, text_columns
-from tillstream.sinks.files import COMMITTED_BATCHES, append_batch
+from tillstream.schema import FIELDS, POSITION, text_columns
 from tillstream.sources.files import read_folder
 from tillstream.sources.tables import stored_topic
 from tillstream.sources.topics import EARLIEST, Topic
 from tillstream.streaming.replay import drain
-from tillstream.streaming.upsert import advance_state, for_each_update
-from tillstream.streaming.writers import BACK_TO_BACK, require_matching_checkpoint
+from tillstream.streaming.upsert import state_settings
+from tillstream.streaming.writers import BACK_TO_BACK, append_stream
 
 DISTINCT_TRANSACTIONS = Layout(text_columns(FIELDS), "parquet")
+_LANES = 256
 
 
 def start_deduplication(
@@ -32,20 +32,15 @@ def start_deduplication(
     Copies are messages whose 15 fields are all equal, so two real purchases that agree in all of
     them become one; that is why the main job leaves copies in.
 
-    `dropDuplicates` would shuffle every copy of a transaction to one task. An aggregation merges
-    them before the shuffle. Its state holds the first and the latest batch time of each
-    transaction, which agree only in the batch that brings it for the first time.
+    The state holds only a SHA-256 of the fields. Copies are first removed within lanes, so the task
+    that decides on a transaction sees it at most once per lane, however often it was sent.
     """
-    require_matching_checkpoint(spark, f"{output}/{COMMITTED_BATCHES}", checkpoint)
     readable = decode_json(source.stream(spark, checkpoint, start)).where("is_readable")
-    sightings = readable.withColumn("batch_time", F.current_timestamp()).groupBy(*FIELDS)
-    seen = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        if not append_batch(batch.where("is_new"), batch_id, output, DISTINCT_TRANSACTIONS):
-            advance_state(batch)
-
-    return for_each_update(seen, append_new, checkpoint, trigger)
+    digest = F.unhex(F.sha2(F.to_json(F.array(*FIELDS)), 256))
+    keyed = readable.select(*FIELDS, digest.alias("digest"), F.pmod(F.hash(*POSITION), F.lit(_LANES)).alias("lane"))
+    distinct = keyed.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
+    with state_settings(spark):
+        return append_stream(distinct, output, DISTINCT_TRANSACTIONS, checkpoint, trigger)
 
 
 def stream_drop_republished(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tillstream.sql_terms import (
     SPACED_MESSAGES,
     TRANSACTIONS,
     WRITTEN_REPORT_COLUMNS,
+    decoded,
     each,
     each_trimmed,
     json_value,
@@ -175,3 +176,56 @@ SELECT nullif(user_id, '') AS user_id, nullif(card, '') AS card, moment, usd,
     CASE is_fraud WHEN 'Yes' THEN true WHEN 'No' THEN false END AS is_fraud
 FROM ({TRANSACTIONS})
 """
+
+REPORT_ACROSS_RESET_SQL = " UNION ALL ".join(
+    f"SELECT {WRITTEN_REPORT_COLUMNS}, {life} AS topic_life FROM ({decoded(topic, UNDERSCORE)}) WHERE is_fraud = 'No'"
+    for life, topic in enumerate(["txn_messages", "recreated_messages"], start=1)
+)
+
+DELIVERIES_SQL = f"""
+SELECT file_id, count(line_no) AS records, count(*) FILTER (strlen(payload) <= 1000) AS delivered,
+    records - delivered AS failed,
+    coalesce(list(line_no ORDER BY line_no) FILTER (strlen(payload) > 1000), []) AS failed_lines
+FROM (SELECT file_id FROM export_lines WHERE line_no = 1) LEFT JOIN ({PUBLISHED_EXPORTS_SQL}) USING (file_id)
+GROUP BY file_id
+"""
+
+CONSUMER_LAGS_SQL = f"""
+WITH messages AS (
+    SELECT *, max(msg_offset) FILTER (msg_ts < TIMESTAMP '2023-01-01') OVER (PARTITION BY msg_partition) AS stop
+    FROM ({MESSAGES})
+), seen AS (
+    SELECT *, snapshot_no = 2 OR consumer <> 'report' OR coalesce(msg_offset <= stop, false) AS is_read,
+        CASE consumer WHEN 'archive' THEN payload_bytes IS NOT NULL
+            WHEN 'report' THEN is_fraud = 'No' ELSE is_fraud = 'Yes' END AS is_kept
+    FROM messages, (VALUES (1), (2)) s(snapshot_no), (VALUES ('archive'), ('report'), ('fraud_feed')) c(consumer)
+)
+SELECT snapshot_no, consumer, msg_partition, max(msg_offset) FILTER (is_read) AS last_offset,
+    count(*) FILTER (is_read) AS consumed, count(*) FILTER (is_read AND is_kept) AS written,
+    count(*) FILTER (NOT is_read) AS lag_messages
+FROM seen GROUP BY ALL
+"""
+
+_PERIOD = "[coalesce(txn_year, ''), coalesce(txn_month, '')]"
+REPAIRED_TABLE_SQL = f"""
+WITH expected AS ({LOADED_REPORT_SQL}), loaded AS (SELECT {_REPORT_FIELDS} FROM loaded_report),
+different AS ((FROM expected EXCEPT ALL FROM loaded) UNION ALL (FROM loaded EXCEPT ALL FROM expected))
+SELECT *, {_PERIOD} IN (SELECT {_PERIOD} FROM different) AS reloaded FROM expected
+"""
+
+DAILY_CONVERSIONS_SQL = f"""
+SELECT msg_partition, msg_offset, txn_date, usd, rate_date, coalesce(quote.rate, 24000) AS rate,
+    usd::DECIMAL(38,2) * coalesce(quote.rate, 24000) AS local_amount
+FROM ({MESSAGES}) LEFT JOIN LATERAL (
+    SELECT rate_date, rate FROM exchange_rates WHERE rate > 0 AND rate_date <= txn_date
+    ORDER BY rate_date DESC, published_at DESC, rate_id DESC LIMIT 1
+) quote ON true
+WHERE is_fraud = 'No'
+"""
+
+_MEMBER_VALUES = ["user_id", "card", "merchant_name", "mcc", "merchant_city", "merchant_state"]
+FACTS_WITHOUT_KEYS_SQL = f"""
+SELECT CASE WHEN moment < TIMESTAMP '2023-01-01' THEN 1 ELSE 2 END AS load_no,
+    {each("nullif({0}, '') AS {0}", _MEMBER_VALUES)}, moment, usd, (usd * 24000)::DECIMAL(18,2) AS local_amount
+FROM ({TRANSACTIONS}) WHERE is_fraud = 'No'
+"""

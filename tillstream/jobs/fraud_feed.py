@@ -8,9 +8,8 @@ from tillstream.layouts import FRAUD_FEED
 from tillstream.operators.codec import decode_json, may_hold
 from tillstream.operators.filters import keep_fraud
 from tillstream.plans.scratch import scratch_path
+from tillstream.plans.shaping import AUTO, FileCount
 from tillstream.schema import FRAUD
-from tillstream.sinks.files import append_rows
-from tillstream.sinks.folders import Versions
 from tillstream.sources.files import read_folder
 from tillstream.sources.tables import stored_topic
 from tillstream.sources.topics import EARLIEST, LATEST, Topic
@@ -21,6 +20,11 @@ FEED_INTERVAL = "1 second"
 COMPACTION_SECONDS = 300
 
 
+def fraud_messages(messages: DataFrame) -> DataFrame:
+    """The messages flagged as fraud, decoded."""
+    return keep_fraud(decode_json(messages.where(may_hold(FRAUD))))
+
+
 def start_fraud_feed(
     spark: SparkSession,
     source: Topic,
@@ -31,18 +35,17 @@ def start_fraud_feed(
     start: str = LATEST,
 ) -> StreamingQuery:
     """Append the 15 fields of every fraudulent transaction to headerless CSV files."""
-    candidates = source.stream(spark, checkpoint, start).where(may_hold(FRAUD))
-    return append_stream(keep_fraud(decode_json(candidates)), output, FRAUD_FEED, checkpoint, trigger)
+    frauds = fraud_messages(source.stream(spark, checkpoint, start))
+    return append_stream(frauds, output, FRAUD_FEED, checkpoint, trigger)
 
 
-def compact_fraud_feed(spark: SparkSession, feed: str, copies: Versions, files: int = 1) -> None:
-    """Write the feed's committed rows as a new compacted copy. The live feed is only read.
+def compact_fraud_feed(spark: SparkSession, feed: str, compacted: str, checkpoint: str, files: FileCount = 1) -> None:
+    """Add the rows that the feed has committed since the last compaction to the copy, as `files` files.
 
-    A copy is numbered by the feed files that it covers, so an unchanged feed is not copied again.
+    The feed is followed as a stream with a checkpoint of its own, so each of its files is read once.
     """
-    rows = read_folder(spark, feed, FRAUD_FEED)
-    copies.commit(len(rows.inputFiles()), lambda path: append_rows(rows, path, FRAUD_FEED, files))
-    copies.expire()
+    rows = read_folder(spark, feed, FRAUD_FEED, streaming=True)
+    append_stream(rows, compacted, FRAUD_FEED, checkpoint, DRAIN, files).awaitTermination()
 
 
 def run_fraud_feed(
@@ -55,28 +58,27 @@ def run_fraud_feed(
     trigger: str = FEED_INTERVAL,
     start: str = LATEST,
     compact_seconds: float = COMPACTION_SECONDS,
-    files: int = 1,
+    files: FileCount = 1,
 ) -> None:
     """Run the fraud feed, compacting it at intervals and once more when it ends."""
     require_separate(spark, output, compacted)
-    copies = Versions(spark, compacted)
     query = start_fraud_feed(spark, source, output, checkpoint, trigger=trigger, start=start)
     try:
         has_ended = False
         while not has_ended:
             has_ended = query.awaitTermination(compact_seconds)
-            compact_fraud_feed(spark, output, copies, files)
+            compact_fraud_feed(spark, output, compacted, f"{checkpoint}/compaction", files)
     finally:
         query.stop()
 
 
 def read_compacted_feed(spark: SparkSession, compacted: str) -> DataFrame:
-    """The rows of the last compacted copy."""
-    return read_folder(spark, Versions(spark, compacted).current(), FRAUD_FEED)
+    """The rows of the compacted copy."""
+    return read_folder(spark, compacted, FRAUD_FEED)
 
 
 def fraud_feed_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Feed the stored messages from the first on, compact the feed and read the copy back."""
-    compacted = scratch_path(spark, "compacted")
-    run_fraud_feed(spark, stored_topic(sf_dir), *run_folders(spark), compacted, trigger=DRAIN, start=EARLIEST)
+    topic, compacted = stored_topic(sf_dir), scratch_path(spark, "compacted")
+    run_fraud_feed(spark, topic, *run_folders(spark), compacted, trigger=DRAIN, start=EARLIEST, files=AUTO)
     return read_compacted_feed(spark, compacted)

@@ -34,6 +34,7 @@ def load_new_files(report: Report, table: ServingTable) -> int:
 
     The table keeps a receipt for each loaded file. Rows and receipts are committed together, so
     a load that failed can simply be run again. One receipt without a file marks the load itself.
+    Without receipts, as after a full load, nothing says what the table holds, and it is loaded afresh.
     """
     files = report.committed_files()
     spark = files.sparkSession
@@ -41,11 +42,13 @@ def load_new_files(report: Report, table: ServingTable) -> int:
     receipts = table.receipts(spark)
     if receipts is not None:
         load_no += receipts.agg(F.max("load_no")).first()[0]
-        files = materialize(files.join(receipts, "file_id", "left_anti"), "new-files")
+        files = files.join(receipts, "file_id", "left_anti")
+    files = materialize(files, "new-files")
 
     rows = report.rows(ALL_DATED, files).withColumnsRenamed(REPORT_TITLES)
     taken = files.union(spark.range(1).select(F.lit(None)))
-    table.append(rows.withColumn("load_no", F.lit(load_no)), taken.withColumn("load_no", F.lit(load_no)))
+    store = table.replace if receipts is None else table.append
+    store(rows.withColumn("load_no", F.lit(load_no)), taken.withColumn("load_no", F.lit(load_no)))
     return load_no
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.layouts import MERCHANT_EXTRACT, MERCHANT_EXTRACT_BY_YEAR
 from tillstream.operators.codec import decode_json
 from tillstream.operators.projections import to_merchant_extract
+from tillstream.plans.shaping import AUTO, FileCount
 from tillstream.schema import MERCHANT_FIELDS, SPACED
 from tillstream.sources.files import read_folder
 from tillstream.sources.tables import SPACED_TOPIC, stored_topic
@@ -27,7 +28,7 @@ def start_merchant_extract(
     *,
     trigger: str = BACK_TO_BACK,
     start: str = EARLIEST,
-    files: int = 1,
+    files: FileCount = 1,
     by_year: bool = False,
 ) -> StreamingQuery:
     """Append the merchant extract to CSV files: flat with a header, or by year without one.
@@ -41,11 +42,11 @@ def start_merchant_extract(
 
 def merchant_extract_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract the stored messages with spaced keys and read the files back."""
-    output = drain(start_merchant_extract, spark, stored_topic(sf_dir, SPACED_TOPIC))
+    output = drain(start_merchant_extract, spark, stored_topic(sf_dir, SPACED_TOPIC), files=AUTO)
     return read_folder(spark, output, MERCHANT_EXTRACT)
 
 
 def merchant_extract_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract the stored messages with spaced keys into year folders and read them back."""
-    output = drain(start_merchant_extract, spark, stored_topic(sf_dir, SPACED_TOPIC), by_year=True)
+    output = drain(start_merchant_extract, spark, stored_topic(sf_dir, SPACED_TOPIC), files=AUTO, by_year=True)
     return read_folder(spark, output, MERCHANT_EXTRACT_BY_YEAR)

@@ -1,61 +1,80 @@
 """Publishing: CSV exports and stored tables become keyless JSON messages."""
 
+from dataclasses import replace
 from functools import reduce
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream import filesystem
 from tillstream.functions.text import csv_fields
+from tillstream.layouts import Layout
 from tillstream.operators.codec import decode_json, encode_json
-from tillstream.plans.scratch import materialize
+from tillstream.plans.scratch import scratch_path
 from tillstream.plans.shaping import compute_once
 from tillstream.schema import DIALECTS, FIELDS, MESSAGE_COLUMNS, Dialect
-from tillstream.sources.files import is_data_line
+from tillstream.sinks.files import append_rows
+from tillstream.sources.files import is_data_line, last_position, read_folder, read_headers
 from tillstream.sources.tables import stored_lines, stored_transactions
 from tillstream.sources.topics import Topic
 from tillstream.streaming.replay import empty_topic
 
 # Message headers that trace a message back to its line.
 _ORIGIN = ("file_id", "line_no")
+UNDELIVERED = Layout({name: MESSAGE_COLUMNS[name] for name in ("msg_value", "msg_headers")} | {"error": "string"}, "parquet")
 
 
 class DeliveryError(RuntimeError):
     """Some messages did not reach the topic."""
 
 
-def publish(payloads: DataFrame, topic: Topic, undelivered: str | None = None) -> None:
-    """Send every `msg_value`. This returns once the topic holds them all, or raises.
+class Delivery(NamedTuple):
+    """How many messages a topic has accepted, and how many it would not take."""
+
+    sent: int
+    failed: int
+
+    def __str__(self) -> str:
+        return f"{self.sent} messages sent, {self.failed} messages failed"
+
+
+def deliver(payloads: DataFrame, topic: Topic, undelivered: str | None = None) -> Delivery:
+    """Send every `msg_value`, and return once the topic holds them.
 
     A task waits for its deliveries and is retried if one fails. No retry helps a message that is
-    too large for the topic. If `undelivered` names a folder, such messages are put there with
-    their headers and the others are sent before the failure is raised.
+    too large for the topic. If `undelivered` names a folder, such messages are put there whole, with
+    their headers and the `error`, and the others are sent.
     """
     if "msg_headers" not in payloads.columns:
         payloads = payloads.withColumn("msg_headers", F.lit(None).cast(MESSAGE_COLUMNS["msg_headers"]))
-    fits = F.octet_length("msg_value") <= topic.max_message_bytes
+    size, counts = F.octet_length("msg_value"), Observation()
+    is_refused = (size > topic.max_message_bytes).eqNullSafe(True) & F.lit(bool(undelivered))
+    counted = payloads.observe(counts, F.count_if(~is_refused).alias("sent"), F.count_if(is_refused).alias("failed"))
     try:
-        topic.send(payloads.where(fits) if undelivered else payloads)
+        topic.send(counted.where(~is_refused))
     except (Py4JJavaError, PySparkException) as error:
         raise DeliveryError(f"could not deliver all messages to {topic}") from error
-    if undelivered:
-        oversized = materialize(payloads.where(~fits), "oversized")
-        if failures := oversized.count():
-            oversized.write.mode("append").parquet(undelivered)
-            raise DeliveryError(f"{failures} messages are too large for {topic}; see {undelivered}")
+    delivery = Delivery(**counts.get)
+    if delivery.failed:
+        error = F.format_string(f"%d bytes exceed the limit of {topic.max_message_bytes}", size)
+        append_rows(payloads.where(is_refused).withColumn("error", error), undelivered, UNDELIVERED)
+    return delivery
 
 
-def publish_table(transactions: DataFrame, topic: Topic, dialect: Dialect, undelivered: str | None = None) -> None:
-    """Publish each row under the keys that the topic's consumers expect."""
-    publish(encode_json(transactions, dialect), topic, undelivered)
+def publish(payloads: DataFrame, topic: Topic, undelivered: str | None = None) -> Delivery:
+    """`deliver` the payloads, and then raise if any was refused."""
+    delivery = deliver(payloads, topic, undelivered)
+    if delivery.failed:
+        raise DeliveryError(f"{delivery}, as they are too large for {topic}; see {undelivered}")
+    return delivery
 
 
-def export_headers(lines: DataFrame) -> DataFrame:
-    """The `field_names` that line 1 gives each file, as a table of known size."""
-    first_lines = lines.where(F.col("line_no") == 1)
-    headers = first_lines.select("file_id", csv_fields(F.col("line_text")).alias("field_names"))
-    return materialize(headers, "export-headers")
+def publish_table(transactions: DataFrame, topic: Topic, dialect: Dialect, undelivered: str | None = None) -> Delivery:
+    """Publish each row under the keys that the topic's consumers expect."""
+    return publish(encode_json(transactions, dialect), topic, undelivered)
 
 
 def export_payloads(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -64,12 +83,7 @@ def export_payloads(lines: DataFrame, headers: DataFrame) -> DataFrame:
     Blank values stay empty, those that a short line lacks are null and surplus ones are left
     out. Of a repeated header name, the last value counts.
     """
-    names = F.col("field_names")
-
-    def last_position(name: Column) -> Column:
-        return (F.size(names) - F.array_position(F.reverse(names), name)).cast("int")
-
-    keys = F.array_distinct(names)
+    keys = F.array_distinct("field_names")
     per_file = compute_once(headers, keys=keys, positions=F.transform(keys, last_position))
     records = lines.where(is_data_line()).join(per_file, "file_id")
     split = compute_once(records, fields=csv_fields(F.col("line_text")))
@@ -85,23 +99,41 @@ def export_payloads(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def publish_exports(lines: DataFrame, topic: Topic, undelivered: str | None = None) -> None:
+def publish_exports(lines: DataFrame, topic: Topic, undelivered: str | None = None) -> Delivery:
     """Publish every record of the exports. Repeated lines and files are published again."""
-    publish(export_payloads(lines, export_headers(lines)), topic, undelivered)
+    return publish(export_payloads(lines, read_headers(lines)), topic, undelivered)
+
+
+def _origin() -> list[Column]:
+    """The stored line that a message came from, as its headers tell."""
+    values = F.col("msg_headers")["value"].cast("array<string>")
+    return [values[index].cast("bigint").alias(name) for index, name in enumerate(_ORIGIN)]
+
+
+def publish_delivery_report(spark: SparkSession, sf_dir: str, max_message_bytes: int = 1000) -> DataFrame:
+    """Publish the stored exports under a size limit; per file, what the topic then holds and what it refused."""
+    lines, undelivered = stored_lines(spark, sf_dir, "export_lines"), scratch_path(spark, "undelivered")
+    headers, topic = read_headers(lines), replace(empty_topic(spark), max_message_bytes=max_message_bytes)
+    filesystem.make_folder(spark, undelivered)
+    deliver(export_payloads(lines, headers), topic, undelivered)
+
+    delivered = topic.read(spark).select(*_origin()).groupBy("file_id").agg(F.count("*").alias("delivered"))
+    refused = read_folder(spark, undelivered, UNDELIVERED).select(*_origin()).groupBy("file_id")
+    failed = refused.agg(F.count("*").alias("failed"), F.sort_array(F.collect_list("line_no")).alias("failed_lines"))
+    files = headers.join(delivered, "file_id", "left").join(failed, "file_id", "left").fillna(0)
+    records = (F.col("delivered") + F.col("failed")).alias("records")
+    failed_lines = F.coalesce("failed_lines", F.array()).alias("failed_lines")
+    return files.select("file_id", records, "delivered", "failed", failed_lines)
 
 
 def publish_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the stored exports; return each message with its source line, names and values."""
     lines = stored_lines(spark, sf_dir, "export_lines")
-    headers = export_headers(lines)
+    headers = read_headers(lines)
     topic = empty_topic(spark)
     publish(export_payloads(lines, headers), topic)
 
-    origin = F.col("msg_headers")["value"].cast("array<string>")
-    messages = topic.read(spark).select(
-        *(origin[index].cast("bigint").alias(name) for index, name in enumerate(_ORIGIN)),
-        F.col("msg_value").cast("string").alias("payload"),
-    )
+    messages = topic.read(spark).select(*_origin(), F.col("msg_value").cast("string").alias("payload"))
     parsed = compute_once(messages, sent=F.from_json("payload", "map<string, string>")).join(headers, "file_id")
     sent, names = F.col("sent"), F.col("field_names")
     in_order = F.when(F.size(sent) == F.size(names), F.map_values(sent))
@@ -114,7 +146,7 @@ def publish_table_in_dialect(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def published(dialect: Dialect) -> DataFrame:
         topic = empty_topic(spark)
-        publish_table(stored_transactions(spark, sf_dir, spread=True), topic, dialect)
+        publish_table(stored_transactions(spark, sf_dir), topic, dialect)
         payload = F.col("msg_value").cast("string").alias("payload")
         decoded = decode_json(topic.read(spark), dialect=dialect)
         return decoded.select(F.lit(dialect.name).alias("dialect"), payload, *FIELDS)

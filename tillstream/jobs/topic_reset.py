@@ -16,8 +16,10 @@ from tillstream.schema import DEFAULT_RATE, POSITION
 from tillstream.sinks.files import COMMITTED_BATCHES, append_batch
 from tillstream.sinks.folders import Versions
 from tillstream.sources.files import read_folder
+from tillstream.sources.tables import RECREATED_TOPIC, UNDERSCORE_TOPIC, stored_topic
 from tillstream.sources.topics import Topic
-from tillstream.streaming.writers import for_each_batch, require_matching_checkpoint
+from tillstream.streaming.replay import run_folders
+from tillstream.streaming.writers import DRAIN, for_each_batch, require_matching_checkpoint
 
 LIFE = "topic_life"
 
@@ -35,14 +37,18 @@ def current_life(spark: SparkSession, source: Topic, checkpoint: str) -> int:
 
     The last life goes on if the topic still holds one of its bookmarked messages. If it holds
     none, nothing in the topic has been read before, whether it was recreated or has only
-    expired, and even if its offsets have already grown past the old ones.
+    expired, and even if its offsets have already grown past the old ones. Messages sent before all
+    bookmarks are not read for this.
     """
     lives = Versions(spark, checkpoint)
     life = max(lives.numbers(), default=1)
     bookmarks = _bookmarks(spark, lives.path_of(life)).latest()
     if bookmarks is None:
         return life
-    survivors = source.read(spark).join(spark.read.parquet(bookmarks), _IDENTITY, "left_semi")
+    marked = spark.read.parquet(bookmarks)
+    since, offsets = marked.agg(F.min(F.unix_millis("msg_ts")), F.collect_set("msg_offset")).first()
+    nearby = source.read_since(spark, since or 0).where(F.col("msg_offset").isin(offsets))
+    survivors = nearby.join(marked, _IDENTITY, "left_semi")
     return life + 1 if survivors.isEmpty() else life
 
 
@@ -83,3 +89,11 @@ def start_clean_across_resets(
 def read_report_of_all_lives(spark: SparkSession, output: str) -> DataFrame:
     """The report rows, each with the `topic_life` that brought it."""
     return read_folder(spark, output, REPORT.with_folder(LIFE, "int"))
+
+
+def resume_after_topic_reset(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the main job on one checkpoint over the stored topic, and then over its recreated successor."""
+    folders = run_folders(spark)
+    for name in (UNDERSCORE_TOPIC, RECREATED_TOPIC):
+        start_clean_across_resets(spark, stored_topic(sf_dir, name), *folders, trigger=DRAIN).awaitTermination()
+    return read_report_of_all_lives(spark, folders.output)

@@ -9,6 +9,7 @@ from tillstream.functions.text import empty_to_null
 from tillstream.layouts import Layout
 from tillstream.operators.projections import with_parsed
 from tillstream.plans.scratch import scratch_path
+from tillstream.plans.shaping import AUTO
 from tillstream.schema import CARD, DEFAULT_RATE, FRAUD, LEGITIMATE, text_columns
 from tillstream.sinks.files import replace_rows
 from tillstream.sources.files import read_folder
@@ -40,7 +41,7 @@ def to_typed(transactions: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
 
 def build_typed_table(transactions: DataFrame, target: str, rate: float = DEFAULT_RATE) -> None:
     """Replace the target by the typed rows, in Parquet files by year and month."""
-    replace_rows(to_typed(transactions, rate), target, TYPED_TABLE, files=1)
+    replace_rows(to_typed(transactions, rate), target, TYPED_TABLE, files=AUTO)
 
 
 def typed_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:

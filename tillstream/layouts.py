@@ -15,6 +15,8 @@ from tillstream.schema import (
 )
 
 BATCH = "batch"
+# Where a streaming file sink lists the files that it has committed.
+MANIFEST = "_spark_metadata"
 
 # CSV as RFC 4180 has it: quotes are doubled, backslashes are ordinary and padding is kept.
 VERBATIM_CSV = {
@@ -50,6 +52,16 @@ class Layout:
         """The stored names of the folder levels, outermost first."""
         return [self.title(column) for column in self.folders]
 
+    @property
+    def text_folders(self) -> list[str]:
+        """The folder levels whose values are text."""
+        return [name for name in self.folders if self.columns[name] == "string"]
+
+    @property
+    def carrier(self) -> str:
+        """The first text column in the files, which also holds the values that cannot name a folder."""
+        return next(name for name, kind in self.columns.items() if kind == "string" and name not in self.folders)
+
     @property
     def file_options(self) -> dict[str, str]:
         """The data source options that reading and writing have in common."""

@@ -1,12 +1,12 @@
-"""A fraud score: logistic regression on hashed traits, for tables and for streams."""
+"""A fraud score: logistic regression on categorical traits, for tables and for streams."""
 
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from tillstream.operators.filters import keep_labelled
 from tillstream.operators.projections import with_parsed
 from tillstream.plans.scratch import materialize, scratch_path
 from tillstream.schema import FIELDS, FRAUD, POSITION_COLUMNS
-from tillstream.sinks.folders import replace_folder
+from tillstream.sinks.folders import finish_replacement, replace_folder
 from tillstream.sources.files import read_folder
 from tillstream.sources.tables import stored_topic, stored_transactions
 from tillstream.sources.topics import EARLIEST, Topic
@@ -26,32 +26,39 @@ from tillstream.streaming.writers import BACK_TO_BACK, append_stream
 
 SCORES = Layout(POSITION_COLUMNS | {"is_fraud": "string", "fraud_score": "double"}, "parquet")
 
-_HASHED_FEATURES = 1 << 13
 
+def _categories() -> Column:
+    """A transaction's traits, each as one text."""
+    return F.transform(transaction_traits(), lambda entry: F.concat_ws("=", entry.trait, entry.value))
 
-def train_fraud_model(transactions: DataFrame, model_path: str) -> None:
+
+def train_fraud_model(transactions: DataFrame, model_path: str, least_rows: int = 2) -> None:
     """Learn from the rows flagged as fraud or legitimate, and save the model at the path.
 
     Rows with equal traits are merged into one weighted example, so the optimiser's passes cost
-    what the different combinations cost and not what the table does. Hashing needs no vocabulary,
-    and gives an unseen value no weight.
+    what the different combinations cost and not what the table does. Every value that `least_rows`
+    transactions have gets a weight of its own; any other, like an unseen one, gets none.
     """
-    spark, traits = transactions.sparkSession, transaction_traits()
+    spark = transactions.sparkSession
     label = (F.col("is_fraud") == FRAUD).cast("double")
-    examples = keep_labelled(transactions).withColumns({**traits, "label": label}).select(*traits, "label")
+    examples = keep_labelled(transactions).select(_categories().alias("categories"), label.alias("label"))
     # One blank example of each class keeps the model defined when a class has no rows.
-    blanks = spark.range(0, 2, 1, 1).select(*(F.lit("") for _ in traits), "id")
-    weighted = materialize(examples.union(blanks).groupBy(*traits, "label").count(), "examples")
+    blanks = spark.range(0, 2, 1, 1).select(F.array(), "id")
+    weighted = materialize(examples.union(blanks).groupBy("categories", "label").count(), "examples")
 
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_HASHED_FEATURES)
+    uses = weighted.select(F.explode("categories").alias("category"), "count").groupBy("category")
+    supported = uses.agg(F.sum("count").alias("rows")).where(F.col("rows") >= least_rows)
+    vocabulary = sorted(row.category for row in supported.collect()) or [""]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "categories", "features")
     regression = LogisticRegression(weightCol="count", regParam=0.003, maxIter=15)
-    model = Pipeline(stages=[hasher, regression]).fit(weighted)
+    model = Pipeline(stages=[encoder, regression]).fit(weighted)
     replace_folder(spark, model_path, model.save)
 
 
 def with_fraud_score(transactions: DataFrame, model_path: str) -> DataFrame:
     """Add `fraud_score`, a saved model's probability of fraud. Each row is scored by itself."""
-    scored = PipelineModel.load(model_path).transform(transactions.withColumns(transaction_traits()))
+    finish_replacement(transactions.sparkSession, model_path)
+    scored = PipelineModel.load(model_path).transform(transactions.withColumn("categories", _categories()))
     return scored.select(*transactions.columns, vector_to_array("probability")[1].alias("fraud_score"))
 
 

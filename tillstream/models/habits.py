@@ -5,7 +5,7 @@ with little history are drawn towards the shares of the whole population. A valu
 minus the logarithm of its share, and the score adds up the surprise of all traits.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import non_empty
@@ -14,47 +14,26 @@ from tillstream.plans.scratch import materialize
 from tillstream.plans.shaping import join_lookup
 from tillstream.sources.tables import stored_transactions
 
-# Values are hashed into this many cells per trait, which bounds every window and profile below.
-_CELLS_PER_TRAIT = 1024
 # The population counts as this many transactions of every holder.
 _PRIOR_TRANSACTIONS = 20.0
+_HABIT = ["user_id", "trait", "value"]
 
 
-def _cells() -> dict[str, Column]:
-    """For each trait, the number of the cell that a transaction falls in."""
-    return {
-        name: index * _CELLS_PER_TRAIT + F.pmod(F.hash(trait), F.lit(_CELLS_PER_TRAIT))
-        for index, (name, trait) in enumerate(transaction_traits().items())
-    }
-
-
-def _profiles(placed: DataFrame) -> DataFrame:
-    """Per holder: `history_rows`, and for each used cell its surprise and its departure.
+def _habits(marks: DataFrame, holders: DataFrame, population: int) -> DataFrame:
+    """Per holder, trait and value: the holder's `history_rows`, and the value's `surprise` and `departure`.
 
     The departure is the surprise less the holder's average for the trait, which puts traits with
     few and with many values on one scale.
     """
-    count = F.col("count")
-    marks = placed.select("user_id", F.posexplode_outer("cells").alias("trait", "cell"))
-    counts = materialize(marks.groupBy("user_id", "trait", "cell").count(), "habit-counts")
-    everyone = counts.groupBy("trait", "cell").agg(F.sum(count).alias("count"))
-    shares = everyone.select("cell", (count / F.sum(count).over(Window.partitionBy("trait"))).alias("share"))
-
-    same_trait = Window.partitionBy("user_id", "trait")
-    history_rows, surprise = F.col("history_rows"), F.col("surprise")
-    habit = (count - 1 + _PRIOR_TRANSACTIONS * F.col("share")) / (history_rows - 1 + _PRIOR_TRANSACTIONS)
-    judged = (
-        join_lookup(counts, shares, ["cell"])
-        .repartition("user_id")
-        .withColumn("history_rows", F.sum(count).over(same_trait))
-        .withColumn("surprise", -F.ln(habit))
-        .withColumn("departure", surprise - F.sum(count * surprise).over(same_trait) / history_rows)
-    )
-    # Spark searches a map from its start, so the most used cells go first.
-    entry = F.struct(count, "cell", F.struct("surprise", "departure").alias("figures"))
-    entries = F.sort_array(F.collect_list(entry), asc=False)
-    by_cell = F.map_from_arrays(entries["cell"], entries["figures"])
-    return judged.groupBy("user_id", "history_rows").agg(by_cell.alias("by_cell"))
+    count, surprise = F.col("count"), F.col("surprise")
+    counts = materialize(marks.groupBy(*_HABIT).count(), "habit-counts")
+    shares = counts.groupBy("trait", "value").agg((F.sum(count) / population).alias("share"))
+    habit = (count - 1 + _PRIOR_TRANSACTIONS * F.col("share")) / (F.col("history_rows") - 1 + _PRIOR_TRANSACTIONS)
+    described = join_lookup(join_lookup(counts, shares, ["trait", "value"]), holders, ["user_id"])
+    judged = described.withColumn("surprise", -F.ln(habit))
+    averages = judged.groupBy("user_id", "trait").agg((F.sum(count * surprise) / F.sum(count)).alias("average"))
+    departure = (surprise - F.col("average")).alias("departure")
+    return join_lookup(judged, averages, ["user_id", "trait"]).select(*_HABIT, "history_rows", surprise, departure)
 
 
 def with_unusualness(transactions: DataFrame) -> DataFrame:
@@ -63,18 +42,15 @@ def with_unusualness(transactions: DataFrame) -> DataFrame:
     `unusualness` is in nats and higher for stranger rows; `main_departure` names the trait that is
     furthest from the holder's usual, and `history_rows` tells how much history that rests on.
     """
-    cells = _cells()
-    placed = transactions.where(non_empty("user_id")).withColumn("cells", F.array(*cells.values()))
-    judged = join_lookup(placed, _profiles(placed), ["user_id"]).withColumns(
-        {name: F.col("by_cell")[F.get("cells", index)] for index, name in enumerate(cells)}
-    )
-    largest = F.greatest(*(F.struct(f"{name}.departure", F.lit(name).alias("trait")) for name in cells))
-    return judged.select(
-        *transactions.columns,
-        "history_rows",
-        sum(F.col(f"{name}.surprise") for name in cells).alias("unusualness"),
-        largest["trait"].alias("main_departure"),
+    added = {"row_id": F.monotonically_increasing_id(), "traits": transaction_traits()}
+    numbered = materialize(transactions.where(non_empty("user_id")).withColumns(added), "numbered")
+    marks = numbered.select("row_id", "user_id", F.inline("traits"))
+    holders = numbered.groupBy("user_id").agg(F.count("*").alias("history_rows"))
+    judged = join_lookup(marks, _habits(marks, holders, numbered.count()), _HABIT)
+    scores = judged.groupBy("row_id", "history_rows").agg(
+        F.sum("surprise").alias("unusualness"), F.max(F.struct("departure", "trait"))["trait"].alias("main_departure")
     )
+    return numbered.join(scores, "row_id").drop(*added)
 
 
 def unusual_behaviour_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,23 +4,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstream.functions import moments, money
-from tillstream.functions.text import null_to_empty
+from tillstream.functions.text import listed_errors, null_to_empty
 
 
 def _normalised(name: str) -> Column:
     return F.upper(F.trim(null_to_empty(F.col(name))))
 
 
-def transaction_traits() -> dict[str, Column]:
-    """Categories with few values each, as text that is never null."""
+def transaction_traits() -> Column:
+    """An array of `trait` and `value`, which is text and never null. Each listed error is a trait of its own."""
     hours = F.floor(moments.minute_of_day(F.col("txn_time")) / (2 * moments.HOUR))
     # Like a logarithm, but defined for refunds too: a band is about 1.6 times the one before.
     band = F.floor(2 * F.asinh(money.usd(F.col("amount"))))
-    return {
+    single = {
         "channel": _normalised("use_chip"),
         "category": _normalised("mcc"),
         "place": _normalised("merchant_state"),
         "time_of_day": null_to_empty(hours.cast("string")),
         "amount_band": null_to_empty(band.cast("string")),
-        "error_kind": F.regexp_extract(_normalised("errors"), "^[^,:]*", 0),
     }
+    errors = listed_errors(_normalised("errors"))
+    kinds = F.when(F.size(errors) > 0, errors).otherwise(F.array(F.lit("")))
+    traits = F.concat(F.lit(list(single)), F.array_repeat(F.lit("error_kind"), F.size(kinds)))
+    return F.arrays_zip(traits.alias("trait"), F.concat(F.array(*single.values()), kinds).alias("value"))

@@ -11,40 +11,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.moments import DAY, WEEK, floor_divide, to_moment
 from tillstream.functions.text import non_empty
-from tillstream.layouts import BATCH, Layout
+from tillstream.layouts import BATCH
 from tillstream.operators.codec import decode_json
 from tillstream.operators.filters import keep_fraud, keep_labelled, keep_legitimate
 from tillstream.operators.ordered import BLOCK, overlapping_blocks, recent_events
 from tillstream.operators.projections import with_parsed
 from tillstream.plans.scratch import materialize, scratch_scope
 from tillstream.plans.shaping import join_lookup
-from tillstream.schema import CARD, MOMENT_FIELDS, POSITION, POSITION_COLUMNS, text_columns
-from tillstream.sinks.files import COMMITTED_BATCHES, append_batch
-from tillstream.sources.files import read_folder
+from tillstream.schema import CARD, MOMENT_FIELDS, POSITION, POSITION_COLUMNS, ddl, text_columns
 from tillstream.sources.tables import stored_topic
 from tillstream.sources.topics import EARLIEST, Topic
+from tillstream.streaming.history import History
 from tillstream.streaming.replay import drain
 from tillstream.streaming.upsert import UpsertTable
 from tillstream.streaming.writers import for_each_batch, require_matching_checkpoint
 
 # The history has a folder per 13 weeks, so that a batch opens only the files near its own moments.
 _QUARTER = 13 * WEEK
-_HISTORY = Layout(
-    POSITION_COLUMNS | text_columns([*CARD, "is_fraud"]) | {"minute": "bigint", "quarter": "bigint"},
-    "parquet",
-    folders=("quarter",),
-)
+_HISTORY = ddl(POSITION_COLUMNS | text_columns([*CARD, "is_fraud"]) | dict.fromkeys(["minute", "quarter", BATCH], "bigint"))
 
 
-def _revised_suspects(history: DataFrame, batch_id: int, span: int) -> DataFrame:
+def _quarters_near(arrivals: DataFrame, span: int) -> list[int]:
+    """The quarters that lie within the span of some arrival; one late message adds only its own."""
+    near = overlapping_blocks(arrivals, _QUARTER, lookback=span, lookahead=span)
+    return near.agg(F.collect_set(BLOCK)).first()[0]
+
+
+def _revised_suspects(nearby: DataFrame, batch_id: int, span: int) -> DataFrame:
     """The suspects among the batch's charges, and among older ones that its frauds precede."""
     minute = F.col("minute")
-    bounds = history.where(F.col(BATCH) == batch_id).agg(F.min(minute), F.max(minute)).first()
-    earliest, latest = (bound or 0 for bound in bounds)
-    first, last = earliest - span, latest + span
-    nearby = history.where(F.col("quarter").between(first // _QUARTER, last // _QUARTER) & minute.between(first, last))
     frauds = keep_fraud(nearby)
-    charges = keep_legitimate(nearby).where(minute >= earliest).withColumn(BLOCK, floor_divide(minute, span))
+    charges = keep_legitimate(nearby).withColumn(BLOCK, floor_divide(minute, span))
 
     # A fraud can precede charges in its own block of time and in the next.
     reach = overlapping_blocks(frauds, span, lookback=span)
@@ -77,15 +74,18 @@ def start_charges_after_fraud(
     days: int = 7,
 ) -> StreamingQuery:
     """Keep a table of the transactions made within `days` after fraud, whichever arrives first."""
-    history = f"{output}/history"
-    require_matching_checkpoint(spark, f"{history}/{COMMITTED_BATCHES}", checkpoint)
-    suspects = _suspect_table(spark, output)
+    require_matching_checkpoint(spark, f"{output}/history", checkpoint)
+    history, suspects = History(spark, f"{output}/history", _HISTORY, "quarter"), _suspect_table(spark, output)
+    span = days * DAY
 
     def record_and_revise(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.withColumn("quarter", floor_divide(F.col("minute"), _QUARTER)), batch_id, history, _HISTORY)
+        placed = {"quarter": floor_divide(F.col("minute"), _QUARTER), BATCH: F.lit(batch_id)}
         with scratch_scope(spark):
-            so_far = read_folder(spark, history, _HISTORY.by_batch())
-            suspects.upsert(_revised_suspects(so_far, batch_id, days * DAY), batch_id)
+            arrivals = materialize(batch.select(*POSITION, *CARD, "is_fraud", "minute").withColumns(placed), "arrivals")
+            history.add(arrivals, batch_id)
+            # Charges are judged again by whole blocks, and each looks back a span from there.
+            nearby = history.read(_quarters_near(arrivals, 2 * span))
+            suspects.upsert(_revised_suspects(nearby, batch_id, span), batch_id)
 
     decoded = decode_json(source.stream(spark, checkpoint, start), [*CARD, *MOMENT_FIELDS, "is_fraud"])
     labelled = with_parsed(keep_labelled(decoded).where(non_empty(*CARD)), "minute")

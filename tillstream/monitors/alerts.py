@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.moments import DAY, floor_divide, to_moment
+from tillstream.functions.moments import DAY, HOUR, floor_divide, to_moment
 from tillstream.functions.money import total
 from tillstream.functions.text import non_empty
 from tillstream.monitors.running import RunningTable
@@ -14,23 +14,32 @@ from tillstream.operators.projections import with_parsed
 from tillstream.schema import CARD, FRAUD, MOMENT_FIELDS
 from tillstream.sources.tables import stored_topic
 
+_PANE = 15
+
 
 def _card_uses(decoded: DataFrame) -> DataFrame:
     """Transactions with a card and a moment, with their `minute` and `usd`."""
     return with_parsed(decoded.where(non_empty(*CARD)), "minute", "usd").where(F.col("minute").isNotNull())
 
 
-def card_bursts(messages: DataFrame, least_uses: int = 4) -> DataFrame:
+def card_quarter_hours(messages: DataFrame) -> DataFrame:
+    """Each card's uses and dollars per quarter hour, from which its bursts are read."""
+    uses = _card_uses(decode_json(messages, [*CARD, *MOMENT_FIELDS, "amount"]))
+    panes = uses.groupBy(*CARD, floor_divide(F.col("minute"), _PANE).alias("pane"))
+    return panes.agg(F.count("*").alias("txn_count"), total(F.col("usd")).alias("total_usd"))
+
+
+def card_bursts(panes: DataFrame, least_uses: int = 4) -> DataFrame:
     """The hours, starting every quarter hour, in which a card was used `least_uses` times or more.
 
-    Counts only grow, so an alert is revised but never withdrawn.
+    The stream keeps a message in one quarter hour and not in four hours. Counts only grow, so an alert
+    is revised but never withdrawn.
     """
-    uses = _card_uses(decode_json(messages, [*CARD, *MOMENT_FIELDS, "amount"]))
-    hours = uses.groupBy(*CARD, F.window(to_moment(F.col("minute")), "60 minutes", "15 minutes"))
-    counted = hours.agg(F.count("*").alias("txn_count"), total(F.col("usd")).alias("total_usd"))
-    return counted.where(F.col("txn_count") >= least_uses).select(
-        *CARD, F.col("window.start").alias("window_start"), "txn_count", "total_usd"
-    )
+    first_panes = F.sequence(F.col("pane") - (HOUR // _PANE - 1), F.col("pane"))
+    in_hours = panes.withColumn("pane", F.explode(first_panes))
+    hours = in_hours.groupBy(*CARD, to_moment(F.col("pane") * _PANE).alias("window_start"))
+    counted = hours.agg(F.sum("txn_count").alias("txn_count"), total(F.col("total_usd")).alias("total_usd"))
+    return counted.where(F.col("txn_count") >= least_uses)
 
 
 def fraud_days(messages: DataFrame) -> DataFrame:
@@ -65,7 +74,7 @@ def fraud_episodes(days: DataFrame) -> DataFrame:
     )
 
 
-CARD_BURSTS = RunningTable(card_bursts, keys=(*CARD, "window_start"))
+CARD_BURSTS = RunningTable(card_quarter_hours, keys=(*CARD, "pane"), view=card_bursts)
 FRAUD_EPISODES = RunningTable(fraud_days, keys=(*CARD, "day"), view=fraud_episodes)
 
 

@@ -7,36 +7,43 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.layouts import MESSAGES
 from tillstream.operators.ordered import BLOCK, merge_spans, with_previous
 from tillstream.sinks.files import append_batch
-from tillstream.sinks.folders import Versions
 from tillstream.sources.files import read_folder
 from tillstream.sources.tables import stored_topic
 from tillstream.sources.topics import EARLIEST, Topic
+from tillstream.streaming.history import History
 from tillstream.streaming.replay import drain
 from tillstream.streaming.writers import BACK_TO_BACK, for_each_batch, require_matching_checkpoint
 
 # Offsets are sorted in blocks of 2^18, so a busy partition is shared among many tasks.
 _BLOCK_BITS = 18
+_RANGES = f"msg_partition bigint, {BLOCK} bigint, first bigint, last bigint, first_ts timestamp"
 
 
 class MessagesLost(RuntimeError):
     """Offsets are missing from the topic, and the job was told not to tolerate that."""
 
 
-def consumed_ranges(messages: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The unbroken runs `first`..`last` of offsets, merged with the runs of earlier batches."""
+def _single_offsets(messages: DataFrame) -> DataFrame:
+    """Each message as a range of one offset."""
     offset = F.col("msg_offset")
-    ranges = messages.select(
+    return messages.select(
         "msg_partition",
         F.shiftright(offset, _BLOCK_BITS).alias(BLOCK),
         offset.alias("first"),
         offset.alias("last"),
         F.col("msg_ts").alias("first_ts"),
     )
-    if earlier is not None:
-        ranges = ranges.unionByName(earlier)
+
+
+def _unbroken_runs(ranges: DataFrame) -> DataFrame:
+    """Ranges `first`..`last` of offsets, joined where they touch within a block."""
     return merge_spans(ranges, ["msg_partition", BLOCK], 1, first_ts=F.min_by("first_ts", "first"))
 
 
+def _consumed_ranges(spark: SparkSession, output: str) -> History:
+    return History(spark, f"{output}/ranges", _RANGES, "msg_partition", _unbroken_runs)
+
+
 def gaps_between(ranges: DataFrame) -> DataFrame:
     """The absent offsets between each partition's runs. Those below its first run are no gap."""
     linked = with_previous(ranges, ["msg_partition"], "last", "previous_last")
@@ -66,18 +73,15 @@ def start_offset_audit(
     """
     consumed = f"{output}/messages"
     require_matching_checkpoint(spark, f"{output}/ranges", checkpoint)
-    versions = Versions(spark, f"{output}/ranges")
+    ranges = _consumed_ranges(spark, output)
 
     def audit_and_copy(batch: DataFrame, batch_id: int) -> None:
-        path = versions.latest(before=batch_id)
-        earlier = batch.sparkSession.read.parquet(path) if path else None
-        versions.commit(batch_id, consumed_ranges(batch, earlier).write.parquet)
+        ranges.add(_single_offsets(batch), batch_id)
         if not tolerate_loss and (gap := read_gaps(spark, output).first()):
             raise MessagesLost(
                 f"partition {gap.msg_partition} lacks offsets {gap.first_missing} to {gap.last_missing}"
             )
         append_batch(batch, batch_id, consumed, MESSAGES)
-        versions.expire()
 
     messages = source.stream(spark, checkpoint, start, tolerate_loss)
     return for_each_batch(messages, audit_and_copy, checkpoint, trigger)
@@ -85,7 +89,7 @@ def start_offset_audit(
 
 def read_gaps(spark: SparkSession, output: str) -> DataFrame:
     """The gaps in all that the job has consumed so far."""
-    return gaps_between(spark.read.parquet(Versions(spark, f"{output}/ranges").current()))
+    return gaps_between(_unbroken_runs(_consumed_ranges(spark, output).read()))
 
 
 def read_survivors(spark: SparkSession, output: str) -> DataFrame:

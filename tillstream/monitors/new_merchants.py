@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,10 +12,10 @@ from tillstream.layouts import Layout
 from tillstream.operators.codec import decode_json
 from tillstream.operators.filters import keep_legitimate
 from tillstream.operators.projections import with_parsed
-from tillstream.plans.scratch import materialize, scratch_scope
-from tillstream.plans.shaping import prefilter_by_keys
+from tillstream.plans.scratch import materialize, scratch_path, scratch_scope
+from tillstream.plans.shaping import AUTO, prefilter_by_keys
 from tillstream.schema import POSITION, POSITION_COLUMNS, text_columns
-from tillstream.sinks.files import COMMITTED_BATCHES, append_batch
+from tillstream.sinks.files import COMMITTED_BATCHES, append_batch, append_rows
 from tillstream.sources.files import read_folder
 from tillstream.sources.tables import stored_topic, stored_transactions
 from tillstream.sources.topics import EARLIEST, Topic
@@ -29,6 +29,11 @@ FIRST_VISITS = Layout(
     | {"usd": MONEY, "history_rows": "bigint", "merchant_known": "boolean"},
     "parquet",
 )
+_BUCKETED_VISITS = Layout(text_columns(_VISIT), "parquet").with_folder("bucket", "int")
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*_VISIT), F.lit(buckets)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -38,22 +43,31 @@ class KnownVisits:
     visits: DataFrame
     holders: DataFrame
     merchants: DataFrame
+    buckets: int
 
     @classmethod
-    def from_history(cls, transactions: DataFrame) -> "KnownVisits":
-        """Reduce the history once; later changes to it are not seen."""
+    def from_history(cls, transactions: DataFrame, visits_per_bucket: int = 1_000_000) -> "KnownVisits":
+        """Reduce the history once, with the visits in a folder per hash bucket; later changes are not seen."""
+        spark = transactions.sparkSession
         visits = materialize(keep_legitimate(transactions).groupBy(*_VISIT).count(), "visits")
         holders = visits.groupBy("user_id").agg(F.sum("count").alias("history_rows"))
         merchants = visits.select("merchant_name", F.lit(True).alias("known")).distinct()
-        return cls(visits, materialize(holders, "holders"), materialize(merchants, "merchants"))
+        buckets, path = visits.count() // visits_per_bucket + 1, scratch_path(spark, "visit-buckets")
+        append_rows(visits.withColumn("bucket", _bucket(buckets)), path, _BUCKETED_VISITS, AUTO)
+        bucketed = read_folder(spark, path, _BUCKETED_VISITS)
+        return cls(bucketed, materialize(holders, "holders"), materialize(merchants, "merchants"), buckets)
+
+    def visits_near(self, transactions: DataFrame) -> DataFrame:
+        """The buckets that could hold these transactions' visits. No other is opened."""
+        wanted = transactions.agg(F.collect_set(_bucket(self.buckets))).first()[0]
+        return self.visits.where(F.col("bucket").isin(wanted))
 
     def first_visits(self, transactions: DataFrame) -> DataFrame:
         """The transactions of known cardholders at merchants that their history lacks.
 
-        The visits are first cut down to those in question, so a small batch scans them but does
-        not shuffle them.
+        The visits are first cut down to those in question, so a small batch shuffles few of them.
         """
-        relevant = prefilter_by_keys(self.visits, transactions, _VISIT)
+        relevant = prefilter_by_keys(self.visits_near(transactions), transactions, _VISIT)
         unseen = transactions.join(relevant, _VISIT, "left_anti").join(self.holders, "user_id")
         described = unseen.join(self.merchants, "merchant_name", "left")
         return described.withColumn("merchant_known", F.isnotnull("known")).drop("known")

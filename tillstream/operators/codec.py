@@ -1,6 +1,7 @@
 """Transactions to message payloads and back. Every step works on batches and on streams."""
 
-from collections.abc import Iterable, Sequence
+import secrets
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -8,11 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import utf8_text
-from tillstream.operators.projections import flatten_struct
 from tillstream.plans.shaping import compute_once
 from tillstream.schema import FIELDS, UNDERSCORE, Dialect, ddl, text_columns
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Text that no sender can know.
+_MARK = f"x{secrets.token_hex(8)}"
+
+# The parser respells these unquoted numbers, 12.50 as 12.5, so they pass through it as marked strings.
+_MAY_HOLD_BARE_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
+_BARE_NUMBER = r"(?:-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|-0)(?=\s*[,\]}])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_BARE_NUMBER = rf'\G((?:{_STRING}|[^":,\[]++|[:,\[](?!\s*{_BARE_NUMBER}))*+[:,\[]\s*)({_BARE_NUMBER})'
 
 
 def encode_json(transactions: DataFrame, dialect: Dialect) -> DataFrame:
@@ -25,24 +33,38 @@ def encode_json(transactions: DataFrame, dialect: Dialect) -> DataFrame:
 def _with_one_object(messages: DataFrame, object_type: str) -> DataFrame:
     """Add `record`: the payload if it is exactly one JSON object, and otherwise null.
 
-    On its own, `from_json` stops at the first closing brace and accepts whatever follows. Inside
-    an envelope, trailing text is a syntax error and a second object is a second element.
+    On its own, `from_json` stops at the first closing brace and accepts whatever follows. So the
+    payload is parsed as the first of two array elements. Only a parser that came through it in good
+    order finds the second, which no payload can forge.
     """
-    text = F.concat(F.lit('{"items":['), F.col("msg_value").cast("string"), F.lit('],"whole":true}'))
-    envelope = F.from_json(text, f"items array<{object_type}>, whole boolean", _STRICT_JSON)
-    record = F.expr("CASE WHEN envelope.whole AND size(envelope.items) = 1 THEN get(envelope.items, 0) END")
-    return compute_once(messages, envelope=envelope).select(*messages.columns, record.alias("record"))
+    payload = F.col("msg_value").cast("string")
+    guarded = F.regexp_replace(payload, _UP_TO_BARE_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    text = F.when(payload.rlike(_MAY_HOLD_BARE_NUMBER), guarded).otherwise(payload)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":""}}]')), f"array<{object_type}>", _STRICT_JSON)
+    record = F.when((F.size("pair") == 2) & F.get("pair", 1)[_MARK].isNotNull(), F.get("pair", 0))
+    return compute_once(messages, pair=pair).select(*messages.columns, record.alias("record"))
+
+
+def _struct_of(keys: Sequence[str]) -> str:
+    return f"struct<{ddl(text_columns([*keys, _MARK]))}>"
+
+
+def _as_written(value: Column) -> Column:
+    """A parsed value, with the numbers in it that were guarded as they stood in the payload."""
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}(.*?){_MARK}"?', "$1")).otherwise(value)
 
 
-def with_json_record(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
+def with_json_record(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `record`, a struct of the payload's values for the keys; null if it is no JSON object."""
-    return _with_one_object(messages, f"struct<{ddl(text_columns(keys))}>")
+    parsed, record = _with_one_object(messages, _struct_of(keys)), F.col("record")
+    values = F.struct(*(_as_written(record[key]).alias(key) for key in keys))
+    return parsed.withColumn("record", F.when(record.isNotNull(), values))
 
 
 def with_json_entries(messages: DataFrame) -> DataFrame:
     """Add `entries`, the payload's keys and values in order, repeats included; else null."""
-    parsed = _with_one_object(messages, "map<string, string>")
-    return parsed.select(*messages.columns, F.map_entries("record").alias("entries"))
+    entries = F.transform(F.map_entries("record"), lambda entry: entry.withField("value", _as_written(entry.value)))
+    return _with_one_object(messages, "map<string, string>").select(*messages.columns, entries.alias("entries"))
 
 
 def decode_json(
@@ -54,9 +76,10 @@ def decode_json(
     does every key of a payload that is not one JSON object. The dialect declares all 15 fields;
     naming fewer lets the parser skip the others.
     """
-    parsed = with_json_record(messages, [dialect.keys[field] for field in fields])
-    flat = flatten_struct(parsed.withColumn("is_readable", F.isnotnull("record")), "record")
-    return flat.toDF(*messages.columns, *fields, "is_readable")
+    keys = [dialect.keys[field] for field in fields]
+    parsed, record = _with_one_object(messages, _struct_of(keys)), F.col("record")
+    values = (_as_written(record[key]).alias(field) for field, key in zip(fields, keys))
+    return parsed.select(*messages.columns, *values, record.isNotNull().alias("is_readable"))
 
 
 def may_hold(word: str) -> Column:

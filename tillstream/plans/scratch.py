@@ -1,11 +1,9 @@
 """Working tables in the folder that the cluster shares, so that losing an executor loses no work."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,19 +20,10 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="tillstream-")
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only local mode may go without naming one."""
+    """The folder that all executors can reach: the checkpoint folder, or else one in the warehouse."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if runs_in_one_process(spark):
-        return _local_folder()
-    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return folder.rstrip("/") if folder else f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tillstream-scratch"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -1,16 +1,16 @@
 """Small rewrites that give a plan the shape it needs at scale."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream import filesystem
 from tillstream.plans.scratch import materialize
 
-# Spark does not split a file below the first size; the second is worth a task when rows are parsed.
-_SMALLEST_SPLIT = 4 << 20
-_PARSING_SHARE = 128 << 10
+# As a number of files: as many as the data needs at Spark's advisory partition size.
+AUTO = "auto"
+FileCount = int | Literal["auto"]
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -47,32 +47,16 @@ def prefilter_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -
     return join_lookup(hashed, wanted.select(key_hash).distinct(), ["_key_hash"], "left_semi").drop("_key_hash")
 
 
-def spread_small_file(scan: DataFrame, path: str) -> DataFrame:
-    """Share the rows of one small Parquet file among cores that would otherwise idle while it is parsed.
+def limit_files(rows: DataFrame, files: FileCount = 1, folders: Sequence[str] = ()) -> DataFrame:
+    """Arrange rows so that writing them makes `files` files in each folder, at any size.
 
-    Folders, and files large enough to be split, are left alone, so at scale nothing is shuffled.
-    """
-    spark = scan.sparkSession
-    if not filesystem.is_file(spark, path):
-        return scan
-    size = filesystem.file_size(spark, path)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _PARSING_SHARE)
-    if tasks <= 2 * (size // _SMALLEST_SPLIT + 1):
-        return scan
-    return scan.repartition(tasks, "_metadata.row_index")
-
-
-def limit_files(rows: DataFrame, files: int = 1, folders: Sequence[str] = ()) -> DataFrame:
-    """Arrange rows so that writing them makes `files` files in each folder.
-
-    A shuffle does this, so the work before it stays parallel. One file means one for as long as
-    it is sensible: a folder that outgrows `spark.sql.adaptive.advisoryPartitionSizeInBytes` is
-    split over more writers rather than passed through a single task.
+    A shuffle does this, so the work before it stays parallel. Each file is written by one task, so
+    choose `AUTO` for data of unknown size.
     """
+    if files == AUTO:
+        return rows.withColumn("_all", F.lit(0)).hint("rebalance", "_all", *folders).drop("_all")
     if files < 1:
         raise ValueError("the number of files must be at least 1")
-    if files == 1:
-        return rows.withColumn("_all", F.lit(0)).hint("rebalance", "_all", *folders).drop("_all")
     if not folders:
         return rows.repartition(files)
     # Each folder takes `files` consecutive writers; copies from different tasks go different ways.

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import csv_fields
-from tillstream.jobs.publish import export_headers
 from tillstream.operators.ordered import BLOCK, running_totals
 from tillstream.plans.scratch import materialize
 from tillstream.plans.shaping import join_lookup
 from tillstream.schema import DIALECTS
-from tillstream.sources.files import is_data_line
+from tillstream.sources.files import is_data_line, read_headers
 from tillstream.sources.tables import stored_lines
 
 # Lines are ranked in blocks of 2^16, so one huge file is shared among many tasks.
@@ -49,7 +48,7 @@ def check_exports(lines: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("lines")).otherwise(0))
 
     names, fields, header_fields = F.col("field_names"), F.col("fields"), F.col("header_fields")
-    headed = by_width.join(export_headers(lines), "file_id", "left").withColumns(
+    headed = by_width.join(read_headers(lines), "file_id", "left").withColumns(
         {"dialect": _dialect_of(names), "header_fields": F.coalesce(F.array_size(names), F.lit(0))}
     )
     per_file = headed.groupBy("file_id", "dialect", "header_fields").agg(

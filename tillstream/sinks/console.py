@@ -16,3 +16,9 @@ def preview(rows: DataFrame, count: int = PREVIEW_ROWS, order: Sequence[str] = (
     first.show(count, truncate=False)
     first.printSchema()
     return first
+
+
+def echo_rows(rows: DataFrame, count: int | None = None) -> None:
+    """Print every row, or the first `count`, one to a line. Rows are fetched a partition at a time."""
+    for row in (rows if count is None else rows.limit(count)).toLocalIterator():
+        print(*row, sep="\t")

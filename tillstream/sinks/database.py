@@ -5,6 +5,7 @@ and a load that fails changes nothing.
 """
 
 import uuid
+import warnings
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
@@ -15,9 +16,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import filesystem
+from tillstream.functions.text import null_to_empty
 from tillstream.plans.scratch import runs_in_one_process, scratch_path
-from tillstream.sinks.folders import Versions, replace_folder
+from tillstream.sinks.folders import Versions
 
+JDBC_URL_SETTING = "spark.tillstream.jdbcUrl"
 _STAGING_ATTEMPTS = 3
 _FETCH_ROWS = 10_000
 # SQL states for an absent table: PostgreSQL's, then Derby's for a table and for its schema.
@@ -44,16 +47,19 @@ class JdbcTable:
     def _receipts_name(self) -> str:
         return f"{self.name}_receipts"
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the table hold exactly these rows."""
+    def replace(self, rows: DataFrame, receipts: DataFrame | None = None) -> None:
+        """Make the table hold exactly these rows, and no receipts but those given."""
         spark = rows.sparkSession
-        with self._staged(rows) as staged:
-            if not self._exists(spark, self.name):
-                self._execute(spark, self._rename(staged, self.name))
-            elif self.truncate:
-                self._execute(spark, f"DELETE FROM {self.name}", _copy(staged, self.name, rows))
+        with ExitStack() as stack:
+            staged = stack.enter_context(self._staged(rows))
+            if self.truncate and self._exists(spark, self.name):
+                statements = [f"DELETE FROM {self.name}", _copy(staged, self.name, rows)]
             else:
-                self._execute(spark, f"DROP TABLE {self.name}", self._rename(staged, self.name))
+                statements = [*self._drop(spark, self.name), self._rename(staged, self.name)]
+            statements += self._drop(spark, self._receipts_name)
+            if receipts is not None:
+                statements.append(self._rename(stack.enter_context(self._staged(receipts)), self._receipts_name))
+            self._execute(spark, *statements)
 
     def append(self, rows: DataFrame, receipts: DataFrame) -> None:
         """Add rows, and in the same transaction the receipts that say what was added."""
@@ -66,19 +72,24 @@ class JdbcTable:
                 statements.append(_copy(staged, name, added) if exists else self._rename(staged, name))
             self._execute(spark, *statements)
 
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Exchange the rows that have a group's text in its columns for these; null counts as empty text."""
+        # The length keeps the parts apart, and the full stop keeps a database from ignoring trailing spaces.
+        texts = (f"COALESCE(\"{name}\", '')" for name in groups.columns)
+        parts = " || ".join(f"TRIM(CAST(LENGTH({text}) AS CHAR(10))) || ':' || {text}" for text in texts)
+        key = f"CAST({parts} || '.' AS {'VARCHAR(32672)' if self._is_derby else 'TEXT'})"
+        with self._staged(groups) as stale, self._staged(rows) as fresh:
+            deletion = f"DELETE FROM {self.name} WHERE {key} IN (SELECT DISTINCT {key} FROM {stale})"
+            self._execute(rows.sparkSession, deletion, _copy(fresh, self.name, rows))
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows. It has no numeric key, so tasks share them out by text length."""
+        """The table's rows, scanned once. In PostgreSQL each connection takes a range of its pages."""
         properties = {**self.properties, "fetchsize": str(_FETCH_ROWS)}
         if self._is_derby:
-            # Derby stores text as CLOB, which it cannot compare.
-            properties["pushDownPredicate"] = "false"
-        whole = spark.read.jdbc(self.url, self.name, properties=properties)
-        lengths = [f'COALESCE(LENGTH("{name}"), 0)' for name, kind in whole.dtypes if kind == "string"]
-        if not lengths or self.connections == 1:
-            return whole
-        share = f"MOD({' + '.join(lengths)}, {self.connections})"
-        shares = [f"{share} = {index}" for index in range(self.connections)]
-        return spark.read.jdbc(self.url, self.name, predicates=shares, properties=properties)
+            # Derby has no row addresses to split by, and stores text as CLOB, which it cannot compare.
+            return spark.read.jdbc(self.url, self.name, properties={**properties, "pushDownPredicate": "false"})
+        pages = self._select_number(spark, f"SELECT pg_relation_size('{self.name}') / current_setting('block_size')::int")
+        return spark.read.jdbc(self.url, self.name, predicates=page_ranges(pages, self.connections), properties=properties)
 
     def receipts(self, spark: SparkSession) -> DataFrame | None:
         """The receipts of all appends so far, if there was one."""
@@ -90,6 +101,9 @@ class JdbcTable:
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
+    def _drop(self, spark: SparkSession, name: str) -> list[str]:
+        return [f"DROP TABLE {name}"] if self._exists(spark, name) else []
+
     def _rename(self, old: str, new: str) -> str:
         bare_name = new.rpartition(".")[2]
         if self._is_derby:
@@ -113,8 +127,7 @@ class JdbcTable:
                     return
             raise RuntimeError(f"could not stage exactly {expected} rows for {self.name}")
         finally:
-            if self._exists(spark, staged):
-                self._execute(spark, f"DROP TABLE {staged}")
+            self._execute(spark, *self._drop(spark, staged))
 
     def _insert(self, rows: DataFrame, staged: str) -> int:
         """Insert the rows and return their number, in which a retried task counts once."""
@@ -163,6 +176,12 @@ class JdbcTable:
         return True
 
 
+def page_ranges(pages: int, count: int) -> list[str]:
+    """Conditions that share a PostgreSQL table's rows out by their pages; the last is open-ended."""
+    starts = [f"'({page},0)'::tid" for page in sorted({pages * index // count for index in range(count)})]
+    return [*(f"ctid >= {start} AND ctid < {end}" for start, end in zip(starts, starts[1:])), f"ctid >= {starts[-1]}"]
+
+
 def _copy(source: str, target: str, rows: DataFrame) -> str:
     columns = ", ".join(f'"{name}"' for name in rows.columns)
     return f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}"
@@ -174,38 +193,56 @@ class ParquetTable:
 
     path: str
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the table hold exactly these rows."""
-        spark = rows.sparkSession
-
-        def write(path: str) -> None:
-            rows.write.parquet(f"{Versions(spark, path).path_of(0)}/rows")
-
-        replace_folder(spark, self.path, write)
+    def replace(self, rows: DataFrame, receipts: DataFrame | None = None) -> None:
+        """Make the table hold exactly these rows, and no receipts but those given."""
+        self._commit(rows.sparkSession, all_rows=rows, receipts=receipts)
 
     def append(self, rows: DataFrame, receipts: DataFrame) -> None:
         """Add rows, and in the same rename the receipts that say what was added."""
+        self._commit(rows.sparkSession, rows=rows, receipts=receipts)
 
-        def write(path: str) -> None:
-            rows.write.parquet(f"{path}/rows")
-            receipts.write.parquet(f"{path}/receipts")
-
-        loads = Versions(rows.sparkSession, self.path)
-        loads.commit(len(loads.numbers()), write)
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Exchange the rows that have a group's text in its columns for these; null counts as empty text."""
+        self._commit(rows.sparkSession, rows=rows, dropped=groups)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
-        return spark.read.parquet(*self._parts(spark, "rows"))
+        first, *later = self._loads(spark) or [{"rows": Versions(spark, self.path).current()}]
+        rows, appended = spark.read.parquet(first.get("all_rows") or first["rows"]), []
+
+        def with_appended() -> DataFrame:
+            return rows.union(spark.read.schema(rows.schema).parquet(*appended))
+
+        for load in later:
+            if "dropped" in load:
+                groups = spark.read.parquet(load["dropped"])
+                key = F.array(*(null_to_empty(F.col(name)) for name in groups.columns))
+                rows, appended = with_appended().join(groups.select(key.alias("_key")), key == F.col("_key"), "anti"), []
+            appended.append(load["rows"])
+        return with_appended()
 
     def receipts(self, spark: SparkSession) -> DataFrame | None:
         """The receipts of all appends so far, if there was one."""
-        parts = self._parts(spark, "receipts")
+        parts = [load["receipts"] for load in self._loads(spark) if "receipts" in load]
         return spark.read.parquet(*parts) if parts else None
 
-    def _parts(self, spark: SparkSession, kind: str) -> list[str]:
+    def _commit(self, spark: SparkSession, **parts: DataFrame | None) -> None:
+        def write(path: str) -> None:
+            for name, rows in parts.items():
+                if rows is not None:
+                    rows.write.parquet(f"{path}/{name}")
+
         loads = Versions(spark, self.path)
-        paths = (f"{loads.path_of(number)}/{kind}" for number in loads.numbers())
-        return [path for path in paths if filesystem.exists(spark, path)]
+        loads.commit(max(loads.numbers(), default=-1) + 1, write)
+
+    def _loads(self, spark: SparkSession) -> list[dict[str, str]]:
+        """The paths of each load's parts, from the last load that replaced everything."""
+        versions, loads = Versions(spark, self.path), []
+        for path in map(versions.path_of, reversed(versions.numbers())):
+            loads.append({name: f"{path}/{name}" for name in filesystem.children(spark, path)})
+            if "all_rows" in loads[-1]:
+                break
+        return loads[::-1]
 
 
 ServingTable = JdbcTable | ParquetTable
@@ -239,13 +276,16 @@ def _create_embedded_database(spark: SparkSession, folder: str) -> str:
 
 
 def scratch_table(spark: SparkSession) -> ServingTable:
-    """An empty `report` table for a trial run, where no database is named.
+    """An empty table for a trial run, under a new name in the database that `spark.tillstream.jdbcUrl` names.
 
-    In local mode it lies in the embedded Derby that ships with Spark. Executors in other
-    processes cannot reach that, so on a cluster it is a Parquet table in the shared folder.
+    Without that setting, local mode uses the embedded Derby that ships with Spark. Executors in other
+    processes cannot reach that, so a cluster gets a warning and a Parquet table in the shared folder.
     """
+    if url := spark.conf.get(JDBC_URL_SETTING, None):
+        return JdbcTable(url, f"report_{uuid.uuid4().hex[:12]}")
     path = scratch_path(spark, "database")
     location = urlparse(filesystem.qualified(spark, path))
     if runs_in_one_process(spark) and location.scheme == "file":
         return JdbcTable(_create_embedded_database(spark, location.path), connections=4)
+    warnings.warn(f"{JDBC_URL_SETTING} is not set; a Parquet table stands in for the database", stacklevel=2)
     return ParquetTable(path)

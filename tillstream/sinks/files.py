@@ -5,44 +5,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from tillstream import filesystem
+from tillstream.functions.folders import packed_for_folders
 from tillstream.functions.text import empty_to_null, trim_padding
 from tillstream.layouts import BATCH, Layout
-from tillstream.plans.shaping import limit_files
+from tillstream.plans.shaping import FileCount, limit_files
 from tillstream.sinks.folders import commit_folder, replace_folder
 
 COMMITTED_BATCHES = "_batches"
 
 
-def as_stored(rows: DataFrame, layout: Layout, files: int | None = None) -> DataFrame:
+def as_stored(rows: DataFrame, layout: Layout, files: FileCount | None = None) -> DataFrame:
     """The layout's columns under their stored names, arranged for `files` files per folder.
 
     Text that names a folder is trimmed like the text in the files, so ` 2022` joins `2022`.
     """
-    text_folders = [name for name in layout.folders if layout.columns[name] == "string"]
-    trimmed = {name: empty_to_null(trim_padding(F.col(name))).alias(name) for name in text_folders}
+    trimmed = {name: empty_to_null(trim_padding(F.col(name))).alias(name) for name in layout.text_folders}
     arranged = rows.select(*(trimmed.get(name, name) for name in layout.columns))
+    if trimmed:
+        arranged = arranged.withColumns(packed_for_folders(layout.text_folders, layout.carrier))
     if files is not None:
         arranged = limit_files(arranged, files, layout.folders)
     return arranged.toDF(*map(layout.title, layout.columns))
 
 
-def _writer(rows: DataFrame, layout: Layout, files: int | None) -> DataFrameWriter:
+def _writer(rows: DataFrame, layout: Layout, files: FileCount | None) -> DataFrameWriter:
     writer = as_stored(rows, layout, files).write.format(layout.file_format)
     return writer.options(**layout.file_options).partitionBy(*layout.folder_titles)
 
 
-def append_rows(rows: DataFrame, path: str, layout: Layout, files: int | None = None) -> None:
+def append_rows(rows: DataFrame, path: str, layout: Layout, files: FileCount | None = None) -> None:
     """Add the rows to a folder as new files."""
     _writer(rows, layout, files).mode("append").save(path)
 
 
-def replace_rows(rows: DataFrame, path: str, layout: Layout, files: int | None = None) -> None:
+def replace_rows(rows: DataFrame, path: str, layout: Layout, files: FileCount | None = None) -> None:
     """Make a folder hold exactly these rows. If the write fails, it stays as it was."""
     replace_folder(rows.sparkSession, path, _writer(rows, layout, files).save)
 
 
 def append_batch(
-    rows: DataFrame, batch_id: int, path: str, layout: Layout, files: int | None = None
+    rows: DataFrame, batch_id: int, path: str, layout: Layout, files: FileCount | None = None
 ) -> bool:
     """Add a micro-batch to a folder exactly once. Tell whether its rows were computed now.
 

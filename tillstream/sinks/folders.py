@@ -4,7 +4,7 @@ Like Spark's own streaming checkpoints, this counts on a file system with atomic
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -44,13 +44,27 @@ def replace_folder(spark: SparkSession, target: str, write: Writer) -> None:
     """Put what `write(path)` makes in the place of the target.
 
     The old content serves readers until the new one is complete. It is then kept for rollback
-    under `_replaced`, beside the target, where readers do not look.
+    under `_replaced`, beside the target, where readers do not look. The exchange takes two renames;
+    if a crash comes between them, the next replacement or `finish_replacement` completes it.
     """
-    staged = _stage(spark, target, write)
+    finish_replacement(spark, target)
+    filesystem.rename(spark, _stage(spark, target, write), _incoming(spark, target))
+    finish_replacement(spark, target)
+
+
+def finish_replacement(spark: SparkSession, target: str) -> None:
+    """Move new content that is complete into the target's place, if there is any."""
+    if not filesystem.exists(spark, _incoming(spark, target)):
+        return
     if filesystem.exists(spark, target):
         parent, name = _parent_and_name(spark, target)
         filesystem.rename(spark, target, f"{parent}/_replaced/{uuid.uuid4().hex}/{name}")
-    filesystem.rename(spark, staged, target)
+    filesystem.rename(spark, _incoming(spark, target), target)
+
+
+def _incoming(spark: SparkSession, target: str) -> str:
+    parent, name = _parent_and_name(spark, target)
+    return f"{parent}/_incoming-{name}"
 
 
 class Versions:
@@ -95,5 +109,9 @@ class Versions:
 
     def expire(self, keep: int = 2) -> None:
         """Of the versions that this object wrote, delete all but the newest few."""
-        for number in sorted(self._written)[:-keep]:
+        self.discard(sorted(self._written)[:-keep])
+
+    def discard(self, numbers: Iterable[int]) -> None:
+        """Delete those of the given versions that this object wrote."""
+        for number in self._written.keys() & numbers:
             self._written.pop(number).remove()

@@ -1,19 +1,23 @@
 """Readers for folders of files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from tillstream.layouts import VERBATIM_CSV, Layout
-from tillstream.operators.ordered import BLOCK, running_totals
+from tillstream.functions.folders import in_overflow_folder, unpacked_from_folders
+from tillstream.functions.text import csv_fields, empty_to_null, null_to_empty
+from tillstream.layouts import Layout
+from tillstream.operators.ordered import BLOCK, running_totals, so_far
 from tillstream.plans.scratch import materialize
+from tillstream.plans.shaping import compute_once, join_lookup
 from tillstream.schema import ddl
 
-# Quotes with ordinary characters on both sides, as in `5" disk`, neither open nor close a value.
-_INNER_QUOTES = r'(?<=[^,"])"++(?=[^,\r])'
-_MAX_LINES_PER_RECORD = 10_000
+# A quote opens a value only at the start of a field; elsewhere, as in `Pizza 12"`, it is ordinary.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_CLOSED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def read_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def read_folder(spark: SparkSession, path: str, layout: Layout, streaming: bool = False) -> DataFrame:
     """Read a dataset by position. In a stream's output folder, only committed files are seen.
 
     Folder columns come last in the read schema: anywhere else, Spark would fill them from the
@@ -21,15 +25,53 @@ def read_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """
     in_files = [name for name in layout.columns if name not in layout.folders]
     schema = ddl({layout.title(name): layout.columns[name] for name in (*in_files, *layout.folders)})
-    reader = spark.read.format(layout.file_format).schema(schema).options(**layout.file_options)
+    reader = (spark.readStream if streaming else spark.read).schema(schema).options(**layout.file_options)
+    # Spark takes a file's first line break for its line end, which only a header makes reliable.
+    guess_is_unsafe = layout.file_format == "csv" and not layout.header
     if layout.file_format == "csv":
-        reader = reader.options(multiLine=True, lineSep="\n")
-    return reader.load(path).select(*map(layout.title, layout.columns)).toDF(*layout.columns)
+        reader = reader.options(multiLine=True, **({"lineSep": "\n"} if guess_is_unsafe else {}))
+    rows = reader.load(path, layout.file_format).select(*map(layout.title, layout.columns)).toDF(*layout.columns)
+    if guess_is_unsafe and layout.options.get("ignoreTrailingWhiteSpace") != "false":
+        rows = _without_carriage_returns(rows, in_files)
+    if not layout.text_folders:
+        return rows
+    # With a scan of their own for the few packed rows, filters still prune the other folders.
+    is_packed = in_overflow_folder(layout.text_folders)
+    unpacked = rows.where(is_packed).withColumns(unpacked_from_folders(layout.text_folders, layout.carrier))
+    return rows.where(~is_packed).union(unpacked)
+
+
+def _without_carriage_returns(rows: DataFrame, fields: list[str]) -> DataFrame:
+    """Remove what CRLF line ends leave in files of trimmed text: a last character, or a blank line's only one."""
+    is_blank = F.col(fields[0]).cast("string").eqNullSafe("\r") & (F.concat_ws("", *fields) == "\r")
+    texts = [name for name, kind in rows.dtypes if name in fields and kind == "string"]
+    stripped = {name: empty_to_null(F.rtrim(name, F.lit("\r"))) for name in texts}
+    return rows.where(~is_blank).withColumns(stripped)
 
 
 def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share one header: all values are text, and blanks are empty text."""
-    return spark.read.options(header=True, multiLine=True, **VERBATIM_CSV).csv(path).fillna("")
+    """Read CSV files, each by the names in its own header. All values are text; absent ones are empty."""
+    lines = read_csv_lines(spark, path)
+    headers = read_headers(lines)
+    places = headers.select("file_id", F.posexplode("field_names")).groupBy("col")
+    first_places = places.agg(F.min(F.struct("file_id", "pos")).alias("place")).orderBy("place")
+    names = [row.col for row in first_places.collect()]
+    positions = F.array(*(last_position(F.lit(name)) for name in names)).cast("array<int>")
+    records = join_lookup(lines.where(is_data_line()), headers.select("file_id", positions.alias("at")), ["file_id"])
+    values = (null_to_empty(F.get("fields", F.col("at")[index])).alias(name) for index, name in enumerate(names))
+    return compute_once(records, fields=csv_fields(F.col("line_text"))).select(*values)
+
+
+def read_headers(lines: DataFrame) -> DataFrame:
+    """The `field_names` that line 1 gives each file, as a table of known size."""
+    first_lines = lines.where(F.col("line_no") == 1)
+    return materialize(first_lines.select("file_id", csv_fields(F.col("line_text")).alias("field_names")), "headers")
+
+
+def last_position(name: Column) -> Column:
+    """Where a name last stands among the `field_names`, from 0; null if it is absent."""
+    from_end = F.array_position(F.reverse("field_names"), name)
+    return F.when(from_end > 0, F.size("field_names") - from_end).cast("int")
 
 
 def is_data_line() -> Column:
@@ -47,28 +89,44 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files with doubled quotes as `file_id` (the path), `line_no` and `line_text`.
 
     A quoted value may hold line breaks, for which Spark's CSV reader needs a whole file in one
-    task. Here files are split like plain text, and a running count of quotes tells which text
-    lines continue the record before them. A record is numbered by the line on which it begins.
+    task. Here files are split like plain text. Each text line tells whether it ends inside a quoted
+    value, for either way that it might begin; chaining those answers, within each split and then
+    across splits, finds the lines that continue a record. A record is numbered by its first line.
     """
-    text = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(path)
-    quotes = F.regexp_count(F.regexp_replace("value", _INNER_QUOTES, ""), F.lit('"'))
-    pieces = text.select(
+    value, has_quote = F.col("value"), F.col("value").contains('"')
+    pieces = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(path).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias(BLOCK),
         F.monotonically_increasing_id().alias("position"),
-        quotes.alias("quotes"),
-        "value",
+        (has_quote & ~value.rlike(_CLOSED_RECORD)).alias("open_if_closed"),
+        (~has_quote | ~F.concat(F.lit('"'), value).rlike(_CLOSED_RECORD)).alias("open_if_open"),
+        value,
     )
-    counted = running_totals(pieces, ["file_id"], "position", line_no=F.lit(1), quotes_so_far=F.col("quotes"))
-    marked = counted.select(
+    in_split = Window.partitionBy("file_id", BLOCK).orderBy("position")
+    chained = _chain_quote_states(pieces, in_split).withColumn("number", F.row_number().over(in_split))
+    pieces = materialize(chained.select("file_id", BLOCK, "number", "value", "before", "after"), "text-lines")
+
+    in_file = Window.partitionBy("file_id").orderBy(BLOCK)
+    splits = pieces.groupBy("file_id", BLOCK).agg(F.max(F.struct("number", "after.*")).alias("last"))
+    starts = _chain_quote_states(splits.select("file_id", BLOCK, "last.*"), in_file).select(
         "file_id",
         BLOCK,
-        "line_no",
+        F.col("before.open_if_closed").alias("starts_open"),
+        (F.sum("number").over(so_far(in_file)) - F.col("number")).alias("lines_before"),
+    )
+
+    def is_closed(moment: str) -> Column:
+        states = F.col(moment)
+        return ~F.when(F.col("starts_open"), states["open_if_open"]).otherwise(states["open_if_closed"])
+
+    text_lines = join_lookup(pieces, starts, ["file_id", BLOCK]).select(
+        "file_id",
+        BLOCK,
+        (F.col("lines_before") + F.col("number")).alias("line_no"),
         "value",
-        ((F.col("quotes_so_far") - F.col("quotes")) % 2 == 0).alias("opens"),
-        (F.col("quotes_so_far") % 2 == 0).alias("closes"),
+        is_closed("before").alias("opens"),
+        is_closed("after").alias("closes"),
     )
-    text_lines = materialize(marked, "text-lines")
 
     is_whole = F.col("opens") & F.col("closes")
     whole = text_lines.where(is_whole).select("file_id", "line_no", "value")
@@ -76,14 +134,28 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return records.select("file_id", "line_no", F.regexp_replace("value", r"\r\z", "").alias("line_text"))
 
 
+def _chain_quote_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add whether a value is open `before` and `after` each step, for either state before the first.
+
+    A step keeps the state, flips it or sets it. So a state is the last one set, flipped as often as since.
+    """
+    if_closed, if_open, is_flipped = F.col("open_if_closed"), F.col("open_if_open"), F.col("is_flipped")
+    flips = F.sum((if_closed & ~if_open).cast("int")).over(so_far(order))
+    last_set = F.last(F.when(if_closed == if_open, if_open != is_flipped), ignorenulls=True).over(so_far(order))
+    starts = {"open_if_closed": F.lit(False), "open_if_open": F.lit(True)}
+    after = F.struct(*((F.coalesce("last_set", start) != is_flipped).alias(name) for name, start in starts.items()))
+    before = F.coalesce(F.lag("after").over(order), F.struct(*(start.alias(name) for name, start in starts.items())))
+    marked = steps.withColumn("is_flipped", flips % 2 == 1).withColumn("last_set", last_set)
+    return marked.withColumn("after", after).withColumn("before", before)
+
+
 def _rejoin_records(pieces: DataFrame) -> DataFrame:
     """Join the text lines of each record, refusing one that a stray quote has left open."""
     numbered = running_totals(pieces, ["file_id"], "line_no", record=F.col("opens").cast("int"))
     records = materialize(numbered, "record-pieces").groupBy("file_id", "record")
     line_no = F.min("line_no").alias("line_no")
 
-    is_runaway = ~F.bool_or("closes") | (F.count("*") > _MAX_LINES_PER_RECORD)
-    if runaway := records.agg(line_no, is_runaway.alias("is_runaway")).where("is_runaway").first():
+    if runaway := records.agg(line_no, F.bool_or("closes").alias("closes")).where("NOT closes").first():
         raise ValueError(f"unclosed quote in line {runaway.line_no} of {runaway.file_id}")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
     return records.agg(line_no, F.array_join(in_order["value"], "\n").alias("value")).drop("record")

@@ -7,11 +7,12 @@ names. Fields go by position, whatever the header says, and all of them are read
 from dataclasses import dataclass
 from datetime import datetime
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import filesystem
+from tillstream.functions.folders import OVERFLOW, unpacked_from_folders
+from tillstream.layouts import MANIFEST, REPORT_BY_MONTH
 from tillstream.operators.filters import Period, keep_period
 from tillstream.plans.shaping import compute_once, join_lookup
 from tillstream.schema import REPORT_FIELDS, REPORT_TITLES, ddl, text_columns
@@ -20,8 +21,6 @@ from tillstream.sources.files import is_data_line
 _POSITIONS = [f"field_{index}" for index in range(len(REPORT_FIELDS))]
 _POSITIONAL_SCHEMA = ddl(text_columns(_POSITIONS))
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# Year, month, batch and file name.
-_PATH_LEVELS = 4
 
 
 def _unescape(text: Column) -> Column:
@@ -43,8 +42,8 @@ def _with_folder_period(files: DataFrame, folder: Column, period: Period | None)
     names_year, year = _folder_level(folder, "txn_year")
     names_month, month = _folder_level(folder, "txn_month")
     if period is not None:
-        files = files.where(~names_year | period.holds_year(year))
-        files = files.where(~names_month | period.holds_month(month))
+        files = files.where(~names_year | (year == OVERFLOW) | period.holds_year(year))
+        files = files.where(~names_month | (month == OVERFLOW) | period.holds_month(month))
     return files.withColumns(
         {"names_year": names_year, "year": year, "names_month": names_month, "month": month}
     )
@@ -65,7 +64,8 @@ def _place_fields(records: DataFrame, period: Period | None, *kept: str) -> Data
         .otherwise(fields[index])
         for index in range(len(columns), len(fields))
     ]
-    rows = records.select(*kept, *(column.alias(name) for column, name in zip(columns, REPORT_FIELDS)))
+    placed = compute_once(records, **dict(zip(REPORT_FIELDS, columns))).select(*kept, *REPORT_FIELDS)
+    rows = placed.withColumns(unpacked_from_folders(REPORT_BY_MONTH.folders, REPORT_BY_MONTH.carrier))
     return rows if period is None else keep_period(rows, period)
 
 
@@ -82,50 +82,62 @@ class ReportFolder:
 
     def committed_files(self) -> DataFrame:
         """The `file_id`, here the path, of every committed file."""
-        # A scan spells a path without a host as `file:/`, the listing as `file:///`.
-        paths = [path.replace(":///", ":/", 1) for path in self._scan([self.path]).inputFiles()]
-        return self.spark.createDataFrame(pa.table({"file_id": pa.array(paths, pa.string())}))
+        return self._listing(self.path).select("file_id")
 
     def rows(self, period: Period | None = None, files: DataFrame | None = None) -> DataFrame:
         """The report rows with their `file_id`, optionally of a period or of some files only.
 
-        Files outside the selection are not opened. Like any file scan, this lists paths
-        centrally; the rows stay on the executors.
+        Files of other periods are not opened, nor are files older than all those asked for.
         """
-        if files is None:
-            scan = self._scan([self.path])
-        else:
-            scan = self._scan([row[0] for row in files.select(_unescape(F.col("file_id"))).collect()])
-        path = F.col("_metadata.file_path")
+        scan, path = self._scan(self.path), F.col("_metadata.file_path")
+        if files is not None:
+            wanted = self._listing(self.path).join(files, "file_id", "left_semi")
+            oldest = wanted.agg(F.min(F.unix_micros("written_at"))).first()[0]
+            scan = scan.where(F.unix_micros("_metadata.file_modification_time") >= F.lit(oldest))
         format_check = F.assert_true(~path.endswith(".parquet"), f"{self.path} holds Parquet files, not CSV")
         located = scan.where(format_check.isNull()).withColumn("file_id", path)
-        folder = _unescape(F.substring_index(path, "/", -_PATH_LEVELS))
-        return _place_fields(_with_folder_period(located, folder, period), period, "file_id")
+        rows = _place_fields(_with_folder_period(located, self._folder_of(path), period), period, "file_id")
+        return rows if files is None else rows.join(files, "file_id", "left_semi")
 
     def inventory(self) -> DataFrame:
         """Every file that is on disk or in the manifest; `data_lines` is null for a lost one."""
         # Given a pattern, Spark lists the folder itself and not the manifest.
         everything = f"{self.path}/[^_.]*"
-        path = F.col("_metadata.file_path").alias("file_id")
-        listing = self.spark.read.format("binaryFile").load(everything, recursiveFileLookup=True)
-        on_disk = listing.select(path, F.col("modificationTime").alias("written_at"))
-        sizes = self._scan([everything]).groupBy(path).count()
-        committed = self.committed_files().withColumn("is_committed", F.lit(True))
-
-        root_levels = filesystem.qualified(self.spark, self.path).count("/") + 1
-        levels = F.split(_unescape(F.col("file_id")), "/")
-        return on_disk.join(sizes, "file_id", "left").join(committed, "file_id", "full").select(
+        sizes = self._scan(everything).groupBy(F.col("_metadata.file_path").alias("file_id")).count()
+        committed = self._manifest().withColumn("is_committed", F.lit(True))
+        return self._listing(everything).join(sizes, "file_id", "left").join(committed, "file_id", "full").select(
             "file_id",
-            F.array_join(F.slice(levels, root_levels + 1, F.size(levels) - root_levels - 1), "/").alias("folder"),
+            self._folder_of(F.col("file_id")).alias("folder"),
             "written_at",
             F.isnotnull("is_committed").alias("is_committed"),
             F.when(F.isnotnull("written_at"), F.coalesce("count", F.lit(0))).alias("data_lines"),
         )
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _folder_of(self, path: Column) -> Column:
+        """A file's folder below the report's own; the folders above that say nothing about its rows."""
+        root = F.length(F.substring_index(path, "/", filesystem.qualified(self.spark, self.path).count("/") + 1))
+        name = F.length(F.substring_index(path, "/", -1))
+        return _unescape(F.substr(path, root + 2, F.length(path) - root - name - 2))
+
+    def _manifest(self) -> DataFrame:
+        """The committed files, lost ones included."""
+        if not filesystem.has_children(self.spark, f"{self.path}/{MANIFEST}"):
+            return self.committed_files()
+        lines = filesystem.read_hidden_lines(self.spark, f"{self.path}/{MANIFEST}/[0-9]*")
+        entries = lines.select(F.get_json_object("value", "$.path").alias("path")).dropna()
+        # A scan spells a path without a host as `file:/`, the manifest as `file:///`.
+        return entries.select(F.regexp_replace("path", "^([^:]*):///", "$1:/").alias("file_id")).distinct()
+
+    def _reader(self) -> DataFrameReader:
         # Partition discovery rejects mixed layouts, so the folders are read from the paths.
-        reader = self.spark.read.options(header=True, multiLine=True, recursiveFileLookup=True)
-        return reader.option("ignoreMissingFiles", self.skip_lost).schema(_POSITIONAL_SCHEMA).csv(paths, lineSep="\n")
+        return self.spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=self.skip_lost)
+
+    def _listing(self, path: str) -> DataFrame:
+        files = self._reader().format("binaryFile").load(path)
+        return files.select("_metadata.file_path", "_metadata.file_modification_time").toDF("file_id", "written_at")
+
+    def _scan(self, path: str) -> DataFrame:
+        return self._reader().schema(_POSITIONAL_SCHEMA).csv(path, header=True, multiLine=True)
 
 
 @dataclass(frozen=True)

@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.plans.shaping import spread_small_file
-from tillstream.schema import FIELDS, ddl, text_columns
+from tillstream.schema import FIELDS, REPORT_FIELDS, ddl, text_columns
 from tillstream.sources.report import ReportTables
 from tillstream.sources.topics import FolderTopic
 
 UNDERSCORE_TOPIC = "txn_messages"
 SPACED_TOPIC = "spaced_messages"
 DELIMITED_TOPIC = "delimited_messages"
+RECREATED_TOPIC = "recreated_messages"
 
 TRANSACTION_SCHEMA = ddl(text_columns(FIELDS))
 LINE_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 FILE_SCHEMA = "file_id bigint, folder string, written_at timestamp, is_committed boolean"
+RATE_SCHEMA = "rate_id bigint, rate_date date, rate bigint, published_at timestamp"
 
 
 def _table_path(sf_dir: str, name: str) -> str:
@@ -25,11 +26,24 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRANSACTION_SCHEMA).parquet(path)
 
 
-def stored_transactions(spark: SparkSession, sf_dir: str, spread: bool = False) -> DataFrame:
-    """The source table, `card_transactions`. `spread` is for jobs that encode whole rows."""
-    path = _table_path(sf_dir, "card_transactions")
-    transactions = read_transactions(spark, path)
-    return spread_small_file(transactions, path) if spread else transactions
+def stored_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The source table, `card_transactions`."""
+    return read_transactions(spark, _table_path(sf_dir, "card_transactions"))
+
+
+def read_rates(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of exchange rate quotes."""
+    return spark.read.schema(RATE_SCHEMA).parquet(path)
+
+
+def stored_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quotes in `exchange_rates`."""
+    return read_rates(spark, _table_path(sf_dir, "exchange_rates"))
+
+
+def stored_database_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`loaded_report`: the database table as earlier loads left it."""
+    return spark.read.schema(ddl(text_columns(REPORT_FIELDS))).parquet(_table_path(sf_dir, "loaded_report"))
 
 
 def stored_topic(sf_dir: str, name: str = UNDERSCORE_TOPIC) -> FolderTopic:
@@ -39,8 +53,7 @@ def stored_topic(sf_dir: str, name: str = UNDERSCORE_TOPIC) -> FolderTopic:
 
 def stored_lines(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """A table that holds a folder of CSV files, one row per line."""
-    path = _table_path(sf_dir, name)
-    return spread_small_file(spark.read.schema(LINE_SCHEMA).parquet(path), path)
+    return spark.read.schema(LINE_SCHEMA).parquet(_table_path(sf_dir, name))
 
 
 def stored_report(spark: SparkSession, sf_dir: str) -> ReportTables:

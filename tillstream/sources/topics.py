@@ -4,14 +4,15 @@ Both kinds give messages the columns of `schema.MESSAGE_COLUMNS`, so a job never
 one it reads.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import filesystem
-from tillstream.plans.shaping import join_lookup, spread_small_file
+from tillstream.plans.shaping import join_lookup
 from tillstream.schema import MESSAGE_COLUMNS, ddl
 from tillstream.sinks.folders import commit_folder
 
@@ -20,6 +21,10 @@ LATEST = "latest"
 KAFKA_SCHEME = "kafka://"
 # Just under what a Kafka broker accepts by default.
 MAX_MESSAGE_BYTES = 1_000_000
+# A backlog is worked off in batches of about this size.
+BATCH_MESSAGES = 100_000_000
+BATCH_BYTES = 8 << 30
+_CLIENT_PREFIX = "kafka."
 
 # The Kafka connector's column for each message column.
 KAFKA_COLUMNS = {
@@ -44,20 +49,26 @@ def _check_start(start: str) -> None:
 class KafkaTopic:
     """A Kafka topic. The session needs the `spark-sql-kafka-0-10` connector.
 
-    `min_partitions` splits busy topic partitions over more tasks.
+    `min_partitions` splits busy topic partitions over more tasks. `client` holds any further settings of
+    Kafka's own client, such as `group.id` or `security.protocol`.
     """
 
     servers: str
     name: str
-    max_messages_per_batch: int | None = None
+    max_messages_per_batch: int | None = BATCH_MESSAGES
     min_partitions: int | None = None
     max_message_bytes: int = MAX_MESSAGE_BYTES
+    client: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def _client_options(self, **defaults: str) -> dict[str, str]:
+        settings = {"bootstrap.servers": self.servers, **defaults, **self.client}
+        return {_CLIENT_PREFIX + key: value for key, value in settings.items()}
 
     def read_options(self, start: str = EARLIEST, tolerate_loss: bool = False) -> dict[str, str]:
         """The connector's options for consuming."""
         _check_start(start)
         options = {
-            "kafka.bootstrap.servers": self.servers,
+            **self._client_options(),
             "subscribe": self.name,
             "startingOffsets": start,
             "failOnDataLoss": "false" if tolerate_loss else "true",
@@ -69,7 +80,7 @@ class KafkaTopic:
 
     def write_options(self) -> dict[str, str]:
         """The connector's options for publishing; a message counts once all replicas hold it."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
+        return {**self._client_options(acks="all"), "topic": self.name}
 
     def stream(
         self, spark: SparkSession, checkpoint: str, start: str = EARLIEST, tolerate_loss: bool = False
@@ -82,6 +93,11 @@ class KafkaTopic:
         """All messages that the topic holds now."""
         return from_kafka_records(spark.read.format("kafka").options(**self.read_options()).load())
 
+    def read_since(self, spark: SparkSession, epoch_millis: int) -> DataFrame:
+        """Each partition from its first message sent at or after a moment, which the broker looks up."""
+        since = {"startingTimestamp": epoch_millis, "startingOffsetsByTimestampStrategy": LATEST}
+        return from_kafka_records(spark.read.format("kafka").options(**self.read_options(), **since).load())
+
     def send(self, payloads: DataFrame) -> None:
         """Send `msg_value` and `msg_headers` without a key, at least once."""
         to_kafka_records(payloads).write.format("kafka").options(**self.write_options()).save()
@@ -104,7 +120,7 @@ class FolderTopic:
     """Messages in a Parquet file or folder, with one publisher at a time."""
 
     path: str
-    max_bytes_per_batch: int | None = None
+    max_bytes_per_batch: int | None = BATCH_BYTES
     max_message_bytes: int = MAX_MESSAGE_BYTES
 
     def stream(
@@ -119,14 +135,18 @@ class FolderTopic:
         reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS)).option("ignoreMissingFiles", tolerate_loss)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        messages = spread_small_file(reader.parquet(self._stream_path(spark)), self.path)
+        messages = reader.parquet(self._stream_path(spark))
         if start == EARLIEST and not filesystem.exists(spark, f"{checkpoint}/backlog"):
             return messages
         return self._after_backlog(messages, checkpoint)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return spread_small_file(spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(self.path), self.path)
+        return spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(self.path)
+
+    def read_since(self, spark: SparkSession, epoch_millis: int) -> DataFrame:
+        """The messages sent from a moment on. Row groups with only earlier ones are skipped."""
+        return self.read(spark).where(F.col("msg_ts") >= F.timestamp_millis(F.lit(epoch_millis)))
 
     def send(self, payloads: DataFrame) -> None:
         """Append `msg_value` and `msg_headers` without a key.
@@ -183,13 +203,16 @@ Topic = KafkaTopic | FolderTopic
 def open_topic(address: str) -> Topic:
     """The topic at `kafka://host:port[,host:port]/name`, or at the path of a message folder.
 
-    A topic's numeric settings may follow, as in `kafka://broker:9092/sales?min_partitions=64`.
+    The topic's numeric settings may follow, and under `kafka.` those of its client, as in
+    `kafka://broker:9092/sales?min_partitions=64&kafka.security.protocol=SSL`.
     """
     location, _, query = address.partition("?")
-    settings = {key: int(value) for key, value in parse_qsl(query)}
+    pairs = parse_qsl(query, keep_blank_values=True)
+    client = {key.removeprefix(_CLIENT_PREFIX): value for key, value in pairs if key.startswith(_CLIENT_PREFIX)}
+    settings = {key: int(value) for key, value in pairs if not key.startswith(_CLIENT_PREFIX)}
     if not location.startswith(KAFKA_SCHEME):
         return FolderTopic(location, **settings)
     servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
-        raise ValueError(f"expected {KAFKA_SCHEME}servers/topic, not {address!r}")
-    return KafkaTopic(servers, name, **settings)
+        raise ValueError(f"expected {KAFKA_SCHEME}servers/topic, not {location!r}")
+    return KafkaTopic(servers, name, client=client, **settings)

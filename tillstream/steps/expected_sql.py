@@ -25,9 +25,8 @@ PAYLOAD_TEXTS_SQL = f"SELECT {_POSITION}, payload FROM ({MESSAGES})"
 MESSAGES_WITH_PAYLOAD_SQL = f"""
 SELECT {_POSITION}, payload_bytes::INT AS payload_bytes FROM ({MESSAGES}) WHERE payload_bytes IS NOT NULL
 """
-FLATTENED_PAYLOADS_SQL = f"""
-SELECT {_POSITION}, user_id AS "User", card AS "Card", amount AS "Amount" FROM ({MESSAGES})
-"""
+_FIELDS_AS_KEYS = ", ".join(f'{field} AS "{key}"' for field, key in UNDERSCORE.keys.items())
+FLATTENED_PAYLOADS_SQL = f"SELECT {_POSITION}, {_FIELDS_AS_KEYS} FROM ({MESSAGES})"
 UNDERSCORE_FIELDS_SQL = f"SELECT {_POSITION}, {_FIELDS} FROM ({MESSAGES})"
 SPACED_FIELDS_SQL = f"SELECT {_POSITION}, {_FIELDS} FROM ({SPACED_MESSAGES})"
 DELIMITED_FIELDS_SQL = f"SELECT {_POSITION}, {_FIELDS} FROM ({DELIMITED_MESSAGES})"

@@ -1,5 +1,7 @@
 """Each kind of output by itself: rows are written unfiltered, and come back as a reader gets them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,7 @@ from tillstream.operators.codec import decode_json
 from tillstream.operators.filters import drop_fraud, keep_fraud
 from tillstream.operators.projections import to_merchant_extract
 from tillstream.plans.scratch import scratch_path
+from tillstream.plans.shaping import AUTO, FileCount
 from tillstream.schema import FIELDS, POSITION, UNDERSCORE, text_columns
 from tillstream.sinks.console import preview
 from tillstream.sinks.database import scratch_table
@@ -21,6 +24,7 @@ from tillstream.sources.topics import Topic
 from tillstream.streaming.replay import drain, empty_topic, feed_and_stop, run_folders, time_slices
 from tillstream.streaming.writers import BACK_TO_BACK, DRAIN, append_stream, append_stream_by_batch
 
+_SINGLE_FILE_BYTES = 128 << 20
 _HEADED_CSV = Layout(text_columns(FIELDS), header=True, titles=UNDERSCORE.keys)
 _VERBATIM_CSV = Layout(text_columns(FIELDS), options=VERBATIM_CSV)
 
@@ -52,26 +56,30 @@ def messages_appended_on_a_timer(spark: SparkSession, sf_dir: str) -> DataFrame:
     return messages_appended_live(spark, sf_dir, trigger="200 milliseconds")
 
 
-def _through_csv_stream(spark: SparkSession, sf_dir: str, layout: Layout, files: int | None = None) -> DataFrame:
+def _through_csv_stream(spark: SparkSession, topic: Topic, layout: Layout, files: FileCount | None = None) -> DataFrame:
     output, checkpoint = run_folders(spark)
-    decoded = decode_json(stored_topic(sf_dir).stream(spark, checkpoint))
+    decoded = decode_json(topic.stream(spark, checkpoint))
     append_stream(decoded, output, layout, checkpoint, DRAIN, files).awaitTermination()
     return read_folder(spark, output, layout)
 
 
 def through_csv_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The decoded messages after a streaming CSV sink, which trims text and loses empty text."""
-    return _through_csv_stream(spark, sf_dir, _HEADED_CSV)
+    return _through_csv_stream(spark, stored_topic(sf_dir), _HEADED_CSV)
 
 
 def through_partitioned_csv_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The decoded messages after a streaming CSV sink with year and month folders."""
-    return _through_csv_stream(spark, sf_dir, _HEADED_CSV.partitioned_by("txn_year", "txn_month"), files=1)
+    return _through_csv_stream(spark, stored_topic(sf_dir), _HEADED_CSV.partitioned_by("txn_year", "txn_month"), AUTO)
 
 
 def through_single_file_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The decoded messages after a streaming CSV sink that gathers each batch in one file."""
-    return _through_csv_stream(spark, sf_dir, _HEADED_CSV, files=1)
+    """The decoded messages after a streaming CSV sink that gathers each batch in one file.
+
+    One task writes that file, so batches are kept small.
+    """
+    topic = replace(stored_topic(sf_dir), max_bytes_per_batch=_SINGLE_FILE_BYTES)
+    return _through_csv_stream(spark, topic, _HEADED_CSV, files=1)
 
 
 def through_batch_handler(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,7 +101,7 @@ def through_csv_appends(spark: SparkSession, sf_dir: str) -> DataFrame:
 def through_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The transactions after they have been published and decoded again."""
     topic = empty_topic(spark)
-    publish_table(stored_transactions(spark, sf_dir, spread=True), topic, UNDERSCORE)
+    publish_table(stored_transactions(spark, sf_dir), topic, UNDERSCORE)
     return decode_json(topic.read(spark)).select(*FIELDS)
 
 

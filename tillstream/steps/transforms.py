@@ -7,7 +7,7 @@ from tillstream.functions import moments, money
 from tillstream.functions.text import utf8_text
 from tillstream.operators import codec, filters, projections
 from tillstream.operators.filters import Period
-from tillstream.schema import CARD, DATE_FIELDS, FIELDS, POSITION, SPACED, UNDERSCORE
+from tillstream.schema import DATE_FIELDS, FIELDS, POSITION, SPACED, UNDERSCORE
 from tillstream.sources.tables import DELIMITED_TOPIC, SPACED_TOPIC, stored_topic, stored_transactions
 
 
@@ -29,9 +29,8 @@ def messages_with_payload(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def flattened_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each message's card and amount, lifted out of the parsed payload under their JSON keys."""
-    keys = [UNDERSCORE.keys[field] for field in (*CARD, "amount")]
-    parsed = codec.with_json_record(stored_topic(sf_dir).read(spark), keys)
+    """Each message's 15 fields, lifted out of the parsed payload under their JSON keys."""
+    parsed = codec.with_json_record(stored_topic(sf_dir).read(spark), list(UNDERSCORE.keys.values()))
     return projections.flatten_struct(parsed.select(*POSITION, "record"), "record")
 
 

@@ -1,12 +1,19 @@
 """A lasting log of a stream's batches. Spark itself remembers only the last hundred."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future
+from contextlib import contextmanager
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tillstream import filesystem
 from tillstream.operators.ordered import so_far
 
+_LAST_EVENT_SECONDS = 60
+
 # The parts of Spark's progress reports that the log is read for.
 _PROGRESS_SCHEMA = """
     batchId bigint,
@@ -39,22 +46,46 @@ def observe_written(rows: DataFrame) -> DataFrame:
     return rows.observe("written", F.count("*").alias("rows"))
 
 
-def record_progress(spark: SparkSession, query: StreamingQuery, log: str) -> None:
-    """Add a JSON file to the log for each recent batch that it lacks. Idle polls are left out."""
-    filesystem.make_folder(spark, log)
-    for progress in query.recentProgress:
-        path = f"{log}/batch-{progress.batchId}.json"
-        if "addBatch" in progress.durationMs and not filesystem.exists(spark, path):
-            filesystem.write_text(spark, path, progress.json + "\n")
+class _Recorder(StreamingQueryListener):
+    """Adds a JSON file to the log for each batch of one run. Events wait until that run is named."""
+
+    def __init__(self, spark: SparkSession, log: str):
+        self.run_id: Future[str | None] = Future()
+        self.has_ended = Event()
+        self._session, self._log = spark, log
 
+    def onQueryStarted(self, event) -> None:
+        pass
 
-def watch(spark: SparkSession, query: StreamingQuery, log: str, every_seconds: int = 10) -> None:
-    """Keep the log current until the stream ends or fails."""
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        path = f"{self._log}/batch-{progress.batchId}.json"
+        is_own_batch = str(progress.runId) == self.run_id.result() and "addBatch" in progress.durationMs
+        if is_own_batch and not filesystem.exists(self._session, path):
+            filesystem.write_text(self._session, path, progress.json + "\n")
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.runId) == self.run_id.result():
+            self.has_ended.set()
+
+
+@contextmanager
+def logged(spark: SparkSession, log: str, start: Callable[[], StreamingQuery]) -> Iterator[StreamingQuery]:
+    """Start a stream and log each of its batches as it ends. Leaving the block stops it and completes the log."""
+    filesystem.make_folder(spark, log)
+    recorder, query = _Recorder(spark, log), None
+    spark.streams.addListener(recorder)
     try:
-        while not query.awaitTermination(every_seconds):
-            record_progress(spark, query, log)
+        try:
+            query = start()
+        finally:
+            recorder.run_id.set_result(query and query.runId)
+        yield query
     finally:
-        record_progress(spark, query, log)
+        if query:
+            query.stop()
+            recorder.has_ended.wait(_LAST_EVENT_SECONDS)
+        spark.streams.removeListener(recorder)
 
 
 def read_progress(spark: SparkSession, log: str) -> DataFrame:

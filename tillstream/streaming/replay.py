@@ -1,6 +1,7 @@
 """Running streaming jobs to completion over stored messages, with outputs in the shared folder."""
 
 from collections.abc import Callable, Iterable
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import filesystem
 from tillstream.plans.scratch import scratch_path
+from tillstream.plans.shaping import join_lookup
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.writers import DRAIN
 
@@ -52,13 +54,27 @@ def time_slices(messages: DataFrame, count: int) -> list[DataFrame]:
     ]
 
 
+def split_at_offsets(messages: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """Each partition through its last message sent before the moment, and the messages after those."""
+    sent_earlier = messages.where(F.col("msg_ts") < F.lit(moment))
+    ends = sent_earlier.groupBy("msg_partition").agg(F.max("msg_offset").alias("backlog_end"))
+    placed = join_lookup(messages, ends, ["msg_partition"], "left")
+    in_backlog = (F.col("msg_offset") <= F.col("backlog_end")).eqNullSafe(True)
+    return placed.where(in_backlog), placed.where(~in_backlog)
+
+
+def catch_up(*queries: StreamingQuery) -> None:
+    """Wait until running jobs have processed all that their topics hold."""
+    # The first call can be answered by a poll that listed the topic before the last delivery.
+    for query in queries * 2:
+        query.processAllAvailable()
+
+
 def feed_and_stop(query: StreamingQuery, topic: FolderTopic, deliveries: Iterable[DataFrame]) -> None:
     """Hand a running job one delivery after another, each in batches of its own, then stop it."""
     try:
         for messages in deliveries:
             topic.append(messages)
-            # The first call can be answered by a poll that listed the topic before the delivery.
-            query.processAllAvailable()
-            query.processAllAvailable()
+            catch_up(query)
     finally:
         query.stop()

@@ -72,7 +72,7 @@ def advance_state(batch: DataFrame) -> None:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings that it lacks; a stream copies them as it starts."""
     settings = dict(_STATE_SETTINGS)
     if runs_in_one_process(spark):
@@ -92,7 +92,7 @@ def for_each_update(
     totals: DataFrame, handle: BatchHandler, checkpoint: str, trigger: str
 ) -> StreamingQuery:
     """Call `handle` with the rows of a streaming aggregation that each micro-batch has changed."""
-    with _state_settings(totals.sparkSession):
+    with state_settings(totals.sparkSession):
         return for_each_batch(totals, handle, checkpoint, trigger, mode="update")
 
 

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream import filesystem
-from tillstream.layouts import Layout
-from tillstream.sinks.console import PREVIEW_ROWS
+from tillstream.layouts import MANIFEST, Layout
+from tillstream.plans.shaping import FileCount
+from tillstream.sinks.console import echo_rows
 from tillstream.sinks.files import COMMITTED_BATCHES, append_batch, as_stored
 
 DRAIN = "drain"
 BACK_TO_BACK = "0 seconds"
-MANIFEST = "_spark_metadata"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -45,7 +45,7 @@ def _start(writer: DataStreamWriter, checkpoint: str, trigger: str) -> Streaming
 
 
 def append_stream(
-    rows: DataFrame, output: str, layout: Layout, checkpoint: str, trigger: str, files: int | None = None
+    rows: DataFrame, output: str, layout: Layout, checkpoint: str, trigger: str, files: FileCount | None = None
 ) -> StreamingQuery:
     """Append each row once to a folder, through Spark's file sink and its manifest."""
     require_matching_checkpoint(rows.sparkSession, f"{output}/{MANIFEST}", checkpoint)
@@ -69,25 +69,26 @@ def append_stream_by_batch(
     layout: Layout,
     checkpoint: str,
     trigger: str,
-    files: int | None = None,
+    files: FileCount | None = None,
     echo: bool = False,
 ) -> StreamingQuery:
     """Append each row once to a folder whose subfolders can be read and replaced one by one.
 
-    With `echo`, the first rows of every batch are printed too.
+    With `echo`, every row is printed too.
     """
     require_matching_checkpoint(rows.sparkSession, f"{output}/{COMMITTED_BATCHES}", checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, batch_id, output, layout, files)
         if echo:
-            batch.show(PREVIEW_ROWS, truncate=False)
+            echo_rows(batch)
 
     filesystem.make_folder(rows.sparkSession, output)
     return for_each_batch(rows, handle, checkpoint, trigger)
 
 
-def echo_stream(rows: DataFrame, checkpoint: str, trigger: str = BACK_TO_BACK) -> StreamingQuery:
-    """Print the first rows of every micro-batch."""
-    writer = rows.writeStream.format("console").options(numRows=PREVIEW_ROWS, truncate=False)
-    return _start(writer, checkpoint, trigger)
+def echo_stream(
+    rows: DataFrame, checkpoint: str, trigger: str = BACK_TO_BACK, rows_per_batch: int | None = None
+) -> StreamingQuery:
+    """Print every row as it arrives, or only the first `rows_per_batch` of each micro-batch."""
+    return for_each_batch(rows, lambda batch, _: echo_rows(batch, rows_per_batch), checkpoint, trigger)

@@ -139,7 +139,8 @@ def _report() -> tuple[list[tuple], list[tuple]]:
 
 def _quotes() -> list[tuple]:
     issued, day = datetime(2030, 1, 1, tzinfo=timezone.utc), date(2022, 3, 5)
-    return [(900_001, day, 25_000, issued), (900_002, day, 2**62, issued), (900_003, day, 0, issued), (900_004, None, 1, issued)]
+    quotes = [(day, 25_000), (day, 2**62), (day, 0), (None, 1)]
+    return [(rate_id, *quote, issued) for rate_id, quote in enumerate(quotes, start=900_001)]
 
 
 def write_tables_with_odd_rows(source: Path, target: Path) -> None:
@@ -158,7 +159,9 @@ def write_tables_with_odd_rows(source: Path, target: Path) -> None:
         "feed_lines": _lines({9001: feed}),
         "recreated_messages": _messages([payload(user_id="after the reset")] * 3)[2:],
         "exchange_rates": _quotes(),
-        "loaded_report": [("x", year, month, *[None] * 5) for year in (None, "", "2022 ", "2") for month in ("", "0223")],
+        "loaded_report": [
+            ("x", year, month, *[None] * 5) for year in (None, "", "2022 ", "2") for month in ("", "0223")
+        ],
     }
     for name, rows in added.items():
         stored = pq.read_table(source / f"{name}.parquet")

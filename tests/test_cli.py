@@ -81,4 +81,5 @@ def test_three_consumers_run_together_and_show_their_lag(spark, rig, capsys):
     rig.send(payload())
     run("consumer-lags", **group)
     lags = [line.split() for line in capsys.readouterr().out.splitlines()[1:]]
-    assert lags == [[name, "0", "2", "3", n, "1"] for name, n in (("archive", "2"), ("fraud_feed", "1"), ("report", "1"))]
+    written = {"archive": "2", "fraud_feed": "1", "report": "1"}
+    assert lags == [[name, "0", "2", "3", count, "1"] for name, count in written.items()]

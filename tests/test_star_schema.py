@@ -12,7 +12,8 @@ def test_facts_equal_their_sql_and_members_have_one_key_each(spark, odd_tables):
     assert_matches_sql(facts.drop(*(f"{name}_key" for name in DIMENSIONS)), FACTS_WITHOUT_KEYS_SQL, odd_tables)
     for name, pair in DIMENSIONS.items():
         members = tally(facts, f"{name}_key", *pair)
-        assert len({member[0] for member in members} - {None}) == len({member[1:] for member in members}) == len(members)
+        assert len({member[0] for member in members} - {None}) == len(members)
+        assert len({member[1:] for member in members}) == len(members)
 
 
 def test_a_failed_or_repeated_load_adds_nothing_and_keys_last(spark, tmp_path):

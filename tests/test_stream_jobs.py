@@ -224,7 +224,8 @@ def test_a_compaction_reads_only_new_feed_files_and_writes_one(spark, rig, tmp_p
     for _ in range(2):
         for _ in range(3):
             rig.send(payload(is_fraud="Yes"))
-        fraud_feed.run_fraud_feed(spark, rig.topic, rig.output, rig.checkpoint, compacted, trigger=DRAIN, start=EARLIEST)
+        folders = (rig.output, rig.checkpoint, compacted)
+        fraud_feed.run_fraud_feed(spark, rig.topic, *folders, trigger=DRAIN, start=EARLIEST)
         for path in data_files(rig.output):
             path.write_text("made up for the test, and never to be read")
     assert len(data_files(compacted)) == 2
@@ -322,6 +323,7 @@ def test_the_progress_log_counts_what_each_batch_read_and_wrote(spark, rig, tmp_
 
 
 def test_the_progress_log_is_complete_however_little_spark_remembers(spark, odd_tables, configure):
-    configure({"spark.sql.streaming.numRecentProgressUpdates": "2", "spark.sql.streaming.noDataProgressEventInterval": "50"})
+    configure({"spark.sql.streaming.numRecentProgressUpdates": "2"})
+    configure({"spark.sql.streaming.noDataProgressEventInterval": "50"})
     batches = stream_progress_log(spark, odd_tables).orderBy("batch_id").collect()
     assert [row.batch_id for row in batches] == [0, 1, 2] and batches[-1].backlog_rows == 0

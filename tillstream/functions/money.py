@@ -56,7 +56,8 @@ def exact_report_amount(amount: Column, rate: float = DEFAULT_RATE) -> Column:
     text = strip_symbol(amount)
     numerator, denominator = Decimal(str(rate)).as_integer_ratio()
     product = _whole_product(text, 200 * abs(numerator))
-    half_cents = F.when(product < Decimal(2 * 10**18 * denominator), F.call_function("div", product, F.lit(denominator)))
+    fits = product < Decimal(2 * 10**18 * denominator)
+    half_cents = F.when(fits, F.call_function("div", product, F.lit(denominator)))
     sign = F.when(text.rlike(r"^\s*-") != (numerator < 0), -1).otherwise(1)
     return F.when(text.rlike(_NUMBER), from_cents(sign * F.shiftright(half_cents + 1, 1))).try_cast(MONEY)
 

@@ -39,9 +39,13 @@ class Consumer:
     trigger: str
 
 
+def _legitimate_messages(messages: DataFrame) -> DataFrame:
+    return keep_legitimate(decode_json(messages, REPORT_INPUTS))
+
+
 CONSUMERS = {
     "archive": Consumer(keep_payloads, archive_lines, ARCHIVE, BACK_TO_BACK),
-    "report": Consumer(lambda rows: keep_legitimate(decode_json(rows, REPORT_INPUTS)), to_report, REPORT, REPORT_INTERVAL),
+    "report": Consumer(_legitimate_messages, to_report, REPORT, REPORT_INTERVAL),
     "fraud_feed": Consumer(fraud_messages, lambda rows: rows, FRAUD_FEED, FEED_INTERVAL),
 }
 

@@ -24,7 +24,8 @@ from tillstream.streaming.replay import empty_topic
 
 # Message headers that trace a message back to its line.
 _ORIGIN = ("file_id", "line_no")
-UNDELIVERED = Layout({name: MESSAGE_COLUMNS[name] for name in ("msg_value", "msg_headers")} | {"error": "string"}, "parquet")
+_SENT_COLUMNS = {name: MESSAGE_COLUMNS[name] for name in ("msg_value", "msg_headers")}
+UNDELIVERED = Layout(_SENT_COLUMNS | {"error": "string"}, "parquet")
 
 
 class DeliveryError(RuntimeError):

@@ -27,7 +27,7 @@ from tillstream.sources.files import read_folder
 from tillstream.sources.tables import stored_topic
 from tillstream.sources.topics import EARLIEST, Topic
 from tillstream.streaming.replay import drain
-from tillstream.streaming.writers import BACK_TO_BACK, append_stream_by_batch
+from tillstream.streaming.writers import BACK_TO_BACK, append_stream
 
 UNREADABLE = "unreadable"
 ACCEPTED = "accepted"
@@ -91,7 +91,7 @@ def start_routing(
 ) -> StreamingQuery:
     """Split a stream into legitimate, fraud, unlabelled and unreadable folders."""
     routed = route_messages(source.stream(spark, checkpoint, start))
-    return append_stream_by_batch(routed, output, ROUTED, checkpoint, trigger)
+    return append_stream(routed, output, ROUTED, checkpoint, trigger)
 
 
 def start_quarantine(
@@ -105,7 +105,7 @@ def start_quarantine(
 ) -> StreamingQuery:
     """Pass valid messages on decoded, and quarantine the rest with reason and payload."""
     validated = validate_messages(source.stream(spark, checkpoint, start))
-    return append_stream_by_batch(validated, output, VALIDATED, checkpoint, trigger)
+    return append_stream(validated, output, VALIDATED, checkpoint, trigger)
 
 
 def route_by_fraud_flag(spark: SparkSession, sf_dir: str) -> DataFrame:

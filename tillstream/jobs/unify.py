@@ -15,7 +15,7 @@ from tillstream.sources.files import read_folder
 from tillstream.sources.tables import DELIMITED_TOPIC, SPACED_TOPIC, UNDERSCORE_TOPIC, stored_topic
 from tillstream.sources.topics import Topic
 from tillstream.streaming.replay import run_folders
-from tillstream.streaming.writers import BACK_TO_BACK, DRAIN, append_stream_by_batch
+from tillstream.streaming.writers import BACK_TO_BACK, DRAIN, append_stream
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -77,7 +77,7 @@ def start_unify(
         for decode, sources in ((_from_any_json, json_sources), (_from_delimited, delimited_sources))
         for name, source in sources.items()
     ]
-    return append_stream_by_batch(reduce(DataFrame.union, streams), output, UNIFIED, checkpoint, trigger)
+    return append_stream(reduce(DataFrame.union, streams), output, UNIFIED, checkpoint, trigger)
 
 
 def unify_message_formats(spark: SparkSession, sf_dir: str) -> DataFrame:

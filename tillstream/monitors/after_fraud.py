@@ -28,7 +28,8 @@ from tillstream.streaming.writers import for_each_batch, require_matching_checkp
 
 # The history has a folder per 13 weeks, so that a batch opens only the files near its own moments.
 _QUARTER = 13 * WEEK
-_HISTORY = ddl(POSITION_COLUMNS | text_columns([*CARD, "is_fraud"]) | dict.fromkeys(["minute", "quarter", BATCH], "bigint"))
+_PLACE = dict.fromkeys(["minute", "quarter", BATCH], "bigint")
+_HISTORY = ddl(POSITION_COLUMNS | text_columns([*CARD, "is_fraud"]) | _PLACE)
 
 
 def _quarters_near(arrivals: DataFrame, span: int) -> list[int]:

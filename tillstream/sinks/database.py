@@ -88,8 +88,9 @@ class JdbcTable:
         if self._is_derby:
             # Derby has no row addresses to split by, and stores text as CLOB, which it cannot compare.
             return spark.read.jdbc(self.url, self.name, properties={**properties, "pushDownPredicate": "false"})
-        pages = self._select_number(spark, f"SELECT pg_relation_size('{self.name}') / current_setting('block_size')::int")
-        return spark.read.jdbc(self.url, self.name, predicates=page_ranges(pages, self.connections), properties=properties)
+        page_count = f"SELECT pg_relation_size('{self.name}') / current_setting('block_size')::int"
+        shares = page_ranges(self._select_number(spark, page_count), self.connections)
+        return spark.read.jdbc(self.url, self.name, predicates=shares, properties=properties)
 
     def receipts(self, spark: SparkSession) -> DataFrame | None:
         """The receipts of all appends so far, if there was one."""
@@ -217,7 +218,8 @@ class ParquetTable:
             if "dropped" in load:
                 groups = spark.read.parquet(load["dropped"])
                 key = F.array(*(null_to_empty(F.col(name)) for name in groups.columns))
-                rows, appended = with_appended().join(groups.select(key.alias("_key")), key == F.col("_key"), "anti"), []
+                rows = with_appended().join(groups.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+                appended = []
             appended.append(load["rows"])
         return with_appended()
 

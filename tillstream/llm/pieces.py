@@ -14,9 +14,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -38,18 +39,24 @@ MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 ID_TYPE = np.dtype("<u4")
 # A task's part of the chunk table is at most as large as its share of the text.
 _TEXT_BYTES_PER_OWNER = 32 << 20
-_ROWS_PER_DECODE = 512
+_COMPRESSION_LEVEL = 7
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, add_bos: bool = True, add_eos: bool = True, block_bytes: int = 8 << 20
+    docs: DataFrame,
+    model_path: str,
+    add_bos: bool = True,
+    add_eos: bool = True,
+    round_trip: bool = False,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """`doc_id`, `n_tokens` and `ids`, packed as little-endian unsigned 32-bit integers, of every row.
 
-    The ids equal those of the library's `encode` without sampling. A null or empty text has only the
-    begin and end ids, and a long one is encoded whole. Rows are independent: repeated rows and null ids
-    each get their ids, and an empty table gives none. Other columns are ignored. A model whose pieces
-    cross markers, or that puts no marker before a text, is refused.
+    The ids equal those of the library's `encode` without sampling. With `round_trip`, the same task adds
+    `decoded` as `decode_pieces` would. A null or empty text has only the begin and end ids, and a long
+    one is encoded whole. Rows are independent: repeated rows and null ids each get their ids, and an
+    empty table gives none. Other columns are ignored. A model whose pieces cross markers, or that puts
+    no marker before a text, is refused.
     """
     spark = docs.sparkSession
     definition = read_vocabulary(model_path)
@@ -57,6 +64,7 @@ def encode_pieces(
     _require_separate_chunks(processor)
     begin = np.array([processor.bos_id()] * add_bos, ID_TYPE).tobytes()
     end = np.array([processor.eos_id()] * add_eos, ID_TYPE).tobytes()
+    narrow = np.min_scalar_type(processor.get_piece_size())
     model = spark.sparkContext.broadcast(definition)
 
     texts = row_texts(docs)
@@ -68,12 +76,18 @@ def encode_pieces(
     blocks = packed.repartition(owners, "block")
     requests = blocks.mapInArrow(partial(_ask, owners), "block string, owner int, chunks binary")
     table = requests.repartitionById(owners, "owner").mapInArrow(
-        partial(_answer, model), "block string, owner int, ids binary"
+        partial(_answer, model, narrow), "block string, owner int, ids binary"
     )
+
+    def encoded(block: pa.Table, answers: pa.Table) -> pa.Table:
+        ids = pc.binary_join_element_wise(begin, _place(owners, narrow, block["marked"][0], answers), end, b"")
+        columns = {"n_tokens": pc.divide(pc.binary_length(ids), ID_TYPE.itemsize).cast(pa.int64()), "ids": ids}
+        if round_trip:
+            columns["decoded"] = _decode(SentencePieceProcessor(model_proto=model.value), ids)
+        return pa.table({"doc_id": block["doc_ids"][0].values, **columns})
+
     joined = blocks.groupBy("block").cogroup(table.groupBy("block"))
-    placed = joined.applyInArrow(lambda block, answers: _place(owners, block, answers), "doc_id long, ids binary")
-    framed = placed.withColumn("ids", F.concat(F.lit(begin), "ids", F.lit(end)))
-    return framed.select("doc_id", (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"), "ids")
+    return joined.applyInArrow(encoded, "doc_id long, n_tokens long, ids binary" + ", decoded string" * round_trip)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -82,16 +96,18 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model.value)
+        yield from map(partial(_decode, SentencePieceProcessor(model_proto=model.value)), columns)
 
-        def text_of(ids: bytes | None) -> str | None:
-            return None if ids is None else processor.decode(np.frombuffer(ids, ID_TYPE).tolist()) or ""
+    return encoded.withColumn("decoded", decode("ids"))
 
-        for column in columns:
-            for start in range(0, len(column), _ROWS_PER_DECODE):
-                yield pa.array(map(text_of, column.slice(start, _ROWS_PER_DECODE).to_pylist()), pa.string())
 
-    return encoded.withColumn("decoded", decode("ids"))
+def _decode(processor: SentencePieceProcessor, packed: pa.Array) -> pa.Array:
+    def text_of(ids: pa.BinaryScalar) -> bytes | None:
+        if not ids.is_valid:
+            return None
+        return (processor.decode(np.frombuffer(ids.as_py(), ID_TYPE).tolist()) or "").encode()
+
+    return pa.array(map(text_of, packed), pa.string(), size=len(packed))
 
 
 def _require_separate_chunks(processor: SentencePieceProcessor) -> None:
@@ -101,23 +117,26 @@ def _require_separate_chunks(processor: SentencePieceProcessor) -> None:
 
 
 def _compress(strings: pa.Array) -> bytes:
+    """The strings' number, lengths and bytes. The lengths go byte plane by byte plane, as most planes are zero."""
     data, bounds = flat_bytes(strings)
-    header = np.concatenate([[len(strings)], np.diff(bounds)]).astype("<u4")
-    return zstandard.compress(header.tobytes() + data.tobytes())
+    planes = np.diff(bounds).astype("<u4").view(np.uint8).reshape(-1, 4).T
+    stream = zstandard.ZstdCompressor(_COMPRESSION_LEVEL).compressobj(4 + planes.size + data.size)
+    header = stream.compress(len(strings).to_bytes(4) + planes.tobytes())
+    return header + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) + stream.compress(data) + stream.flush()
 
 
 def _expand(compressed: pa.Scalar) -> pa.Array:
-    raw = zstandard.decompress(compressed.as_py())
-    lengths = np.frombuffer(raw, "<u4", int.from_bytes(raw[:4], "little"), 4)
-    return byte_strings(np.frombuffer(raw, np.uint8)[4 + lengths.nbytes :], bounds_of(lengths))
+    raw = np.frombuffer(zstandard.decompress(compressed.as_py()), np.uint8)
+    planes, data = np.split(raw[4:], [4 * int.from_bytes(raw[:4])])
+    return byte_strings(data, bounds_of(planes.reshape(4, -1).T.flatten().view("<u4")))
 
 
 def _pack_blocks(model: Broadcast, block_bytes: int, batches: Batches) -> Batches:
-    """Blocks of texts as the model normalises and marks them, each named by its content."""
+    """Blocks of texts as the model normalises and marks them, each named by its place and content."""
     processor = SentencePieceProcessor(model_proto=model.value)
-    for batch in text_slices(batches, block_bytes):
+    for number, batch in enumerate(text_slices(batches, block_bytes)):
         marked = _compress(pa.array(map(processor.normalize, batch["text"].to_pylist()), pa.large_string()))
-        name = xxhash.xxh3_128_hexdigest(batch["doc_id"].fill_null(0).to_numpy().tobytes() + marked)
+        name = f"{TaskContext.get().partitionId()}-{number}-{xxhash.xxh3_64_hexdigest(marked)}"
         doc_ids = pa.ListArray.from_arrays([0, batch.num_rows], batch["doc_id"])
         yield pa.record_batch({"block": [name], "doc_ids": doc_ids, "marked": [marked]})
 
@@ -132,9 +151,10 @@ def _chunks(marked: pa.Scalar) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _owners_of(chunks: pa.Array, owners: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which chunks are asked for and answered, and their owners in that order."""
+    """The order in which chunks are asked for and answered, and their owners. Sorted chunks compress better."""
     owner = (hash_strings(chunks) % np.uint64(owners)).astype(np.min_scalar_type(owners))
-    order = np.argsort(owner, kind="stable")
+    alphabetical = pc.sort_indices(chunks).to_numpy()
+    order = alphabetical[np.argsort(owner[alphabetical], kind="stable")]
     return order, owner[order].astype(np.int32)
 
 
@@ -149,7 +169,7 @@ def _ask(owners: int, blocks: Batches) -> Batches:
             yield pa.record_batch({"block": pa.repeat(name, len(asked)), "owner": asked, "chunks": lists})
 
 
-def _answer(model: Broadcast, batches: Batches) -> Batches:
+def _answer(model: Broadcast, narrow: np.dtype, batches: Batches) -> Batches:
     """Segment each distinct chunk that this task owns, and answer every request in its own order."""
     held = [batch for batch in batches if batch.num_rows]
     if not held:
@@ -157,13 +177,13 @@ def _answer(model: Broadcast, batches: Batches) -> Batches:
     requests = pa.concat_batches(held)
     lists = [_expand(chunks) for chunks in requests["chunks"]]
     coded = pa.concat_arrays(lists).dictionary_encode()
-    table = _segment(SentencePieceProcessor(model_proto=model.value), coded.dictionary)
+    table = _segment(SentencePieceProcessor(model_proto=model.value), narrow, coded.dictionary)
     per_request = np.split(coded.indices.to_numpy(), np.cumsum([len(chunks) for chunks in lists[:-1]], dtype=np.int64))
     answers = [_compress(table.take(codes)) for codes in per_request]
     yield pa.record_batch({"block": requests["block"], "owner": requests["owner"], "ids": answers})
 
 
-def _segment(processor: SentencePieceProcessor, chunks: pa.Array) -> pa.Array:
+def _segment(processor: SentencePieceProcessor, narrow: np.dtype, chunks: pa.Array) -> pa.Array:
     """The packed ids of each chunk. The library puts the first marker back, except before an empty text."""
     lone_marker = [processor.piece_to_id(MARKER)]
     ids, lengths = [], []
@@ -171,16 +191,16 @@ def _segment(processor: SentencePieceProcessor, chunks: pa.Array) -> pa.Array:
         found = processor.encode(chunk[1:]) or lone_marker
         ids += found
         lengths.append(len(found))
-    return byte_strings(np.array(ids, ID_TYPE).view(np.uint8), bounds_of(lengths) * ID_TYPE.itemsize)
+    return byte_strings(np.array(ids, narrow).view(np.uint8), bounds_of(lengths) * narrow.itemsize)
 
 
-def _place(owners: int, copies: pa.Table, answers: pa.Table) -> pa.Table:
-    """Put the answered ids at the positions of a block's chunks. Repeated rows can give a block twice."""
-    chunks, codes, bounds = _chunks(copies["marked"][0])
+def _place(owners: int, narrow: np.dtype, marked: pa.Scalar, answers: pa.Table) -> pa.Array:
+    """The packed ids of a block's texts: the answers, put at the positions of their chunks."""
+    chunks, codes, bounds = _chunks(marked)
     by_owner = dict(zip(answers["owner"].to_pylist(), answers["ids"]))
     parts = [_expand(by_owner[owner]) for owner in sorted(by_owner)]
     table = pa.chunked_array(parts, pa.large_binary()).combine_chunks()
     order, _ = _owners_of(chunks, owners)
     data, edges = flat_bytes(table.take(np.argsort(order)[codes]))
-    ids = byte_strings(data, edges[bounds]).cast(pa.binary())
-    return pa.concat_tables(pa.table({"doc_id": doc_ids.values, "ids": ids}) for doc_ids in copies["doc_ids"])
+    ids = data.view(narrow).astype(ID_TYPE)
+    return byte_strings(ids.view(np.uint8), edges[bounds] // narrow.itemsize * ID_TYPE.itemsize).cast(pa.binary())

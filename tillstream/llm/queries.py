@@ -8,7 +8,7 @@ from tillstream.llm.decontamination import find_contamination
 from tillstream.llm.jaccard_join import near_duplicate_groups
 from tillstream.llm.licenses import scan_licenses
 from tillstream.llm.line_dedup import dedup_lines
-from tillstream.llm.pieces import decode_pieces, encode_pieces
+from tillstream.llm.pieces import encode_pieces
 from tillstream.llm.substring_dedup import remove_repeats
 from tillstream.llm.token_counts import count_tokens
 
@@ -33,7 +33,8 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     cut = remove_repeats(read_table(spark, sf_dir, "documents"))
     n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     n_spans = F.size("spans").cast("long")
-    return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), n_spans.alias("n_spans"), _sha256("kept", "kept"))
+    counted = cut.withColumns({"n_removed": n_removed, "n_spans": n_spans})
+    return counted.select("doc_id", "n_bytes", "n_removed", "n_spans", _sha256("kept", "kept"))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,8 +49,7 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
-    encoded = encode_pieces(read_table(spark, sf_dir, "documents"), PIECE_MODEL)
-    decoded = decode_pieces(encoded, PIECE_MODEL)
+    decoded = encode_pieces(read_table(spark, sf_dir, "documents"), PIECE_MODEL, round_trip=True)
     return decoded.select("doc_id", "n_tokens", _sha256("ids", "ids"), _sha256("decoded", "decoded"))
 
 

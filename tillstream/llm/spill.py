@@ -4,17 +4,27 @@ The files are nameless, lie where Spark spills its own sorts, and vanish with th
 them outlives the task, so a task that is run again elsewhere starts afresh.
 """
 
+import math
 import os
+import struct
 import tempfile
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import IO
 
 import numpy as np
 
+from tillstream.llm.batches import run_starts
+
 _MIN_SPLITTERS = 16
-_SAMPLES_PER_SPLITTER = 32
+_SAMPLES_PER_SPLITTER = 8
+_ARRAY_OVERHEAD = 256
+# A spilled block begins with the offset of its bucket's next block, and its own size.
+_BLOCK_LINK, _BLOCK_HEADER = "<q", "<qq"
+_HEADER_BYTES = struct.calcsize(_BLOCK_HEADER)
+_NO_BLOCK = -1
 
 
 @dataclass(frozen=True)
@@ -70,60 +80,76 @@ class PriorityQueue:
     """A monotone priority queue of rows whose first value is their priority; equal ones leave as they came.
 
     Rows are distributed over buckets, whose bounds are quantiles of the `expected` priorities. A bucket
-    is either a range that fits into memory, or a single priority, which is read piece by piece.
+    is either a range that fits into memory, or a single priority, which is read piece by piece. On disk
+    it is a linked list of blocks, of which only the two ends are remembered.
     """
 
     def __init__(self, space: Workspace, expected: np.ndarray, sign: int = 1):
         count = max(len(expected) // space.block_rows, _MIN_SPLITTERS)
         picks = np.sort(np.random.default_rng(0).integers(len(expected), size=count * _SAMPLES_PER_SPLITTER))
         splitters = np.sort(sign * expected[picks].astype(np.int64))[::_SAMPLES_PER_SPLITTER]
-        self._bounds = np.union1d(np.append(splitters, -(1 << 62)), np.append(splitters + 1, 1 << 62))
-        self._buckets = [deque() for _ in self._bounds[1:]]
-        self._space, self._file, self._held_bytes = space, None, 0
+        bounds = np.sort(np.concatenate([splitters, splitters + 1, [-(1 << 62), 1 << 62]]))
+        self._bounds = bounds[run_starts(bounds)]
+        self._first_block, self._last_block = np.full((2, len(self._bounds)), _NO_BLOCK)
+        self._held: dict[int, deque[np.ndarray]] = defaultdict(deque)
+        self._space, self._file, self._row_type, self._held_bytes = space, None, None, 0
 
     def push(self, rows: np.ndarray) -> None:
         """Add rows that are sorted by priority."""
         cuts = np.searchsorted(rows[:, 0], self._bounds)
-        for bucket in np.flatnonzero(np.diff(cuts)).tolist():
-            self._buckets[bucket].append(rows[cuts[bucket] : cuts[bucket + 1]].copy())
-        self._held_bytes += rows.nbytes
+        buckets = np.flatnonzero(np.diff(cuts)).tolist()
+        for bucket in buckets:
+            self._held[bucket].append(rows[cuts[bucket] : cuts[bucket + 1]].copy())
+        self._row_type = np.dtype((rows.dtype, rows.shape[1]))
+        self._held_bytes += rows.nbytes + _ARRAY_OVERHEAD * len(buckets)
         if self._held_bytes > self._space.memory_bytes:
             self._spill()
 
     def drain(self) -> Iterator[tuple[np.ndarray, int]]:
         """Remove all rows in sorted blocks. With each comes the lowest priority that may be pushed from then on."""
-        for parts, low, high in zip(self._buckets, self._bounds.tolist(), self._bounds[1:].tolist()):
-            is_range = high > low + 1
-            while parts:
-                taken, count = [], 0
-                while parts and (is_range or count < self._space.block_rows):
-                    taken.append(self._load(parts.popleft()))
-                    count += len(taken[-1])
-                rows = np.concatenate(taken)
-                yield (rows.take(stable_order(rows[:, 0]), axis=0), high) if is_range else (rows, low)
+        for bucket, (low, high) in enumerate(pairwise(self._bounds)):
+            if high == low + 1:
+                while parts := self._take(bucket, self._space.block_rows):
+                    yield np.concatenate(parts), low
+            elif parts := self._take(bucket, math.inf):
+                rows = np.concatenate(parts)
+                yield rows.take(stable_order(rows[:, 0]), axis=0), high
         if self._file:
             self._file.close()
 
+    def _take(self, bucket: int, wanted: float) -> list[np.ndarray]:
+        """Remove a bucket's oldest parts, until they have the wanted number of rows or it is empty."""
+        parts, held = [], self._held.pop(bucket, None)
+        while wanted > 0 and (held or self._first_block[bucket] != _NO_BLOCK):
+            if self._first_block[bucket] == _NO_BLOCK:
+                parts.append(held.popleft())
+                self._held_bytes -= parts[-1].nbytes + _ARRAY_OVERHEAD
+            else:
+                parts.append(self._read_block(bucket))
+            wanted -= len(parts[-1])
+        if held:
+            self._held[bucket] = held
+        return parts
+
+    def _read_block(self, bucket: int) -> np.ndarray:
+        file, offset = self._file.fileno(), self._first_block[bucket]
+        self._first_block[bucket], size = struct.unpack(_BLOCK_HEADER, os.pread(file, _HEADER_BYTES, offset))
+        return np.frombuffer(os.pread(file, size, offset + _HEADER_BYTES), self._row_type)
+
     def _spill(self) -> None:
         self._file = self._file or self._space.file()
-        self._file.seek(0, os.SEEK_END)
-        for parts in self._buckets:
-            newest = []
-            while parts and isinstance(parts[-1], np.ndarray):
-                newest.append(parts.pop())
-            if newest:
-                rows = np.concatenate(newest[::-1])
-                for block in self._space.blocks(len(rows)):
-                    parts.append((self._file.tell(), rows[block].shape, rows.dtype))
-                    self._file.write(rows[block])
+        file, end = self._file.fileno(), os.fstat(self._file.fileno()).st_size
+        while self._held:
+            bucket, parts = self._held.popitem()
+            rows = np.concatenate(parts)
+            for block in self._space.blocks(len(rows)):
+                if self._first_block[bucket] == _NO_BLOCK:
+                    self._first_block[bucket] = end
+                else:
+                    os.pwrite(file, struct.pack(_BLOCK_LINK, end), self._last_block[bucket])
+                self._last_block[bucket] = end
+                data = struct.pack(_BLOCK_HEADER, _NO_BLOCK, rows[block].nbytes) + rows[block].tobytes()
+                if os.pwrite(file, data, end) < len(data):
+                    raise OSError("the disk took only part of a spilled block")
+                end += len(data)
         self._held_bytes = 0
-
-    def _load(self, part: np.ndarray | tuple) -> np.ndarray:
-        if isinstance(part, np.ndarray):
-            self._held_bytes -= part.nbytes
-            return part
-        offset, shape, dtype = part
-        rows = np.empty(shape, dtype)
-        self._file.seek(offset)
-        self._file.readinto(rows)
-        return rows

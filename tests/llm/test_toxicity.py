@@ -21,12 +21,12 @@ def model(session, tables):
 
 def test_features_see_through_disguises():
     lexicon = Lexicon(pa.array(["idiot", "stup*"]), np.float32([[1, 0.5]]))
-    rows = dense_features(pa.array([INSULT, "", "you a b c d e idiot"]), lexicon, np.zeros(3, int))
+    rows = dense_features(pa.array([INSULT, "", "you a b c d e idiot$$$"]), lexicon, np.zeros(3, int))
     rude, empty, distant = (dict(zip(FEATURES, row, strict=True)) for row in rows)
     assert (rude["word_strongest_1"], rude["word_strongest_2"], rude["stem_strongest_2"]) == (1, 0, 0.5)
     assert (rude["lexicon_density_0.5"], rude["obfuscation_rate"], rude["shouting_rate"]) == (0.5, 0.25, 0.25)
     assert (rude["second_person_proximity"], distant["second_person_proximity"]) == (1, 0)
-    assert not any(empty.values())
+    assert distant["word_strongest_1"] == 1 and not any(empty.values())
 
 
 def test_held_out_documents_are_judged_well_and_scores_are_calibrated(spark, data_dir):

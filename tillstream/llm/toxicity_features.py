@@ -23,6 +23,7 @@ SECOND_PERSON = (
 ).split()
 # Signs that are typed for letters to get past word filters, and those letters.
 _DISGUISES = np.frombuffer(bytes.maketrans(b"013457@$", b"oieastas"), np.uint8)
+_DECORATION = r"[@$]{3,}"
 _OBFUSCATED = r"\pL[0-9@$*#!]+\pL|^(\pL[._-]){3,}"
 _EDGE_PUNCTUATION = string.punctuation.replace("$", "").replace("@", "") + "«»¿¡“”„‘’…"
 
@@ -60,7 +61,8 @@ class Tokens:
     def __init__(self, texts: pa.Array):
         self.distinct, self.codes, self.bounds = split_words(texts)
         self.documents = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
-        data, bounds = flat_bytes(pc.utf8_trim(pc.utf8_lower(self.distinct), _EDGE_PUNCTUATION))
+        spelled = pc.replace_substring_regex(pc.utf8_lower(self.distinct), _DECORATION, "")
+        data, bounds = flat_bytes(pc.utf8_trim(spelled, _EDGE_PUNCTUATION))
         self.words = pa.LargeStringArray.from_buffers(
             len(self.distinct), pa.py_buffer(bounds), pa.py_buffer(_DISGUISES[data])
         ).cast(pa.string())

@@ -1,4 +1,4 @@
-"""From raw documents to training tokens: drop toxic texts, repeated lines, near copies and benchmark leaks, then encode.
+"""From documents to training tokens: drop toxic texts, repeated lines, near copies and benchmark leaks; encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds the tables `documents`, `labels` and `benchmark`.
 All but the last return the columns that they were given, one row per id: rows without an id are left out,
@@ -6,6 +6,8 @@ and of rows that share one the greatest text counts. Null and empty texts pass u
 and an end id, long texts are processed whole, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tillstream.llm.pieces import encode_pieces
 from tillstream.llm.queries import PIECE_MODEL, read_table, stored_toxicity_model
 from tillstream.llm.toxicity import drop_toxic
 from tillstream.llm.working import stored_result
-from tillstream.plans.scratch import materialize
+from tillstream.plans.scratch import materialize, scratch_scope
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +45,9 @@ def filter_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `n_tokens` and the packed SentencePiece `ids` of every document."""
-    return encode_pieces(docs, PIECE_MODEL)
+    """`doc_id`, `n_tokens`, the packed SentencePiece `ids`, and a digest of the text that they decode to."""
+    encoded = encode_pieces(docs, PIECE_MODEL, round_trip=True)
+    return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -67,3 +70,18 @@ def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read back."""
     return _through_stages(read_table(spark, sf_dir, "documents"), sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline in the session that `spark-submit` describes."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("tillstream corpus").getOrCreate()
+    with scratch_scope(spark):
+        run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -53,7 +53,8 @@ def test_odd_texts_and_items_equal_brute_force(spark, configure, short_items, br
 
 
 def test_clean_documents_stay_once_with_their_columns(spark):
-    docs = with_clashing_columns(documents(spark, [(1, "a leak"), (2, "b"), (2, "b"), (3, None), (None, "c")]), "n_words")
+    rows = [(1, "a leak"), (2, "b"), (2, "b"), (3, None), (None, "c")]
+    docs = with_clashing_columns(documents(spark, rows), "n_words")
     kept = drop_contaminated(docs, items_of(spark, ["LEAK"]))
     assert kept.columns == docs.columns and by_id(kept, "text") == {2: "b", 3: None}
 

@@ -6,6 +6,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from tests.builders import tally
 from tests.llm.corpora import with_clashing_columns
 from tillstream.llm.url_filter import ACTIONS, VERDICT, judge_captures, validity_intervals
 
@@ -22,7 +23,8 @@ def moment(number, seconds=0):
 
 
 def entries_of(spark, rows):
-    return spark.createDataFrame(rows, "list_name string, pattern string, action string, entry_date date, expiry_date date")
+    schema = "list_name string, pattern string, action string, entry_date date, expiry_date date"
+    return spark.createDataFrame(rows, schema)
 
 
 def captures_of(spark, rows):
@@ -60,7 +62,8 @@ def test_entries_become_intervals(spark):
         ("spam", "bad.example", "remove", None, None),
     ]
     intervals = validity_intervals(entries_of(spark, rows * 2)).select("rule", "valid_from", "valid_to")
-    assert sorted(map(tuple, intervals.collect())) == [("bad.example", day(0), day(10)), ("bad.example", day(20), day(25))]
+    expected = [("bad.example", day(0), day(10)), ("bad.example", day(20), day(25))]
+    assert sorted(map(tuple, intervals.collect())) == expected
 
 
 def test_random_lists_equal_brute_force(spark):
@@ -70,10 +73,12 @@ def test_random_lists_equal_brute_force(spark):
     for _ in range(150):
         since = chance.randrange(200)
         until = chance.choice([None, day(since + chance.randrange(60))])
-        entries.append((chance.choice("AB"), chance.choice(hosts) + chance.choice(paths), chance.choice(ACTIONS), day(since), until))
+        pattern = chance.choice(hosts) + chance.choice(paths)
+        entries.append((chance.choice("AB"), pattern, chance.choice(ACTIONS), day(since), until))
     captures = [
         (
-            f"https://{chance.choice(['', 'me:pw@'])}{chance.choice(hosts).upper()}:80{chance.choice(paths)}?to=a.example/p",
+            f"https://{chance.choice(['', 'me:pw@'])}{chance.choice(hosts).upper()}:80"
+            f"{chance.choice(paths)}?to=a.example/p",
             moment(chance.randrange(-5, 300), chance.choice([0, -1, 40_000])),
         )
         for _ in range(500)
@@ -86,9 +91,10 @@ def test_odd_captures_each_keep_their_row(spark):
     urls = [None, "", "not a url", "http://[::1]:8/", "bad.example/x", "//" + "a." * 5000 + "bad.example" + "/b" * 5000]
     captures = captures_of(spark, [*((url, moment(1)) for url in urls), ("bad.example", None)])
     captures = with_clashing_columns(captures.union(captures), "Rule", "day", "capture")
-    judged = judge_captures(captures, entries_of(spark, [("spam", "bad.example", "block", day(0), None)]).drop("expiry_date"))
+    entries = entries_of(spark, [("spam", "bad.example", "block", day(0), None)])
+    judged = judge_captures(captures, entries.drop("expiry_date"))
     assert judged.columns == ["id", "url", "fetched_at", "day", "capture", "count", "a.b", *VERDICT]
-    assert sorted((row.id, row.blocked) for row in judged.collect()) == sorted((n, n in (4, 5)) for n in [*range(7)] * 2)
+    assert tally(judged, "id", "blocked") == {(number, number in (4, 5)): 2 for number in range(7)}
 
 
 def test_empty_tables_block_nothing(spark):

@@ -9,7 +9,15 @@ by word. Only built-in functions are used.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import alphanumeric_words, ascii_lower, bind, document_texts, indices, join_by_id, without_ids
+from tillstream.llm.corpus import (
+    alphanumeric_words,
+    ascii_lower,
+    bind,
+    document_texts,
+    indices,
+    join_by_id,
+    without_ids,
+)
 from tillstream.llm.working import stored_result
 from tillstream.plans.scratch import materialize
 

@@ -45,7 +45,8 @@ class _Classifier:
 
     def predict(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """Per key: the likeliest `family`, its `probability`, and the chance and log `odds` that there is any."""
-        terms = rows.select(*keys, F.explode_outer("grams").alias("gram")).join(F.broadcast(self.weights), "gram", "left")
+        grams = rows.select(*keys, F.explode_outer("grams").alias("gram"))
+        terms = grams.join(F.broadcast(self.weights), "gram", "left")
         sums = [F.coalesce(F.sum(F.col("weights")[at]), F.lit(0.0)) + bias for at, bias in enumerate(self.intercepts)]
         scored = terms.groupBy(*keys).agg(*((sums[at] - sums[0]).alias(f"logit_{at}") for at in range(1, len(sums))))
         logits = [F.col(name) for name in scored.columns[len(keys) :]]
@@ -100,10 +101,10 @@ def scan_licenses(
 def _summarised(documents: DataFrame) -> DataFrame:
     findings = F.coalesce("findings", F.array())
     confirmed = F.filter(findings, lambda found: found.confirmed)
-    likeliest = F.array_min(F.transform(confirmed, lambda x: F.struct(-x.probability, x.paragraph, x.family.alias("is"))))
+    ranked = F.transform(confirmed, lambda found: F.struct(-found.probability, found.paragraph, found.alias("found")))
     return documents.select(
         "doc_id",
-        F.coalesce(likeliest["is"], F.lit(UNKNOWN)).alias("license"),
+        F.coalesce(F.array_min(ranked).found.family, F.lit(UNKNOWN)).alias("license"),
         F.sort_array(F.array_distinct(confirmed["family"])).alias("families"),
         findings.alias("findings"),
     )
@@ -111,7 +112,8 @@ def _summarised(documents: DataFrame) -> DataFrame:
 
 def _constant_table(spark: SparkSession, rows: Iterable[dict], columns: str) -> DataFrame:
     """A small table as a literal of the plan, so that reading it starts no Python worker."""
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>")))
+    literal = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(literal))
 
 
 def _wordings(spark: SparkSession, texts: Iterable[tuple[str, str]]) -> DataFrame:
@@ -126,7 +128,8 @@ def _grams() -> Column:
     words = F.transform(alphanumeric_words(spelled, _TYPOGRAPHIC), lambda word: F.xxhash64(word))
 
     def with_pairs(hashes: Column) -> Column:
-        return F.concat(hashes, F.transform(indices(F.size(hashes) - 1), lambda at: F.xxhash64(hashes[at], hashes[at + 1])))
+        pairs = F.transform(indices(F.size(hashes) - 1), lambda at: F.xxhash64(hashes[at], hashes[at + 1]))
+        return F.concat(hashes, pairs)
 
     return bind(words, with_pairs).alias("grams")
 
@@ -138,7 +141,8 @@ def _similarity(templates: Column) -> Column:
 
 def _examples(statements: DataFrame, templates: DataFrame, paragraphs: DataFrame, background_rows: int) -> DataFrame:
     """`example`, `family` and `grams`: altered statements, and corpus paragraphs that resemble no template."""
-    sample = paragraphs.select(F.xxhash64(*_PARAGRAPH).alias("example"), "grams").orderBy("example").limit(background_rows)
+    hashed = paragraphs.select(F.xxhash64(*_PARAGRAPH).alias("example"), "grams")
+    sample = hashed.orderBy("example").limit(background_rows)
     with_templates = sample.withColumn("templates", templates.agg(F.collect_list("grams")).scalar())
     compared = materialize(with_templates, "background").where(_similarity(F.col("templates")) < 0.6)
     background = compared.select("example", F.lit(UNKNOWN).alias("family"), "grams")

@@ -8,7 +8,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import Batches
@@ -20,7 +20,7 @@ from tillstream.llm.bit_slices import (
     weighted_sums,
     with_complements,
 )
-from tillstream.llm.corpus import one_row_per_id
+from tillstream.llm.corpus import indices, one_row_per_id
 from tillstream.llm.working import stored_result
 
 _INDEX = "first_id long, vec_ids array<long>, floors array<long>, slices binary"
@@ -39,7 +39,8 @@ def quantise(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-    usable = one_row_per_id(vectors.select("vec_id", "embedding"), "vec_id", "embedding").where(squared_length < 2.0**63)
+    distinct = one_row_per_id(vectors.select("vec_id", "embedding"), "vec_id", "embedding")
+    usable = distinct.where(squared_length < 2.0**63)
     return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("components"))
 
 
@@ -68,19 +69,19 @@ def search(index: DataFrame, queries: DataFrame, k: int, skip_own: bool = True,
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    lanes = max(math.ceil(index.count() / _BLOCKS_PER_TASK), 1)
-    groups = max(math.ceil(queries.count() / query_rows), 1)
+    grid = {"lane": index.count() / _BLOCKS_PER_TASK, "group": queries.count() / query_rows}
+    sizes = {axis: F.lit(max(math.ceil(size), 1)) for axis, size in grid.items()}
 
-    def dealt(rows: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]):
-        placed = rows.withColumn(own[0], F.pmod(F.xxhash64(key), F.lit(own[1])).cast("int"))
-        return placed.withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1)))).groupBy("lane", "group")
+    def dealt(rows: DataFrame, key: str, split_by: str, copied_to: str) -> GroupedData:
+        placed = rows.withColumn(split_by, F.pmod(F.xxhash64(key), sizes[split_by]).cast("int"))
+        return placed.withColumn(copied_to, F.explode(indices(sizes[copied_to]))).groupBy(*grid)
 
     def best(blocks: pa.Table, asked: pa.Table) -> pa.Table:
         found = [batch for block in blocks.to_batches(1) for batch in _search_block(block, asked, k, skip_own)]
         return pa.Table.from_batches(found, _MATCHES)
 
-    index_side = dealt(index, "first_id", ("lane", lanes), ("group", groups))
-    query_side = dealt(queries, "vec_id", ("group", groups), ("lane", lanes))
+    index_side = dealt(index, "first_id", split_by="lane", copied_to="group")
+    query_side = dealt(queries, "vec_id", split_by="group", copied_to="lane")
     matches = index_side.cogroup(query_side).applyInArrow(best, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

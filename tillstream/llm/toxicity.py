@@ -28,6 +28,8 @@ _CALIBRATION_FOLD = 0
 # A term's weight rests on a lower confidence bound of its toxic share, this many deviations down.
 _DEVIATIONS = 2.5
 _LEAST_WEIGHT = 0.1
+# With the number of terms, this bounds the size of the lexicon; a longer word is known by its stems.
+_LONGEST_TERM = 64
 _TRAINING_ROWS_PER_TASK = 10_000
 # Isotonic regression gives many texts one value; this share of the raw score keeps them in order.
 _TIE_BREAK = 1e-4
@@ -53,7 +55,8 @@ class ToxicityModel:
             return texts.select("doc_id", F.lit(self.prior).alias("score"))
         featured = _with_features(texts.withColumn("fold", F.lit(0)), self.lexicon)
         calibrated = self.calibration.transform(_with_raw_score(featured, self.trees))
-        return calibrated.select("doc_id", ((1 - _TIE_BREAK) * F.col("score") + _TIE_BREAK * F.col("raw")).alias("score"))
+        score = (1 - _TIE_BREAK) * F.col("score") + _TIE_BREAK * F.col("raw")
+        return calibrated.select("doc_id", score.alias("score"))
 
 
 def train_toxicity(
@@ -115,7 +118,8 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> pa.Array:
             counts = np.bincount(tokens.uses(coded.indices.to_numpy())[1], minlength=len(coded.dictionary))
             yield pa.record_batch({"term": coded.dictionary, "texts": counts})
 
-    uses = examples.where("label = 1").mapInArrow(used, "term string, texts long").where(F.length("term").between(1, 64))
+    counted = examples.where("label = 1").mapInArrow(used, "term string, texts long")
+    uses = counted.where(F.length("term").between(1, _LONGEST_TERM))
     totals = uses.groupBy("term").agg(F.sum("texts").alias("texts")).where("texts > 1")
     learned = totals.orderBy(F.desc("texts"), "term").limit(max_terms).toArrow()["term"]
     return pa.chunked_array([pa.array(SEED_LEXICON), *learned.chunks]).unique()
@@ -185,4 +189,5 @@ def _with_raw_score(featured: DataFrame, trees: GBTClassificationModel) -> DataF
 def _calibrate(held_back: DataFrame) -> IsotonicRegressionModel:
     """Fit label to raw score. Two more points pin the ends, so that a small fold still spans 0 to 1."""
     ends = held_back.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), F.col("id").cast("int"))
-    return IsotonicRegression(featuresCol="raw", predictionCol="score").fit(held_back.select("raw", "label").union(ends))
+    points = held_back.select("raw", "label").union(ends)
+    return IsotonicRegression(featuresCol="raw", predictionCol="score").fit(points)

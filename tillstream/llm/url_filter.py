@@ -75,7 +75,7 @@ def _verdicts(fetches: DataFrame, entries: DataFrame) -> DataFrame:
     intervals = materialize(validity_intervals(entries), "intervals")
     distinct = materialize(fetches.dropna().distinct(), "fetches")
     most_labels, most_segments = (size or 0 for size in intervals.agg(F.max("n_labels"), F.max("n_segments")).first())
-    periods = distinct.agg(F.collect_set(_period("day"))).first()[0]
+    periods = F.lit(distinct.agg(F.collect_set(_period("day"))).first()[0]).cast("array<long>")
 
     def rules_of_host(count: Column) -> Column:
         host = F.slice("labels", -count - 1, count + 1)
@@ -83,8 +83,9 @@ def _verdicts(fetches: DataFrame, entries: DataFrame) -> DataFrame:
         return F.transform(depths, lambda depth: _rule(host, F.slice("segments", 1, depth)))
 
     rules = F.flatten(F.transform(indices(F.least(F.size("labels"), F.lit(most_labels))), rules_of_host))
-    probes = _with_parts(distinct, "url").select("url", "day", _period("day").alias("period"), F.explode(rules).alias("rule"))
-    touched = F.filter(F.lit(periods).cast("array<long>"), lambda at: at.between(_period("valid_from"), _period("valid_to")))
+    dated = _with_parts(distinct, "url").withColumn("period", _period("day"))
+    probes = dated.select("url", "day", "period", F.explode(rules).alias("rule"))
+    touched = F.filter(periods, lambda period: period.between(_period("valid_from"), _period("valid_to")))
     met = probes.join(intervals.withColumn("period", F.explode(touched)).hint("merge"), ["rule", "period"])
     active = met.where("valid_from <= day AND day < valid_to").withColumn("blocked", F.col("action") == "block")
     deciding = active.groupBy("url", "day").agg(F.max(F.struct("n_labels", "n_segments", *VERDICT)).alias("deciding"))
@@ -103,7 +104,8 @@ def _period(day: str) -> Column:
 def _with_parts(rows: DataFrame, url: str) -> DataFrame:
     """Add the `labels` of the host and the `segments` of the path."""
     labels = F.array_remove(F.split(F.lower(F.regexp_extract(url, _URL, 1)), r"\."), "")
-    return rows.withColumns({"labels": labels, "segments": F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")})
+    segments = F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
+    return rows.withColumns({"labels": labels, "segments": segments})
 
 
 def _rule(labels: Column, segments: Column) -> Column:

@@ -129,7 +129,8 @@ def _shared_postings(texts: DataFrame, partitions: int, measure: _Measure) -> Da
             yield shared.select(list(_POSTING))
 
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _POSTING.items())
-    sent = texts.mapInArrow(send, f"target int, {arrays}, is_shared array<boolean>")
+    # Sorted rows send each posting the same way when a lost task is run again.
+    sent = texts.sortWithinPartitions("doc_id").mapInArrow(send, f"target int, {arrays}, is_shared array<boolean>")
     return sent.repartitionById(partitions, "target").mapInArrow(receive, ", ".join(map(" ".join, _POSTING.items())))
 
 

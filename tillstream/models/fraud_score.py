@@ -32,12 +32,13 @@ def _categories() -> Column:
     return F.transform(transaction_traits(), lambda entry: F.concat_ws("=", entry.trait, entry.value))
 
 
-def train_fraud_model(transactions: DataFrame, model_path: str, least_rows: int = 2) -> None:
+def train_fraud_model(transactions: DataFrame, model_path: str, least_share: float = 1e-5) -> None:
     """Learn from the rows flagged as fraud or legitimate, and save the model at the path.
 
     Rows with equal traits are merged into one weighted example, so the optimiser's passes cost
-    what the different combinations cost and not what the table does. Every value that `least_rows`
-    transactions have gets a weight of its own; any other, like an unseen one, gets none.
+    what the different combinations cost and not what the table does. Every value that recurs, and in
+    at least `least_share` of the rows, gets a weight of its own; any other, like an unseen one, gets
+    none. The model's size thus does not depend on the table's.
     """
     spark = transactions.sparkSession
     label = (F.col("is_fraud") == FRAUD).cast("double")
@@ -46,6 +47,7 @@ def train_fraud_model(transactions: DataFrame, model_path: str, least_rows: int
     blanks = spark.range(0, 2, 1, 1).select(F.array(), "id")
     weighted = materialize(examples.union(blanks).groupBy("categories", "label").count(), "examples")
 
+    least_rows = max(2, least_share * weighted.agg(F.sum("count")).first()[0])
     uses = weighted.select(F.explode("categories").alias("category"), "count").groupBy("category")
     supported = uses.agg(F.sum("count").alias("rows")).where(F.col("rows") >= least_rows)
     vocabulary = sorted(row.category for row in supported.collect()) or [""]

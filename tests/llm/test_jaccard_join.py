@@ -7,17 +7,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts, with_clashing_columns
-from tillstream.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from tillstream.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tillstream.llm.parity import block_keys, folded_sketches
 from tillstream.llm.queries import near_duplicates
 
 
+def shingles_of(text, width=5):
+    words = (text or "").encode().lower().split()
+    return {b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
 def brute_force(texts, width=5, percent=80):
     """Per id: the number of shingles and the lowest id of its component, from all pairs."""
-    sets = {}
-    for doc_id, text in texts.items():
-        words = (text or "").encode().lower().split()
-        sets[doc_id] = {b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+    sets = {doc_id: shingles_of(text, width) for doc_id, text in texts.items()}
     component = {doc_id: doc_id for doc_id in sets}
     for (first, a), (second, b) in combinations(sets.items(), 2):
         if a and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
@@ -64,6 +66,15 @@ def test_odd_texts_and_mixed_families_equal_brute_force(spark, width, percent, t
     assert by_id(found, "n_shingles", "component_id") == brute_force(dict(enumerate(texts)), width, percent)
 
 
+def test_every_link_between_different_texts_is_listed_and_copies_only_once(spark):
+    distinct = list(dict.fromkeys([*ODD_TEXTS, *(edited(prose("family", 150), seed % 5, seed) for seed in range(50))]))
+    sets = list(enumerate(map(shingles_of, distinct)))
+    pairs = [(second, first, len(a & b) / len(a | b)) for (first, a), (second, b) in combinations(sets, 2) if a]
+    copies = [(number + times * len(distinct), number, 1.0) for number, a in sets if a for times in (1, 2)]
+    found = similar_pairs(documents(spark, distinct * 3), tile_docs=8)
+    assert sorted(map(tuple, found.collect())) == sorted(pair for pair in pairs + copies if pair[2] >= 0.8)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(7, "a b c"), (7, "a b c"), (-3, "A  b c"), (None, "d"), (2**62, None), (4, None)]
     docs = with_clashing_columns(documents(spark, rows), "component_id").select("count", "text", "doc_id", "`a.b`")

@@ -5,13 +5,13 @@
 2. Documents that share such a block form a candidate group, which is cut into tiles of bounded size.
 3. In a tile, sketch distances rule out most pairs and the rest are verified on their shingle sets.
 
-Pairs are never listed. Overlapping tiles connect a family of copies in work linear in its size, and only
+Grouping lists no pairs. Overlapping tiles connect a family of copies in work linear in its size, and only
 the documents that then remain outside their group's largest component meet all its other members.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -19,10 +19,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.llm.batches import Batches, bounds_of, text_slices
-from tillstream.llm.corpus import document_texts, indices, join_by_id, without_ids
-from tillstream.llm.parity import block_keys, merge_similar, shingle_sets
+from tillstream.llm.corpus import document_texts, fingerprint, indices, join_by_id, without_ids
+from tillstream.llm.parity import Tile, block_keys, shingle_sets
 from tillstream.llm.working import partition_count, stored_result
 from tillstream.operators.components import connected_components
 from tillstream.plans.scratch import materialize
@@ -31,6 +32,9 @@ from tillstream.plans.shaping import join_lookup
 _POSTING = {"key": "long", "doc_id": "long", "band": "byte", "spare": "int"}
 _SHINGLES_PER_PARTITION = 2_000_000
 _SHINGLES_PER_TILE_SIDE = 500_000
+_ROWS_PER_BATCH = 10_000
+
+_Report = Callable[[Tile, Sequence[int], Sequence[int]], Iterable[tuple]]
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,10 @@ class _Measure:
     width: int
     percent: int
 
+    def __post_init__(self):
+        if self.width < 1 or not 1 <= self.percent <= 100:
+            raise ValueError("a shingle needs a word, and the similarity must be from 1 to 100 percent")
+
 
 @stored_result
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, tile_docs: int = 256) -> DataFrame:
@@ -51,8 +59,6 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ti
     without an id are left out, and of rows that share one the greatest text counts. An empty table
     gives no rows. Other columns are ignored.
     """
-    if width < 1 or not 1 <= percent <= 100:
-        raise ValueError("a shingle needs a word, and the similarity must be from 1 to 100 percent")
     measure = _Measure(width, percent)
     texts = document_texts(docs)
     sizes = materialize(_set_sizes(texts, width), "sizes")
@@ -63,11 +69,32 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ti
     for tiling in (_overlapping_tiles, _outsider_tiles):
         labelled = materialize(members.join(labels, "doc_id"), "members")
         tiles = materialize(tiling(labelled, tile_docs), "tiles")
-        if shingles := tiles.agg(F.sum("n_shingles")).first()[0]:
-            labels = _relabel(labels, _verified_links(tiles, candidates, shingles, measure))
+        if not tiles.isEmpty():
+            labels = _relabel(labels, _verified(tiles, candidates, measure, _spanning_edges, "a long, b long"))
     return labels.select("doc_id", "n_shingles", "component_id")
 
 
+@stored_result
+def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 80, tile_docs: int = 256) -> DataFrame:
+    """The links behind `near_duplicate_groups`, under its rules: `doc_id`, the lower `other_id`, and `similarity`.
+
+    An exact copy is paired only with the first document that has its text, and every link between
+    different texts is listed for those first documents. A family of near copies has quadratically many.
+    """
+    measure = _Measure(width, percent)
+    texts = document_texts(docs).where(F.col("text").rlike(r"\S"))
+    hashed = materialize(texts.select("doc_id", *fingerprint(F.col("text"))), "hashes")
+    keys = hashed.columns[1:]
+    classes = join_lookup(hashed, hashed.groupBy(*keys).agg(F.min("doc_id").alias("other_id")), keys).drop(*keys)
+    distinct = materialize(join_by_id(texts, classes.where("doc_id = other_id"), "left_semi"), "distinct")
+
+    sizes = materialize(_set_sizes(distinct, width), "sizes")
+    members = materialize(_candidate_groups(distinct, sizes, measure).join(sizes, "doc_id"), "members")
+    tiles = materialize(_complete_tiles(members, tile_docs), "tiles")
+    links = _verified(tiles, distinct, measure, _pairs, "doc_id long, other_id long, similarity double")
+    return links.distinct().union(classes.where("doc_id <> other_id").withColumn("similarity", F.lit(1.0)))
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The first document of each of the `near_duplicate_groups`, with all its columns."""
     return without_ids(docs, near_duplicate_groups(docs, width, percent).where("component_id <> doc_id"))
@@ -82,6 +109,10 @@ def _set_sizes(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(sizes, "doc_id long, n_shingles long")
 
 
+def _partitions_for(sized: DataFrame) -> int:
+    return partition_count(sized.sparkSession, sized.agg(F.sum("n_shingles")).first()[0], _SHINGLES_PER_PARTITION)
+
+
 def _postings(batch: pa.RecordBatch, measure: _Measure) -> pa.RecordBatch | None:
     """One row for each block key of each document."""
     documents = zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], measure.width))
@@ -137,8 +168,7 @@ def _shared_postings(texts: DataFrame, partitions: int, measure: _Measure) -> Da
 @stored_result
 def _candidate_groups(texts: DataFrame, sizes: DataFrame, measure: _Measure) -> DataFrame:
     """`group` and `doc_id`, such that both documents of every similar pair are in some group."""
-    partitions = partition_count(texts.sparkSession, sizes.agg(F.sum("n_shingles")).first()[0], _SHINGLES_PER_PARTITION)
-    shared = materialize(_shared_postings(texts, partitions, measure), "postings")
+    shared = materialize(_shared_postings(texts, _partitions_for(sizes), measure), "postings")
     commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("count"), "key")
     counted = join_lookup(shared, shared.groupBy("key").count(), ["key"])
     ranked = counted.withColumn("rank", F.row_number().over(commonest_first))
@@ -189,26 +219,46 @@ def _outsider_tiles(members: DataFrame, tile_docs: int) -> DataFrame:
     return by_row.union(_placed(open_groups, indices(F.col("outsider_parts")), F.array(_part("parts")))).distinct()
 
 
-def _verified_links(tiles: DataFrame, texts: DataFrame, shingles: int, measure: _Measure) -> DataFrame:
-    """Edges `a`-`b` that span the components which similar documents of a tile join."""
+def _complete_tiles(members: DataFrame, tile_docs: int) -> DataFrame:
+    """A tile for every two parts of a group, with labels that let each pair of members meet in only one."""
+    groups = members.groupBy("group").agg(_part_count(tile_docs).alias("parts"))
+    own, other = _part("parts"), F.col("other_part")
+    grid = join_lookup(members, groups, ["group"]).withColumn("other_part", F.explode(indices(F.col("parts"))))
+    tile = F.xxhash64("group", F.least(own, other), F.greatest(own, other)).alias("tile")
+    label = F.when(own == other, F.col("doc_id")).otherwise(own).alias("component_id")
+    return grid.select(tile, "doc_id", label, "n_shingles")
+
+
+def _verified(tiles: DataFrame, texts: DataFrame, measure: _Measure, report: _Report, schema: str) -> DataFrame:
+    """The rows that `report(tile, doc_ids, labels)` makes of each tile."""
+    names = StructType.fromDDL(schema).names
 
-    def documents(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
+    def documents(batches: Batches) -> Iterator[tuple]:
         for batch in text_slices(batches):
-            sets = shingle_sets(batch["text"], measure.width)
-            yield from zip(batch["tile"].to_pylist(), batch["component_id"].to_pylist(), sets)
+            keys = (batch[name].to_pylist() for name in ("tile", "doc_id", "component_id"))
+            yield from zip(*keys, shingle_sets(batch["text"], measure.width))
+
+    def findings(batches: Batches) -> Iterator[tuple]:
+        for _, members in groupby(documents(batches), itemgetter(0)):
+            _, doc_ids, labels, sets = zip(*members)
+            yield from report(Tile(sets, labels, measure.percent), doc_ids, labels)
 
     def verify(batches: Batches) -> Batches:
-        edges = set()
-        for _, tile in groupby(documents(batches), itemgetter(0)):
-            _, before, sets = zip(*tile)
-            after = merge_similar(sets, np.array(before), measure.percent).tolist()
-            edges.update(edge for edge in zip(before, after) if edge[0] != edge[1])
-        if edges:
-            yield pa.record_batch(list(zip(*edges)), names=["a", "b"])
-
-    partitions = partition_count(tiles.sparkSession, shingles, _SHINGLES_PER_PARTITION)
+        for rows in batched(findings(batches), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows)), names=names)
+
+    partitions = _partitions_for(tiles)
     in_tiles = join_by_id(texts, tiles).repartition(partitions, "tile").sortWithinPartitions("tile", "doc_id")
-    return materialize(in_tiles.mapInArrow(verify, "a long, b long"), "links")
+    return materialize(in_tiles.mapInArrow(verify, schema), "verified")
+
+
+def _spanning_edges(tile: Tile, doc_ids: Sequence[int], labels: Sequence[int]) -> Iterable[tuple]:
+    """An edge from each component that the tile joins to a lower one."""
+    return {(before, after) for before, after in zip(labels, tile.merged_labels()) if before != after}
+
+
+def _pairs(tile: Tile, doc_ids: Sequence[int], labels: Sequence[int]) -> Iterable[tuple]:
+    return ((doc_ids[own], doc_ids[other], similarity) for other, own, similarity in tile.similar_pairs())
 
 
 def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:

@@ -77,24 +77,43 @@ def folded_sketches(sets: Sequence[np.ndarray]) -> np.ndarray:
     return sketches.reshape(len(sets), words)
 
 
-def merge_similar(sets: Sequence[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray:
-    """The labels after similar sets have passed on the lowest of theirs.
+class Tile:
+    """Shingle sets that are compared in one task. Sets that share a label are never compared with each other."""
 
-    Sets that already share a label are not compared, and only those whose sketches are close enough
-    are intersected.
-    """
-    labels = labels.copy()
-    sizes = np.array([len(shingles) for shingles in sets])
-    sketches = folded_sketches(sets)
-    for own in range(1, len(sets)):
+    def __init__(self, sets: Sequence[np.ndarray], labels: Sequence[int], percent: int):
+        self._sets, self._labels, self._percent = sets, np.array(labels), percent
+        self._sizes = np.array([len(shingles) for shingles in sets])
+        self._sketches = folded_sketches(sets)
+
+    def similar_pairs(self) -> Iterator[tuple[int, int, float]]:
+        """The numbers of every two similar sets, the lower first, and their similarity."""
+        for own in range(len(self._sets)):
+            for other in self._close_before(own, self._labels):
+                if similarity := self._similarity(own, other):
+                    yield other, own, similarity
+
+    def merged_labels(self) -> list[int]:
+        """The labels after similar sets have passed on the lowest of theirs."""
+        labels = self._labels.copy()
+        for own in range(1, len(self._sets)):
+            close = self._close_before(own, labels)
+            while len(close):
+                other, close = close[0], close[1:]
+                if self._similarity(own, other):
+                    low, high = sorted((labels[own], labels[other]))
+                    labels[labels == high] = low
+                    close = close[labels[close] != low]
+        return labels.tolist()
+
+    def _close_before(self, own: int, labels: np.ndarray) -> np.ndarray:
+        """The earlier sets with another label that their sketch's distance does not rule out."""
         others = np.flatnonzero(labels[:own] != labels[own])
-        distances = np.bitwise_count(sketches[others] ^ sketches[own]).sum(axis=1, dtype=np.int64)
-        close = others[distances * (100 + percent) <= (sizes[others] + sizes[own]) * (100 - percent)]
-        while len(close):
-            other, close = close[0], close[1:]
-            common = len(np.intersect1d(sets[own], sets[other], assume_unique=True))
-            if 100 * common >= percent * (sizes[own] + sizes[other] - common):
-                low, high = sorted((labels[own], labels[other]))
-                labels[labels == high] = low
-                close = close[labels[close] != low]
-    return labels
+        distances = np.bitwise_count(self._sketches[others] ^ self._sketches[own]).sum(axis=1, dtype=np.int64)
+        total_sizes = self._sizes[others] + self._sizes[own]
+        return others[distances * (100 + self._percent) <= total_sizes * (100 - self._percent)]
+
+    def _similarity(self, first: int, second: int) -> float:
+        """The exact Jaccard similarity, or 0 if it is below the threshold."""
+        common = len(np.intersect1d(self._sets[first], self._sets[second], assume_unique=True))
+        union = self._sizes[first] + self._sizes[second] - common
+        return common / union if 100 * common >= self._percent * union else 0.0

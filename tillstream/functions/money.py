@@ -17,6 +17,7 @@ MONEY_TOTAL = "decimal(28,2)"
 
 _NUMBER = r"^\s*[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 _NUMBER_PARTS = r"^\s*[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?"
+_FITS_A_DECIMAL = r"^[+-]?[0-9]{1,10}(?:\.[0-9]{0,6})?\z"
 _ZEROS = "0" * 40
 _DOLLARS = r"(?:[0-9]{1,9}|[0-9]{1,3}(?:,[0-9]{3}){1,2})\.[0-9]{2}"
 _PLAIN_CHARGE = r"^\$[0-9]{1,9}\.[0-9]{2}\z"
@@ -63,7 +64,13 @@ def exact_report_amount(amount: Column, rate: float = DEFAULT_RATE) -> Column:
 
 
 def _whole_product(number: Column, factor: int) -> Column:
-    """The whole part of a number's absolute value times the factor, by long multiplication; null if too large."""
+    """The whole part of a number's absolute value times the factor; null if it is too large."""
+    in_decimals = F.floor(F.abs(number.try_cast("decimal(16,6)")) * factor)
+    return F.when(number.rlike(_FITS_A_DECIMAL), in_decimals).otherwise(_long_multiplication(number, factor))
+
+
+def _long_multiplication(number: Column, factor: int) -> Column:
+    """`_whole_product` digit by digit, for numbers of any length."""
     whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in (1, 2, 3))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
     places = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))

@@ -8,7 +8,9 @@ segments are suffix-sorted on disk (see `induced_sort`), and neighbours in that
 window are repeats.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import Batches, bounds_of, flat_bytes, run_starts, scramble, text_slices
-from tillstream.llm.corpus import bind, document_texts, indices
+from tillstream.llm.corpus import bind, document_texts, join_by_id
 from tillstream.llm.induced_sort import PADDING, SuffixSorter
 from tillstream.llm.spill import Workspace
 from tillstream.llm.working import partition_count, stored_result, with_shared_key
@@ -31,10 +33,18 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _NO_WINDOW, _ONCE, _REPEATED = 0, 1, 2
 
 
+@dataclass(frozen=True)
+class _Search:
+    window: int
+    shard_bytes: int
+    space: Workspace
+    crowd: int
+
+
 def remove_repeats(
     docs: DataFrame,
     min_bytes: int = 200,
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 64 << 20,
     memory_bytes: int = 16 << 20,
     crowd: int = 512,
 ) -> DataFrame:
@@ -43,7 +53,7 @@ def remove_repeats(
     A byte of the UTF-8 text goes if it lies in a string of `min_bytes` that also starts elsewhere in the
     input, in any document. All occurrences go, so `kept` may cut a character. `memory_bytes` bounds each
     of a task's arrays and queues, whatever the `shard_bytes`. An anchor with more than `crowd` different
-    segments is split into single windows. None of the three affects the result.
+    segments is split by longer anchors. None of the three affects the result.
 
     A null text is empty, and a long one is searched whole. Rows without an id are left out, and of rows
     that share one the greatest text counts. An empty table gives no rows. Other columns are ignored.
@@ -51,8 +61,9 @@ def remove_repeats(
     if min_bytes < 2:
         raise ValueError("a repeat must have at least two bytes")
     texts = document_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    found = _repeated_spans(texts, min_bytes, shard_bytes, Workspace(memory_bytes), crowd)
-    rows = texts.join(found, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    search = _Search(min_bytes, shard_bytes, Workspace(memory_bytes), crowd)
+    found = _repeated_spans(texts, search, [max(min_bytes // 3, 1), min_bytes])
+    rows = join_by_id(texts, found, "left").withColumn("spans", F.coalesce("spans", F.array()))
     starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("text"))
     gaps = F.zip_with(starts, ends, lambda start, end: F.substr("text", start + 1, end - start).cast("string"))
     kept = F.concat_ws("", gaps).cast("binary")
@@ -60,28 +71,38 @@ def remove_repeats(
 
 
 @stored_result
-def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int, space: Workspace, crowd: int) -> DataFrame:
-    """The `spans` of the documents that have any."""
-    occurrences = _segments_with_shared_anchor(texts, window)
+def _repeated_spans(texts: DataFrame, search: _Search, grams: Sequence[int]) -> DataFrame:
+    """The `spans` of the texts that have any, sharded by anchors of the first length and where needed the others."""
+    gram, *longer = grams
+    occurrences = _segments_with_shared_anchor(texts, search.window, gram)
     distinct = materialize(_distinct_segments(texts, occurrences), "segments")
-    variants = materialize(distinct.groupBy("anchor").count().where(F.col("count") > 1), "variants")
-    sortable, crowded = (
-        distinct.join(variants.where(size), "anchor", "left_semi")
-        for size in (F.col("count") <= crowd, F.col("count") > crowd)
-    )
-
-    shards = partition_count(texts.sparkSession, sortable.agg(F.sum("length")).first()[0], shard_bytes)
-    in_shards = sortable.repartition(shards, F.xxhash64("anchor")).mapInArrow(
-        lambda batches: _search_shard(batches, window, space), "anchor long, digest long, start int, end int"
-    )
-    copied = distinct.where("copies > 1").select(*_SEGMENT, F.lit(0).alias("start"), F.col("length").alias("end"))
-    repeats = in_shards.union(copied.join(variants, "anchor", "left_anti")).union(_single_windows(crowded, window))
-
-    located = join_lookup(occurrences, repeats.groupBy(*_SEGMENT).agg(_merged_spans()), _SEGMENT)
-    shifted = located.select("doc_id", "offset", F.inline("spans")).withColumns(
-        {name: F.col(name) + F.col("offset") for name in ("start", "end")}
-    )
-    return shifted.groupBy("doc_id").agg(_merged_spans())
+    is_crowded = ((F.count("*") > search.crowd) & F.lit(bool(longer))).alias("is_crowded")
+    anchors = distinct.groupBy("anchor").agg(is_crowded, F.count("*").alias("variants"), F.sum("length").alias("bytes"))
+    compared = materialize(anchors.where("variants > 1"), "compared")
+    sizes = dict(compared.groupBy("is_crowded").sum("bytes").collect())
+
+    copied = distinct.where("copies > 1").join(compared.where("NOT is_crowded"), "anchor", "left_anti")
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("length").alias("end")))
+    repeats = copied.select(*_SEGMENT, whole.alias("spans"))
+    if False in sizes:
+        shards = partition_count(texts.sparkSession, sizes[False], search.shard_bytes)
+        sortable = distinct.join(compared.where("NOT is_crowded").hint("merge"), "anchor", "left_semi")
+        ranges = sortable.repartition(shards, F.xxhash64("anchor")).mapInArrow(
+            partial(_search_shard, search.window, search.space), "anchor long, digest long, start int, end int"
+        )
+        repeats = repeats.union(ranges.groupBy(*_SEGMENT).agg(_merged_spans()))
+    if True in sizes:
+        # The edge of a passage that a third of the corpus quotes would overfill a shard. Its segments
+        # are searched as a corpus of their own, in which longer anchors tell them apart.
+        crowded = distinct.join(compared.where("is_crowded"), "anchor", "left_semi")
+        inner = materialize(crowded.withColumn("doc_id", F.monotonically_increasing_id()), "crowded")
+        inner_spans = _repeated_spans(inner.select("doc_id", "text"), search, longer)
+        found = inner.where("copies = 1").join(inner_spans, "doc_id")
+        repeats = repeats.union(found.select(*_SEGMENT, "spans"))
+
+    shifted = join_lookup(occurrences, repeats, _SEGMENT).select("doc_id", "offset", F.inline("spans"))
+    located = shifted.withColumns({name: F.col(name) + F.col("offset") for name in ("start", "end")})
+    return located.groupBy("doc_id").agg(_merged_spans())
 
 
 def _merged_spans() -> Column:
@@ -95,12 +116,11 @@ def _merged_spans() -> Column:
     return bind(F.sort_array(F.collect_list(F.struct("start", "end"))), merged).alias("spans")
 
 
-def cut_segments(text: bytes, window: int) -> Iterator[np.ndarray]:
+def cut_segments(text: bytes, window: int, gram: int) -> Iterator[np.ndarray]:
     """Blocks of rows (anchor, digest, offset, length): segments that hold each window of the text once.
 
     No window occurs twice in a segment, because each has the anchor at another place.
     """
-    gram = max(window // 3, 1)
     for offset in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
         part = text[offset : offset + _WINDOWS_AT_ONCE + window - 1]
         covered = 8 if gram >= 8 else 1
@@ -122,11 +142,11 @@ def cut_segments(text: bytes, window: int) -> Iterator[np.ndarray]:
 
 
 @stored_result
-def _segments_with_shared_anchor(texts: DataFrame, window: int) -> DataFrame:
+def _segments_with_shared_anchor(texts: DataFrame, window: int, gram: int) -> DataFrame:
     def cut(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             documents = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-            if found := [(doc_id, rows) for doc_id, text in documents for rows in cut_segments(text, window)]:
+            if found := [(doc_id, rows) for doc_id, text in documents for rows in cut_segments(text, window, gram)]:
                 doc_ids, blocks = zip(*found)
                 anchor, digest, *place = np.concatenate(blocks).T.copy()
                 columns = [np.repeat(doc_ids, list(map(len, blocks))), anchor, digest, *np.int32(place)]
@@ -141,12 +161,12 @@ def _distinct_segments(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
     first = F.min(F.struct("doc_id", "offset", "length")).alias("first")
     distinct = occurrences.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), first).select("*", "first.*")
     segments = F.sort_array(F.collect_list(F.struct("offset", "length", *_SEGMENT, "copies")))
-    wanted = texts.join(distinct.groupBy("doc_id").agg(segments.alias("wanted")), "doc_id")
+    wanted = join_by_id(texts, distinct.groupBy("doc_id").agg(segments.alias("wanted")))
     fetched = F.transform("wanted", lambda at: at.withField("text", F.substr("text", at.offset + 1, at.length)))
     return wanted.select(F.inline(fetched)).drop("offset")
 
 
-def _search_shard(batches: Batches, window: int, space: Workspace) -> Batches:
+def _search_shard(window: int, space: Workspace, batches: Batches) -> Batches:
     """The byte ranges of a shard's segments that repeated windows cover."""
     with space.file() as listing:
 
@@ -192,17 +212,3 @@ def _mark_equal_windows(sorter: SuffixSorter, window: int, states: np.ndarray) -
         same = runs[1:] == runs[:-1]
         states[positions[1:][same]] = states[positions[:-1][same]] = _REPEATED
         last_position, last_run = positions[-1], runs[-1]
-
-
-def _single_windows(segments: DataFrame, window: int) -> DataFrame:
-    """The repeated windows of crowded anchors, such as the edge of a passage that a third of the corpus quotes.
-
-    These would overfill a shard. A single window is a segment with one suffix, so counting its copies
-    is all that is left of the sort.
-    """
-    each = segments.withColumn("start", F.explode(indices(F.col("length") - window + 1)))
-    content = F.xxhash64(F.substr("text", F.col("start") + 1, F.lit(window))).alias("content")
-    windows = each.select(*_SEGMENT, "copies", "start", content)
-    repeated = windows.groupBy("anchor", "content").agg(F.sum("copies").alias("total")).where("total > 1")
-    hits = join_lookup(windows, repeated, ["anchor", "content"], "left_semi")
-    return hits.select(*_SEGMENT, "start", (F.col("start") + window).alias("end"))

@@ -66,9 +66,9 @@ def scan_licenses(
     """Per document: its `findings`, the confirmed `families`, and `license`, the likeliest of them or `unknown`.
 
     Paragraphs lie between matches of `separator`, and each is classified. A finding is one that more
-    likely states a licence than not: its `paragraph` number (from 0), `family`, `probability`, the
-    `similarity` to the family's closest template, and whether that reaches `min_similarity`
-    (`confirmed`). Training sees `background_rows` paragraphs of the corpus, picked by hash.
+    likely states a licence than not: its `paragraph` number (from 0), its one likeliest `family` with the
+    `probability`, the `similarity` to that family's closest template, and whether that reaches
+    `min_similarity` (`confirmed`). Training sees `background_rows` paragraphs of the corpus, picked by hash.
 
     Null and empty texts have no findings, and long ones are read whole. Equally likely families go in
     order of appearance. Rows without an id are left out, and of rows that share one the greatest text

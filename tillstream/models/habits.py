@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import non_empty
-from tillstream.models.traits import transaction_traits
+from tillstream.models.traits import TRAITS, transaction_traits
 from tillstream.plans.scratch import materialize
 from tillstream.plans.shaping import join_lookup
 from tillstream.sources.tables import stored_transactions
@@ -30,7 +30,7 @@ def _habits(marks: DataFrame, holders: DataFrame, population: int) -> DataFrame:
     shares = counts.groupBy("trait", "value").agg((F.sum(count) / population).alias("share"))
     habit = (count - 1 + _PRIOR_TRANSACTIONS * F.col("share")) / (F.col("history_rows") - 1 + _PRIOR_TRANSACTIONS)
     described = join_lookup(join_lookup(counts, shares, ["trait", "value"]), holders, ["user_id"])
-    judged = described.withColumn("surprise", -F.ln(habit))
+    judged = materialize(described.withColumn("surprise", -F.ln(habit)), "habits")
     averages = judged.groupBy("user_id", "trait").agg((F.sum(count * surprise) / F.sum(count)).alias("average"))
     departure = (surprise - F.col("average")).alias("departure")
     return join_lookup(judged, averages, ["user_id", "trait"]).select(*_HABIT, "history_rows", surprise, departure)
@@ -47,9 +47,10 @@ def with_unusualness(transactions: DataFrame) -> DataFrame:
     marks = numbered.select("row_id", "user_id", F.inline("traits"))
     holders = numbered.groupBy("user_id").agg(F.count("*").alias("history_rows"))
     judged = join_lookup(marks, _habits(marks, holders, numbered.count()), _HABIT)
-    scores = judged.groupBy("row_id", "history_rows").agg(
-        F.sum("surprise").alias("unusualness"), F.max(F.struct("departure", "trait"))["trait"].alias("main_departure")
-    )
+    departures = (F.max(F.when(F.col("trait") == name, F.col("departure"))).alias(name) for name in TRAITS)
+    sums = judged.groupBy("row_id", "history_rows").agg(F.sum("surprise").alias("unusualness"), *departures)
+    largest = F.greatest(*(F.struct(F.col(name).alias("departure"), F.lit(name).alias("trait")) for name in TRAITS))
+    scores = sums.withColumn("main_departure", largest["trait"]).drop(*TRAITS)
     return numbered.join(scores, "row_id").drop(*added)
 
 

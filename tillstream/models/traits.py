@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillstream.functions import moments, money
 from tillstream.functions.text import listed_errors, null_to_empty
 
+TRAITS = ("channel", "category", "place", "time_of_day", "amount_band", "error_kind")
+
 
 def _normalised(name: str) -> Column:
     return F.upper(F.trim(null_to_empty(F.col(name))))
@@ -16,14 +18,13 @@ def transaction_traits() -> Column:
     hours = F.floor(moments.minute_of_day(F.col("txn_time")) / (2 * moments.HOUR))
     # Like a logarithm, but defined for refunds too: a band is about 1.6 times the one before.
     band = F.floor(2 * F.asinh(money.usd(F.col("amount"))))
-    single = {
-        "channel": _normalised("use_chip"),
-        "category": _normalised("mcc"),
-        "place": _normalised("merchant_state"),
-        "time_of_day": null_to_empty(hours.cast("string")),
-        "amount_band": null_to_empty(band.cast("string")),
-    }
+    banded = (null_to_empty(number.cast("string")) for number in (hours, band))
+    single = F.array(*map(_normalised, ("use_chip", "mcc", "merchant_state")), *banded)
     errors = listed_errors(_normalised("errors"))
-    kinds = F.when(F.size(errors) > 0, errors).otherwise(F.array(F.lit("")))
-    traits = F.concat(F.lit(list(single)), F.array_repeat(F.lit("error_kind"), F.size(kinds)))
-    return F.arrays_zip(traits.alias("trait"), F.concat(F.array(*single.values()), kinds).alias("value"))
+    values = F.concat(single, F.when(F.size(errors) > 0, errors).otherwise(F.array(F.lit(""))))
+
+    def named(value: Column, index: Column) -> Column:
+        trait = F.lit(list(TRAITS))[F.least(index, F.lit(len(TRAITS) - 1))]
+        return F.struct(trait.alias("trait"), value.alias("value"))
+
+    return F.transform(values, named)

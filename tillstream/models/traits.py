@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstream.functions import moments, money
-from tillstream.functions.text import listed_errors, null_to_empty
+from tillstream.functions.text import listed_errors, non_empty, null_to_empty
 
 TRAITS = ("channel", "category", "place", "time_of_day", "amount_band", "error_kind")
 
@@ -19,12 +19,11 @@ def transaction_traits() -> Column:
     # Like a logarithm, but defined for refunds too: a band is about 1.6 times the one before.
     band = F.floor(2 * F.asinh(money.usd(F.col("amount"))))
     banded = (null_to_empty(number.cast("string")) for number in (hours, band))
-    single = F.array(*map(_normalised, ("use_chip", "mcc", "merchant_state")), *banded)
-    errors = listed_errors(_normalised("errors"))
-    values = F.concat(single, F.when(F.size(errors) > 0, errors).otherwise(F.array(F.lit(""))))
+    single = (*map(_normalised, ("use_chip", "mcc", "merchant_state")), *banded)
 
-    def named(value: Column, index: Column) -> Column:
-        trait = F.lit(list(TRAITS))[F.least(index, F.lit(len(TRAITS) - 1))]
-        return F.struct(trait.alias("trait"), value.alias("value"))
+    def entry(trait: str, value: Column) -> Column:
+        return F.struct(F.lit(trait).alias("trait"), value.alias("value"))
 
-    return F.transform(values, named)
+    errors = listed_errors(_normalised("errors"))
+    listed = F.when(non_empty("errors") & (F.size(errors) > 0), F.transform(errors, lambda x: entry(TRAITS[-1], x)))
+    return F.concat(F.array(*map(entry, TRAITS, single)), listed.otherwise(F.array(entry(TRAITS[-1], F.lit("")))))

@@ -1,14 +1,15 @@
 """SentencePiece encoding through a table of the corpus's distinct chunks, and decoding.
 
-A chunk is a run of white-space markers with the word after it. If no piece holds a marker after
-another character, pieces cannot cross from chunk to chunk, and a text's ids are those of its chunks.
-
-Documents travel in compressed blocks. Each block asks for its distinct chunks, and the requests are
-shuffled by the chunks' hashes, so every distinct chunk of the corpus is segmented once, by the task
+Documents travel in compressed blocks. Each block asks for its distinct chunks (see `marked_words`), and
+the requests are shuffled by the chunks' hashes, so every distinct chunk is segmented once, by the task
 that owns it. The answers are joined to their blocks and put in place by position. A frequent word thus
 costs one request per block, not a shuffled row per occurrence.
+
+The owner of such a word hears from every block. So a table serves a bounded amount of text, and the
+blocks are dealt to as many tables as the corpus needs. No task's work then grows with the corpus.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,20 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillstream.llm.batches import (
-    Batches,
-    bounds_of,
-    byte_strings,
-    cut_texts,
-    flat_bytes,
-    hash_strings,
-    text_slices,
-)
+from tillstream.llm.batches import Batches, bounds_of, byte_strings, flat_bytes, hash_strings, text_slices
 from tillstream.llm.corpus import row_texts
+from tillstream.llm.marked_words import chunk_ids, cut_chunks, mark, require_separate_chunks
 from tillstream.llm.vocabularies import read_vocabulary
 from tillstream.llm.working import partition_count
 
-MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 ID_TYPE = np.dtype("<u4")
 # A task's part of the chunk table is at most as large as its share of the text.
 _TEXT_BYTES_PER_OWNER = 32 << 20
@@ -49,6 +42,7 @@ def encode_pieces(
     add_eos: bool = True,
     round_trip: bool = False,
     block_bytes: int = 8 << 20,
+    table_bytes: int = 32 << 30,
 ) -> DataFrame:
     """`doc_id`, `n_tokens` and `ids`, packed as little-endian unsigned 32-bit integers, of every row.
 
@@ -56,26 +50,30 @@ def encode_pieces(
     `decoded` as `decode_pieces` would. A null or empty text has only the begin and end ids, and a long
     one is encoded whole. Rows are independent: repeated rows and null ids each get their ids, and an
     empty table gives none. Other columns are ignored. A model whose pieces cross markers, or that puts
-    no marker before a text, is refused.
+    no marker before a text, is refused. A block holds about `block_bytes` of text, and a chunk table
+    serves about `table_bytes`; neither changes an id.
     """
     spark = docs.sparkSession
     definition = read_vocabulary(model_path)
     processor = SentencePieceProcessor(model_proto=definition)
-    _require_separate_chunks(processor)
+    require_separate_chunks(processor)
     begin = np.array([processor.bos_id()] * add_bos, ID_TYPE).tobytes()
     end = np.array([processor.eos_id()] * add_eos, ID_TYPE).tobytes()
     narrow = np.min_scalar_type(processor.get_piece_size())
     model = spark.sparkContext.broadcast(definition)
 
     texts = row_texts(docs)
-    owners = partition_count(spark, docs.agg(F.sum(F.octet_length("text"))).first()[0], _TEXT_BYTES_PER_OWNER)
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tables = max(math.ceil(text_bytes / table_bytes), 1)
+    owners = partition_count(spark, text_bytes // tables, _TEXT_BYTES_PER_OWNER)
     # Sorted rows give the same blocks when a lost task is run again.
     packed = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
         partial(_pack_blocks, model, block_bytes), "block string, doc_ids array<long>, marked binary"
     )
-    blocks = packed.repartition(owners, "block")
+    blocks = packed.repartition(tables * owners, "block")
     requests = blocks.mapInArrow(partial(_ask, owners), "block string, owner int, chunks binary")
-    table = requests.repartitionById(owners, "owner").mapInArrow(
+    owning_task = F.pmod(F.xxhash64("block"), F.lit(tables)).cast("int") * owners + F.col("owner")
+    table = requests.repartitionById(tables * owners, owning_task).mapInArrow(
         partial(_answer, model, narrow), "block string, owner int, ids binary"
     )
 
@@ -110,12 +108,6 @@ def _decode(processor: SentencePieceProcessor, packed: pa.Array) -> pa.Array:
     return pa.array(map(text_of, packed), pa.string(), size=len(packed))
 
 
-def _require_separate_chunks(processor: SentencePieceProcessor) -> None:
-    pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
-    if any(MARKER in piece.lstrip(MARKER) for piece in pieces) or processor.normalize("a b") != f"{MARKER}a{MARKER}b":
-        raise ValueError("this model's pieces do not keep to marked words")
-
-
 def _compress(strings: pa.Array) -> bytes:
     """The strings' number, lengths and bytes. The lengths go byte plane by byte plane, as most planes are zero."""
     data, bounds = flat_bytes(strings)
@@ -135,21 +127,12 @@ def _pack_blocks(model: Broadcast, block_bytes: int, batches: Batches) -> Batche
     """Blocks of texts as the model normalises and marks them, each named by its place and content."""
     processor = SentencePieceProcessor(model_proto=model.value)
     for number, batch in enumerate(text_slices(batches, block_bytes)):
-        marked = _compress(pa.array(map(processor.normalize, batch["text"].to_pylist()), pa.large_string()))
+        marked = _compress(mark(processor, batch["text"]))
         name = f"{TaskContext.get().partitionId()}-{number}-{xxhash.xxh3_64_hexdigest(marked)}"
         doc_ids = pa.ListArray.from_arrays([0, batch.num_rows], batch["doc_id"])
         yield pa.record_batch({"block": [name], "doc_ids": doc_ids, "marked": [marked]})
 
 
-def _chunks(marked: pa.Scalar) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Cut a block's texts before each run of markers."""
-    data, bounds = flat_bytes(_expand(marked))
-    first, second, third = MARKER.encode()
-    leads = np.flatnonzero(data == first)
-    markers = leads[(data[leads + 1] == second) & (data[leads + 2] == third)]
-    return cut_texts(data, bounds, markers[np.diff(markers, prepend=-4) != 3])
-
-
 def _owners_of(chunks: pa.Array, owners: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which chunks are asked for and answered, and their owners. Sorted chunks compress better."""
     owner = (hash_strings(chunks) % np.uint64(owners)).astype(np.min_scalar_type(owners))
@@ -162,7 +145,7 @@ def _ask(owners: int, blocks: Batches) -> Batches:
     """One request to each owner of some of a block's distinct chunks."""
     for batch in blocks:
         for name, marked in zip(batch["block"], batch["marked"]):
-            chunks, _, _ = _chunks(marked)
+            chunks, _, _ = cut_chunks(_expand(marked))
             order, owner = _owners_of(chunks, owners)
             asked, starts = np.unique(owner, return_index=True)
             lists = pa.array([_compress(chunks.take(part)) for part in np.split(order, starts)[1:]], pa.binary())
@@ -184,11 +167,9 @@ def _answer(model: Broadcast, narrow: np.dtype, batches: Batches) -> Batches:
 
 
 def _segment(processor: SentencePieceProcessor, narrow: np.dtype, chunks: pa.Array) -> pa.Array:
-    """The packed ids of each chunk. The library puts the first marker back, except before an empty text."""
-    lone_marker = [processor.piece_to_id(MARKER)]
+    """The packed ids of each chunk."""
     ids, lengths = [], []
-    for chunk in chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False):
-        found = processor.encode(chunk[1:]) or lone_marker
+    for found in chunk_ids(processor, chunks):
         ids += found
         lengths.append(len(found))
     return byte_strings(np.array(ids, narrow).view(np.uint8), bounds_of(lengths) * narrow.itemsize)
@@ -196,7 +177,7 @@ def _segment(processor: SentencePieceProcessor, narrow: np.dtype, chunks: pa.Arr
 
 def _place(owners: int, narrow: np.dtype, marked: pa.Scalar, answers: pa.Table) -> pa.Array:
     """The packed ids of a block's texts: the answers, put at the positions of their chunks."""
-    chunks, codes, bounds = _chunks(marked)
+    chunks, codes, bounds = cut_chunks(_expand(marked))
     by_owner = dict(zip(answers["owner"].to_pylist(), answers["ids"]))
     parts = [_expand(by_owner[owner]) for owner in sorted(by_owner)]
     table = pa.chunked_array(parts, pa.large_binary()).combine_chunks()

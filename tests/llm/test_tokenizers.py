@@ -1,6 +1,7 @@
 import hashlib
 import json
 import random
+import re
 
 import numpy as np
 import pytest
@@ -38,6 +39,15 @@ def test_pieces_of_odd_texts_equal_the_library(spark, processor):
     assert by_id(found, "n_tokens", "ids", "decoded") == {n: round_trip(processor, x) for n, x in enumerate(TEXTS)}
 
 
+def test_a_corpus_beyond_one_chunk_table_gets_more_tasks_and_the_same_ids(spark, processor):
+    texts = [f"the {prose(seed, 50)}" for seed in range(100)]
+    table_bytes = sum(map(len, texts)) // 3 + 1
+    found = encode_pieces(documents(spark, texts), PIECE_MODEL, block_bytes=1000, table_bytes=table_bytes)
+    assert by_id(found, "n_tokens", "ids") == {n: round_trip(processor, text)[:2] for n, text in enumerate(texts)}
+    tasks = 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert re.search(rf"Exchange .*owner.*, {tasks}\)", plan_of(found))
+
+
 def test_repeated_rows_and_null_ids_are_each_encoded(spark, processor):
     rows = [(1, "same"), (1, "same"), (1, "same"), (None, "same"), (0, "same"), (2, None), (2, "")]
     found = encode_pieces(documents(spark, rows), PIECE_MODEL, add_bos=False, add_eos=False, block_bytes=1)
@@ -68,6 +78,11 @@ def test_counts_of_odd_texts_equal_the_library_even_with_tiny_tiers(spark, name)
     assert by_id(found, "n_bytes", "n_tokens") == {n: counted(tokenizer, text) for n, text in enumerate(TEXTS)}
 
 
+def test_counts_by_a_sentencepiece_model_equal_the_library(spark, processor):
+    found = count_tokens(documents(spark, TEXTS), PIECE_MODEL, table_entries=8, cache_slots=16)
+    assert by_id(found, "n_tokens") == {n: len(processor.encode(text or "")) for n, text in enumerate(TEXTS)}
+
+
 def test_repeated_rows_and_null_ids_are_each_counted(spark):
     found = count_tokens(documents(spark, [(1, "a b"), (1, "a b"), (None, "c")]), WORD_TOKENIZER)
     assert sorted(row.n_tokens for row in found.collect()) == [1, 2, 2]
@@ -92,4 +107,5 @@ def test_a_tokenizer_that_joins_words_is_refused(spark, tmp_path):
 def test_empty_tables_give_no_rows(spark):
     nothing = documents(spark, [])
     assert not count_tokens(nothing, WORD_TOKENIZER).collect()
+    assert not count_tokens(nothing, PIECE_MODEL).collect()
     assert not decode_pieces(encode_pieces(nothing, PIECE_MODEL), PIECE_MODEL).collect()

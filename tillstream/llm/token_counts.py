@@ -1,62 +1,56 @@
 """Exact token counts by looking up the lengths of pre-tokens, without any shuffle.
 
-A pre-token is here a word with the space before it and any punctuation after it. No token reaches
-across that space, so a text's count is the sum over its pre-tokens. Their lengths come from two
-tiers: a broadcast table of the most frequent ones, and a cache in each worker that the tokenizer
-fills on a miss. Both have a fixed size, and neither can change a count.
+No token reaches from one pre-token into the next (see `pre_tokens`), so a text's count is the sum of
+their lengths. These come from two tiers: a broadcast table of the most frequent ones, and a cache in
+each worker that the tokenizer fills on a miss. Both have a fixed size, and neither can change a count.
 """
 
 import math
-import os
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from tillstream.llm.batches import Batches, bounds_of, cut_texts, flat_bytes, text_slices
+from tillstream.llm.batches import Batches, bounds_of, text_slices
 from tillstream.llm.corpus import row_texts
+from tillstream.llm.pre_tokens import TokenCounter, counter_for
 from tillstream.llm.vocabularies import read_vocabulary
 from tillstream.llm.working import working_steps
 from tillstream.plans.scratch import materialize
 
 _SUMMARY = "pre_token binary, occurrences long"
 _SUMMARIES_PER_MERGE = 32
-_MISSES_PER_CALL = 4096
 _SLOT = np.dtype([("check", "<u8"), ("length", "<u4")])
-# First bytes of ASCII letters and digits, and of the UTF-8 ranges that hold no white space.
-_BEGINS_WORD = np.array([bytes([byte]).isalnum() or 0xC3 <= byte <= 0xE0 or byte >= 0xE4 for byte in range(256)])
-_PROBE = "It's a  test, of the\n 12 Élan (x) kind. In the end "
 
 
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, table_entries: int = 1 << 18, cache_slots: int = 1 << 22
 ) -> DataFrame:
-    """`doc_id`, `n_bytes` and `n_tokens` of every row, as a `tokenizers` JSON file counts them.
+    """`doc_id`, `n_bytes` and `n_tokens` of every row, by a `tokenizers` JSON file or a SentencePiece `.model`.
 
     No special tokens are added, and nothing is truncated or padded. A null or empty text has no bytes
     and no tokens, and a long one is counted whole. Rows are independent: repeated rows and null ids
     each get their count, and an empty table gives none. Other columns are ignored. A tokenizer whose
     tokens reach across spaces is refused.
     """
-    definition = read_vocabulary(tokenizer_path)
-    _require_separate_words(_load(definition))
+    context, kind = docs.sparkSession.sparkContext, counter_for(tokenizer_path)
+    definition = context.broadcast(read_vocabulary(tokenizer_path))
+    kind(definition.value).require_separate_words()
     texts = row_texts(docs)
-    table = _frequent_lengths(texts, definition, table_entries)
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "table": table})
+    shared = context.broadcast({"table": _frequent_lengths(texts, kind, definition, table_entries)})
 
     def count(batches: Batches) -> Batches:
         # A worker keeps a broadcast value from task to task, and with it the cache.
         worker = shared.value
         if "cache" not in worker:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            worker.update(tokenizer=_load(worker["definition"]), cache=np.zeros(cache_slots, _SLOT))
+            worker.update(counter=kind(definition.value), cache=np.zeros(cache_slots, _SLOT))
         for batch in text_slices(batches):
-            distinct, codes, bounds = _pre_tokens(batch["text"])
-            lengths = _look_up(distinct, worker["table"], worker["cache"], worker["tokenizer"])
+            distinct, codes, bounds = worker["counter"].cut(batch["text"])
+            lengths = _look_up(distinct, worker["table"], worker["cache"], worker["counter"])
             n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())
             n_tokens = np.diff(bounds_of(lengths[codes])[bounds])
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "n_tokens": n_tokens})
@@ -64,38 +58,6 @@ def count_tokens(
     return texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
 
 
-def _load(definition: bytes) -> Tokenizer:
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _require_separate_words(tokenizer: Tokenizer) -> None:
-    distinct, codes, _ = _pre_tokens(pa.array([_PROBE]))
-    in_parts = _encoded_lengths(tokenizer, distinct)[codes].sum()
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if in_parts != len(tokenizer.encode(_PROBE, add_special_tokens=False)) or any(" " in token for token in added):
-        raise ValueError("this tokenizer does not encode each word by itself")
-
-
-def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Cut texts before each space that a word follows."""
-    data, bounds = flat_bytes(texts)
-    is_space = data == ord(" ")
-    is_space[bounds[bounds > 0] - 1] = False
-    spaces = np.flatnonzero(is_space)
-    return cut_texts(data, bounds, spaces[_BEGINS_WORD[data[spaces + 1]]])
-
-
-def _encoded_lengths(tokenizer: Tokenizer, pre_tokens: pa.Array) -> np.ndarray:
-    lengths = []
-    for start in range(0, len(pre_tokens), _MISSES_PER_CALL):
-        words = pre_tokens.slice(start, _MISSES_PER_CALL).cast(pa.large_string()).to_pylist()
-        lengths += map(len, tokenizer.encode_batch_fast(words, add_special_tokens=False))
-    return np.array(lengths, np.uint32)
-
-
 def _digests(pre_tokens: pa.Array) -> np.ndarray:
     """Two 64-bit hashes of each pre-token: one picks its slot, and the other proves that the slot holds it."""
     joined = b"".join(map(xxhash.xxh3_128_digest, pre_tokens.to_numpy(zero_copy_only=False)))
@@ -107,7 +69,7 @@ def _store(table: np.ndarray, digests: np.ndarray, lengths: np.ndarray) -> None:
     table[digests[:, 0] % len(table)] = np.rec.fromarrays([digests[:, 1], lengths], dtype=_SLOT)
 
 
-def _look_up(pre_tokens: pa.Array, table: np.ndarray, cache: np.ndarray, tokenizer: Tokenizer) -> np.ndarray:
+def _look_up(pre_tokens: pa.Array, table: np.ndarray, cache: np.ndarray, counter: TokenCounter) -> np.ndarray:
     """The length of each pre-token: from the table, else from the cache, else from the tokenizer."""
     digests = _digests(pre_tokens)
     lengths = np.zeros(len(digests), np.int64)
@@ -116,17 +78,18 @@ def _look_up(pre_tokens: pa.Array, table: np.ndarray, cache: np.ndarray, tokeniz
         slots = tier.take((digests[missing, 0] % len(tier)).astype(np.int64))
         lengths[missing] = slots["length"]
         missing = missing[slots["check"] != digests[missing, 1]]
-    lengths[missing] = _encoded_lengths(tokenizer, pre_tokens.take(missing))
+    lengths[missing] = counter.lengths(pre_tokens.take(missing))
     _store(cache, digests[missing], lengths[missing])
     return lengths
 
 
-def _frequent_lengths(texts: DataFrame, definition: bytes, entries: int) -> np.ndarray:
+def _frequent_lengths(texts: DataFrame, kind: type[TokenCounter], definition: Broadcast, entries: int) -> np.ndarray:
     """A hash table of up to `entries` frequent pre-tokens, from one summary per task, merged as a tree."""
 
     def counts(batches: Batches) -> Batches:
+        counter = kind(definition.value)
         for batch in text_slices(batches):
-            distinct, codes, _ = _pre_tokens(batch["text"])
+            distinct, codes, _ = counter.cut(batch["text"])
             yield pa.record_batch({"pre_token": distinct.cast(pa.binary()), "occurrences": np.bincount(codes)})
 
     with working_steps(texts.sparkSession):
@@ -136,7 +99,7 @@ def _frequent_lengths(texts: DataFrame, definition: bytes, entries: int) -> np.n
             summaries = materialize(groups.mapInArrow(lambda rows: _summarise(rows, entries), _SUMMARY), "words")
         rarest_first = summaries.toArrow().sort_by("occurrences")["pre_token"].combine_chunks()
     table = np.zeros(4 * entries, _SLOT)
-    _store(table, _digests(rarest_first), _encoded_lengths(_load(definition), rarest_first))
+    _store(table, _digests(rarest_first), kind(definition.value).lengths(rarest_first))
     return table
 
 

@@ -1,6 +1,7 @@
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts, with_clashing_columns
+from tillstream.llm.license_notices import NOTICES
 from tillstream.llm.licenses import UNKNOWN, scan_licenses
 from tillstream.llm.queries import document_licenses
 
@@ -25,6 +26,13 @@ HELD_OUT = {
     "This work is licensed under the Example Community License.": UNKNOWN,
     "We reserved all the tables.": UNKNOWN,
 }
+# Paragraphs with several licences, also made up.
+COMBINED = {
+    "You may choose between the MIT License and the Apache License, Version 2.0.": ["Apache", "MIT"],
+    "// SPDX-License-Identifier: GPL-2.0 OR BSD-3-Clause": ["BSD", "GPL"],
+    "The code is under the GNU Lesser General Public License, the manual under CC BY-SA 4.0.": ["CC-BY-SA", "LGPL"],
+    "Text: CC BY-NC 4.0. Photos: all rights reserved.": ["CC-BY-NC", "proprietary"],
+}
 # The statements that the stored documents carry.
 STORED = {
     "Released under the MIT License": "MIT",
@@ -50,6 +58,14 @@ def test_held_out_statements_and_odd_rows(spark):
     assert None not in found and all(0 < x["probability"] <= 1 for *_, some in found.values() for x in some)
 
 
+def test_a_paragraph_gets_every_family_that_it_names_and_no_relative(spark):
+    single = {text: [] if family == UNKNOWN else [family] for text, family in HELD_OUT.items()}
+    notices = {text: [family] for family, texts in NOTICES.items() for text in texts}
+    expected = COMBINED | single | notices
+    found = by_id(scan_licenses(documents(spark, list(expected))), "families")
+    assert {text: found[number] for number, text in enumerate(expected)} == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
 

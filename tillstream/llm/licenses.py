@@ -4,7 +4,8 @@ A multinomial logistic regression on the words and word pairs of known notices n
 licence family, or `unknown`. It learns from those notices, thinned out and mixed into paragraphs of the
 corpus, against plain paragraphs and lookalikes. Examples kept back from it calibrate the chance of
 `unknown` (Platt, 1999). A prediction is confirmed if the paragraph holds most of one of its family's
-templates. MLlib fits the weights; the corpus is scored with built-in functions only.
+templates. Related families share most of their wording, so a second family in the same paragraph needs a
+whole template. MLlib fits the weights; the corpus is scored with built-in functions only.
 """
 
 import json
@@ -44,7 +45,10 @@ class _Classifier:
     offset: float = 0.0
 
     def predict(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Per key: the likeliest `family`, its `probability`, and the chance and log `odds` that there is any."""
+        """Per key: the chance (`known`) and log `odds` that it states any licence, and the `candidates`.
+
+        Those are the likeliest `family` (`is_best`) and all others that beat `unknown`, with their `probability`.
+        """
         grams = rows.select(*keys, F.explode_outer("grams").alias("gram"))
         terms = grams.join(F.broadcast(self.weights), "gram", "left")
         sums = [F.coalesce(F.sum(F.col("weights")[at]), F.lit(0.0)) + bias for at, bias in enumerate(self.intercepts)]
@@ -53,10 +57,19 @@ class _Classifier:
         ranked = scored.withColumn("best", F.greatest(*logits))
         ranked = ranked.withColumn("mass", sum(F.exp(logit - F.col("best")) for logit in logits))
         odds = F.col("best") + F.log("mass")
-        known = 1 / (1 + F.exp(-self.slope * odds - self.offset))
-        family = F.coalesce(*(F.when(logit == F.col("best"), name) for logit, name in zip(logits, FAMILIES)))
-        columns = {"family": family, "probability": known / F.col("mass"), "known": known, "odds": odds}
-        return ranked.withColumns(columns).select(*keys, *columns)
+        ranked = ranked.withColumns({"odds": odds, "known": self._chance(odds)})
+
+        def candidate(family: str, logit: Column) -> Column:
+            is_best = logit == F.col("best")
+            probability = F.col("known") * F.exp(logit - F.col("best")) / F.col("mass")
+            fields = F.lit(family).alias("family"), probability.alias("probability"), is_best.alias("is_best")
+            return F.when(is_best | (self._chance(logit) >= 0.5), F.struct(*fields))
+
+        candidates = F.array_compact(F.array(*map(candidate, FAMILIES, logits)))
+        return ranked.select(*keys, "known", "odds", candidates.alias("candidates"))
+
+    def _chance(self, odds: Column) -> Column:
+        return 1 / (1 + F.exp(-self.slope * odds - self.offset))
 
 
 @stored_result
@@ -66,9 +79,11 @@ def scan_licenses(
     """Per document: its `findings`, the confirmed `families`, and `license`, the likeliest of them or `unknown`.
 
     Paragraphs lie between matches of `separator`, and each is classified. A finding is one that more
-    likely states a licence than not: its `paragraph` number (from 0), its one likeliest `family` with the
+    likely states a licence than not: its `paragraph` number (from 0), its likeliest `family` with the
     `probability`, the `similarity` to that family's closest template, and whether that reaches
-    `min_similarity` (`confirmed`). Training sees `background_rows` paragraphs of the corpus, picked by hash.
+    `min_similarity` (`confirmed`). A paragraph that names several families, as a dual licence does, has a
+    finding for each, and they share its probability. Training sees `background_rows` paragraphs of the
+    corpus, picked by hash.
 
     Null and empty texts have no findings, and long ones are read whole. Equally likely families go in
     order of appearance. Rows without an id are left out, and of rows that share one the greatest text
@@ -87,14 +102,14 @@ def scan_licenses(
     paragraphs = materialize(cut.select(*_PARAGRAPH, _grams()).withColumn("grams", known_grams), "paragraphs")
 
     classifier = _train(_examples(statements, templates, paragraphs, background_rows), vocabulary)
-    predicted = materialize(classifier.predict(paragraphs, _PARAGRAPH).where("known >= 0.5"), "predicted")
+    stating = classifier.predict(paragraphs, _PARAGRAPH).where("known >= 0.5")
+    predicted = materialize(stating, "predicted").select(*_PARAGRAPH, F.inline("candidates"))
     own_templates = templates.groupBy("family").agg(F.collect_list("grams").alias("templates"))
     compared = predicted.hint("merge").join(paragraphs, _PARAGRAPH).join(F.broadcast(own_templates), "family")
     confirmed = (F.col("similarity") >= min_similarity).alias("confirmed")
     finding = F.struct("paragraph", "family", "probability", "similarity", confirmed)
-    findings = compared.withColumn("similarity", _similarity(F.col("templates"))).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(finding)).alias("findings")
-    )
+    stated = compared.withColumn("similarity", _similarity(F.col("templates"))).where("is_best OR similarity = 1")
+    findings = stated.groupBy("doc_id").agg(F.sort_array(F.collect_list(finding)).alias("findings"))
     return _summarised(texts.select("doc_id").join(findings, "doc_id", "left"))
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored_texts, with_clashing_columns
 from tillstream.llm.queries import stored_toxicity_model, toxicity_scores
-from tillstream.llm.toxicity import drop_toxic, train_toxicity
+from tillstream.llm.toxicity import ToxicityModel, drop_toxic, train_toxicity
 from tillstream.llm.toxicity_features import FEATURES, Lexicon, dense_features
 
 # Abuse made up for these tests.
@@ -48,6 +48,15 @@ def test_held_out_labels_change_no_score(spark, tables, model, tmp_path):
     assert by_id(toxicity_scores(spark, str(tmp_path)), "score") == pytest.approx(expected)
 
 
+def test_a_stored_model_gives_the_same_scores(spark, tables, model, tmp_path):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    for folder, original in ((f"{tmp_path}/trained", model), (f"{tmp_path}/untrained", ToxicityModel(0.25))):
+        original.save(spark, folder)
+        with pytest.raises(FileExistsError):
+            ToxicityModel(1.0).save(spark, folder)
+        assert by_id(ToxicityModel.load(spark, folder).score(docs), "score") == by_id(original.score(docs), "score")
+
+
 def test_odd_rows_each_get_a_score_from_their_text_alone(spark, model):
     rows = [*enumerate(ODD_TEXTS), (100, INSULT), (100, INSULT), (None, INSULT), (101, "word " * 200_000)]
     scored = model.score(with_clashing_columns(documents(spark, rows), "score", "features", "fold")).collect()

@@ -12,15 +12,17 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream import filesystem
 from tillstream.llm.batches import Batches, text_slices
 from tillstream.llm.corpus import document_texts, one_row_per_id, row_texts, without_ids
 from tillstream.llm.parity import shingle_sets
 from tillstream.llm.toxicity_features import SEED_LEXICON, Lexicon, Tokens, dense_features, numbers_in
 from tillstream.llm.working import working_steps
 from tillstream.plans.scratch import materialize
+from tillstream.sinks.folders import commit_folder
 
 THRESHOLD = 0.7
 _FOLDS = 5
@@ -58,6 +60,31 @@ class ToxicityModel:
         score = (1 - _TIE_BREAK) * F.col("score") + _TIE_BREAK * F.col("raw")
         return calibrated.select("doc_id", score.alias("score"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, which appears whole or not at all."""
+
+        def write(folder: str) -> None:
+            spark.createDataFrame(pa.table({"prior": [self.prior]})).write.parquet(f"{folder}/prior")
+            if self.trees is not None:
+                terms = pa.table({"term": self.lexicon.terms, "weight": self.lexicon.weights[0]})
+                spark.createDataFrame(terms).write.parquet(f"{folder}/lexicon")
+                self.trees.save(f"{folder}/trees")
+                self.calibration.save(f"{folder}/calibration")
+
+        if not commit_folder(spark, path, write):
+            raise FileExistsError(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that `save` stored."""
+        prior = spark.read.parquet(f"{path}/prior").first().prior
+        if not filesystem.exists(spark, f"{path}/trees"):
+            return cls(prior)
+        terms, weights = spark.read.parquet(f"{path}/lexicon").toArrow().columns
+        lexicon = Lexicon(terms.combine_chunks(), weights.to_numpy()[None])
+        trees = GBTClassificationModel.load(f"{path}/trees")
+        return cls(prior, lexicon, trees, IsotonicRegressionModel.load(f"{path}/calibration"))
+
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_rows: int = 50_000, max_terms: int = 200_000, trees: int = 20

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts, with_clashing_columns
+from tillstream.llm import jaccard_join
 from tillstream.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tillstream.llm.parity import block_keys, folded_sketches
 from tillstream.llm.queries import near_duplicates
@@ -66,6 +67,22 @@ def test_odd_texts_and_mixed_families_equal_brute_force(spark, width, percent, t
     assert by_id(found, "n_shingles", "component_id") == brute_force(dict(enumerate(texts)), width, percent)
 
 
+def test_large_groups_of_copies_near_the_threshold_are_compared_by_one_member_each(spark, monkeypatch):
+    words = [f"u{number}" for number in range(120)]
+    distinct = [" ".join(words[start : start + 100]) for start in (0, 1, 13)]
+    compared, verify = set(), jaccard_join._verified
+
+    def recording(tiles, *rest):
+        compared.update(row.doc_id for row in tiles.collect())
+        return verify(tiles, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", recording)
+    texts = [*distinct, *map(str.upper, distinct)] * 200
+    found = by_id(near_duplicate_groups(documents(spark, texts), tile_docs=8), "component_id")
+    assert found == {doc_id: (0, 0, 2)[doc_id % 3] for doc_id in range(len(texts))}
+    assert compared == {0, 1, 2}
+
+
 def test_every_link_between_different_texts_is_listed_and_copies_only_once(spark):
     distinct = list(dict.fromkeys([*ODD_TEXTS, *(edited(prose("family", 150), seed % 5, seed) for seed in range(50))]))
     sets = list(enumerate(map(shingles_of, distinct)))

@@ -5,8 +5,9 @@
 2. Documents that share such a block form a candidate group, which is cut into tiles of bounded size.
 3. In a tile, sketch distances rule out most pairs and the rest are verified on their shingle sets.
 
-Grouping lists no pairs. Overlapping tiles connect a family of copies in work linear in its size, and only
-the documents that then remain outside their group's largest component meet all its other members.
+Grouping lists no pairs, and of documents with equal sets only the first enters a group. Overlapping tiles
+connect a family of near copies in work linear in its size, and only the documents that then remain
+outside their group's largest component meet all its other members.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,6 +18,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -61,11 +63,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ti
     """
     measure = _Measure(width, percent)
     texts = document_texts(docs)
-    sizes = materialize(_set_sizes(texts, width), "sizes")
-    members = _candidate_groups(texts, sizes, measure)
+    labels = _equal_sets(materialize(_set_summaries(texts, width), "sets"))
+    members = _candidate_groups(texts, labels.where("component_id = doc_id"), _partitions_for(labels), measure)
     candidates = materialize(join_by_id(texts, members, "left_semi"), "candidates")
 
-    labels = sizes.withColumn("component_id", F.col("doc_id"))
     for tiling in (_overlapping_tiles, _outsider_tiles):
         labelled = materialize(members.join(labels, "doc_id"), "members")
         tiles = materialize(tiling(labelled, tile_docs), "tiles")
@@ -88,8 +89,9 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 80, tile_docs:
     classes = join_lookup(hashed, hashed.groupBy(*keys).agg(F.min("doc_id").alias("other_id")), keys).drop(*keys)
     distinct = materialize(join_by_id(texts, classes.where("doc_id = other_id"), "left_semi"), "distinct")
 
-    sizes = materialize(_set_sizes(distinct, width), "sizes")
-    members = materialize(_candidate_groups(distinct, sizes, measure).join(sizes, "doc_id"), "members")
+    sizes = materialize(_set_summaries(distinct, width).drop("digest"), "sizes")
+    groups = _candidate_groups(distinct, sizes, _partitions_for(sizes), measure)
+    members = materialize(groups.join(sizes, "doc_id"), "members")
     tiles = materialize(_complete_tiles(members, tile_docs), "tiles")
     links = _verified(tiles, distinct, measure, _pairs, "doc_id long, other_id long, similarity double")
     return links.distinct().union(classes.where("doc_id <> other_id").withColumn("similarity", F.lit(1.0)))
@@ -100,13 +102,25 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return without_ids(docs, near_duplicate_groups(docs, width, percent).where("component_id <> doc_id"))
 
 
-def _set_sizes(texts: DataFrame, width: int) -> DataFrame:
-    def sizes(batches: Batches) -> Batches:
+def _set_summaries(texts: DataFrame, width: int) -> DataFrame:
+    """Per document: `n_shingles`, and a 128-bit `digest` of its set."""
+
+    def summarise(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            counts = [len(shingles) for shingles in shingle_sets(batch["text"], width)]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": counts})
+            sets = shingle_sets(batch["text"], width)
+            digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": list(map(len, sets)), "digest": digests})
+
+    return texts.mapInArrow(summarise, "doc_id long, n_shingles long, digest binary")
+
 
-    return texts.mapInArrow(sizes, "doc_id long, n_shingles long")
+def _equal_sets(sets: DataFrame) -> DataFrame:
+    """Per document: `n_shingles`, and as `component_id` the first document with its set, unless that is empty."""
+    by_set = sets.where("n_shingles > 0").groupBy("digest")
+    classes = by_set.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    labelled = join_lookup(sets, classes.where("copies > 1"), ["digest"], "left")
+    labels = labelled.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
+    return materialize(labels, "labels")
 
 
 def _partitions_for(sized: DataFrame) -> int:
@@ -166,11 +180,11 @@ def _shared_postings(texts: DataFrame, partitions: int, measure: _Measure) -> Da
 
 
 @stored_result
-def _candidate_groups(texts: DataFrame, sizes: DataFrame, measure: _Measure) -> DataFrame:
-    """`group` and `doc_id`, such that both documents of every similar pair are in some group."""
-    shared = materialize(_shared_postings(texts, _partitions_for(sizes), measure), "postings")
+def _candidate_groups(texts: DataFrame, wanted: DataFrame, partitions: int, measure: _Measure) -> DataFrame:
+    """`group` and `doc_id`, such that every similar pair of the `wanted` documents is together in some group."""
+    shared = materialize(_shared_postings(texts, partitions, measure), "postings")
     commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("count"), "key")
-    counted = join_lookup(shared, shared.groupBy("key").count(), ["key"])
+    counted = join_by_id(join_lookup(shared, shared.groupBy("key").count(), ["key"]), wanted, "left_semi")
     ranked = counted.withColumn("rank", F.row_number().over(commonest_first))
     rarest = materialize(ranked.where("rank > spare").select("key", "doc_id"), "rarest")
 

@@ -1,5 +1,6 @@
 """Sketches against exact counts, and models against what they were not shown."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import numpy as np
@@ -10,6 +11,7 @@ from tests.builders import frame, payload, tally, transactions, txn
 from tests.compare import duckdb_over
 from tillstream.analytics import sketches
 from tillstream.models import forecast, fraud_score, habits, segments, thresholds
+from tillstream.models.traits import transaction_traits
 from tillstream.monitors.heavy_merchants import approx_heavy_merchants
 from tillstream.operators.projections import with_parsed
 from tillstream.schema import UNLABELLED_FIELDS
@@ -134,6 +136,45 @@ def test_no_new_value_is_taken_for_a_habit_and_every_listed_error_counts(spark):
     assert result.where("errors <> 'Late'").first().main_departure == "error_kind"
 
 
+@pytest.mark.parametrize("rows_per_block", [3, 1024])
+def test_habits_rest_on_the_whole_history_however_it_is_dealt(spark, rows_per_block):
+    # The long traces are made up for the test, and differ only in their last character.
+    errors = ["", None, " , ", "Late", "Late,late", "Bad PIN, Late", "x" * 500 + "1", "x" * 500 + "2"]
+    choices = {
+        "user_id": ["fleet", "fleet", "fleet", "1", "2", "", None],
+        "use_chip": ["Chip", "chip", "Swipe", None],
+        "mcc": ["5411", "5812", ""],
+        "merchant_state": ["AA", "BB", "y" * 100, None],
+        "txn_time": ["6:26", "23:10", "24:61"],
+        "amount": ["$10.00", "($10.00)", "$900.00", "n/a"],
+        "errors": errors,
+    }
+    chance = np.random.default_rng(0)
+    rows = [txn(**{name: some[chance.integers(len(some))] for name, some in choices.items()}) for _ in range(300)]
+    rows += rows[:40]
+    result = habits.with_unusualness(transactions(spark, rows), rows_per_block)
+    scored = result.withColumn("traits", transaction_traits()).collect()
+    named = Counter(tuple(row.values()) for row in rows if row["user_id"])
+    assert Counter(row[: len(txn())] for row in scored) == named
+
+    history = Counter(row.user_id for row in scored)
+    everyone = Counter(mark for row in scored for mark in row.traits)
+    own = Counter((row.user_id, mark) for row in scored for mark in row.traits)
+
+    def surprise(holder, mark):
+        return -np.log((own[holder, mark] - 1 + 20 * everyone[mark] / len(scored)) / (history[holder] - 1 + 20))
+
+    def departure(holder, mark):
+        alike = [habit for habit in own if (habit[0], habit[1].trait) == (holder, mark.trait)]
+        usual = np.average([surprise(*habit) for habit in alike], weights=[own[habit] for habit in alike])
+        return surprise(holder, mark) - usual
+
+    for row in scored:
+        assert row.history_rows == history[row.user_id]
+        assert row.unusualness == pytest.approx(sum(surprise(row.user_id, mark) for mark in row.traits), rel=1e-12)
+        assert row.main_departure == max((departure(row.user_id, mark), mark.trait) for mark in row.traits)[1]
+
+
 def tightest_split(points: np.ndarray, groups: int) -> float:
     """The least sum of squares that many runs of Lloyd's method reach."""
     chance, costs = np.random.default_rng(0), []

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import tally, transactions, txn
 from tests.compare import assert_matches_sql
 from tillstream.analytics import billing, card_signals, expected_sql, fraud, networks, spend
 from tillstream.jobs.clean import clean_messages, clean_transactions_partitioned
 from tillstream.jobs.publish import export_payloads
 from tillstream.jobs.routing import validate_messages
+from tillstream.models.habits import with_unusualness
 from tillstream.monitors.alerts import card_quarter_hours
 from tillstream.plans.shaping import join_lookup, prefilter_by_keys
 from tillstream.quality.exports import validate_export_files
@@ -80,6 +82,15 @@ def test_velocity_shuffles_the_transactions_twice(spark, odd_tables, as_if_huge)
     assert plan.count("Exchange") == 3 and plan.count("FileScan") == 2
 
 
+def test_transactions_meet_their_habits_whole_and_a_busy_holder_is_split(spark, as_if_huge, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    scored = with_unusualness(transactions(spark, [txn()] * 20_000))
+    below_shuffles = plan_of(scored).partition("Exchange")[2]
+    assert "FileScan" in below_shuffles and "Generate" not in below_shuffles
+    rows_by_task = tally(scored.select(F.spark_partition_id().alias("task")))
+    assert rows_by_task.total() == 20_000 and max(rows_by_task.values()) < 5000
+
+
 def test_top_cities_are_limited_before_the_shuffle(spark, odd_tables):
     assert "row_number(), 10, Partial" in plan_of(spend.report_top_cities(spark, odd_tables))
 

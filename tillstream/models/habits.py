@@ -3,55 +3,123 @@
 A habit is the share of a holder's other transactions that have the same value of a trait. Holders
 with little history are drawn towards the shares of the whole population. A value's surprise is
 minus the logarithm of its share, and the score adds up the surprise of all traits.
+
+A transaction meets all its habits in one join, with a profile that maps values to their surprise.
+A long history is dealt into blocks whose profiles hold only the values found in them, so neither a
+task nor a profile grows with a holder. Habits are always counted over the whole history.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import non_empty
-from tillstream.models.traits import TRAITS, transaction_traits
+from tillstream.models.traits import TRAITS, error_kinds, trait_values
 from tillstream.plans.scratch import materialize
-from tillstream.plans.shaping import join_lookup
+from tillstream.plans.shaping import compute_once, join_lookup
 from tillstream.sources.tables import stored_transactions
 
 # The population counts as this many transactions of every holder.
 _PRIOR_TRANSACTIONS = 20.0
-_HABIT = ["user_id", "trait", "value"]
+_DIGEST_BYTES = 64
+_BLOCK = ["user_id", "_block"]
+# Traits go by their position in `TRAITS`. Only the last can have several values in a transaction.
+_POSITIONS = range(len(TRAITS))
+*_SINGLE, _ERRORS = _POSITIONS
 
 
-def _habits(marks: DataFrame, holders: DataFrame, population: int) -> DataFrame:
-    """Per holder, trait and value: the holder's `history_rows`, and the value's `surprise` and `departure`.
+def _key(value: Column) -> Column:
+    """The value itself, or the digest of a long one, such as a stack trace."""
+    return F.when(F.octet_length(value) < _DIGEST_BYTES, value).otherwise(F.sha2(value, 256))
 
-    The departure is the surprise less the holder's average for the trait, which puts traits with
-    few and with many values on one scale.
+
+def _in_blocks(transactions: DataFrame, rows_per_block: int) -> DataFrame:
+    """Add `_block`, which deals a holder's rows evenly. A row counts once for each error that it lists."""
+    blocks = F.ceil(F.sum(F.size(error_kinds())) / rows_per_block).alias("_blocks")
+    busy = transactions.groupBy("user_id").agg(blocks).where(F.col("_blocks") > 1)
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce("_blocks", F.lit(1)))
+    dealt = join_lookup(transactions, busy, ["user_id"], "left").withColumn("_block", block)
+    return materialize(dealt.drop("_blocks"), "habit-blocks")
+
+
+def _value_counts(dealt: DataFrame) -> DataFrame:
+    """Per block, trait and value: the `count` of rows."""
+    # Rows are shuffled before they are split into traits, and are then counted where they land.
+    together = dealt.select(*_BLOCK, trait_values().alias("values")).repartition(*_BLOCK)
+    marks = together.select(*_BLOCK, F.posexplode_outer("values").alias("position", "value"))
+    trait = F.least("position", F.lit(_ERRORS)).alias("trait")
+    return materialize(marks.groupBy(*_BLOCK, trait, _key(F.col("value")).alias("value")).count(), "habit-counts")
+
+
+def _habits(counts: DataFrame, population: int) -> DataFrame:
+    """Per block, trait and value: the holder's `history_rows`, and the value's `surprise` and `weight`.
+
+    The weight is the holder's number of rows with the value. Only one of their blocks carries it.
     """
-    count, surprise = F.col("count"), F.col("surprise")
-    counts = materialize(marks.groupBy(*_HABIT).count(), "habit-counts")
+    count, total = F.col("count"), F.col("total")
+    same_habit = Window.partitionBy("user_id", "trait", "value")
+    totals = counts.withColumns({"total": F.sum(count).over(same_habit), "first": F.min("_block").over(same_habit)})
     shares = counts.groupBy("trait", "value").agg((F.sum(count) / population).alias("share"))
-    habit = (count - 1 + _PRIOR_TRANSACTIONS * F.col("share")) / (F.col("history_rows") - 1 + _PRIOR_TRANSACTIONS)
-    described = join_lookup(join_lookup(counts, shares, ["trait", "value"]), holders, ["user_id"])
-    judged = materialize(described.withColumn("surprise", -F.ln(habit)), "habits")
-    averages = judged.groupBy("user_id", "trait").agg((F.sum(count * surprise) / F.sum(count)).alias("average"))
-    departure = (surprise - F.col("average")).alias("departure")
-    return join_lookup(judged, averages, ["user_id", "trait"]).select(*_HABIT, "history_rows", surprise, departure)
+    sizes = counts.where(F.col("trait") == _SINGLE[0]).groupBy(*_BLOCK).agg(F.sum(count).alias("rows"))
+    histories = sizes.select(*_BLOCK, F.sum("rows").over(Window.partitionBy("user_id")).alias("history_rows"))
+    described = join_lookup(totals, shares, ["trait", "value"]).join(histories.hint("merge"), _BLOCK)
+    habit = (total - 1 + _PRIOR_TRANSACTIONS * F.col("share")) / (F.col("history_rows") - 1 + _PRIOR_TRANSACTIONS)
+    return described.withColumns({"surprise": -F.ln(habit), "weight": F.when(F.col("_block") == F.col("first"), total)})
+
+
+def _profiles(habits: DataFrame) -> DataFrame:
+    """Per block: `history_rows`, and for each trait a map of `_surprises` and the holder's `_averages`."""
+    weight, surprise = F.col("weight"), F.col("surprise")
+
+    def by_trait(column: Column) -> list[Column]:
+        return [F.when(F.col("trait") == position, column) for position in _POSITIONS]
+
+    def of_holder(name: str, position: int) -> Column:
+        return F.sum(F.col(name)[position]).over(Window.partitionBy("user_id"))
+
+    maps = (F.map_from_entries(F.collect_list(entry)) for entry in by_trait(F.struct("value", surprise)))
+    summaries = habits.groupBy(*_BLOCK, "history_rows").agg(
+        F.array(*maps).alias("_surprises"),
+        F.array(*map(F.sum, by_trait(weight * surprise))).alias("sums"),
+        F.array(*map(F.sum, by_trait(weight))).alias("weights"),
+    )
+    blocks = materialize(summaries, "habit-profiles")
+    average = F.array(*(of_holder("sums", position) / of_holder("weights", position) for position in _POSITIONS))
+    averages = blocks.select(*_BLOCK, average.alias("_averages"))
+    return blocks.drop("sums", "weights").join(averages.hint("merge"), _BLOCK)
+
+
+def _scored(profiled: DataFrame) -> DataFrame:
+    """Add `unusualness` and `main_departure` to transactions that stand beside their profile.
+
+    A departure is the surprise less the holder's average for the trait, which puts traits with
+    few and with many values on one scale.
+    """
+    values, maps, found = F.col("_values"), F.col("_surprises"), F.col("_found")
+    single = F.array(*(maps[position][_key(values[position])] for position in _SINGLE))
+    # Only the map of errors is carried further, so that no row copies a whole profile.
+    narrow = compute_once(compute_once(profiled, _values=trait_values()), _single=single, _errors=maps[_ERRORS])
+    listed = F.transform(F.slice(values, _ERRORS + 1, F.size(values)), lambda error: F.col("_errors")[_key(error)])
+    judged = narrow.withColumn("_found", F.concat("_single", listed))
+
+    peaks = [*(found[position] for position in _SINGLE), F.array_max(F.slice(found, _ERRORS + 1, F.size(found)))]
+    departures = ((peak - F.col("_averages")[position]).alias("departure") for position, peak in enumerate(peaks))
+    largest = F.greatest(*map(F.struct, departures, (F.lit(name).alias("trait") for name in TRAITS)))
+    unusualness = F.aggregate(found, F.lit(0.0), lambda so_far, surprise: so_far + surprise)
+    return judged.withColumns({"unusualness": unusualness, "main_departure": largest["trait"]})
 
 
-def with_unusualness(transactions: DataFrame) -> DataFrame:
+def with_unusualness(transactions: DataFrame, rows_per_block: int = 1024) -> DataFrame:
     """Score every transaction that names a cardholder.
 
     `unusualness` is in nats and higher for stranger rows; `main_departure` names the trait that is
     furthest from the holder's usual, and `history_rows` tells how much history that rests on.
+    `rows_per_block` only divides the work; the scores do not depend on it.
     """
-    added = {"row_id": F.monotonically_increasing_id(), "traits": transaction_traits()}
-    numbered = materialize(transactions.where(non_empty("user_id")).withColumns(added), "numbered")
-    marks = numbered.select("row_id", "user_id", F.inline("traits"))
-    holders = numbered.groupBy("user_id").agg(F.count("*").alias("history_rows"))
-    judged = join_lookup(marks, _habits(marks, holders, numbered.count()), _HABIT)
-    departures = (F.max(F.when(F.col("trait") == name, F.col("departure"))).alias(name) for name in TRAITS)
-    sums = judged.groupBy("row_id", "history_rows").agg(F.sum("surprise").alias("unusualness"), *departures)
-    largest = F.greatest(*(F.struct(F.col(name).alias("departure"), F.lit(name).alias("trait")) for name in TRAITS))
-    scores = sums.withColumn("main_departure", largest["trait"]).drop(*TRAITS)
-    return numbered.join(scores, "row_id").drop(*added)
+    dealt = _in_blocks(transactions.where(non_empty("user_id")), rows_per_block)
+    profiles = _profiles(_habits(_value_counts(dealt), dealt.count()))
+    # Profiles are far larger in memory than in their files, so they are never broadcast.
+    scored = _scored(dealt.join(profiles.hint("merge"), _BLOCK))
+    return scored.select(*transactions.columns, "history_rows", "unusualness", "main_departure")
 
 
 def unusual_behaviour_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,13 +13,28 @@ def _normalised(name: str) -> Column:
     return F.upper(F.trim(null_to_empty(F.col(name))))
 
 
-def transaction_traits() -> Column:
-    """An array of `trait` and `value`, which is text and never null. Each listed error is a trait of its own."""
+def _single_values() -> list[Column]:
     hours = F.floor(moments.minute_of_day(F.col("txn_time")) / (2 * moments.HOUR))
     # Like a logarithm, but defined for refunds too: a band is about 1.6 times the one before.
     band = F.floor(2 * F.asinh(money.usd(F.col("amount"))))
     banded = (null_to_empty(number.cast("string")) for number in (hours, band))
-    single = (*map(_normalised, ("use_chip", "mcc", "merchant_state")), *banded)
+    return [*map(_normalised, ("use_chip", "mcc", "merchant_state")), *banded]
+
+
+def error_kinds() -> Column:
+    """An array of the different listed errors, or of one empty text if there are none."""
+    errors = listed_errors(_normalised("errors"))
+    return F.coalesce(F.when(non_empty("errors"), F.when(F.size(errors) > 0, errors)), F.array(F.lit("")))
+
+
+def trait_values() -> Column:
+    """The values of `transaction_traits` without their names: in the order of `TRAITS`, with all errors at the end."""
+    return F.concat(F.array(*_single_values()), error_kinds())
+
+
+def transaction_traits() -> Column:
+    """An array of `trait` and `value`, which is text and never null. Each listed error is a trait of its own."""
+    single = _single_values()
 
     def entry(trait: str, value: Column) -> Column:
         return F.struct(F.lit(trait).alias("trait"), value.alias("value"))
